@@ -27,7 +27,7 @@ def month_label(name: str) -> Column:
 
 
 def midnight(day: date) -> Column:
-    """The start of ``day`` as a zoneless literal, which file scans can filter on."""
+    """The start of ``day`` as a zoneless literal."""
     return F.lit(datetime.combine(day, time()).isoformat()).cast("timestamp_ntz")
 
 

@@ -39,9 +39,9 @@ def _store_decimal(number: Column, name: str) -> Column:
     NaN and the infinities are left out. A finite number that is too large fails the job,
     because leaving it out would publish a wrong item without notice.
     """
-    whole = number.cast("decimal(21,0)")
-    shortened = [F.round(whole, -places) for places in (5, 4, 3, 2, 1)]
-    shortest = F.coalesce(*[F.when(c.cast("double") == number, c) for c in shortened], whole)
+    *shorter, longest = [F.format_string(f"%.{digits - 1}e", number) for digits in (15, 16, 17)]
+    reading_back = [F.when(text.cast("double") == number, text) for text in shorter]
+    shortest = F.coalesce(*reading_back, longest)
     too_large = F.concat(F.lit(f"{name} is too large for the store: "), number.cast("string"))
     return (
         F.when(F.abs(number) < _SURPLUS_DIGITS_FROM, number.cast(STORE_DECIMAL))

@@ -10,7 +10,7 @@ from tillroll.operators.matrix import axis_values, dense_rows
 from tillroll.runtime.checkpoints import checkpoint, pin
 
 _MAX_ITERATIONS = 100
-_ENTRIES_PER_PARTITION = 1_000_000
+_ENTRIES_PER_PARTITION = 200_000
 
 
 def cluster_by_region(

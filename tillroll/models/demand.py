@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, in_period
-from tillroll.runtime.checkpoints import checkpoint
+from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
 
 _YEAR = 365.25
 _SHARE_HALF_LIFE_DAYS = 180
@@ -39,7 +39,7 @@ def forecast_demand(
     curve = _demand_curve(calendar)
 
     recency = F.pow(2.0, day / _SHARE_HALF_LIFE_DAYS)
-    expected = calendar.agg(F.sum(recency * curve)).scalar()
+    expected = calendar.frame.agg(F.sum(recency * curve)).scalar()
     # A region's map holds one entry for each day of the last known week and the forecast.
     regions = daily.groupBy("region").agg(
         F.sum(F.when(day < 0, recency * units)).alias("sold"),
@@ -63,35 +63,35 @@ def forecast_demand(
     )
 
 
-def _pooled_history(daily: DataFrame, history_days: int) -> DataFrame:
+def _pooled_history(daily: DataFrame, history_days: int) -> Pinned:
     """All regions' units on every day from the first sale on, quiet days included."""
     history = daily.where(F.col("day") < 0).select("day", "units")
     quiet = daily.sparkSession.range(-history_days, 0, numPartitions=1).select(
         F.col("id").cast("int").alias("day"), F.lit(0).alias("units")
     )
-    return checkpoint(
+    return pin(
         history.unionByName(quiet.where(F.col("day") >= history.agg(F.min("day")).scalar()))
         .groupBy("day")
-        .agg(F.greatest(F.sum("units"), F.lit(0)).cast("double").alias("units"))
+        .agg(F.greatest(F.sum("units"), F.lit(0)).cast("double").alias("units")),
+        varies=F.min("units") < F.max("units"),
     )
 
 
-def _demand_curve(calendar: DataFrame) -> Column:
+def _demand_curve(calendar: Pinned) -> Column:
     """Fit the pooled daily units, and return the fitted curve as an expression of ``day``."""
-    known_days, lowest, highest = calendar.agg(F.count("*"), F.min("units"), F.max("units")).first()
-    if known_days < 14 or lowest == highest:
+    if calendar.rows < 14 or not calendar.metrics["varies"]:
         return F.lit(1.0)
 
     day = F.col("day")
     terms = [(F.pmod(day, F.lit(7)) == weekday).cast("double") for weekday in range(1, 7)]
     # With less than a year, trend and season cannot be told apart, let alone extrapolated.
-    if known_days > _YEAR:
+    if calendar.rows > _YEAR:
         angles = [day * (2 * math.pi * n / _YEAR) for n in range(1, _YEARLY_HARMONICS + 1)]
         terms += [day / _YEAR, *map(F.sin, angles), *map(F.cos, angles)]
 
     regression = GeneralizedLinearRegression(
         family="poisson", labelCol="units", regParam=1e-4, tol=1e-3
     )
-    model = regression.fit(calendar.withColumn("features", array_to_vector(F.array(*terms))))
+    model = regression.fit(calendar.frame.withColumn("features", array_to_vector(F.array(*terms))))
     weighted = [float(weight) * term for weight, term in zip(model.coefficients, terms)]
     return F.exp(sum(weighted, F.lit(model.intercept)))

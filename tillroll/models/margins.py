@@ -6,6 +6,7 @@ the estimate further the more sales support it, so thin or unseen groups keep th
 """
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,8 +15,8 @@ from tillroll.functions.dates import midnight
 from tillroll.functions.keys import is_filled
 from tillroll.functions.numbers import finite
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
-from tillroll.runtime.parallel import map_concurrently
+from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.parallel import side_by_side
 
 # The groups of each step, coarse to fine, and how many sales the estimate so far is worth there.
 _STEPS = (
@@ -28,18 +29,19 @@ _STEPS = (
 def estimate_margins(training: DataFrame, sales: DataFrame) -> DataFrame:
     """Add ``estimated_margin`` to ``sales``, learned from the finite margins in ``training``."""
     margin = finite("profit_margin")
-    groups = checkpoint(
+    groups = pin(
         _with_features(training)
         .groupBy("_category", "_product", "_price")
-        .agg(F.sum(margin).alias("_sum"), F.count(margin).alias("_rows"))
+        .agg(F.sum(margin).alias("_sum"), F.count(margin).alias("_rows")),
+        mean=F.try_divide(F.sum("_sum"), F.sum("_rows")),
     )
 
     def step_totals(keys: tuple[str, ...]) -> Pinned:
         sums = [F.sum(name).alias(name) for name in ("_sum", "_rows")]
-        return pin(groups.dropna(subset=keys).groupBy(*keys).agg(*sums))
+        return pin(groups.frame.dropna(subset=keys).groupBy(*keys).agg(*sums))
 
-    totals = map_concurrently(sales.sparkSession, step_totals, [keys for keys, _ in _STEPS])
-    overall_mean = groups.agg(F.try_divide(F.sum("_sum"), F.sum("_rows"))).scalar()
+    totals = side_by_side(sales.sparkSession, *[partial(step_totals, keys) for keys, _ in _STEPS])
+    overall_mean = F.lit(groups.metrics["mean"]).cast("double")
 
     features = _with_features(sales)
     estimated = features.withColumn("estimated_margin", overall_mean)

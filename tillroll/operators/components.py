@@ -8,6 +8,7 @@ analysis", 2020). No task ever needs all the edges of one node or component.
 """
 
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -28,20 +29,20 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
     while remaining.rows or not passes:
         roots = pin(_merge_neighbours(remaining.frame, len(passes), edges_per_chunk))
         passes.append(roots)
-        renamed = to_root(to_root(remaining.frame, "a", roots), "b", roots, remaining.frame)
+        renamed = _to_root(_to_root(remaining.frame, "a", roots), "b", roots, remaining.frame)
         remaining = _pin_edges(renamed)
 
     final = passes.pop()
     for earlier in reversed(passes):
-        final = pin(to_root(earlier.frame, "root", final))
+        final = pin(_to_root(earlier.frame, "root", final))
     return final
 
 
-def to_root(
+def _to_root(
     frame: DataFrame, column: str, roots: Pinned, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Replace the nodes in ``column`` by their roots. A node without one stands for itself."""
-    lookup = Pinned(roots.frame.toDF(column, "_root"), roots.rows, roots.size_in_bytes)
+    lookup = replace(roots, frame=roots.frame.toDF(column, "_root"))
     joined = join_lookup(frame, lookup, [column], "left", key_source=key_source)
     return joined.withColumn(column, F.coalesce("_root", column)).select(*frame.columns)
 

@@ -2,17 +2,20 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import ONE_TASK_ROWS, numbered
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.runtime.checkpoints import checkpoint, pin
+from tillroll.runtime.checkpoints import pin
 
 # The most rows handed to a charting tool at once.
 MAX_EXTRACT_ROWS = 20_000
 
+# A sample shuffles about one in this many distinct rows of a large stratum.
+_BUCKETS_PER_DRAW = 25
+
 
 def first_rows(
     result: DataFrame, order: Sequence[Column | str], max_rows: int = MAX_EXTRACT_ROWS
@@ -38,40 +41,60 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     """Draw up to ``size`` rows from every stratum, without replacement and each equally likely.
 
     Adds ``draw_no``, ``stratum_rows`` and ``weight``, the number of rows a drawn row stands for.
+    All randomness is a hash of the seed and the rows' values, so the sample does not depend on
+    file layout, row order or task retries, and exact copies count as separate rows.
 
-    Every row waits a random time and the first to finish are drawn. The times come from a hash
-    of the seed and the row's values, so the sample does not depend on file layout, row order
-    or task retries. Exact copies are counted together but wait independently.
+    Rows are hashed into buckets. Bucket sizes alone decide which bucket each draw falls into,
+    and only the rows of those few buckets are shuffled to be drawn from.
     """
-    distinct = checkpoint(frame.groupBy(*frame.columns).agg(F.count("*").alias("_copies")))
-    sizes = distinct.groupBy(*strata).agg(F.sum("_copies").alias("stratum_rows"))
-
-    # Null flags keep rows apart whose values only differ in which column holds them.
-    nulls = [F.col(name).isNull() for name in frame.columns]
-    hashed = distinct.withColumn("_hash", F.xxhash64(F.lit(seed), *frame.columns, *nulls))
-    waits = _shortest_waits(F.col("_hash"), F.col("_copies"), size)
-    waiting = hashed.select(*frame.columns, F.explode(waits).alias("_wait"))
-    drawn = top_k_per_group(waiting, strata, ["_wait"], size, "draw_no")
+    bucket_keys = [*strata, "_bucket"]
+    hashed = frame.withColumn("_hash", _value_hash(frame.columns, seed)).withColumn(
+        "_bucket", F.pmod("_hash", F.lit(size * _BUCKETS_PER_DRAW))
+    )
+    buckets = hashed.groupBy(*bucket_keys).agg(
+        F.count("*").alias("_rows"),
+        F.sum(F.count("*")).over(Window.partitionBy(*strata)).alias("stratum_rows"),
+        _value_hash(bucket_keys, seed).alias("_hash"),
+    )
+    draws_per_bucket = (
+        _draw(buckets, strata, size)
+        .groupBy(*bucket_keys, "stratum_rows")
+        .agg(F.sort_array(F.collect_list("_turn")).alias("_draws"))
+    )
+    candidates = join_lookup(hashed, pin(draws_per_bucket), bucket_keys, null_safe=True)
+    copies = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_rows"))
 
-    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))
+    draw_no = F.try_element_at("_draws", "_turn").alias("draw_no")
+    weight = (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight")
     values = [name for name in frame.columns if name not in strata]
-    return join_lookup(drawn, pin(sizes), strata, null_safe=True).select(
-        *strata, "draw_no", "stratum_rows", weight.alias("weight"), *values
+    return (
+        _draw(copies, bucket_keys, size)
+        .select(*strata, draw_no, "stratum_rows", weight, *values)
+        .where(F.col("draw_no").isNotNull())
     )
 
 
-def _shortest_waits(row_hash: Column, copies: Column, size: int) -> Column:
-    """The ``size`` shortest of ``copies`` exponential waiting times, without drawing them all.
+def _value_hash(names: Sequence[str], seed: int) -> Column:
+    # Null flags keep rows apart whose values only differ in which column holds them.
+    return F.xxhash64(F.lit(seed), *names, *[F.col(name).isNull() for name in names])
+
+
+def _draw(lots: DataFrame, by: Sequence[str], size: int) -> DataFrame:
+    """Draw ``size`` rows per group from lots of ``_rows`` rows, giving each ``_turn`` its lot.
 
-    While n copies still wait, the gap to the next finish is exponential with rate n.
+    Every row waits an exponentially distributed time and the first to finish are drawn. While n
+    rows of a lot still wait, the gap to its next finish is exponential with rate n, so even a
+    huge lot needs only ``size`` random numbers.
     """
+    rows = F.col("_rows")
 
     def gap(finished: Column) -> Column:
-        uniform = (F.shiftrightunsigned(F.xxhash64(row_hash, finished), 11) + 1) / float(2**53)
-        return -F.log(uniform) / (copies - finished)
+        uniform = (F.shiftrightunsigned(F.xxhash64("_hash", finished), 11) + 1) / float(2**53)
+        return -F.log(uniform) / (rows - finished)
 
-    def wait(turn: Column) -> Column:
-        return F.aggregate(F.sequence(F.lit(0), turn), F.lit(0.0), lambda total, n: total + gap(n))
+    def wait(nth: Column) -> Column:
+        return F.aggregate(F.sequence(F.lit(0), nth), F.lit(0.0), lambda total, n: total + gap(n))
 
-    turns = F.sequence(F.lit(0), F.least(copies, F.lit(size)).cast("int") - 1)
-    return F.when(copies == 1, F.array(gap(F.lit(0)))).otherwise(F.transform(turns, wait))
+    finishers = F.sequence(F.lit(0), F.least(rows, F.lit(size)).cast("int") - 1)
+    waiting = lots.withColumn("_wait", F.explode(F.transform(finishers, wait)))
+    return top_k_per_group(waiting, by, ["_wait"], size, "_turn")

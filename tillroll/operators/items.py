@@ -1,6 +1,9 @@
 """Turning results into items for a keyed store: filled, unique keys and store-safe values."""
 
+import operator
 from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -12,12 +15,12 @@ from tillroll.functions.item_values import item_value
 from tillroll.functions.numbers import to_cents
 from tillroll.operators.ranking import best_products, product_totals, top_k_per_group
 from tillroll.operators.summaries import CELL_KEYS, cell_summary, merge_tallies, with_default_keys
+from tillroll.runtime.checkpoints import Pinned, pin
 
 SUMMARY_KEYS = CELL_KEYS
 PRODUCT_ITEM_KEYS = ("region", "product_id")
 
 _TOP_ITEM_COLUMNS = (*PRODUCT_ITEM_KEYS, "product_name", "units_sold", "total_revenue", "rank")
-_KEYS_SHOWN_IN_ERROR = 10
 
 
 def to_items(frame: DataFrame) -> DataFrame:
@@ -74,21 +77,25 @@ def product_total_items(sales: DataFrame) -> DataFrame:
     return to_items(totals.withColumn("total_revenue", to_cents(F.col("total_revenue"))))
 
 
-def check_keys(items: DataFrame, keys: Sequence[str]) -> None:
-    """Raise ``ItemKeyError``, naming some offenders, unless all keys are filled and unique."""
-    shortest_key = F.array_min(
-        F.array(*[F.coalesce(F.length(F.col(key).cast("string")), F.lit(0)) for key in keys])
-    )
-    offenders = (
-        items.groupBy(*keys)
-        .agg(F.count("*").alias("item_count"))
-        .where((F.col("item_count") > 1) | (shortest_key == 0))
-        .orderBy(*keys)
-        .take(_KEYS_SHOWN_IN_ERROR)
+def pin_checked(items: DataFrame, keys: Sequence[str]) -> Pinned:
+    """Compute ``items`` once, raising ``ItemKeyError`` unless all keys are filled and unique.
+
+    Items that come out of a grouping by their keys are checked without another shuffle.
+    """
+    attributes = [F.first(named(name)).alias(name) for name in items.columns if name not in keys]
+    blank = [F.coalesce(F.col(key).cast("string"), F.lit("")) == "" for key in keys]
+    is_faulty = reduce(operator.or_, blank, F.count("*") > 1)
+    checked = pin(
+        items.groupBy(*keys).agg(is_faulty.alias("_faulty"), *attributes),
+        faulty=F.count_if("_faulty"),
+        example=F.min(F.when(F.col("_faulty"), F.struct(*keys).cast("string"))),
     )
-    if offenders:
-        shown = [offender.asDict() for offender in offenders]
-        raise ItemKeyError(f"item keys must be filled and unique, but found {shown}")
+    if checked.metrics["faulty"]:
+        raise ItemKeyError(
+            f"{checked.metrics['faulty']} keys {list(keys)} are blank or shared by several items,"
+            f" such as {checked.metrics['example']}"
+        )
+    return replace(checked, frame=checked.frame.select(*map(named, items.columns)))
 
 
 def key_collisions(result: DataFrame, keys: Sequence[str], units: str) -> DataFrame:

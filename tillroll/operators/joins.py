@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.runtime.checkpoints import Pinned
+from tillroll.runtime.session import shuffle_partitions
 
 # A key with more than this share of the rows is salted. At most 1 / share keys can qualify.
 HOT_KEY_SHARE = 1 / 200
@@ -37,7 +38,7 @@ def join_lookup(
     key_hash = F.xxhash64(*keys)
     counted = (rows if key_source is None else key_source).select(key_hash.alias("key_hash"))
     is_hot = key_hash.isin(counted.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0])
-    salts = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = shuffle_partitions(rows.sparkSession)
 
     # Unlike a random salt, the task number is the same when a lost task is run again; unlike a
     # hash of the row, it also separates exact copies.

@@ -1,12 +1,14 @@
 """Ready-made normalisations, summaries, rankings and extracts over a folder of tables."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
 from tillroll.operators import charts, extracts, items, ranking, summaries
 from tillroll.runtime.checkpoints import pin
-from tillroll.runtime.parallel import map_concurrently
+from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import CANONICAL_COLUMNS
 from tillroll.sources.tables import read_sales, read_table
 
@@ -58,7 +60,7 @@ def summary_with_clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def all_feeds_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole business by category and region, pooled from five differently shaped feeds."""
-    feeds = map_concurrently(spark, lambda name: read_table(spark, data_dir, name), FEEDS)
+    feeds = side_by_side(spark, *[partial(read_table, spark, data_dir, name) for name in FEEDS])
     return summaries.pooled_summary(feeds)
 
 

@@ -4,23 +4,19 @@ Each load has an id, which is saved in the same step as its effect. A replayed l
 and a run that stops halfway leaves the previous state.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_label
 from tillroll.operators.normalize import without_non_finite
 from tillroll.operators.summaries import CELL_KEYS, MEASURES, merge_tallies, tally, with_mean_margin
-from tillroll.runtime.checkpoints import checkpoint
+from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.session import shuffle_partitions
 from tillroll.sinks.snapshots import Snapshot
 
 _DAY_KEYS = ("sale_day", "region")
 
 
-def months_in(frame: DataFrame, month: Column) -> set[str]:
-    """The month labels that occur in ``frame``. The calendar bounds how many there can be."""
-    return {label for (label,) in frame.select(month).distinct().collect()}
-
-
 class RunningSummary:
     """The category-by-region summary of all loads so far."""
 
@@ -58,14 +54,20 @@ class DailySummary:
         if load_id in table.batches:
             return False
         dated = without_non_finite(load).withColumn("sale_day", day_of("sold_at"))
-        added = checkpoint(tally(dated, _DAY_KEYS, F.count("*").alias("added_rows")))
         month = month_label("sale_day")
-        months = months_in(added, month)
-
-        reported = table.read(months, like=added).select(*added.columns)
-        both = reported.withColumn("added_rows", F.lit(0)).unionByName(added)
-        revised = merge_tallies(both, _DAY_KEYS, F.sum("added_rows").alias("added_rows"))
-        table.replace_parts(months, revised.withColumn("load_id", F.lit(load_id)), month, load_id)
+        totals = tally(dated, _DAY_KEYS, F.count("*").alias("added_rows"))
+        # The calendar bounds how many months a load can touch.
+        added = pin(totals, months=F.array_join(F.collect_set(month), " "))
+        months = added.metrics["months"].split()
+
+        reported = table.read(months, like=totals).select(*totals.columns)
+        both = reported.withColumn("added_rows", F.lit(0)).unionByName(added.frame)
+        revised = (
+            merge_tallies(both, _DAY_KEYS, F.sum("added_rows").alias("added_rows"))
+            .withColumn("load_id", F.lit(load_id))
+            .repartition(shuffle_partitions(self.spark), month)
+        )
+        table.replace_parts(months, revised, month, load_id)
         return True
 
     def read(self) -> DataFrame:

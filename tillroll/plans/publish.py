@@ -12,13 +12,16 @@ from tillroll.operators.items import compare_items, summary_items, top_id_items,
 from tillroll.operators.ranking import PRODUCT_KEYS, TOP_FIVE, best_products, product_totals
 from tillroll.operators.summaries import merge_tallies, tally
 from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
-from tillroll.runtime.parallel import map_concurrently
+from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.keyed_store import ItemStore, TableStore
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """The two results that every output of a run is derived from."""
+    """The two results that every output of a run is derived from.
+
+    Both have the metric ``units``, and ``cells`` also has ``sales``, the number of input rows.
+    """
 
     cells: Pinned
     top_five: Pinned
@@ -30,8 +33,13 @@ def roll_up(sales: DataFrame) -> Rollup:
     as_sales = by_product.withColumnsRenamed(
         {"total_quantity": "quantity", "total_sales": "total_amount"}
     )
-    results = [merge_tallies(by_product), best_products(product_totals(as_sales))]
-    return Rollup(*map_concurrently(sales.sparkSession, pin, results))
+    cells, top_five = merge_tallies(by_product), best_products(product_totals(as_sales))
+    pinned = side_by_side(
+        sales.sparkSession,
+        lambda: pin(cells, sales=F.sum("row_count"), units=F.sum("total_quantity")),
+        lambda: pin(top_five, units=F.sum("units_sold")),
+    )
+    return Rollup(*pinned)
 
 
 def publish_rollup(rollup: Rollup, summary_store: ItemStore, top_five_store: ItemStore) -> None:
@@ -56,9 +64,9 @@ def refresh_top_five(sales: DataFrame, store: TableStore) -> DataFrame:
     Unlike an upsert, this deletes the products that dropped out. ``action`` is ``add``,
     ``replace``, ``delete`` or, for the items of regions without sales, ``keep``.
     """
-    items = pin(top_id_items(sales, TOP_FIVE))
-    before = store.read(like=items.frame)
-    store.replace_groups(items.frame, ["region"])
+    lists = top_id_items(sales, TOP_FIVE)
+    before = store.read(like=lists)
+    items = store.replace_groups(lists, ["region"])
 
     leaders = items.join_side().where(F.col("rank") == 1)
     refreshed = leaders.select("region", F.lit(True).alias("refreshed"))

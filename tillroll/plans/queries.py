@@ -7,8 +7,10 @@ trial runs; to keep the output, call the jobs that they wrap with paths of your
 import posixpath
 from collections.abc import Iterator, Sequence
 from datetime import date
+from functools import partial
 from itertools import pairwise
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +33,7 @@ from tillroll.plans.rollup import run_rollup, table_stores
 from tillroll.plans.sale_versions import SaleVersions
 from tillroll.runtime.checkpoints import pin, scratch_folder
 from tillroll.runtime.files import Folder
+from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.catalog_table import scratch_database
 from tillroll.sinks.chart_datasets import read_charts, write_charts
 from tillroll.sinks.item_folder import export_items
@@ -48,6 +51,12 @@ def copy_store(
     return open_store(name, STORE_KEYS[name]).load(read_table(spark, data_dir, name))
 
 
+def copy_stores(spark: SparkSession, data_dir: str, output_root: str) -> list[TableStore]:
+    """Writable copies of the summary store and the top-five store."""
+    copies = [partial(copy_store, spark, data_dir, name, output_root) for name in STORE_KEYS]
+    return side_by_side(spark, *copies)
+
+
 def loads_between(sales: DataFrame, borders: Sequence[date]) -> Iterator[tuple[DataFrame, str]]:
     """All of ``sales`` as successive loads with their ids, cut by ``loaded_at`` at ``borders``."""
     for start, end in pairwise([None, *borders, None]):
@@ -60,9 +69,10 @@ def sales_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     location = Folder(spark, table_path(data_dir, "retail_sales")).qualified_path()
     spark.catalog.createTable(table, location, "parquet")
     output_root = scratch_folder(spark, "rollup")
-    for name in STORE_KEYS:
-        copy_store(spark, data_dir, name, output_root)
-    return run_rollup(spark, table=table, csv_folder=None, output_root=output_root).counts
+    copy_stores(spark, data_dir, output_root)
+    report = run_rollup(spark, table=table, csv_folder=None, output_root=output_root)
+    counts = pa.Table.from_pylist([count._asdict() for count in report.counts])
+    return spark.createDataFrame(counts, "output string, row_count bigint, units bigint")
 
 
 def summary_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:

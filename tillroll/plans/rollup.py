@@ -2,28 +2,36 @@
 
 import logging
 import posixpath
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import reduce
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.items import PRODUCT_ITEM_KEYS, SUMMARY_KEYS
 from tillroll.operators.summaries import cell_summary, region_summary
-from tillroll.plans.publish import publish_rollup, roll_up
-from tillroll.runtime.checkpoints import checkpoint
-from tillroll.runtime.parallel import map_concurrently
-from tillroll.sinks.chart_datasets import ChartOutcome, read_charts, write_charts
+from tillroll.plans.publish import Rollup, publish_rollup, publish_summary, roll_up
+from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.parallel import side_by_side
+from tillroll.sinks.chart_datasets import write_charts
 from tillroll.sinks.keyed_store import ItemStore, TableStore
-from tillroll.sources.fallback import read_first_available, standard_sources
+from tillroll.sources.fallback import SalesInput, read_first_available, standard_sources
 
 log = logging.getLogger(__name__)
 
 OpenStore = Callable[[str, Sequence[str]], ItemStore]
 
 
+class OutputCount(NamedTuple):
+    """The rows of an output and the units they add up to, for reconciling with the input."""
+
+    output: str
+    row_count: int
+    units: int | None
+
+
 @dataclass(frozen=True)
 class Preview:
     """The schema and the first few rows of a frame."""
@@ -37,16 +45,15 @@ class RollupReport:
     """What a run read and wrote.
 
     ``results`` holds the ``summary``, ``regions`` and ``top_five`` frames, and ``previews`` a
-    look at them and at the ``input``. ``counts`` has one row per output with its ``row_count``
-    and ``units``, to reconcile with the input's.
+    look at them and at the ``input``.
     """
 
     source: str
     source_failures: dict[str, str]
     results: dict[str, DataFrame]
     previews: dict[str, Preview]
-    charts: list[ChartOutcome]
-    counts: DataFrame
+    counts: list[OutputCount]
+    chart_failures: dict[str, Exception]
 
 
 def run_rollup(
@@ -64,37 +71,50 @@ def run_rollup(
 
     The two stores are tables under ``<output_root>/stores`` unless ``open_store(name, keys)``
     supplies others, and charts go to ``<output_root>/plots``. An unreadable source or a missing
-    category column raises before anything is written, and so does a failed store write after
-    it. Empty input changes nothing.
+    category column raises before anything is written. A failed store write raises too, while a
+    failed chart is only reported. Empty input changes nothing.
     """
     source = read_first_available(standard_sources(spark, table, csv_folder))
     rollup = roll_up(source.sales)
+    cells, top_five = rollup.cells, rollup.top_five
+    regions = pin(region_summary(cells.frame), units=F.sum("total_quantity"))
     results = {
-        "summary": cell_summary(rollup.cells.frame),
-        "regions": region_summary(rollup.cells.frame),
-        "top_five": rollup.top_five.frame,
+        "summary": cell_summary(cells.frame),
+        "regions": regions.frame,
+        "top_five": top_five.frame,
     }
-    previews = _previews(spark, {"input": source.sales, **results}, preview_rows)
+    shown = {"input": source.sales, **results}
 
     open_store = open_store or table_stores(spark, output_root)
-    summaries = open_store(summary_store, SUMMARY_KEYS)
-    top_fives = open_store(top_five_store, PRODUCT_ITEM_KEYS)
-    publish_rollup(rollup, summaries, top_fives)
-    charts = write_charts(rollup.cells, output_root)
+    stores = open_store(summary_store, SUMMARY_KEYS), open_store(top_five_store, PRODUCT_ITEM_KEYS)
+    previews, store_counts, charts = side_by_side(
+        spark,
+        lambda: {name: _preview(name, frame, preview_rows) for name, frame in shown.items()},
+        lambda: _publish_and_count(rollup, *stores),
+        lambda: write_charts(cells, output_root),
+    )
 
     counts = [
-        _count("input", rollup.cells.frame, F.sum("row_count"), F.sum("total_quantity")),
-        _count("summary", results["summary"], F.count("*"), F.sum("total_quantity")),
-        _count("regions", results["regions"], F.count("*"), F.sum("total_quantity")),
-        _count("top_five", results["top_five"], F.count("*"), F.sum("units_sold")),
-        *_store_counts("summary_store", summaries, results["summary"], "total_quantity"),
-        *_store_counts("top_five_store", top_fives, results["top_five"], "units_sold"),
-        *_chart_counts(read_charts(spark, output_root), charts),
+        OutputCount("input", cells.metrics["sales"] or 0, cells.metrics["units"]),
+        OutputCount("summary", cells.rows, cells.metrics["units"]),
+        OutputCount("regions", regions.rows, regions.metrics["units"]),
+        OutputCount("top_five", top_five.rows, top_five.metrics["units"]),
+        *store_counts,
+        *[OutputCount(chart.name, chart.rows, None) for chart in charts],
     ]
-    report = checkpoint(reduce(DataFrame.unionByName, counts))
-    for output, row_count, units in report.take(len(counts)):
-        log.info("%s: %d rows, %s units", output, row_count, units)
-    return RollupReport(source.source, source.failures, results, previews, charts, report)
+    for count in counts:
+        log.info("%s: %d rows, %s units", *count)
+    chart_failures = {chart.name: chart.error for chart in charts if chart.error}
+    return RollupReport(source.source, source.failures, results, previews, counts, chart_failures)
+
+
+def run_summary(
+    spark: SparkSession, *, table: str | None, csv_folder: str | None, store: ItemStore
+) -> SalesInput:
+    """Publish just the summary, from the first readable source, and return what was read."""
+    source = read_first_available(standard_sources(spark, table, csv_folder))
+    publish_summary(source.sales, store)
+    return source
 
 
 def table_stores(spark: SparkSession, output_root: str) -> Callable[..., TableStore]:
@@ -102,43 +122,24 @@ def table_stores(spark: SparkSession, output_root: str) -> Callable[..., TableSt
     return lambda name, keys: TableStore(spark, posixpath.join(output_root, "stores", name), keys)
 
 
-def _previews(
-    spark: SparkSession, frames: Mapping[str, DataFrame], rows: int
-) -> dict[str, Preview]:
-    def preview(frame: DataFrame) -> Preview:
-        return Preview(frame.schema, frame.take(rows))
+def _preview(name: str, frame: DataFrame, rows: int) -> Preview:
+    first_rows = frame.take(rows)
+    lines = "".join(f"\n  {tuple(row)}" for row in first_rows)
+    log.info("%s: %s%s", name, frame.schema.simpleString(), lines)
+    return Preview(frame.schema, first_rows)
 
-    previews = dict(zip(frames, map_concurrently(spark, preview, list(frames.values()))))
-    for name, shown in previews.items():
-        lines = "".join(f"\n  {tuple(row)}" for row in shown.first_rows)
-        log.info("%s: %s%s", name, shown.schema.simpleString(), lines)
-    return previews
 
-
-def _count(output: str, frame: DataFrame, rows: Column, units: Column) -> DataFrame:
-    return frame.agg(
-        F.lit(output).alias("output"),
-        F.coalesce(rows, F.lit(0)).alias("row_count"),
-        units.cast("bigint").alias("units"),
-    )
-
-
-def _store_counts(output: str, store: ItemStore, result: DataFrame, units: str) -> list[DataFrame]:
-    """The size of a store after the run. An external service is not read back."""
-    if not isinstance(store, TableStore):
-        return []
-    return [_count(output, store.read(like=result), F.count("*"), F.sum(units))]
-
-
-def _chart_counts(points: DataFrame, charts: Sequence[ChartOutcome]) -> list[DataFrame]:
-    """The bars of each bar chart and the rows of the heatmap that this run wrote."""
-    rows = F.count("*") / F.greatest(F.count_distinct("series"), F.lit(1))
+def _publish_and_count(
+    rollup: Rollup, summary_store: ItemStore, top_five_store: ItemStore
+) -> list[OutputCount]:
+    """Publish, then measure the stores. One that is an external service is not read back."""
+    publish_rollup(rollup, summary_store, top_five_store)
+    published = [
+        ("summary_store", summary_store, rollup.cells.frame, "total_quantity"),
+        ("top_five_store", top_five_store, rollup.top_five.frame, "units_sold"),
+    ]
     return [
-        _count(
-            chart.name,
-            points.where((F.col("chart") == chart.name) & F.lit(chart.points > 0)),
-            rows.cast("bigint"),
-            F.lit(None),
-        )
-        for chart in charts
+        OutputCount(output, *store.read(like=result).agg(F.count("*"), F.sum(units)).first())
+        for output, store, result, units in published
+        if isinstance(store, TableStore)
     ]

@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_label
 from tillroll.operators.ranking import top_k_per_group
-from tillroll.plans.incremental import months_in
 from tillroll.sinks.snapshots import Snapshot
 
 # The greatest version is current: that of the latest load, and within a load by these values.
@@ -55,7 +54,9 @@ class SaleVersions:
         ids = identified.select("sale_id").distinct()
         challenged = table.read(like=batch).join(ids, "sale_id", "left_semi")
         month = month_label("loaded_at")
-        months = months_in(challenged.unionByName(identified), month)
+        # The calendar bounds how many months a batch can touch.
+        touched = challenged.unionByName(identified).select(month).distinct()
+        months = {label for (label,) in touched.collect()}
 
         candidates = table.read(months, like=batch).unionByName(identified)
         table.replace_parts(months, current_versions(candidates), month, batch_id)

@@ -1,10 +1,10 @@
 """Matching hand-typed item names to products, allowing for one slip.
 
 Two names are within one edit exactly if they are equal, if one is the other with a letter
-deleted, or if they become equal when the same position is deleted from both. So every product
-name is filed under itself and under each of its deletions, with only the best product kept per
-entry, and a typed name looks up the entries that could match it. No match is missed, and no two
-names are ever compared.
+deleted, or if they become equal when the same position is deleted from both. So every name is
+expanded into its *variants*: itself and each of its deletions. Only the best product is kept per
+variant and position, and a typed name looks up its own variants among those. No match is
+missed, and names are never compared pair by pair.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 from tillroll.functions.keys import is_filled
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.checkpoints import checkpoint, pin
+from tillroll.runtime.parallel import side_by_side
 
-_ENTRY_KEYS = ("hash_a", "hash_b")
+_VARIANT_KEYS = ["hash_a", "hash_b"]
 
-# The position of an entry from which nothing was deleted.
+# The position of a variant from which nothing was deleted.
 _WHOLE = 0
 
 
@@ -32,13 +33,9 @@ def match_item_names(items: DataFrame, sales: DataFrame) -> DataFrame:
     the one with most sales rows under that name wins, and then the smallest id. Both columns
     are null if no name is within one edit.
     """
-    typed = checkpoint(
-        items.groupBy("item_name")
-        .agg(F.count("*").alias("row_count"))
-        .withColumn("name", fold_name("item_name"))
-    ).where(is_filled("name"))
-    known = _best_product_per_name(sales)
-
+    typed, known = side_by_side(
+        sales.sparkSession, lambda: _typed_names(items), lambda: _best_product_per_name(sales)
+    )
     wanted = typed.select("name").distinct()
     exact = known.join(wanted, "name", "left_semi").withColumn("distance", F.lit(0))
     near = _one_edit_matches(wanted.join(known, "name", "left_anti"), known)
@@ -46,6 +43,11 @@ def match_item_names(items: DataFrame, sales: DataFrame) -> DataFrame:
     return join_lookup(typed, pin(matches), ["name"], "left").drop("name")
 
 
+def _typed_names(items: DataFrame) -> DataFrame:
+    counted = items.groupBy("item_name").agg(F.count("*").alias("row_count"))
+    return checkpoint(counted.withColumn("name", fold_name("item_name"))).where(is_filled("name"))
+
+
 def _best_product_per_name(sales: DataFrame) -> DataFrame:
     """Per folded ``name`` its ``product``, as a struct that sorts the preferred product first."""
     spellings = (
@@ -61,34 +63,27 @@ def _best_product_per_name(sales: DataFrame) -> DataFrame:
 
 
 def _one_edit_matches(unmatched: DataFrame, known: DataFrame) -> DataFrame:
-    name, position, whole = F.col("name"), F.col("position"), F.lit(_WHOLE)
-    shortened = F.overlay(name, F.lit(""), position, 1)
-
-    # Past the last letter nothing is deleted. The first two then repeat the third or look for
-    # the name itself, which is known not to match.
-    slips = F.array(
-        _entry(position, shortened),  # a wrong letter at this position
-        _entry(whole, shortened),  # a surplus letter
-        _entry(position, name),  # a missing letter
-    )
-    positions = F.explode(F.sequence(F.lit(1), F.length(name) + 1))
-    probes = checkpoint(unmatched.withColumn("position", positions).select(name, F.inline(slips)))
+    """The best product one edit away from each name.
+
+    Only names that differ in one letter share a variant, so the alphabet bounds every group.
+    """
+    probes = pin(_variants(unmatched).withColumnRenamed("position", "typed_position"))
+    filed = _variants(known)
+    if probes.fits_broadcast:
+        filed = filed.join(probes.join_side(), _VARIANT_KEYS, "left_semi")
 
-    filed = (
-        known.withColumn("position", F.explode(F.sequence(whole, F.length(name))))
-        .withColumn("entry", _entry(position, F.when(position == whole, name).otherwise(shortened)))
-        .select("entry.*", "product")
-    )
-    looked_up = pin(probes.select(*_ENTRY_KEYS).distinct())
     best = F.min("product").alias("product")
-    entries = join_lookup(filed, looked_up, _ENTRY_KEYS).groupBy(*_ENTRY_KEYS).agg(best)
-    found = join_lookup(probes, pin(entries), _ENTRY_KEYS)
+    entries = filed.repartition(*_VARIANT_KEYS).groupBy(*_VARIANT_KEYS, "position").agg(best)
+    position, typed_position = F.col("position"), F.col("typed_position")
+    one_edit = (position == typed_position) | (position == _WHOLE) | (typed_position == _WHOLE)
+    found = entries.join(probes.join_side(), _VARIANT_KEYS).where(one_edit)
     return found.groupBy("name").agg(best, F.lit(1).alias("distance"))
 
 
-def _entry(position: Column, text: Column) -> Column:
-    """A 128-bit hash in place of the text, so that long names do not cost quadratic space."""
-    return F.struct(
-        F.xxhash64(position, text).alias("hash_a"),
-        F.xxhash64(F.bitwise_not(position), text).alias("hash_b"),
-    )
+def _variants(names: DataFrame) -> DataFrame:
+    """Each name whole and less each ``position``, as 128-bit hashes to keep the space linear."""
+    name, position = F.col("name"), F.col("position")
+    text = F.when(position == _WHOLE, name).otherwise(F.overlay(name, F.lit(""), position, 1))
+    positions = F.explode(F.sequence(F.lit(_WHOLE), F.length(name)))
+    hashes = {key: F.xxhash64(F.lit(key), text) for key in _VARIANT_KEYS}
+    return names.withColumn("position", positions).withColumns(hashes)

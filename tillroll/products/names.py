@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import is_filled
-from tillroll.operators.components import connected_components, to_root
+from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.checkpoints import checkpoint, pin
 
@@ -63,17 +63,18 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     roots = connected_components(links.select(F.col("product_id").alias("a"), "b"))
 
     products = uses.groupBy("product_id").agg(F.sum("units").alias("units"))
-    rooted = checkpoint(to_root(products.withColumn("root", F.col("product_id")), "root", roots))
+    root_of = roots.join_side().withColumnRenamed("node", "product_id")
     groups = (
-        rooted.groupBy("root")
+        products.join(root_of, "product_id")
+        .groupBy("root")
         .agg(
             F.min("product_id").alias("group_id"),
             F.count("*").alias("group_size"),
             F.sum("units").alias("group_units"),
         )
-        .where(F.col("group_size") > 1)
     )
-    return join_lookup(rooted, pin(groups), ["root"], "left").select(
+    members = pin(join_lookup(roots.frame.toDF("product_id", "root"), pin(groups), ["root"]))
+    return products.join(members.join_side(), "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),
         F.coalesce("group_size", F.lit(1)).alias("group_size"),

@@ -15,7 +15,7 @@ from tillroll.functions.csv_text import (
 )
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import running_sums
-from tillroll.runtime.checkpoints import checkpoint, pin
+from tillroll.runtime.checkpoints import pin
 from tillroll.runtime.files import literal_path
 from tillroll.schema import COLUMN_RULES
 
@@ -92,12 +92,14 @@ def find_redeliveries(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame
     combined from hashes of its numbered lines, so no task has to hold or sort a whole file.
     """
     file_keys = [*within, "file_path"]
-    files = checkpoint(_fingerprints(lines.withColumn("position", F.col("line_no")), file_keys))
+    as_numbered = _fingerprints(lines.withColumn("position", F.col("line_no")), file_keys)
+    hashed = pin(as_numbered, with_gaps=F.count_if(~F.col("gapless")))
+    files = hashed.frame
 
     # Line numbers with gaps give the order but not the position, which must then be counted.
-    with_gaps = files.where(~F.col("gapless")).select(*file_keys)
-    if not with_gaps.isEmpty():
-        their_lines = join_lookup(lines, pin(with_gaps), file_keys)
+    if hashed.metrics["with_gaps"]:
+        with_gaps = pin(files.where(~F.col("gapless")).select(*file_keys))
+        their_lines = join_lookup(lines, with_gaps, file_keys)
         counted = running_sums(their_lines, ["line_no"], {"position": F.lit(1)}, file_keys)
         files = files.where("gapless").unionByName(_fingerprints(counted, file_keys))
 

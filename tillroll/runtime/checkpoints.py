@@ -1,7 +1,9 @@
 """Intermediate results kept in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
+from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +11,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions.columns import named
 from tillroll.runtime.files import Folder
+from tillroll.runtime.session import shuffle_partitions
 
 # A frame is only broadcast when its measured size is at most this many bytes.
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
@@ -46,31 +49,43 @@ class Pinned:
     frame: DataFrame
     rows: int
     size_in_bytes: int
+    metrics: Mapping[str, Any]
 
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can safely hold a copy."""
-        conf = self.frame.sparkSession.conf
-        limit = conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT))
-        return self.size_in_bytes <= int(limit)
+        return self.size_in_bytes <= self._memory_limit()
 
     def join_side(self) -> DataFrame:
-        """The frame, marked for a broadcast join if it fits and for a sort-merge join if not."""
-        return self.frame.hint("broadcast" if self.fits_broadcast else "merge")
+        """The frame, marked for the cheapest join that its size allows.
+
+        That is a broadcast, else a hash join if one partition's share fits in memory, else a
+        sort-merge join. The frame must be spread evenly over the join keys.
+        """
+        if self.fits_broadcast:
+            return F.broadcast(self.frame)
+        share = self.size_in_bytes / shuffle_partitions(self.frame.sparkSession)
+        return self.frame.hint("shuffle_hash" if share <= self._memory_limit() else "merge")
+
+    def _memory_limit(self) -> int:
+        conf = self.frame.sparkSession.conf
+        return int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def pin(frame: DataFrame) -> Pinned:
-    """Checkpoint ``frame`` and measure it in the same pass."""
+def pin(frame: DataFrame, **metrics: Column) -> Pinned:
+    """Checkpoint ``frame``, taking its size and any small aggregate ``metrics`` in that pass."""
     row_bytes = sum(_value_bytes(named(field.name), field.dataType) for field in frame.schema)
-    size = Observation()
-    saved = checkpoint(frame.observe(size, F.count("*").alias("rows"), F.sum(row_bytes).alias("b")))
-    measured = size.get
-    return Pinned(saved, measured["rows"], measured["b"] or 0)
+    aggregates = {"_rows": F.count("*"), "_bytes": F.sum(F.lit(row_bytes)), **metrics}
+    observation = Observation()
+    observed = frame.observe(observation, *[value.alias(n) for n, value in aggregates.items()])
+    saved = checkpoint(observed)
+    measured = observation.get
+    return Pinned(saved, measured.pop("_rows"), measured.pop("_bytes") or 0, measured)
 
 
-def _value_bytes(value: Column, data_type: T.DataType) -> Column:
+def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
     if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
         value = F.to_json(value)
     elif not isinstance(data_type, (T.StringType, T.BinaryType)):
-        return F.lit(_BYTES_PER_FIELD)
+        return _BYTES_PER_FIELD
     return F.coalesce(F.octet_length(value), F.lit(0)) + _BYTES_PER_FIELD

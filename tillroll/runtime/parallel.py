@@ -1,23 +1,17 @@
 """Independent Spark actions submitted side by side."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-Item = TypeVar("Item")
-Result = TypeVar("Result")
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run a handful of actions at once and return their results; a small job idles a cluster.
 
-def map_concurrently(
-    spark: SparkSession, action: Callable[[Item], Result], items: Sequence[Item]
-) -> list[Result]:
-    """Run ``action`` on a handful of items at once, since a small job leaves a cluster idle.
-
-    The jobs stay in the caller's job group. All of them finish before an error is raised.
+    The jobs stay in the caller's job group. All actions finish before an error is raised.
     """
-    with ThreadPoolExecutor(max_workers=max(len(items), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    with ThreadPoolExecutor(max_workers=max(len(actions), 1)) as pool:
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -4,7 +4,7 @@ import logging
 import posixpath
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 from tillroll.functions.columns import empty_frame
 from tillroll.operators.charts import CHARTS, POINT_SCHEMA
 from tillroll.runtime.checkpoints import Pinned, pin
-from tillroll.runtime.parallel import map_concurrently
+from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
@@ -21,10 +21,10 @@ log = logging.getLogger(__name__)
 
 @dataclass(frozen=True)
 class ChartOutcome:
-    """What became of one chart: the points written, or the error that prevented it."""
+    """What became of one chart: the bars or matrix rows written, or the error instead."""
 
     name: str
-    points: int = 0
+    rows: int = 0
     error: Exception | None = None
 
 
@@ -39,16 +39,16 @@ def write_charts(
 
     def write(name: str) -> ChartOutcome:
         try:
-            points = pin(charts[name](cells))
+            points = pin(charts[name](cells), series=F.size(F.collect_set("series")))
             if points.rows:
                 _dataset(spark, output_root, name).overwrite(points.frame)
         except Exception as error:
             log.exception("chart %s was not written", name)
             return ChartOutcome(name, error=error)
         log.info("chart %s has %d points", name, points.rows)
-        return ChartOutcome(name, points.rows)
+        return ChartOutcome(name, points.rows // max(points.metrics["series"], 1))
 
-    return map_concurrently(spark, write, list(charts))
+    return side_by_side(spark, *[partial(write, name) for name in charts])
 
 
 def read_charts(spark: SparkSession, output_root: str) -> DataFrame:

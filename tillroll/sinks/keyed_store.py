@@ -5,8 +5,8 @@ from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.items import check_keys
-from tillroll.runtime.checkpoints import pin
+from tillroll.operators.items import pin_checked
+from tillroll.runtime.checkpoints import Pinned
 from tillroll.sinks.snapshots import Snapshot
 
 
@@ -27,26 +27,34 @@ class TableStore:
 
     def load(self, items: DataFrame) -> Self:
         """Make an export of another store the content of this one."""
-        self._write(Snapshot.latest(self.spark, self.path), items)
+        self._latest().overwrite(items)
         return self
 
     def read(self, like: DataFrame | None = None) -> DataFrame:
         """All items, absent attributes being null. A new store has the columns of ``like``."""
-        return Snapshot.latest(self.spark, self.path).read(like=like)
+        return self._latest().read(like=like)
 
     def upsert(self, items: DataFrame) -> None:
         """Replace stored items as a whole by key, and add those with a new key."""
-        self.replace_groups(items, self.keys)
-
-    def replace_groups(self, items: DataFrame, group_keys: Sequence[str]) -> None:
-        """Make ``items`` the only items of the groups they belong to. Other groups stay."""
-        new = pin(items)
-        if not new.rows:
-            return
-        check_keys(new.frame, self.keys)
-        snapshot = Snapshot.latest(self.spark, self.path)
-        kept = snapshot.read(like=items).join(new.join_side(), list(group_keys), "left_anti")
-        self._write(snapshot, new.frame.unionByName(kept, allowMissingColumns=True))
+        new = pin_checked(items, self.keys)
+        self._replace(new, new.join_side().select(*self.keys))
+
+    def replace_groups(self, items: DataFrame, group_keys: Sequence[str]) -> Pinned:
+        """Make ``items`` the only items of their groups, and return them. Other groups stay."""
+        new = pin_checked(items, self.keys)
+        self._replace(new, new.join_side().select(*group_keys).distinct())
+        return new
+
+    def _replace(self, new: Pinned, outdated_keys: DataFrame) -> None:
+        if new.rows:
+            snapshot = self._latest()
+            stored = snapshot.read(like=new.frame)
+            kept = stored.join(outdated_keys, outdated_keys.columns, "left_anti")
+            self._write(snapshot, new.frame.unionByName(kept, allowMissingColumns=True))
 
     def _write(self, snapshot: Snapshot, items: DataFrame) -> None:
+        # Without rebalancing, every upsert would add to the number of files.
         snapshot.overwrite(items.hint("rebalance"))
+
+    def _latest(self) -> Snapshot:
+        return Snapshot.latest(self.spark, self.path)

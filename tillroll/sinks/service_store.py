@@ -9,11 +9,9 @@ from typing import Any, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from tillroll.errors import StoreWriteError
-from tillroll.operators.items import check_keys
-from tillroll.runtime.checkpoints import checkpoint
+from tillroll.operators.items import pin_checked
 
 Item = dict[str, Any]
 
@@ -48,17 +46,15 @@ class ServiceStore:
         if self.batch_size < 1 or self.max_attempts < 1:
             raise ValueError("batch_size and max_attempts must be at least 1")
 
-    def upsert(self, items: DataFrame) -> int:
-        """Put every item, however many there are, and return their number."""
-        saved = checkpoint(items)
-        check_keys(saved, self.keys)
+    def upsert(self, items: DataFrame) -> None:
+        """Put every item, however many there are."""
+        checked = pin_checked(items, self.keys).frame
         if self.max_writers:
-            saved = saved.coalesce(self.max_writers)
-        written = saved.mapInArrow(self._put_partition, "written bigint")
-        return written.agg(F.sum("written")).first()[0] or 0
+            checked = checked.coalesce(self.max_writers)
+        puts = checked.mapInArrow(self._put_partition, checked.schema)
+        puts.write.format("noop").mode("append").save()
 
     def _put_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        written = 0
         with closing(self.open_writer()) as writer:
             for batch in batches:
                 items = [
@@ -67,8 +63,7 @@ class ServiceStore:
                 ]
                 for start in range(0, len(items), self.batch_size):
                     self._put_until_accepted(writer, items[start : start + self.batch_size])
-                written += len(items)
-        yield pa.record_batch({"written": [written]})
+        return iter(())
 
     def _put_until_accepted(self, writer: ItemWriter, items: list[Item]) -> None:
         refused = writer.put_batch(items)

@@ -66,6 +66,10 @@ class Snapshot:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def declare(self, schema: StructType) -> Self:
+        """Create the table without rows if it is new, so that it is readable from the start."""
+        return self if self.version else self._commit(schema, {}, None)
+
     def overwrite(self, rows: DataFrame, batch: str | None = None) -> Self:
         """Make ``rows`` the whole table, recording ``batch`` as applied in the same step."""
         return self._commit(rows.schema, {"all": self.stage(rows)}, batch)
@@ -79,10 +83,9 @@ class Snapshot:
     ) -> Self:
         """Swap the parts ``names`` for ``rows``, which ``part_of`` files among those same parts.
 
-        The other parts are neither read nor written.
+        The other parts are neither read nor written. Names must be plain folder names.
         """
-        filed = rows.withColumn("_part", part_of).hint("rebalance", "_part")
-        folder = self.stage(filed, "_part")
+        folder = self.stage(rows.withColumn("_part", part_of), "_part")
         parts = {name: kept for name, kept in self.parts.items() if name not in names}
         for written in Folder(self.spark, posixpath.join(self.path, folder)).names("_part=*"):
             name = written.removeprefix("_part=")

@@ -5,6 +5,8 @@ depend on the order of the files. Here every value votes for the set of types th
 a column gets the first type that all of its values voted for.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,14 +18,20 @@ CANDIDATE_TYPES = ("int", "bigint", "double", "date", "timestamp_ntz", "boolean"
 
 _DATE = r"\d{4}-\d\d-\d\d"
 _TIME = r"[T ]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?"
+_FIRST_LOOK_ROWS = 1000
 
 
 def infer_types(text: DataFrame) -> dict[str, str]:
-    """The type of each column, found in one pass. A column without values stays text."""
-    votes = text.agg(*[F.bit_and(_fitting_types(named(name))) for name in text.columns]).first()
+    """The type of each column. A column without values stays text.
+
+    One value that fits no type settles its column, so a first look at a few rows spares the
+    full pass from parsing the columns that are plainly text. It never changes the answer.
+    """
+    first_look = _votes(text.limit(_FIRST_LOOK_ROWS), text.columns)
+    votes = _votes(text, [name for name in text.columns if first_look.get(name) != 0])
     return {
-        name: next((kind for kind in CANDIDATE_TYPES if (fits or 0) & _bits(kind)), "string")
-        for name, fits in zip(text.columns, votes)
+        name: next((kind for kind in CANDIDATE_TYPES if votes.get(name, 0) & _bits(kind)), "string")
+        for name in text.columns
     }
 
 
@@ -47,6 +55,15 @@ def describe_columns(records: DataFrame) -> DataFrame:
     return records.agg(F.array(*columns).alias("columns")).select(F.inline("columns"))
 
 
+def _votes(text: DataFrame, names: Sequence[str]) -> dict[str, int]:
+    """For each of the columns that has values, the types that all of them fit, as bits."""
+    if not names:
+        return {}
+    values = text.select(F.posexplode(F.array(*map(named, names))).alias("index", "value")).dropna()
+    agreed = values.groupBy("index").agg(F.bit_and(_fitting_types(F.col("value"))))
+    return {names[index]: bits for index, bits in agreed.collect()}
+
+
 def _bits(*kinds: str) -> int:
     return sum(1 << CANDIDATE_TYPES.index(kind) for kind in kinds)
 
@@ -66,8 +83,8 @@ def _fitting_types(value: Column) -> Column:
     return (
         F.when(looks_like(r"[+-]?\d++"), whole_number + _bits("double"))
         .when(looks_like(SCIENTIFIC_NUMBER), _bits("double"))
-        .when(looks_like(_DATE) & casts_to("date"), _bits("date", "timestamp_ntz"))
         .when(looks_like(_DATE + _TIME) & casts_to("timestamp_ntz"), _bits("timestamp_ntz"))
+        .when(looks_like(_DATE) & casts_to("date"), _bits("date", "timestamp_ntz"))
         .when(looks_like("(?i)true|false"), _bits("boolean"))
-        .when(value.isNotNull(), 0)
+        .otherwise(0)
     )

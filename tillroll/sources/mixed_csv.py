@@ -40,16 +40,15 @@ def read_layouts(files: DataFrame) -> Pinned:
     positions = {CATEGORY: first_position(names, [CATEGORY])}
     positions |= {rule.name: first_position(names, rule.candidates) for rule in COLUMN_RULES}
     margin_source = F.lower(F.element_at(names, positions["profit_margin"]))
-    return pin(
-        headers.withColumn("names", header_names(F.col("header"))).select(
-            "file_uri",
-            "file_path",
-            header_status(names).alias("status"),
-            F.size(names).alias("width"),
-            (margin_source == PROFIT).alias("margin_is_profit"),
-            *[position.alias(f"{name}_at") for name, position in positions.items()],
-        )
+    layouts = headers.withColumn("names", header_names(F.col("header"))).select(
+        "file_uri",
+        "file_path",
+        header_status(names).alias("status"),
+        F.size(names).alias("width"),
+        (margin_source == PROFIT).alias("margin_is_profit"),
+        *[position.alias(f"{name}_at") for name, position in positions.items()],
     )
+    return pin(layouts, widest=F.max("width"))
 
 
 def skipped_files(layouts: Pinned) -> DataFrame:
@@ -69,8 +68,7 @@ def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFr
 
 def read_mixed_sales(paths: Sequence[str], layouts: Pinned) -> DataFrame:
     """Canonical sales, with ``file_path``, from the usable files at or below ``paths``."""
-    width = layouts.frame.agg(F.max("width")).first()[0] or 1
-    records = read_fields(layouts.frame.sparkSession, paths, width)
+    records = read_fields(layouts.frame.sparkSession, paths, layouts.metrics["widest"] or 1)
 
     def field(name: str, default: str | None) -> Column:
         position = F.col(f"{name}_at")

@@ -1,46 +1,72 @@
-"""Canonical sales assembled from a warehouse's order tables."""
+"""Sales assembled from a warehouse's order tables.
+
+``table`` opens ``lineitem``, ``orders``, ``customer``, ``nation``, ``region`` and ``part`` by
+name, as ``spark.table`` does. A line is a sale in the region of its order's customer, and lines
+that lack any match are left out. Regions are resolved per order first, so that the lines, by
+far the largest table, take part in as few joins as possible.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.numbers import as_long
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.normalize import normalize_sales
-from tillroll.runtime.checkpoints import pin
-from tillroll.runtime.parallel import map_concurrently
+from tillroll.operators.ranking import product_totals
+from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.parallel import side_by_side
 
+OpenTable = Callable[[str], DataFrame]
 
-def order_line_sales(table: Callable[[str], DataFrame]) -> DataFrame:
-    """One sale per order line, in the region of its customer. Unmatched lines are left out.
 
-    ``table`` opens ``lineitem``, ``orders``, ``customer``, ``nation``, ``region`` and ``part``
-    by name, as ``spark.table`` does. Regions are resolved per order first, so that the lines,
-    by far the largest table, take part in only two joins.
-    """
+def order_line_sales(table: OpenTable) -> DataFrame:
+    """One canonical sale per order line. Its profit is the amount less the parts' list price."""
     lines = table("lineitem")
+    placed, parts = _placed_lines_and_parts(lines, table)
+    profit = F.col("total_amount") - F.col("l_quantity") * F.col("p_retailprice")
+    feed = join_lookup(placed, parts, ["l_partkey"], key_source=lines).withColumn("profit", profit)
+    return normalize_sales(feed.withColumnRenamed("l_partkey", "product_id"))
+
+
+def order_line_product_totals(table: OpenTable) -> DataFrame:
+    """Units and revenue per region and part. Names are joined to the totals, not to the lines."""
+    placed, parts = _placed_lines_and_parts(table("lineitem"), table)
+    totals = product_totals(placed, ["region", "l_partkey"])
+    # A part has one total per region, so this join has no hot key.
+    return totals.join(parts.join_side(), "l_partkey").select(
+        "region",
+        F.col("l_partkey").cast("string").alias("product_id"),
+        "product_name",
+        "units_sold",
+        "total_revenue",
+    )
+
+
+def _placed_lines_and_parts(lines: DataFrame, table: OpenTable) -> list:
+    def placed_lines() -> DataFrame:
+        return join_lookup(lines, _order_regions(table), ["l_orderkey"]).select(
+            "region",
+            "l_partkey",
+            "l_quantity",
+            as_long(F.col("l_quantity"), lines.schema["l_quantity"].dataType).alias("quantity"),
+            (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("total_amount"),
+        )
+
+    def parts() -> Pinned:
+        names = {"p_partkey": "l_partkey", "p_name": "product_name", "p_type": "category"}
+        return pin(table("part").select(*names, "p_retailprice").withColumnsRenamed(names))
+
+    return side_by_side(lines.sparkSession, placed_lines, parts)
+
+
+def _order_regions(table: OpenTable) -> Pinned:
     customers = (
         table("customer")
         .join(table("nation"), F.col("c_nationkey") == F.col("n_nationkey"))
         .join(table("region"), F.col("n_regionkey") == F.col("r_regionkey"))
-        .select(F.col("c_custkey").alias("o_custkey"), "r_name")
-    )
-    parts = table("part").select(
-        F.col("p_partkey").alias("l_partkey"), "p_name", "p_type", "p_retailprice"
-    )
-    customer_lookup, part_lookup = map_concurrently(lines.sparkSession, pin, [customers, parts])
-    orders = join_lookup(table("orders"), customer_lookup, ["o_custkey"])
-    order_lookup = pin(orders.select(F.col("o_orderkey").alias("l_orderkey"), "r_name"))
-
-    placed = join_lookup(lines, order_lookup, ["l_orderkey"])
-    amount = F.col("l_extendedprice") * (1 - F.col("l_discount"))
-    feed = join_lookup(placed, part_lookup, ["l_partkey"], key_source=lines).select(
-        F.col("r_name").alias("region"),
-        F.col("p_type").alias("category"),
-        F.col("l_partkey").alias("product_id"),
-        F.col("p_name").alias("product_name"),
-        amount.alias("total_amount"),
-        F.col("l_quantity").alias("quantity"),
-        (amount - F.col("l_quantity") * F.col("p_retailprice")).alias("profit"),
+        .select(F.col("c_custkey").alias("o_custkey"), F.col("r_name").alias("region"))
     )
-    return normalize_sales(feed)
+    orders = join_lookup(table("orders"), pin(customers), ["o_custkey"])
+    return pin(orders.select(F.col("o_orderkey").alias("l_orderkey"), "region"))

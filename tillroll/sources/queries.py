@@ -6,11 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.normalize import normalize_sales
-from tillroll.operators.ranking import best_products, product_totals
+from tillroll.operators.ranking import best_products
 from tillroll.operators.summaries import CELL_KEYS, MEASURES, cell_summary, tally, with_mean_margin
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.sinks.catalog_table import save_sales_table, scratch_database
-from tillroll.sources.order_lines import order_line_sales
+from tillroll.sources.order_lines import order_line_product_totals, order_line_sales
 from tillroll.sources.tables import read_period, read_table
 
 
@@ -35,4 +35,4 @@ def order_lines_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def order_lines_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five parts with most units ordered in each customer region."""
-    return best_products(product_totals(order_line_sales(partial(read_table, spark, data_dir))))
+    return best_products(order_line_product_totals(partial(read_table, spark, data_dir)))

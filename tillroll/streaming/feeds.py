@@ -12,6 +12,9 @@ from tillroll.sources.csv_folder import CSV_OPTIONS, with_file_path
 # Bounds the work that a failure can cost while a stream catches up on a backlog.
 BYTES_PER_BATCH = 256 * 1024**3
 
+# By default Spark ignores a file that is a week older than the newest, as a late delivery can be.
+_WATCH_OPTIONS = {"recursiveFileLookup": "true", "maxFileAge": "36500d"}
+
 
 def stream_parquet(
     spark: SparkSession,
@@ -20,7 +23,7 @@ def stream_parquet(
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The rows of the Parquet files arriving below ``folder``."""
-    reader = spark.readStream.options(recursiveFileLookup=True, maxBytesPerTrigger=bytes_per_batch)
+    reader = spark.readStream.options(**_WATCH_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
     return reader.schema(schema).parquet(literal_path(folder))
 
 
@@ -32,8 +35,8 @@ def stream_csv(
 ) -> DataFrame:
     """The records, as text and with ``file_path``, of the CSV files arriving below ``folder``."""
     schema = StructType([StructField(name, StringType()) for name in columns])
-    reader = spark.readStream.options(**CSV_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
-    return with_file_path(reader.csv(literal_path(folder), schema), folder)
+    reader = spark.readStream.options(**_WATCH_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
+    return with_file_path(reader.options(**CSV_OPTIONS).csv(literal_path(folder), schema), folder)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.operators.joins import join_null_safe
+from tillroll.operators.joins import join_lookup, join_null_safe
 from tillroll.operators.normalize import normalize_sales
 from tillroll.quality.repeats import DELIVERY_IDENTITY
+from tillroll.runtime.checkpoints import pin
 from tillroll.schema import CANONICAL_COLUMNS
 from tillroll.sinks.snapshots import Snapshot
 
@@ -30,20 +31,26 @@ def first_deliveries(sales: DataFrame, table: str, checkpoint: str) -> DataStrea
     A copy may come years after its original, so no watermark could ever expire the state of a
     streaming ``dropDuplicates``, and that would also send all copies of a row to one task.
     Instead the output table serves as the memory: each batch is reduced to its distinct rows
-    and checked against the passed rows in its own range of ids.
+    and checked against the passed rows that have one of its ids. Files outside the batch's
+    range of ids are skipped, and the rest is only shuffled if the ids are too many to broadcast.
     """
+    deliveries = sales.select(*DELIVERY_IDENTITY)
+    Snapshot.latest(sales.sparkSession, table).declare(deliveries.schema)
 
     def append(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(sales.sparkSession, table)
         part = f"batch-{batch_id}"
-        if part in snapshot.parts:
-            return
-        sale_id = F.col("sale_id")
-        lowest, highest = batch.agg(F.min(sale_id), F.max(sale_id)).first()
-        passed = snapshot.read(like=batch).where(sale_id.between(lowest, highest))
-        distinct = batch.where(sale_id.isNotNull()).distinct()
-        unseen = join_null_safe(distinct, passed, DELIVERY_IDENTITY, "left_anti")
-        snapshot.put_part(part, unseen.unionByName(batch.where(sale_id.isNull())))
-
-    writer = sales.select(*DELIVERY_IDENTITY).writeStream
-    return writer.foreachBatch(append).option("checkpointLocation", checkpoint)
+        if part not in snapshot.parts:
+            snapshot.put_part(part, _not_passed_yet(batch, snapshot.read()))
+
+    return deliveries.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
+
+
+def _not_passed_yet(batch: DataFrame, passed: DataFrame) -> DataFrame:
+    sale_id = F.col("sale_id")
+    identified = batch.where(sale_id.isNotNull())
+    ids = pin(identified.select(sale_id).distinct(), low=F.min(sale_id), high=F.max(sale_id))
+    in_range = passed.where(sale_id.between(ids.metrics["low"], ids.metrics["high"]))
+    same_sales = join_lookup(in_range, ids, ["sale_id"], "left_semi")
+    unseen = join_null_safe(identified.distinct(), same_sales, DELIVERY_IDENTITY, "left_anti")
+    return unseen.unionByName(batch.where(sale_id.isNull()))

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tillroll.functions.columns import empty_frame
 from tillroll.functions.dates import day_of
 from tillroll.operators.items import SUMMARY_KEYS, to_items
 from tillroll.operators.normalize import normalize_sales
@@ -42,16 +43,15 @@ def live_top_products(
 
     A refund can let in a product that the batch never touched, so all totals are ranked anew.
     """
+    totals = product_totals(normalize_sales(feed))
+    columns = best_products(empty_frame(feed.sparkSession, totals.schema), k).schema
+    Snapshot.latest(feed.sparkSession, table).declare(columns)
 
-    def publish(totals: DataFrame, _: int) -> None:
-        Snapshot.latest(feed.sparkSession, table).overwrite(best_products(totals, k))
+    def publish(all_totals: DataFrame, _: int) -> None:
+        Snapshot.latest(feed.sparkSession, table).overwrite(best_products(all_totals, k))
 
-    return (
-        product_totals(normalize_sales(feed))
-        .writeStream.outputMode("complete")
-        .foreachBatch(publish)
-        .option("checkpointLocation", checkpoint)
-    )
+    writer = totals.writeStream.outputMode("complete")
+    return writer.foreachBatch(publish).option("checkpointLocation", checkpoint)
 
 
 def daily_region_totals(
@@ -80,6 +80,7 @@ def daily_region_totals(
             F.sum(F.when(~is_late, F.col("quantity"))).alias("total_quantity"),
         )
     )
+    Snapshot.latest(feed.sparkSession, table).declare(totals.schema)
 
     def upsert(changed: DataFrame, _: int) -> None:
         snapshot = Snapshot.latest(feed.sparkSession, table)
