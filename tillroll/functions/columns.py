@@ -1,5 +1,8 @@
 """Helpers for frames whose column names or schema come from the data."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -10,6 +13,11 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def text_array(values: Sequence[str]) -> Column:
+    """A constant array of text, which unlike ``lit`` is not handed to the JVM value by value."""
+    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it is joined into."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -21,9 +21,9 @@ def month_number(name: str) -> Column:
     return F.year(day_of(name)) * 12 + F.month(day_of(name)) - 1
 
 
-def month_label(name: str) -> Column:
-    """A folder name for the month of a column: its first day, or ``undated`` for null."""
-    return F.coalesce(month_of(name).cast("string"), F.lit("undated"))
+def month_key(name: str) -> Column:
+    """The month of a column as a number like 202403, or 0 for null, to file rows under."""
+    return F.coalesce(F.year(day_of(name)) * 100 + F.month(day_of(name)), F.lit(0))
 
 
 def midnight(day: date) -> Column:

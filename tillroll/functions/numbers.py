@@ -9,7 +9,7 @@ from pyspark.sql import types as T
 # What counts as a number. Spark's own cast also takes Java literals such as "7d" and "0x1p3".
 PLAIN_NUMBER = r"[+-]?(?:\d++(?:\.\d*+)?|\.\d++)"
 SCIENTIFIC_NUMBER = PLAIN_NUMBER + r"(?:[eE][+-]?\d++)?"
-NON_FINITE = r"[+-]?(?i:nan|inf|infinity)"
+NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 
 _LONG_BOUND = float(2**63)
 
@@ -66,16 +66,19 @@ def as_long(value: Column, source_type: T.DataType) -> Column:
 
 def margin_percent(profit: Column, amount: Column) -> Column:
     """Profit as a percentage of the amount. A zero amount divides as one."""
-    return profit / F.when(amount != 0, amount).when(amount == 0, 1.0) * 100
+    return profit / F.when(amount == 0, 1.0).otherwise(amount) * 100
 
 
 def to_cents(money: Column) -> Column:
     """Money at two decimal places, halves going away from zero.
 
-    Going through six places first drops the noise that a floating-point sum picks up, which
-    would otherwise decide an exact half cent by the order of the rows.
+    Going through millionths first drops the noise that a floating-point sum picks up, which
+    would otherwise decide an exact half cent by the order of the rows. Spark's ``round`` goes
+    through text for every value, so it is kept for the amounts too large for this arithmetic.
     """
-    return F.round(F.round(money, 6), 2)
+    cents = F.rint((F.rint(money * 1e6) + F.signum(money) / 2) / 1e4)
+    # Adding zero turns the negative zero that a tiny loss rounds to into a plain one.
+    return F.when(F.abs(money) < 1e9, cents / 100 + 0.0).otherwise(F.round(money, 2))
 
 
 def exact_cents(money: Column) -> Column:

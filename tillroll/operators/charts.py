@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
+from tillroll.functions.columns import text_array
 from tillroll.functions.numbers import as_long, nan_to_null
-from tillroll.operators.matrix import axis_values, dense_rows
+from tillroll.operators.matrix import axis_values, dense_columns, dense_rows
 from tillroll.operators.ordering import numbered
 from tillroll.operators.summaries import with_mean_margin
 from tillroll.runtime.checkpoints import Pinned
@@ -55,18 +56,23 @@ def heatmap_rows(cells: Pinned) -> DataFrame:
 
     Sales with a null key are left out. A cell without sales, or whose sum is NaN, holds 0.
     """
-    keyed = cells.frame.where(F.col("region").isNotNull() & F.col("category").isNotNull())
+    keyed = _with_both_keys(cells)
     categories = axis_values(keyed, "category")
     rows = dense_rows(keyed, "region", "category", nan_to_null("total_sales"), categories)
     return numbered(rows, ["region"], "row_pos", cells.rows).select(
         "region",
         "row_pos",
-        F.lit(categories).cast("array<string>").alias("categories"),
+        text_array(categories).alias("categories"),
         "cells",
         F.transform("cells", _cell_label).alias("labels"),
     )
 
 
+def heatmap_table(cells: Pinned) -> DataFrame:
+    """The same matrix with one column per category, as a spreadsheet would hold it."""
+    return dense_columns(_with_both_keys(cells), "region", "category", nan_to_null("total_sales"))
+
+
 def heatmap_points(cells: Pinned) -> DataFrame:
     """The heatmap cell by cell, with the region as label and the category as series."""
     spread = heatmap_rows(cells).select(
@@ -103,5 +109,9 @@ def _bar_points(
     return numbered(points, order, "pos", at_most).select("pos", *points.columns)
 
 
+def _with_both_keys(cells: Pinned) -> DataFrame:
+    return cells.frame.where(F.col("region").isNotNull() & F.col("category").isNotNull())
+
+
 def _cell_label(cell: Column) -> Column:
     return as_long(F.bround(F.round(cell, 2), 0), DoubleType())

@@ -8,7 +8,6 @@ analysis", 2020). No task ever needs all the edges of one node or component.
 """
 
 from collections.abc import Iterator
-from dataclasses import replace
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ def _to_root(
     frame: DataFrame, column: str, roots: Pinned, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Replace the nodes in ``column`` by their roots. A node without one stands for itself."""
-    lookup = replace(roots, frame=roots.frame.toDF(column, "_root"))
+    lookup = roots.select(**{column: "node", "_root": "root"})
     joined = join_lookup(frame, lookup, [column], "left", key_source=key_source)
     return joined.withColumn(column, F.coalesce("_root", column)).select(*frame.columns)
 

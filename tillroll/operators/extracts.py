@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import named
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import ONE_TASK_ROWS, numbered
 from tillroll.operators.ranking import top_k_per_group
@@ -17,6 +18,11 @@ MAX_EXTRACT_ROWS = 20_000
 _BUCKETS_PER_DRAW = 25
 
 
+def preview(frame: DataFrame, order: Sequence[Column | str], rows: int) -> DataFrame:
+    """The first few rows in ``order``, ties going by all columns. Nothing else is shuffled."""
+    return frame.orderBy(*order, *map(named, frame.columns)).limit(rows)
+
+
 def first_rows(
     result: DataFrame, order: Sequence[Column | str], max_rows: int = MAX_EXTRACT_ROWS
 ) -> DataFrame:
@@ -44,47 +50,65 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     All randomness is a hash of the seed and the rows' values, so the sample does not depend on
     file layout, row order or task retries, and exact copies count as separate rows.
 
-    Rows are hashed into buckets. Bucket sizes alone decide which bucket each draw falls into,
-    and only the rows of those few buckets are shuffled to be drawn from.
+    Rows are hashed into buckets. Bucket sizes alone decide how many draws each bucket gets, and
+    only the rows of the few buckets that get any are shuffled to be drawn from.
     """
     bucket_keys = [*strata, "_bucket"]
     hashed = frame.withColumn("_hash", _value_hash(frame.columns, seed)).withColumn(
         "_bucket", F.pmod("_hash", F.lit(size * _BUCKETS_PER_DRAW))
     )
-    buckets = hashed.groupBy(*bucket_keys).agg(
-        F.count("*").alias("_rows"),
-        F.sum(F.count("*")).over(Window.partitionBy(*strata)).alias("stratum_rows"),
-        _value_hash(bucket_keys, seed).alias("_hash"),
-    )
-    draws_per_bucket = (
-        _draw(buckets, strata, size)
-        .groupBy(*bucket_keys, "stratum_rows")
-        .agg(F.sort_array(F.collect_list("_turn")).alias("_draws"))
-    )
-    candidates = join_lookup(hashed, pin(draws_per_bucket), bucket_keys, null_safe=True)
-    copies = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_rows"))
+    buckets = hashed.groupBy(*bucket_keys).agg(F.count("*").alias("_rows"))
+    quotas = pin(_share_out_draws(buckets, strata, size, seed))
 
-    draw_no = F.try_element_at("_draws", "_turn").alias("draw_no")
-    weight = (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight")
-    values = [name for name in frame.columns if name not in strata]
-    return (
-        _draw(copies, bucket_keys, size)
-        .select(*strata, draw_no, "stratum_rows", weight, *values)
-        .where(F.col("draw_no").isNotNull())
+    candidates = join_lookup(hashed, quotas, bucket_keys, null_safe=True)
+    copies = candidates.groupBy(*candidates.columns).agg(F.count("*").alias("_rows"))
+    waiting = copies.withColumn("_wait", F.explode(_shortest_waits()))
+    drawn = top_k_per_group(waiting, bucket_keys, ["_wait"], size, "_turn")
+    return drawn.where(F.col("_turn") <= F.col("_draws")).select(
+        *strata,
+        (F.col("_draws_before") + F.col("_turn")).alias("draw_no"),
+        "stratum_rows",
+        (F.col("stratum_rows") / F.least("stratum_rows", F.lit(size))).alias("weight"),
+        *[name for name in frame.columns if name not in strata],
     )
 
 
 def _value_hash(names: Sequence[str], seed: int) -> Column:
     # Null flags keep rows apart whose values only differ in which column holds them.
-    return F.xxhash64(F.lit(seed), *names, *[F.col(name).isNull() for name in names])
+    return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
+
+
+def _share_out_draws(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
+    """The buckets that get ``_draws``, and how many ``_draws_before`` went to earlier ones.
+
+    A stratum's buckets are laid end to end, and its draws fall on them at even distances from a
+    random start. So a bucket can expect draws in exact proportion to its ``_rows``.
+    """
+    stratum = Window.partitionBy(*strata)
+    rows, end = F.col("stratum_rows"), F.col("_end")
+    start = F.pmod(_value_hash(strata, seed), rows)
+
+    def draws_among_first(count: Column) -> Column:
+        return F.call_function("div", count * F.least(rows, F.lit(size)) + start, rows).cast("int")
+
+    before = draws_among_first(end - F.col("_rows"))
+    return (
+        buckets.select(
+            "*",
+            F.sum("_rows").over(stratum.orderBy("_bucket")).alias("_end"),
+            F.sum("_rows").over(stratum).alias("stratum_rows"),
+        )
+        .withColumns({"_draws_before": before, "_draws": draws_among_first(end) - before})
+        .where(F.col("_draws") > 0)
+        .drop("_rows", "_end")
+    )
 
 
-def _draw(lots: DataFrame, by: Sequence[str], size: int) -> DataFrame:
-    """Draw ``size`` rows per group from lots of ``_rows`` rows, giving each ``_turn`` its lot.
+def _shortest_waits() -> Column:
+    """The ``_draws`` shortest of the random times that each of ``_rows`` copies of a row waits.
 
-    Every row waits an exponentially distributed time and the first to finish are drawn. While n
-    rows of a lot still wait, the gap to its next finish is exponential with rate n, so even a
-    huge lot needs only ``size`` random numbers.
+    Waits are exponentially distributed. While n copies still wait, the gap to the next finish is
+    exponential with rate n, so even a huge set of copies needs only a few random numbers.
     """
     rows = F.col("_rows")
 
@@ -95,6 +119,4 @@ def _draw(lots: DataFrame, by: Sequence[str], size: int) -> DataFrame:
     def wait(nth: Column) -> Column:
         return F.aggregate(F.sequence(F.lit(0), nth), F.lit(0.0), lambda total, n: total + gap(n))
 
-    finishers = F.sequence(F.lit(0), F.least(rows, F.lit(size)).cast("int") - 1)
-    waiting = lots.withColumn("_wait", F.explode(F.transform(finishers, wait)))
-    return top_k_per_group(waiting, by, ["_wait"], size, "_turn")
+    return F.transform(F.sequence(F.lit(0), F.least(rows, "_draws").cast("int") - 1), wait)

@@ -13,7 +13,8 @@ from tillroll.errors import ItemKeyError
 from tillroll.functions.columns import named
 from tillroll.functions.item_values import item_value
 from tillroll.functions.numbers import to_cents
-from tillroll.operators.ranking import best_products, product_totals, top_k_per_group
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ranking import PRODUCT_KEYS, product_totals, top_k_per_group
 from tillroll.operators.summaries import CELL_KEYS, cell_summary, merge_tallies, with_default_keys
 from tillroll.runtime.checkpoints import Pinned, pin
 
@@ -40,6 +41,11 @@ def present_attributes(items: DataFrame) -> Column:
     return F.array_compact(F.array(*names))
 
 
+def for_review(items: DataFrame) -> DataFrame:
+    """Items with their decimals as doubles and the list of the ``attributes`` that each has."""
+    return decimals_as_doubles(items).withColumn("attributes", present_attributes(items))
+
+
 def summary_items(cells: DataFrame) -> DataFrame:
     """One item per category and region. Cells whose blank keys default alike are added up."""
     return to_items(cell_summary(merge_tallies(with_default_keys(cells, SUMMARY_KEYS))))
@@ -59,15 +65,22 @@ def top_product_items(ranked: DataFrame) -> DataFrame:
 def top_id_items(sales: DataFrame, k: int) -> DataFrame:
     """Each region's ``k`` best product ids, ranked on the store's keys so that none collide.
 
-    The names of an id count together, and the item shows the one that sold most.
+    The names of an id count together, and the item shows the one that sold most. Names and
+    revenue are looked up for the leaders alone, which keeps them out of the large shuffle.
     """
-    by_name = product_totals(with_default_keys(sales, PRODUCT_ITEM_KEYS))
+    keyed = with_default_keys(sales, PRODUCT_ITEM_KEYS)
+    units = keyed.groupBy(*PRODUCT_ITEM_KEYS).agg(F.sum("quantity").alias("units"))
+    leaders = pin(top_k_per_group(units, ["region"], [F.desc_nulls_last("units"), "product_id"], k))
+
+    their_sales = join_lookup(keyed, leaders.select(*PRODUCT_ITEM_KEYS, "rank"), PRODUCT_ITEM_KEYS)
+    by_name = product_totals(their_sales, [*PRODUCT_KEYS, "rank"])
     by_id = by_name.groupBy(*PRODUCT_ITEM_KEYS).agg(
         F.max(F.struct("units_sold", "product_name"))["product_name"].alias("product_name"),
         F.sum("units_sold").alias("units_sold"),
         F.sum("total_revenue").alias("total_revenue"),
+        F.min("rank").alias("rank"),
     )
-    return to_items(best_products(by_id, k).select(*_TOP_ITEM_COLUMNS))
+    return to_items(by_id)
 
 
 def product_total_items(sales: DataFrame) -> DataFrame:

@@ -8,8 +8,15 @@ from pyspark.sql import functions as F
 from tillroll.runtime.checkpoints import Pinned
 from tillroll.runtime.session import shuffle_partitions
 
-# A key with more than this share of the rows is salted. At most 1 / share keys can qualify.
-HOT_KEY_SHARE = 1 / 200
+# So many of the largest keys can be salted. Any other holds under half a percent of the rows,
+# and is left to the skew handling of adaptive query execution.
+MAX_HOT_KEYS = 200
+
+# Key sizes are estimated from this fraction of the rows, and from no fewer than these sightings.
+_ESTIMATE_FRACTION = 0.01
+_MIN_SIGHTINGS = 10
+
+_LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
 def join_lookup(
@@ -23,32 +30,63 @@ def join_lookup(
 ) -> DataFrame:
     """Join ``rows`` to a lookup that has at most one row per key.
 
-    A lookup measured small enough is broadcast, and the rows do not move. Otherwise a pass over
-    the key columns finds the hot keys, whose rows are spread over all shuffle partitions while
-    their lookup rows are copied to each.
+    A lookup measured small enough is broadcast, and the rows do not move. A larger one is joined
+    by a shuffle in which hot keys are salted.
 
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, null is a key like any
-    other. ``key_source`` is a cheaper frame with the same keys as ``rows``, to count them in.
+    other. ``key_source`` is a cheaper frame with the same keys as ``rows``, to size them up in.
     """
-    if how not in ("inner", "left", "left_semi", "left_anti"):
-        raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    if lookup.fits_broadcast:
-        return _join(rows, lookup.join_side(), keys, how, null_safe)
+    hot_keys = []
+    if not lookup.fits_broadcast:
+        hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
+    return join_salted(rows, lookup.join_side(), keys, hot_keys, how, null_safe=null_safe)
 
-    key_hash = F.xxhash64(*keys)
-    counted = (rows if key_source is None else key_source).select(key_hash.alias("key_hash"))
-    is_hot = key_hash.isin(counted.freqItems(["key_hash"], HOT_KEY_SHARE).first()[0])
-    salts = shuffle_partitions(rows.sparkSession)
 
-    # Unlike a random salt, the task number is the same when a lost task is run again; unlike a
-    # hash of the row, it also separates exact copies.
-    salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
-    every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-    # Equal keys only hash alike if both sides give them the same type.
-    same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
-    copies = lookup.join_side().withColumns(same_types).withColumn("_salt", every_salt)
-    salted = _join(rows.withColumn("_salt", salt), copies, [*keys, "_salt"], how, null_safe)
-    return salted.drop("_salt")
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The hashes of the keys that would each fill more than one shuffle partition.
+
+    This is an estimate. It only decides where rows are joined, never which rows are.
+    """
+    hashes = rows.select(*keys).sample(_ESTIMATE_FRACTION, seed=0).select(F.xxhash64(*keys))
+    counts = hashes.toDF("key").rollup("key").count()
+    largest = counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
+    if not largest:
+        return []
+    (_, total), *sightings = largest
+    fair_share = max(total / shuffle_partitions(rows.sparkSession), _MIN_SIGHTINGS)
+    return [key for key, count in sightings if count > fair_share]
+
+
+def join_salted(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    hot_keys: Sequence[int],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+) -> DataFrame:
+    """Join ``rows`` to a lookup, spreading the rows of ``hot_keys`` over all shuffle partitions.
+
+    The lookup rows of those keys are copied to each partition. Without hot keys this is a plain
+    join.
+    """
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"a lookup cannot be joined with how={how!r}")
+    if hot_keys:
+        is_hot = F.xxhash64(*keys).isin(list(hot_keys))
+        salts = shuffle_partitions(rows.sparkSession)
+        # Unlike a random salt, the task number is the same when a lost task is run again; unlike
+        # a hash of the row, it also separates exact copies.
+        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
+        # Equal keys only hash alike if both sides give them the same type.
+        same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
+        lookup = lookup.withColumns(same_types).withColumn("_salt", every_salt)
+        keys = [*keys, "_salt"]
+    if null_safe:
+        return join_null_safe(rows, lookup, keys, how).drop("_salt")
+    return rows.join(lookup, list(keys), how).drop("_salt")
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -56,11 +94,3 @@ def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how:
     aliases = {key: f"_right_{key}" for key in keys}
     same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
-
-
-def _join(
-    left: DataFrame, right: DataFrame, keys: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
-    if null_safe:
-        return join_null_safe(left, right, keys, how)
-    return left.join(right, list(keys), how)

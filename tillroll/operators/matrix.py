@@ -1,32 +1,64 @@
-"""Pivoting into a dense matrix whose rows are arrays.
+"""Pivoting into a dense, zero-filled matrix: as arrays, or with one column per key.
 
-Arrays rather than one column per value, because values such as ``Toys`` and ``toys`` are
-different keys but the same column name to Spark.
+Arrays are the exact form. Keys such as ``Toys`` and ``toys`` differ, but as column names they are
+the same to Spark, so the form with columns has to simplify and number them.
 """
 
+import re
+from collections.abc import Sequence
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import AxisTooLongError
+from tillroll.functions.columns import text_array
 
 
-def axis_values(frame: DataFrame, key: str) -> list:
-    """The sorted values of ``key``. As for any pivot, ``spark.sql.pivotMaxValues`` bounds them."""
+def axis_values(frame: DataFrame, key: str) -> list[str]:
+    """The values of ``key`` in order, as text. ``spark.sql.pivotMaxValues`` bounds their number."""
     limit = int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    values = frame.select(key).distinct().orderBy(key).limit(limit + 1).collect()
+    ordered = frame.select(key).distinct().orderBy(key)
+    values = ordered.select(F.col(key).cast("string")).take(limit + 1)
     if len(values) > limit:
         raise AxisTooLongError(f"{key} has more than spark.sql.pivotMaxValues = {limit} values")
     return [value for (value,) in values]
 
 
 def dense_rows(
-    entries: DataFrame, row_key: str, column_key: str, value: Column, axis: list, *extra: Column
+    entries: DataFrame,
+    row_key: str,
+    column_key: str,
+    value: Column,
+    axis: Sequence[str],
+    *extra: Column,
 ) -> DataFrame:
     """One row per ``row_key`` with ``cells``: its values in ``axis`` order, 0 where it has none.
 
     ``entries`` has one row per pair of keys, so a group is never longer than the axis.
     """
-    present = F.map_from_entries(F.collect_list(F.struct(column_key, value)))
-    keys = F.lit(axis).cast(f"array<{entries.schema[column_key].dataType.simpleString()}>")
-    cells = F.transform(keys, lambda key: F.coalesce(F.col("cells")[key], F.lit(0.0)))
+    present = F.map_from_entries(F.collect_list(F.struct(F.col(column_key).cast("string"), value)))
+    cells = F.transform(text_array(axis), lambda key: F.coalesce(F.col("cells")[key], F.lit(0.0)))
     return entries.groupBy(row_key).agg(present.alias("cells"), *extra).withColumn("cells", cells)
+
+
+def dense_columns(entries: DataFrame, row_key: str, column_key: str, value: Column) -> DataFrame:
+    """One row per ``row_key`` and one column of sums per ``column_key``, 0 where there is none."""
+    axis = axis_values(entries, column_key)
+    names = column_names(axis, taken=[row_key])
+    labelled = entries.withColumn(column_key, F.col(column_key).cast("string"))
+    pivoted = labelled.groupBy(row_key).pivot(column_key, axis).agg(F.sum(value))
+    return pivoted.toDF(row_key, *names).fillna(0, names)
+
+
+def column_names(labels: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Lower-case names that need no quoting. One that is already in use gets a number."""
+    used, names = set(taken), []
+    for label in labels:
+        name = stem = re.sub(r"\W+", "_", label.lower()).strip("_") or "blank"
+        numbers = count(2)
+        while name in used:
+            name = f"{stem}_{next(numbers)}"
+        used.add(name)
+        names.append(name)
+    return names

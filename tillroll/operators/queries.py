@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
 from tillroll.operators import charts, extracts, items, ranking, summaries
-from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.checkpoints import Pinned, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import CANONICAL_COLUMNS
 from tillroll.sources.tables import read_sales, read_table
@@ -15,6 +15,11 @@ from tillroll.sources.tables import read_sales, read_table
 FEEDS = ("retail_sales", "till_sales", "partner_sales", "kiosk_sales", "text_sales")
 
 
+def canonical_projection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sales table cut down to the seven canonical columns that all totals are made from."""
+    return read_sales(spark, data_dir).select(*CANONICAL_COLUMNS)
+
+
 def normalize_till_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """The till feed in the canonical schema, its margin derived from profit."""
     return read_sales(spark, data_dir, "till_sales").select("sale_id", *CANONICAL_COLUMNS)
@@ -79,16 +84,56 @@ def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) ->
     return ranking.highest_revenues(read_sales(spark, data_dir), k, summaries.CELL_KEYS)
 
 
+def chart_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of total sales per category, largest first."""
+    return charts.sales_by_category(_pinned_cells(spark, data_dir)).drop("series")
+
+
+def chart_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of each category's mean regional margin, largest first."""
+    return charts.margin_by_category(_pinned_cells(spark, data_dir)).drop("series")
+
+
+def chart_quantity_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The bars of units sold per region, smallest first."""
+    return charts.quantity_by_region(_pinned_cells(spark, data_dir)).drop("series")
+
+
+def heatmap_long(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per region and category before pivoting, null keys and NaN sums still included."""
+    return summaries.tally(read_sales(spark, data_dir)).select("region", "category", "total_sales")
+
+
 def heatmap_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales as a zero-filled region-by-category matrix with whole-number labels."""
-    return charts.heatmap_rows(pin(summaries.tally(read_sales(spark, data_dir))))
+    return charts.heatmap_rows(_pinned_cells(spark, data_dir))
+
+
+def heatmap_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per region with one zero-filled column for each category."""
+    return charts.heatmap_table(_pinned_cells(spark, data_dir))
+
+
+def items_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that a run would put into the summary store, with the attributes each has."""
+    return items.for_review(items.summary_items(summaries.tally(read_sales(spark, data_dir))))
+
+
+def items_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The items that a run would put into the top-five store, with the attributes each has."""
+    return items.for_review(items.top_product_items(top_five_products_by_region(spark, data_dir)))
 
 
 def numeric_key_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Summary items of the kiosk feed, where category code 0 means unassigned."""
-    stored = items.summary_items(summaries.tally(read_sales(spark, data_dir, "kiosk_sales")))
-    readable = items.decimals_as_doubles(stored)
-    return readable.withColumn("attributes", items.present_attributes(readable))
+    cells = summaries.tally(read_sales(spark, data_dir, "kiosk_sales"))
+    return items.for_review(items.summary_items(cells))
+
+
+def preview_rows(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The most recently loaded sales in canonical form, the same ones on every look."""
+    sales = read_sales(spark, data_dir).select("loaded_at", "sale_id", *CANONICAL_COLUMNS)
+    return extracts.preview(sales, [F.desc("loaded_at")], rows)
 
 
 def bounded_extract(
@@ -109,3 +154,7 @@ def stratified_extract(
     details = ["sale_id", "loaded_at", "product_id", "quantity", "total_amount"]
     sales = read_sales(spark, data_dir).select(*summaries.CELL_KEYS, *details)
     return extracts.stratified_sample(sales, summaries.CELL_KEYS, size, seed)
+
+
+def _pinned_cells(spark: SparkSession, data_dir: str) -> Pinned:
+    return pin(summaries.tally(read_sales(spark, data_dir)))

@@ -15,20 +15,23 @@ from tillroll.operators.normalize import normalize_sales
 
 CELL_KEYS = ("category", "region")
 MEASURES = ("total_sales", "avg_profit_margin", "total_quantity")
+TALLY_COLUMNS = ("row_count", "total_sales", "total_quantity", "margin_sum", "margin_rows")
 
-_TALLY_COLUMNS = ("row_count", "total_sales", "total_quantity", "margin_sum", "margin_rows")
 
-
-def tally(sales: DataFrame, keys: Sequence[str | Column] = CELL_KEYS, *extra: Column) -> DataFrame:
-    """Tally canonical sales per ``keys``, along with any ``extra`` aggregates."""
-    return sales.groupBy(*keys).agg(
+def tally_aggregates() -> list[Column]:
+    """The aggregates over canonical sales that make up a tally."""
+    return [
         F.count("*").alias("row_count"),
         F.sum("total_amount").alias("total_sales"),
         F.sum("quantity").alias("total_quantity"),
         F.sum("profit_margin").alias("margin_sum"),
         F.count("profit_margin").alias("margin_rows"),
-        *extra,
-    )
+    ]
+
+
+def tally(sales: DataFrame, keys: Sequence[str | Column] = CELL_KEYS, *extra: Column) -> DataFrame:
+    """Tally canonical sales per ``keys``, along with any ``extra`` aggregates."""
+    return sales.groupBy(*keys).agg(*tally_aggregates(), *extra)
 
 
 def merge_tallies(tallies: DataFrame, keys: Sequence[str] = CELL_KEYS, *extra: Column) -> DataFrame:
@@ -96,7 +99,7 @@ def pooled_summary(feeds: Sequence[DataFrame]) -> DataFrame:
     ]
     feed_count = F.count("*").cast("int").alias("feed_count")
     pooled = merge_tallies(reduce(DataFrame.unionByName, tallies), CELL_KEYS, feed_count)
-    return with_mean_margin(pooled.select(*CELL_KEYS, "feed_count", *_TALLY_COLUMNS))
+    return with_mean_margin(pooled.select(*CELL_KEYS, "feed_count", *TALLY_COLUMNS))
 
 
 def fold_key_spellings(cells: DataFrame) -> DataFrame:
@@ -110,4 +113,4 @@ def fold_key_spellings(cells: DataFrame) -> DataFrame:
 
 
 def _tally_sums() -> list[Column]:
-    return [F.sum(name).alias(name) for name in _TALLY_COLUMNS]
+    return [F.sum(name).alias(name) for name in TALLY_COLUMNS]

@@ -7,10 +7,10 @@ and a run that stops halfway leaves the previous state.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import day_of, month_label
+from tillroll.functions.dates import day_of, month_key
 from tillroll.operators.normalize import without_non_finite
 from tillroll.operators.summaries import CELL_KEYS, MEASURES, merge_tallies, tally, with_mean_margin
-from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.checkpoints import checkpoint
 from tillroll.runtime.session import shuffle_partitions
 from tillroll.sinks.snapshots import Snapshot
 
@@ -54,20 +54,17 @@ class DailySummary:
         if load_id in table.batches:
             return False
         dated = without_non_finite(load).withColumn("sale_day", day_of("sold_at"))
-        month = month_label("sale_day")
-        totals = tally(dated, _DAY_KEYS, F.count("*").alias("added_rows"))
-        # The calendar bounds how many months a load can touch.
-        added = pin(totals, months=F.array_join(F.collect_set(month), " "))
-        months = added.metrics["months"].split()
+        month, partitions = month_key("sale_day"), shuffle_partitions(self.spark)
+        added = checkpoint(tally(dated, _DAY_KEYS, F.count("*").alias("added_rows")))
+        months = table.parts_named(added.select(month))
 
-        reported = table.read(months, like=totals).select(*totals.columns)
-        both = reported.withColumn("added_rows", F.lit(0)).unionByName(added.frame)
-        revised = (
-            merge_tallies(both, _DAY_KEYS, F.sum("added_rows").alias("added_rows"))
-            .withColumn("load_id", F.lit(load_id))
-            .repartition(shuffle_partitions(self.spark), month)
-        )
-        table.replace_parts(months, revised, month, load_id)
+        reported = table.read(months, like=added).select(*added.columns)
+        both = reported.withColumn("added_rows", F.lit(0)).unionByName(added)
+        # Each month's totals are merged, and then written as one file, by one task.
+        by_month = both.withColumn("month", month).repartition(partitions, "month")
+        added_rows = F.sum("added_rows").alias("added_rows")
+        revised = merge_tallies(by_month, ["month", *_DAY_KEYS], added_rows).drop("month")
+        table.replace_parts(months, revised.withColumn("load_id", F.lit(load_id)), month, load_id)
         return True
 
     def read(self) -> DataFrame:

@@ -10,33 +10,54 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.items import compare_items, summary_items, top_id_items, top_product_items
 from tillroll.operators.ranking import PRODUCT_KEYS, TOP_FIVE, best_products, product_totals
-from tillroll.operators.summaries import merge_tallies, tally
-from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
+from tillroll.operators.summaries import (
+    CELL_KEYS,
+    TALLY_COLUMNS,
+    region_summary,
+    tally,
+    tally_aggregates,
+)
+from tillroll.runtime.checkpoints import Pinned, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.keyed_store import ItemStore, TableStore
 
 
 @dataclass(frozen=True)
 class Rollup:
-    """The two results that every output of a run is derived from.
+    """The three results that every output of a run is derived from.
 
-    Both have the metric ``units``, and ``cells`` also has ``sales``, the number of input rows.
+    Each has the metric ``units``, and ``cells`` also has ``sales``, the number of input rows.
     """
 
     cells: Pinned
+    regions: Pinned
     top_five: Pinned
 
 
 def roll_up(sales: DataFrame) -> Rollup:
-    """Compute the category-by-region tallies and each region's top five in one scan."""
-    by_product = checkpoint(tally(sales, ["category", *PRODUCT_KEYS]))
-    as_sales = by_product.withColumnsRenamed(
-        {"total_quantity": "quantity", "total_sales": "total_amount"}
+    """Compute the cell tallies, the region totals and each region's top five in one scan.
+
+    Cells and products are two grouping sets of one aggregation. Every cell is then ranked in a
+    group of its own, so the cut that keeps five products per region also keeps all cells.
+    """
+    totals = sales.groupingSets([CELL_KEYS, PRODUCT_KEYS], "category", *PRODUCT_KEYS).agg(
+        *tally_aggregates(), (F.grouping("category") == 0).alias("is_cell")
+    )
+    groups = ["region", "category", "is_cell"]
+    kept = pin(best_products(totals, TOP_FIVE, groups, "total_quantity")).frame
+    cells = kept.where("is_cell").select(*CELL_KEYS, *TALLY_COLUMNS)
+    top_five = kept.where(~F.col("is_cell")).select(
+        "region",
+        "rank",
+        "product_id",
+        "product_name",
+        F.col("total_quantity").alias("units_sold"),
+        F.col("total_sales").alias("total_revenue"),
     )
-    cells, top_five = merge_tallies(by_product), best_products(product_totals(as_sales))
     pinned = side_by_side(
         sales.sparkSession,
         lambda: pin(cells, sales=F.sum("row_count"), units=F.sum("total_quantity")),
+        lambda: pin(region_summary(cells), units=F.sum("total_quantity")),
         lambda: pin(top_five, units=F.sum("units_sold")),
     )
     return Rollup(*pinned)

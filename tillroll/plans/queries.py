@@ -28,8 +28,8 @@ from tillroll.operators.items import (
 from tillroll.operators.ranking import best_products, product_totals
 from tillroll.operators.summaries import tally
 from tillroll.plans.incremental import DailySummary, RunningSummary
-from tillroll.plans.publish import publish_summary, publish_top_five, refresh_top_five
-from tillroll.plans.rollup import run_rollup, table_stores
+from tillroll.plans.publish import publish_summary, publish_top_five, refresh_top_five, roll_up
+from tillroll.plans.rollup import OutputCount, result_counts, run_rollup, table_stores
 from tillroll.plans.sale_versions import SaleVersions
 from tillroll.runtime.checkpoints import pin, scratch_folder
 from tillroll.runtime.files import Folder
@@ -71,8 +71,12 @@ def sales_rollup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     output_root = scratch_folder(spark, "rollup")
     copy_stores(spark, data_dir, output_root)
     report = run_rollup(spark, table=table, csv_folder=None, output_root=output_root)
-    counts = pa.Table.from_pylist([count._asdict() for count in report.counts])
-    return spark.createDataFrame(counts, "output string, row_count bigint, units bigint")
+    return _counts_frame(spark, report.counts)
+
+
+def profile_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows and units of the input and of each result, from a run that publishes nothing."""
+    return _counts_frame(spark, result_counts(roll_up(read_sales(spark, data_dir))))
 
 
 def summary_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -169,3 +173,8 @@ def late_rows_backfill(
     for load, load_id in loads_between(read_sales(spark, data_dir), borders):
         summary.apply(load, load_id)
     return summary.read()
+
+
+def _counts_frame(spark: SparkSession, counts: Sequence[OutputCount]) -> DataFrame:
+    rows = pa.Table.from_pylist([count._asdict() for count in counts])
+    return spark.createDataFrame(rows, "output string, row_count bigint, units bigint")

@@ -11,9 +11,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.operators.items import PRODUCT_ITEM_KEYS, SUMMARY_KEYS
-from tillroll.operators.summaries import cell_summary, region_summary
+from tillroll.operators.summaries import cell_summary
 from tillroll.plans.publish import Rollup, publish_rollup, publish_summary, roll_up
-from tillroll.runtime.checkpoints import pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.chart_datasets import write_charts
 from tillroll.sinks.keyed_store import ItemStore, TableStore
@@ -76,12 +75,10 @@ def run_rollup(
     """
     source = read_first_available(standard_sources(spark, table, csv_folder))
     rollup = roll_up(source.sales)
-    cells, top_five = rollup.cells, rollup.top_five
-    regions = pin(region_summary(cells.frame), units=F.sum("total_quantity"))
     results = {
-        "summary": cell_summary(cells.frame),
-        "regions": regions.frame,
-        "top_five": top_five.frame,
+        "summary": cell_summary(rollup.cells.frame),
+        "regions": rollup.regions.frame,
+        "top_five": rollup.top_five.frame,
     }
     shown = {"input": source.sales, **results}
 
@@ -91,17 +88,11 @@ def run_rollup(
         spark,
         lambda: {name: _preview(name, frame, preview_rows) for name, frame in shown.items()},
         lambda: _publish_and_count(rollup, *stores),
-        lambda: write_charts(cells, output_root),
+        lambda: write_charts(rollup.cells, output_root),
     )
 
-    counts = [
-        OutputCount("input", cells.metrics["sales"] or 0, cells.metrics["units"]),
-        OutputCount("summary", cells.rows, cells.metrics["units"]),
-        OutputCount("regions", regions.rows, regions.metrics["units"]),
-        OutputCount("top_five", top_five.rows, top_five.metrics["units"]),
-        *store_counts,
-        *[OutputCount(chart.name, chart.rows, None) for chart in charts],
-    ]
+    chart_counts = [OutputCount(chart.name, chart.rows, None) for chart in charts]
+    counts = [*result_counts(rollup), *store_counts, *chart_counts]
     for count in counts:
         log.info("%s: %d rows, %s units", *count)
     chart_failures = {chart.name: chart.error for chart in charts if chart.error}
@@ -117,6 +108,16 @@ def run_summary(
     return source
 
 
+def result_counts(rollup: Rollup) -> list[OutputCount]:
+    """The counts of the input and the three results, all taken while they were computed."""
+    cells = rollup.cells
+    results = {"summary": cells, "regions": rollup.regions, "top_five": rollup.top_five}
+    return [
+        OutputCount("input", cells.metrics["sales"] or 0, cells.metrics["units"]),
+        *[OutputCount(name, r.rows, r.metrics["units"]) for name, r in results.items()],
+    ]
+
+
 def table_stores(spark: SparkSession, output_root: str) -> Callable[..., TableStore]:
     """Open stores by name and keys as tables under ``<output_root>/stores``."""
     return lambda name, keys: TableStore(spark, posixpath.join(output_root, "stores", name), keys)

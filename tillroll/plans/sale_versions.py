@@ -5,8 +5,10 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_label
+from tillroll.functions.dates import month_key
 from tillroll.operators.ranking import top_k_per_group
+from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.snapshots import Snapshot
 
 # The greatest version is current: that of the latest load, and within a load by these values.
@@ -34,7 +36,8 @@ class SaleVersions:
     """Current sales stored by the month of their load, with a side table for rows without an id.
 
     A batch rewrites its own months and those that hold an earlier version of one of its sales.
-    Of the rest of the history, only ids and load times are read.
+    Of the rest of the history, only ids and load times are read. Most sales have a single
+    version, and those are copied from file to file without being shuffled.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -47,19 +50,20 @@ class SaleVersions:
         table = Snapshot.latest(self.spark, self._current_path)
         if batch_id in table.batches:
             return False
+        has_id = F.col("sale_id").isNotNull()
+        identified, without_id = batch.where(has_id), batch.where(~has_id).hint("rebalance")
         side_table = Snapshot.latest(self.spark, self._without_id_path)
-        side_table.put_part(batch_id, batch.where(F.col("sale_id").isNull()).hint("rebalance"))
-
-        identified = batch.where(F.col("sale_id").isNotNull())
-        ids = identified.select("sale_id").distinct()
-        challenged = table.read(like=batch).join(ids, "sale_id", "left_semi")
-        month = month_label("loaded_at")
-        # The calendar bounds how many months a batch can touch.
-        touched = challenged.unionByName(identified).select(month).distinct()
-        months = {label for (label,) in touched.collect()}
+        contested, _ = side_by_side(
+            self.spark,
+            lambda: _contested_sales(table.read(like=batch), identified),
+            lambda: side_table.put_part(batch_id, without_id),
+        )
 
+        month = month_key("loaded_at")
+        load_times = identified.select("loaded_at").union(contested.frame.select("loaded_at"))
+        months = table.parts_named(load_times.select(month))
         candidates = table.read(months, like=batch).unionByName(identified)
-        table.replace_parts(months, current_versions(candidates), month, batch_id)
+        table.replace_parts(months, _settle(candidates, contested), month, batch_id)
         return True
 
     def read(self) -> DataFrame:
@@ -69,3 +73,24 @@ class SaleVersions:
     def read_without_id(self) -> DataFrame:
         """The delivered rows that name no sale."""
         return Snapshot.latest(self.spark, self._without_id_path).read()
+
+
+def _contested_sales(stored: DataFrame, delivered: DataFrame) -> Pinned:
+    """Each ``sale_id`` with several versions, and the ``loaded_at`` of the stored one, if any."""
+    versions = stored.select("sale_id", "loaded_at").unionByName(
+        delivered.select("sale_id"), allowMissingColumns=True
+    )
+    counted = versions.groupBy("sale_id").agg(
+        F.count("*").alias("versions"), F.max("loaded_at").alias("loaded_at")
+    )
+    return pin(counted.where(F.col("versions") > 1).drop("versions"))
+
+
+def _settle(candidates: DataFrame, contested: Pinned) -> DataFrame:
+    """The current versions. Contested sales are picked out first, unless there are too many."""
+    ids = contested.select("sale_id")
+    if not ids.fits_broadcast:
+        return current_versions(candidates)
+    single = candidates.join(ids.join_side(), "sale_id", "left_anti")
+    several = candidates.join(ids.join_side(), "sale_id", "left_semi")
+    return single.unionByName(current_versions(several)).select(*candidates.columns)

@@ -69,8 +69,10 @@ def _one_edit_matches(unmatched: DataFrame, known: DataFrame) -> DataFrame:
     """
     probes = pin(_variants(unmatched).withColumnRenamed("position", "typed_position"))
     filed = _variants(known)
-    if probes.fits_broadcast:
-        filed = filed.join(probes.join_side(), _VARIANT_KEYS, "left_semi")
+    # Hardly any filed variant is asked for, and half of the hash is enough to tell.
+    asked_for = probes.select("hash_a")
+    if asked_for.fits_broadcast:
+        filed = filed.join(asked_for.join_side(), "hash_a", "left_semi")
 
     best = F.min("product").alias("product")
     entries = filed.repartition(*_VARIANT_KEYS).groupBy(*_VARIANT_KEYS, "position").agg(best)

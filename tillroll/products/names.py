@@ -63,9 +63,9 @@ def identity_groups(sales: DataFrame) -> DataFrame:
     roots = connected_components(links.select(F.col("product_id").alias("a"), "b"))
 
     products = uses.groupBy("product_id").agg(F.sum("units").alias("units"))
-    root_of = roots.join_side().withColumnRenamed("node", "product_id")
+    linked = roots.select("root", product_id="node")
     groups = (
-        products.join(root_of, "product_id")
+        products.join(linked.join_side(), "product_id")
         .groupBy("root")
         .agg(
             F.min("product_id").alias("group_id"),
@@ -73,7 +73,7 @@ def identity_groups(sales: DataFrame) -> DataFrame:
             F.sum("units").alias("group_units"),
         )
     )
-    members = pin(join_lookup(roots.frame.toDF("product_id", "root"), pin(groups), ["root"]))
+    members = pin(join_lookup(linked.frame, pin(groups), ["root"]))
     return products.join(members.join_side(), "product_id", "left").select(
         "product_id",
         F.coalesce("group_id", "product_id").alias("group_id"),

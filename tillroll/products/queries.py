@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.products.matching import match_item_names
 from tillroll.products.names import identity_groups, name_conflicts
+from tillroll.products.rankings import best_matched_products, best_product_groups
 from tillroll.sources.tables import read_sales, read_table
 
 
@@ -21,3 +22,14 @@ def partner_product_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product behind each hand-typed item name of the partner feed."""
     items = read_table(spark, data_dir, "partner_sales")
     return match_item_names(items, read_sales(spark, data_dir))
+
+
+def top_five_product_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's five best sellers, with renamed and recoded products ranked as one."""
+    return best_product_groups(read_sales(spark, data_dir))
+
+
+def partner_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's five best sellers of the partner feed, by product instead of by sale."""
+    typed = read_sales(spark, data_dir, "partner_sales")
+    return best_matched_products(typed, read_sales(spark, data_dir))

@@ -14,7 +14,8 @@ WITH typed AS (
     GROUP BY ALL
     HAVING name <> ''
 ), variants AS (
-    SELECT name, unnest([left(name, i) || substr(name, i + 2) FOR i IN range(length(name) + 1)]) AS variant
+    SELECT name,
+           unnest([left(name, i) || substr(name, i + 2) FOR i IN range(length(name) + 1)]) AS variant
     FROM (SELECT name FROM typed UNION SELECT name FROM known)
 ), pairs AS (
     SELECT DISTINCT x.name AS a, y.name AS b, greatest(length(a), length(b)) AS longest
@@ -22,7 +23,8 @@ WITH typed AS (
 ), best AS (
     SELECT DISTINCT ON (a) a AS name, product_id, (a <> b)::INT AS distance
     FROM pairs JOIN known ON known.name = b
-    WHERE list_bool_or([left(a, i) = left(b, i) AND right(a, longest - 1 - i) = right(b, longest - 1 - i)
+    WHERE list_bool_or([left(a, i) = left(b, i)
+                        AND right(a, longest - 1 - i) = right(b, longest - 1 - i)
                         FOR i IN range(longest)])
     ORDER BY distance, sales DESC, product_id
 )

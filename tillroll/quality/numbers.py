@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.functions.numbers import (
-    NON_FINITE,
     PLAIN_NUMBER,
     SCIENTIFIC_NUMBER,
     is_finite,
@@ -68,7 +67,7 @@ def quarantine_numbers(feed: DataFrame, folder: str, identify_by: Sequence[str])
 def _unreadable(text: Column, clearly_sound: str, number: str) -> Column:
     return (
         F.when(text.isNull() | matches_trimmed(text, clearly_sound), None)
-        .when(matches_trimmed(text, NON_FINITE), "not_finite")
+        .when(matches_trimmed(text, "(?i)[+-]?(?:nan|inf|infinity)"), "not_finite")
         .when(~matches_trimmed(text, number), "not_a_number")
     )
 

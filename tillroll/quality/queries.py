@@ -5,6 +5,7 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.quality.arrivals import check_daily_volumes, load_delays
 from tillroll.quality.coverage import audit_coverage
 from tillroll.quality.files import find_redeliveries, quarantine_records, resolve_headers
 from tillroll.quality.numbers import quarantine_numbers
@@ -61,3 +62,13 @@ def unit_price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     sale = ["sale_id", "product_id", "region", "quantity", "total_amount"]
     outliers = price_outliers(read_sales(spark, data_dir))
     return outliers.select(*sale, "unit_price", "median_price", "product_rows")
+
+
+def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows and how much money of each region are loaded how long after the sale."""
+    return load_delays(read_sales(spark, data_dir))
+
+
+def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's rows per day beside the usual number, marking lost or doubled deliveries."""
+    return check_daily_volumes(read_sales(spark, data_dir))

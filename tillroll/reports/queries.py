@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.reports import periods, shares, sketches
 from tillroll.reports.movers import monthly_movers
+from tillroll.reports.refunds import refund_totals
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.sinks.snapshots import Snapshot
 from tillroll.sources.tables import read_sales
@@ -19,6 +20,11 @@ def category_share_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     return shares.category_shares(read_sales(spark, data_dir))
 
 
+def refund_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Money taken and paid back per category and region, which the summary only shows netted."""
+    return refund_totals(read_sales(spark, data_dir))
+
+
 def product_revenue_pareto(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole product range ranked by revenue and classed A, B or C."""
     return shares.revenue_pareto(read_sales(spark, data_dir))

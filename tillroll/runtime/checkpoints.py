@@ -2,8 +2,9 @@
 
 import tempfile
 from collections.abc import Mapping
-from dataclasses import dataclass
-from typing import Any
+from dataclasses import dataclass, replace
+from pathlib import Path
+from typing import Any, Self
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -17,17 +18,22 @@ from tillroll.runtime.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
+# Up to this measured size, one task is done with a frame sooner than a shuffle could start.
+ONE_TASK_BYTES = 1024 * 1024
+
 _BYTES_PER_FIELD = 16
+_FLAT_TYPES = (T.StringType, T.BinaryType)
+_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder named by ``spark.checkpoint.dir``. Only a local session may go without one."""
+    """This application's folder in ``spark.checkpoint.dir``.
+
+    Only a local session may go without the setting. It gets a temporary folder instead.
+    """
     context = spark.sparkContext
     if context.getCheckpointDir() is None:
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if not configured and not context.master.startswith("local"):
-            raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
-        context.setCheckpointDir(configured or tempfile.mkdtemp(prefix="tillroll-"))
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", "") or _local_folder(spark))
     return context.getCheckpointDir()
 
 
@@ -48,14 +54,26 @@ class Pinned:
 
     frame: DataFrame
     rows: int
-    size_in_bytes: int
+    column_bytes: Mapping[str, int]
     metrics: Mapping[str, Any]
 
+    @property
+    def size_in_bytes(self) -> int:
+        """About how much memory the rows take."""
+        return sum(self.column_bytes.values())
+
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can safely hold a copy."""
         return self.size_in_bytes <= self._memory_limit()
 
+    def select(self, *names: str, **renamed: str) -> Self:
+        """Some of the columns, with their share of the size. ``new="old"`` renames one."""
+        sources = {name: name for name in names} | renamed
+        frame = self.frame.select(*[named(old).alias(new) for new, old in sources.items()])
+        column_bytes = {new: self.column_bytes[old] for new, old in sources.items()}
+        return replace(self, frame=frame, column_bytes=column_bytes)
+
     def join_side(self) -> DataFrame:
         """The frame, marked for the cheapest join that its size allows.
 
@@ -74,18 +92,33 @@ class Pinned:
 
 def pin(frame: DataFrame, **metrics: Column) -> Pinned:
     """Checkpoint ``frame``, taking its size and any small aggregate ``metrics`` in that pass."""
-    row_bytes = sum(_value_bytes(named(field.name), field.dataType) for field in frame.schema)
-    aggregates = {"_rows": F.count("*"), "_bytes": F.sum(F.lit(row_bytes)), **metrics}
+    sizes = {
+        f"_bytes_{field.name}": F.sum(_content_bytes(field))
+        for field in frame.schema
+        if isinstance(field.dataType, _FLAT_TYPES + _NESTED_TYPES)
+    }
+    aggregates = {"_rows": F.count("*"), **sizes, **metrics}
     observation = Observation()
-    observed = frame.observe(observation, *[value.alias(n) for n, value in aggregates.items()])
-    saved = checkpoint(observed)
-    measured = observation.get
-    return Pinned(saved, measured.pop("_rows"), measured.pop("_bytes") or 0, measured)
+    saved = checkpoint(frame.observe(observation, *[v.alias(n) for n, v in aggregates.items()]))
 
-
-def _value_bytes(value: Column, data_type: T.DataType) -> Column | int:
-    if isinstance(data_type, (T.ArrayType, T.MapType, T.StructType)):
-        value = F.to_json(value)
-    elif not isinstance(data_type, (T.StringType, T.BinaryType)):
-        return _BYTES_PER_FIELD
-    return F.coalesce(F.octet_length(value), F.lit(0)) + _BYTES_PER_FIELD
+    measured = observation.get
+    rows = measured.pop("_rows")
+    column_bytes = {
+        name: rows * _BYTES_PER_FIELD + (measured.pop(f"_bytes_{name}", None) or 0)
+        for name in frame.columns
+    }
+    pinned = Pinned(saved, rows, column_bytes, measured)
+    if pinned.fits_broadcast and pinned.size_in_bytes <= ONE_TASK_BYTES:
+        return replace(pinned, frame=saved.coalesce(1))
+    return pinned
+
+
+def _content_bytes(field: T.StructField) -> Column:
+    value = named(field.name)
+    return F.octet_length(F.to_json(value) if isinstance(field.dataType, _NESTED_TYPES) else value)
+
+
+def _local_folder(spark: SparkSession) -> str:
+    if not spark.sparkContext.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors can reach")
+    return Folder(spark, Path(tempfile.gettempdir()).as_uri()).temporary_child("tillroll")

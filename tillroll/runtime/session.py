@@ -6,29 +6,32 @@ from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# Settings that suit these jobs at scale. Whatever the cluster or the caller sets takes priority.
+# None of these changes a result.
 RECOMMENDED_SETTINGS = {
+    # Split a skewed join partition even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Keep one sketch per cell in memory instead of sorting all sales by cell.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
+    # Live product totals grow with the product range, so they are kept off the heap.
     "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A stream checkpoints a frame in every batch, which would otherwise pile up.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Noting the Python line behind every expression takes longer than planning the query.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With one class loader, generated code is compiled once rather than once per stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.ui.enabled": "false",
 }
 
 
 def build_session(
-    app_name: str = "tillroll",
-    master: str | None = None,
-    settings: Mapping[str, str] | None = None,
+    master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Get or create a session with ``settings``, filling the gaps with the recommended ones."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
-    if master:
-        builder = builder.master(master)
-    spark = builder.getOrCreate()
-    for name, value in RECOMMENDED_SETTINGS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
-    return spark
+    """Get or create a session with the recommended settings, overridden by ``settings``."""
+    chosen = {**RECOMMENDED_SETTINGS, **(settings or {})}
+    builder = SparkSession.builder.appName("tillroll").config(map=chosen)
+    return (builder.master(master) if master else builder).getOrCreate()
 
 
 def shuffle_partitions(spark: SparkSession) -> int:

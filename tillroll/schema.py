@@ -54,15 +54,20 @@ def require_columns(names: Sequence[str], required: Iterable[str]) -> None:
         raise MissingColumnError(f"required columns {missing} are not among {list(names)}")
 
 
+def require_distinct(names: Sequence[str]) -> None:
+    """Raise ``AmbiguousColumnError`` if two of ``names`` are equal, ignoring case."""
+    uses = Counter(name.lower() for name in names)
+    clashing = [name for name in names if uses[name.lower()] > 1]
+    if clashing:
+        raise AmbiguousColumnError(f"columns {clashing} cannot be told apart")
+
+
 def resolve_columns(names: Sequence[str]) -> dict[str, str | None]:
     """Map each canonical column to the input column that feeds it, or to None for its default.
 
     Names match ignoring case, so that a ``Region`` column is used rather than defaulted.
     """
-    uses = Counter(name.lower() for name in names)
-    clashing = [name for name in names if uses[name.lower()] > 1]
-    if clashing:
-        raise AmbiguousColumnError(f"columns {clashing} cannot be told apart")
+    require_distinct(names)
     require_columns(names, [CATEGORY])
 
     spelling = {name.lower(): name for name in names}

@@ -1,11 +1,11 @@
 """Items as JSON lines in a folder: a bulk export, and a writer for runs without a service."""
 
-import json
 import posixpath
 import time
 import uuid
 from collections.abc import Sequence
 from decimal import Decimal
+from json.encoder import encode_basestring as _quoted
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,8 +54,10 @@ def read_put_items(
 
 
 def _json_line(item: Item) -> str:
-    attributes = (
-        f"{json.dumps(name)}:{value if isinstance(value, Decimal) else json.dumps(value)}"
-        for name, value in item.items()
-    )
+    """One JSON object. Unlike ``json.dumps``, this writes decimals as numbers, digit for digit."""
+    attributes = [f"{_quoted(name)}:{_json_value(value)}" for name, value in item.items()]
     return "{" + ",".join(attributes) + "}\n"
+
+
+def _json_value(value: str | bool | int | Decimal) -> str:
+    return _quoted(value) if isinstance(value, str) else str(value).lower()

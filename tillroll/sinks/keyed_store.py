@@ -37,12 +37,12 @@ class TableStore:
     def upsert(self, items: DataFrame) -> None:
         """Replace stored items as a whole by key, and add those with a new key."""
         new = pin_checked(items, self.keys)
-        self._replace(new, new.join_side().select(*self.keys))
+        self._replace(new, new.select(*self.keys).join_side())
 
     def replace_groups(self, items: DataFrame, group_keys: Sequence[str]) -> Pinned:
         """Make ``items`` the only items of their groups, and return them. Other groups stay."""
         new = pin_checked(items, self.keys)
-        self._replace(new, new.join_side().select(*group_keys).distinct())
+        self._replace(new, new.select(*group_keys).join_side().distinct())
         return new
 
     def _replace(self, new: Pinned, outdated_keys: DataFrame) -> None:

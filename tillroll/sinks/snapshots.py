@@ -19,6 +19,7 @@ from dataclasses import dataclass, field, replace
 from typing import Self
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import ConcurrentWriteError
@@ -78,10 +79,17 @@ class Snapshot:
         """Append ``rows`` as the part ``name``. Doing so again replaces it, so retries are safe."""
         return self._commit(rows.schema, {**self.parts, name: self.stage(rows)}, None)
 
+    def parts_named(self, names: DataFrame) -> list[str]:
+        """Those of the table's parts whose name occurs in a frame of one column."""
+        if not self.parts:
+            return []
+        distinct = names.toDF("name").distinct().select(F.col("name").cast("string"))
+        return [name for (name,) in distinct.where(F.col("name").isin(*self.parts)).collect()]
+
     def replace_parts(
         self, names: Collection[str], rows: DataFrame, part_of: Column, batch: str | None = None
     ) -> Self:
-        """Swap the parts ``names`` for ``rows``, which ``part_of`` files among those same parts.
+        """Swap the parts ``names`` for ``rows``, which ``part_of`` files under those or new names.
 
         The other parts are neither read nor written. Names must be plain folder names.
         """
@@ -89,7 +97,7 @@ class Snapshot:
         parts = {name: kept for name, kept in self.parts.items() if name not in names}
         for written in Folder(self.spark, posixpath.join(self.path, folder)).names("_part=*"):
             name = written.removeprefix("_part=")
-            if name not in names:
+            if name in parts:
                 raise ValueError(f"rows belong to part {name}, which is not being replaced")
             parts[name] = posixpath.join(folder, written)
         return self._commit(rows.schema, parts, batch)

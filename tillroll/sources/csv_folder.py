@@ -1,9 +1,14 @@
 """A landing folder of CSV files that all share one header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
+from tillroll.functions.csv_text import header_names
 from tillroll.runtime.files import Folder, literal_path
+from tillroll.schema import require_distinct
 
 # RFC 4180 with a header and one record per line. Reading line by line lets Spark split large
 # files across tasks, and keeps an unclosed quote from swallowing the records after it.
@@ -17,13 +22,37 @@ CSV_OPTIONS = {
     "recursiveFileLookup": "true",
 }
 
+# By default Spark reads a file with another header by position, into the wrong columns.
+SHARED_HEADER_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false"}
+
 
 def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
     """Every record below ``folder`` as text columns named by the header.
 
     Empty and missing fields are null, surplus fields are dropped and blank lines give no row.
+    A file whose header differs from the others fails the job that reads it.
+    """
+    schema = text_schema(read_header(spark, folder))
+    return spark.read.options(**SHARED_HEADER_OPTIONS).csv(literal_path(folder), schema)
+
+
+def read_header(spark: SparkSession, folder: str) -> list[str]:
+    """The column names of one of the folder's files, as written.
+
+    Spark's own reader numbers names that repeat, which would turn an ambiguous amount into a
+    missing one, and so into sales of zero.
     """
-    return spark.read.options(**CSV_OPTIONS).csv(literal_path(folder))
+    lines = spark.read.text(literal_path(folder), recursiveFileLookup=True)
+    header = lines.where(F.trim("value") != "").select(header_names(F.col("value"))).first()
+    if header is None:
+        raise FileNotFoundError(f"no file below {folder} has a header")
+    require_distinct(header[0])
+    return header[0]
+
+
+def text_schema(names: Sequence[str]) -> StructType:
+    """A schema of text columns."""
+    return StructType([StructField(name, StringType()) for name in names])
 
 
 def with_file_path(records: DataFrame, folder: str) -> DataFrame:

@@ -59,7 +59,7 @@ def read_first_available(sources: Sequence[Source]) -> SalesInput:
     for source in sources:
         try:
             feed = source.read()
-        except (PySparkException, Py4JJavaError) as error:
+        except (PySparkException, Py4JJavaError, OSError) as error:
             failures[source.name] = " ".join(str(error).splitlines()[:2])
             log.warning("source %s is not readable: %s", source.name, failures[source.name])
         else:

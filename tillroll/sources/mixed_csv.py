@@ -19,7 +19,7 @@ from tillroll.operators.normalize import normalize_sales
 from tillroll.runtime.checkpoints import Pinned, pin
 from tillroll.runtime.files import literal_path, task_file_system
 from tillroll.schema import CANONICAL_COLUMNS, CATEGORY, COLUMN_RULES, PROFIT
-from tillroll.sources.csv_folder import CSV_OPTIONS, relative_path
+from tillroll.sources.csv_folder import CSV_OPTIONS, relative_path, text_schema
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def skipped_files(layouts: Pinned) -> DataFrame:
 
 def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
     """``file_uri`` and the first ``width`` ``fields`` of each record, whatever its header."""
-    schema = ", ".join(f"field_{position} string" for position in range(width))
+    schema = text_schema([f"field_{position}" for position in range(width)])
     records = spark.read.options(**CSV_OPTIONS).csv([literal_path(p) for p in paths], schema)
     return records.select(
         F.col("_metadata.file_path").alias("file_uri"), F.array(*records.columns).alias("fields")

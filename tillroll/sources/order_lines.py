@@ -1,72 +1,86 @@
 """Sales assembled from a warehouse's order tables.
 
-``table`` opens ``lineitem``, ``orders``, ``customer``, ``nation``, ``region`` and ``part`` by
-name, as ``spark.table`` does. A line is a sale in the region of its order's customer, and lines
-that lack any match are left out. Regions are resolved per order first, so that the lines, by
-far the largest table, take part in as few joins as possible.
+A line is a sale in the region of its order's customer, and lines that lack any match are left
+out. Regions are resolved per order first, so that the lines, by far the largest table, take part
+in as few joins as possible. No join is hinted: Spark broadcasts a table while its files are small
+and shuffles it beyond that, in which case a dominant customer, order or part is salted.
 """
 
 from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import as_long
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import find_hot_keys, join_salted
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import product_totals
-from tillroll.runtime.checkpoints import Pinned, pin
 from tillroll.runtime.parallel import side_by_side
 
-OpenTable = Callable[[str], DataFrame]
 
+class OrderTables(NamedTuple):
+    """The tables of the warehouse, each under its own name."""
 
-def order_line_sales(table: OpenTable) -> DataFrame:
+    lineitem: DataFrame
+    orders: DataFrame
+    customer: DataFrame
+    nation: DataFrame
+    region: DataFrame
+    part: DataFrame
+
+
+def open_order_tables(spark: SparkSession, open_table: Callable[[str], DataFrame]) -> OrderTables:
+    """Open all order tables by name, for example with ``spark.table``."""
+    openers = [partial(open_table, name) for name in OrderTables._fields]
+    return OrderTables(*side_by_side(spark, *openers))
+
+
+def order_line_sales(tables: OrderTables) -> DataFrame:
     """One canonical sale per order line. Its profit is the amount less the parts' list price."""
-    lines = table("lineitem")
-    placed, parts = _placed_lines_and_parts(lines, table)
+    placed, hot_parts = side_by_side(
+        tables.lineitem.sparkSession,
+        lambda: _lines_with_region(tables),
+        lambda: find_hot_keys(tables.lineitem, ["l_partkey"]),
+    )
     profit = F.col("total_amount") - F.col("l_quantity") * F.col("p_retailprice")
-    feed = join_lookup(placed, parts, ["l_partkey"], key_source=lines).withColumn("profit", profit)
-    return normalize_sales(feed.withColumnRenamed("l_partkey", "product_id"))
+    feed = join_salted(placed, _parts(tables), ["product_id"], hot_parts)
+    return normalize_sales(feed.withColumn("profit", profit))
 
 
-def order_line_product_totals(table: OpenTable) -> DataFrame:
+def order_line_product_totals(tables: OrderTables) -> DataFrame:
     """Units and revenue per region and part. Names are joined to the totals, not to the lines."""
-    placed, parts = _placed_lines_and_parts(table("lineitem"), table)
-    totals = product_totals(placed, ["region", "l_partkey"])
+    totals = product_totals(_lines_with_region(tables), ["region", "product_id"])
     # A part has one total per region, so this join has no hot key.
-    return totals.join(parts.join_side(), "l_partkey").select(
-        "region",
-        F.col("l_partkey").cast("string").alias("product_id"),
-        "product_name",
-        "units_sold",
-        "total_revenue",
+    return totals.join(_parts(tables), "product_id").select(
+        "region", F.col("product_id").cast("string"), "product_name", "units_sold", "total_revenue"
     )
 
 
-def _placed_lines_and_parts(lines: DataFrame, table: OpenTable) -> list:
-    def placed_lines() -> DataFrame:
-        return join_lookup(lines, _order_regions(table), ["l_orderkey"]).select(
-            "region",
-            "l_partkey",
-            "l_quantity",
-            as_long(F.col("l_quantity"), lines.schema["l_quantity"].dataType).alias("quantity"),
-            (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("total_amount"),
-        )
-
-    def parts() -> Pinned:
-        names = {"p_partkey": "l_partkey", "p_name": "product_name", "p_type": "category"}
-        return pin(table("part").select(*names, "p_retailprice").withColumnsRenamed(names))
-
-    return side_by_side(lines.sparkSession, placed_lines, parts)
+def _lines_with_region(tables: OrderTables) -> DataFrame:
+    lines, orders = tables.lineitem, tables.orders
+    hot_customers, hot_orders = side_by_side(
+        lines.sparkSession,
+        lambda: find_hot_keys(orders, ["o_custkey"]),
+        lambda: find_hot_keys(lines, ["l_orderkey"]),
+    )
+    customers = tables.customer.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
+    order_regions = (
+        join_salted(orders, customers, ["o_custkey"], hot_customers)
+        .join(tables.nation, F.col("c_nationkey") == F.col("n_nationkey"))
+        .join(tables.region, F.col("n_regionkey") == F.col("r_regionkey"))
+        .select(F.col("o_orderkey").alias("l_orderkey"), F.col("r_name").alias("region"))
+    )
+    return join_salted(lines, order_regions, ["l_orderkey"], hot_orders).select(
+        "region",
+        F.col("l_partkey").alias("product_id"),
+        "l_quantity",
+        as_long(F.col("l_quantity"), lines.schema["l_quantity"].dataType).alias("quantity"),
+        (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("total_amount"),
+    )
 
 
-def _order_regions(table: OpenTable) -> Pinned:
-    customers = (
-        table("customer")
-        .join(table("nation"), F.col("c_nationkey") == F.col("n_nationkey"))
-        .join(table("region"), F.col("n_regionkey") == F.col("r_regionkey"))
-        .select(F.col("c_custkey").alias("o_custkey"), F.col("r_name").alias("region"))
-    )
-    orders = join_lookup(table("orders"), pin(customers), ["o_custkey"])
-    return pin(orders.select(F.col("o_orderkey").alias("l_orderkey"), "region"))
+def _parts(tables: OrderTables) -> DataFrame:
+    names = {"p_partkey": "product_id", "p_name": "product_name", "p_type": "category"}
+    return tables.part.select(*names, "p_retailprice").withColumnsRenamed(names)

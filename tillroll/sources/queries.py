@@ -10,7 +10,11 @@ from tillroll.operators.ranking import best_products
 from tillroll.operators.summaries import CELL_KEYS, MEASURES, cell_summary, tally, with_mean_margin
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.sinks.catalog_table import save_sales_table, scratch_database
-from tillroll.sources.order_lines import order_line_product_totals, order_line_sales
+from tillroll.sources.order_lines import (
+    open_order_tables,
+    order_line_product_totals,
+    order_line_sales,
+)
 from tillroll.sources.tables import read_period, read_table
 
 
@@ -30,9 +34,11 @@ def catalog_period_summary(
 
 def order_lines_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The summary by part type and customer region of a warehouse's order lines."""
-    return cell_summary(tally(order_line_sales(partial(read_table, spark, data_dir))))
+    tables = open_order_tables(spark, partial(read_table, spark, data_dir))
+    return cell_summary(tally(order_line_sales(tables)))
 
 
 def order_lines_top_five(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five parts with most units ordered in each customer region."""
-    return best_products(order_line_product_totals(partial(read_table, spark, data_dir)))
+    tables = open_order_tables(spark, partial(read_table, spark, data_dir))
+    return best_products(order_line_product_totals(tables))

@@ -4,10 +4,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillroll.runtime.files import literal_path
-from tillroll.sources.csv_folder import CSV_OPTIONS, with_file_path
+from tillroll.sources.csv_folder import SHARED_HEADER_OPTIONS, text_schema, with_file_path
 
 # Bounds the work that a failure can cost while a stream catches up on a backlog.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -34,9 +34,9 @@ def stream_csv(
     bytes_per_batch: int = BYTES_PER_BATCH,
 ) -> DataFrame:
     """The records, as text and with ``file_path``, of the CSV files arriving below ``folder``."""
-    schema = StructType([StructField(name, StringType()) for name in columns])
     reader = spark.readStream.options(**_WATCH_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
-    return with_file_path(reader.options(**CSV_OPTIONS).csv(literal_path(folder), schema), folder)
+    reader = reader.options(**SHARED_HEADER_OPTIONS).schema(text_schema(columns))
+    return with_file_path(reader.csv(literal_path(folder)), folder)
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.operators.joins import join_lookup, join_null_safe
+from tillroll.operators.joins import join_null_safe
 from tillroll.operators.normalize import normalize_sales
 from tillroll.quality.repeats import DELIVERY_IDENTITY
 from tillroll.runtime.checkpoints import pin
@@ -36,21 +36,27 @@ def first_deliveries(sales: DataFrame, table: str, checkpoint: str) -> DataStrea
     """
     deliveries = sales.select(*DELIVERY_IDENTITY)
     Snapshot.latest(sales.sparkSession, table).declare(deliveries.schema)
+    has_id = F.col("sale_id").isNotNull()
 
     def append(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(sales.sparkSession, table)
         part = f"batch-{batch_id}"
-        if part not in snapshot.parts:
-            snapshot.put_part(part, _not_passed_yet(batch, snapshot.read()))
+        if part in snapshot.parts:
+            return
+        identified = batch.where(has_id).distinct()
+        if snapshot.parts:
+            identified = _not_passed_yet(identified, snapshot.read())
+        snapshot.put_part(part, identified.unionByName(batch.where(~has_id).hint("rebalance")))
 
     return deliveries.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
-def _not_passed_yet(batch: DataFrame, passed: DataFrame) -> DataFrame:
+def _not_passed_yet(distinct: DataFrame, passed: DataFrame) -> DataFrame:
     sale_id = F.col("sale_id")
-    identified = batch.where(sale_id.isNotNull())
-    ids = pin(identified.select(sale_id).distinct(), low=F.min(sale_id), high=F.max(sale_id))
-    in_range = passed.where(sale_id.between(ids.metrics["low"], ids.metrics["high"]))
-    same_sales = join_lookup(in_range, ids, ["sale_id"], "left_semi")
-    unseen = join_null_safe(identified.distinct(), same_sales, DELIVERY_IDENTITY, "left_anti")
-    return unseen.unionByName(batch.where(sale_id.isNull()))
+    batch = pin(distinct, low=F.min(sale_id), high=F.max(sale_id))
+    rivals = passed.where(sale_id.between(batch.metrics["low"], batch.metrics["high"]))
+    ids = batch.select("sale_id")
+    if ids.fits_broadcast:
+        rivals = pin(rivals.join(ids.join_side(), "sale_id", "left_semi")).join_side()
+    # Neither side repeats a row, so this join has no hot key.
+    return join_null_safe(batch.frame, rivals, DELIVERY_IDENTITY, "left_anti")

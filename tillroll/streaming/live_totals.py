@@ -25,9 +25,11 @@ ALLOWED_DELAY = timedelta(hours=72)
 _DAY_KEYS = ("sale_day", "region")
 
 
-def summary_upserts(feed: DataFrame, store: ItemStore, checkpoint: str) -> DataStreamWriter:
+def summary_upserts(
+    feed: DataFrame, store: ItemStore, checkpoint: str, *, finite_only: bool = False
+) -> DataStreamWriter:
     """After each batch, upsert the summary items that it changed."""
-    sales = with_default_keys(normalize_sales(feed), SUMMARY_KEYS)
+    sales = with_default_keys(normalize_sales(feed, finite_only=finite_only), SUMMARY_KEYS)
     return (
         to_items(cell_summary(tally(sales)))
         .writeStream.outputMode("update")
