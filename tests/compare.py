@@ -5,7 +5,7 @@ from collections.abc import Iterable, Sequence
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 
@@ -14,6 +14,11 @@ def rows_of(frame: DataFrame) -> list[tuple]:
     return [tuple(row) for row in frame.collect()]
 
 
+def values_of(frame: DataFrame, value: Column | str) -> list:
+    """One value for each row of a small frame, in row order."""
+    return [found for (found,) in frame.select(value).collect()]
+
+
 def assert_rows(actual: DataFrame | Iterable[Sequence], expected: Iterable[Sequence]) -> None:
     """The same rows, as often each, allowing floats the error of another order of summing."""
     found = sorted(rows_of(actual) if isinstance(actual, DataFrame) else actual, key=_sort_key)
@@ -32,6 +37,12 @@ def duckdb_over(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return database
 
 
+def sql_rows(sql: str, data_dir: str | Path) -> list[tuple]:
+    """The rows of ``sql`` over the tables of a data folder."""
+    with duckdb_over(data_dir) as database:
+        return database.sql(sql).fetchall()
+
+
 def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None:
     """The frame has the column names, types and rows of ``sql`` over the data folder."""
     with duckdb_over(data_dir) as database:

@@ -1,26 +1,28 @@
 """A local Spark session, and the folders of sample tables named by ``TEST_DATA_DIR``."""
 
 import os
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING
+from tillroll.runtime.session import build_session
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "20")
-        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
-        .getOrCreate()
-    )
+    settings = {
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+        "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
+        "spark.sql.shuffle.partitions": "8",
+        # A zone with daylight saving exposes any time that is not taken as it stands.
+        "spark.sql.session.timeZone": "America/New_York",
+        "spark.sql.ui.retainedExecutions": "20",
+        "spark.ui.showConsoleProgress": "false",
+    }
+    session = build_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
@@ -35,6 +37,21 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture
+def land(tmp_path: Path) -> Callable[[Mapping[str, str]], str]:
+    """Put text files into a landing folder with an awkward name, and return that folder."""
+    folder = tmp_path / "landing [1]"
+
+    def write(files: Mapping[str, str]) -> str:
+        folder.mkdir(exist_ok=True)
+        for name, text in files.items():
+            (folder / name).parent.mkdir(parents=True, exist_ok=True)
+            (folder / name).write_bytes(text.encode())
+        return str(folder)
+
+    return write
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings until the end of the test."""
