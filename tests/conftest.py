@@ -7,6 +7,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING
 from tillroll.runtime.session import build_session
 
@@ -19,6 +20,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
         "spark.sql.shuffle.partitions": "8",
         # A zone with daylight saving exposes any time that is not taken as it stands.
         "spark.sql.session.timeZone": "America/New_York",
+        # Tiny inputs are done before the optimizing compiler could pay off.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+        "spark.driver.memory": "2g",
         "spark.sql.ui.retainedExecutions": "20",
         "spark.ui.showConsoleProgress": "false",
     }
@@ -37,6 +41,20 @@ def data_dir(data_root: Path) -> str:
     return str(data_root / "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def awkward_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
+@pytest.fixture(scope="session")
+def empty_dir(data_root: Path, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    write_empty_tables(data_root / "sf0.001", folder)
+    return str(folder)
+
+
 @pytest.fixture
 def land(tmp_path: Path) -> Callable[[Mapping[str, str]], str]:
     """Put text files into a landing folder with an awkward name, and return that folder."""

@@ -7,8 +7,25 @@ from tillroll.registry import ready_made_queries
 from tillroll.sql_files import equivalent_sql
 
 EXACT_QUERIES = [query for query in ready_made_queries().values() if equivalent_sql(query)]
+OPEN_QUERIES = [query for query in ready_made_queries().values() if not equivalent_sql(query)]
 
 
 @pytest.mark.parametrize("query", EXACT_QUERIES)
 def test_query_matches_sql_on_sample_tables(spark, data_dir, query):
     assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+
+
+@pytest.mark.parametrize("query", EXACT_QUERIES)
+def test_query_matches_sql_on_awkward_tables(spark, as_if_large, awkward_dir, query):
+    assert_matches_sql(query(spark, awkward_dir), equivalent_sql(query), awkward_dir)
+
+
+@pytest.mark.parametrize("query", EXACT_QUERIES)
+def test_query_matches_sql_on_empty_tables(spark, empty_dir, query):
+    assert_matches_sql(query(spark, empty_dir), equivalent_sql(query), empty_dir)
+
+
+@pytest.mark.parametrize("query", OPEN_QUERIES)
+def test_empty_tables_give_no_estimates(spark, empty_dir, query):
+    rows = [row.asDict() for row in query(spark, empty_dir).collect()]
+    assert all(row["level"] == "total" and row["product_estimate"] == 0 for row in rows)

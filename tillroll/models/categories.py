@@ -48,7 +48,8 @@ def learn_word_rules(names: DataFrame) -> Pinned:
         .groupBy("word", "category")
         .agg(F.count("*").alias("votes"))
     )
-    risk = 1 - F.max("votes") / (F.sum("votes") + _DOUBT)
+    reliability = F.max("votes") / (F.sum("votes") + _DOUBT)
+    risk = F.when(F.col("word") != "", 1 - reliability).otherwise(1.0)
     rule = F.struct(risk.alias("risk"), _commonest_category()["category"].alias("category"))
     return pin(votes.groupBy("word").agg(rule.alias("rule")))
 
@@ -72,7 +73,7 @@ def categorize_names(sales: DataFrame, test_from: date) -> DataFrame:
 def _words() -> Column:
     """One row per distinct word of the name, and one for the empty word.
 
-    All names share the empty word, so its rule is the fallback: the commonest category.
+    All names share the empty word, so its rule, which ranks last, names the commonest category.
     """
     words = F.split(F.concat(F.lower("product_name"), F.lit(" ")), r"[^\p{L}\p{M}\p{N}]+")
     return F.explode(F.array_distinct(words))

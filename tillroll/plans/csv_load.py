@@ -1,6 +1,7 @@
 """Loading landing folders of CSV files into tables that later runs read instead."""
 
 import logging
+import math
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
@@ -76,7 +77,8 @@ class FileLoader:
         files = list_files(self.spark, self.folder)
         ledger = Snapshot.latest(self.spark, self._ledger_path)
         unseen = pin(files.join(ledger.read(like=files), "file_path", "left_anti"))
-        loads = -(-unseen.rows // self.files_per_load)
+        # The first run creates the table and the ledger even if no file has arrived yet.
+        loads = max(math.ceil(unseen.rows / self.files_per_load), 0 if ledger.version else 1)
         for load in range(loads):
             share = unseen.frame.where(F.pmod(F.xxhash64("file_path"), F.lit(loads)) == load)
             ledger = self._load(read_layouts(share), ledger)

@@ -12,13 +12,17 @@ _PACKAGES = ("operators", "sources", "plans", "quality", "reports", "products",
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """Every function of a ``queries`` module that needs just a session and a data folder."""
-    found = {}
-    for package in _PACKAGES:
-        module = import_module(f"tillroll.{package}.queries")
-        for name, function in inspect.getmembers(module, inspect.isfunction):
-            parameters = inspect.signature(function).parameters.values()
-            required = [p.name for p in parameters if p.default is inspect.Parameter.empty]
-            if function.__module__ == module.__name__ and required == ["spark", "data_dir"]:
-                found[name] = function
-    return found
+    """The public functions of the ``queries`` modules that need just a session and a folder."""
+    modules = [import_module(f"tillroll.{package}.queries") for package in _PACKAGES]
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and _is_query(function)
+    }
+
+
+def _is_query(function: Callable) -> bool:
+    parameters = inspect.signature(function).parameters.values()
+    required = [each.name for each in parameters if each.default is inspect.Parameter.empty]
+    return required == ["spark", "data_dir"] and not function.__name__.startswith("_")

@@ -19,8 +19,13 @@ def canonical_appends(
 
     Spark's file sink logs the files of each finished batch, and Spark's readers see only those.
     """
-    sales = normalize_sales(feed, finite_only=True).select(*keep, *CANONICAL_COLUMNS)
-    return sales.writeStream.format("parquet").options(path=folder, checkpointLocation=checkpoint)
+    writer = canonical_rows(feed, keep).writeStream.format("parquet")
+    return writer.options(path=folder, checkpointLocation=checkpoint)
+
+
+def canonical_rows(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The rows that ``canonical_appends`` writes, whose schema a reader may need beforehand."""
+    return normalize_sales(feed, finite_only=True).select(*keep, *CANONICAL_COLUMNS)
 
 
 def first_deliveries(sales: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
