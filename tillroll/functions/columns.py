@@ -5,7 +5,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+NESTED_TYPES = (ArrayType, MapType, StructType)
 
 
 def named(name: str) -> Column:
@@ -13,6 +15,12 @@ def named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def row_hash(names: Sequence[str], seed: int) -> Column:
+    """A 64-bit hash of some columns, to which null equals null and NaN equals NaN."""
+    # Spark's hash skips nulls, so flags keep rows apart that hold a value in different columns.
+    return F.xxhash64(F.lit(seed), *map(named, names), *[named(name).isNull() for name in names])
+
+
 def text_array(values: Sequence[str]) -> Column:
     """A constant array of text, which unlike ``lit`` is not handed to the JVM value by value."""
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import midnight
 from tillroll.functions.keys import is_filled
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, pin
 
 # A word is scored as if this many more names contradicted it, which discounts rare words.
 _DOUBT = 3
@@ -41,7 +41,7 @@ def label_names(sales: DataFrame, test_from: date) -> DataFrame:
     return votes.groupBy("product_name").agg(known.alias("known_category"), split.alias("split"))
 
 
-def learn_word_rules(names: DataFrame) -> Pinned:
+def learn_word_rules(names: DataFrame) -> Measured:
     """From ``product_name`` and ``known_category``, each ``word`` with its ``rule``."""
     votes = (
         names.select(_words().alias("word"), F.col("known_category").alias("category"))
@@ -54,7 +54,7 @@ def learn_word_rules(names: DataFrame) -> Pinned:
     return pin(votes.groupBy("word").agg(rule.alias("rule")))
 
 
-def predict_categories(names: DataFrame, rules: Pinned) -> DataFrame:
+def predict_categories(names: DataFrame, rules: Measured) -> DataFrame:
     """Add ``predicted_category`` to distinct rows that have a ``product_name``."""
     words = names.withColumn("word", _words())
     return (

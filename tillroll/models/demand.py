@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, in_period
-from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, pin
 
 _YEAR = 365.25
 _SHARE_HALF_LIFE_DAYS = 180
@@ -63,7 +63,7 @@ def forecast_demand(
     )
 
 
-def _pooled_history(daily: DataFrame, history_days: int) -> Pinned:
+def _pooled_history(daily: DataFrame, history_days: int) -> Measured:
     """All regions' units on every day from the first sale on, quiet days included."""
     history = daily.where(F.col("day") < 0).select("day", "units")
     quiet = daily.sparkSession.range(-history_days, 0, numPartitions=1).select(
@@ -77,7 +77,7 @@ def _pooled_history(daily: DataFrame, history_days: int) -> Pinned:
     )
 
 
-def _demand_curve(calendar: Pinned) -> Column:
+def _demand_curve(calendar: Measured) -> Column:
     """Fit the pooled daily units, and return the fitted curve as an expression of ``day``."""
     if calendar.rows < 14 or not calendar.metrics["varies"]:
         return F.lit(1.0)

@@ -15,7 +15,7 @@ from tillroll.functions.dates import midnight
 from tillroll.functions.keys import is_filled
 from tillroll.functions.numbers import finite
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 
 # The groups of each step, coarse to fine, and how many sales the estimate so far is worth there.
@@ -36,7 +36,7 @@ def estimate_margins(training: DataFrame, sales: DataFrame) -> DataFrame:
         mean=F.try_divide(F.sum("_sum"), F.sum("_rows")),
     )
 
-    def step_totals(keys: tuple[str, ...]) -> Pinned:
+    def step_totals(keys: tuple[str, ...]) -> Measured:
         sums = [F.sum(name).alias(name) for name in ("_sum", "_rows")]
         return pin(groups.frame.dropna(subset=keys).groupBy(*keys).agg(*sums))
 

@@ -14,7 +14,7 @@ from tillroll.functions.numbers import as_long, nan_to_null
 from tillroll.operators.matrix import axis_values, dense_columns, dense_rows
 from tillroll.operators.ordering import numbered
 from tillroll.operators.summaries import with_mean_margin
-from tillroll.runtime.checkpoints import Pinned
+from tillroll.runtime.checkpoints import Measured
 
 POINT_SCHEMA = "pos int, label string, series string, value double"
 
@@ -25,13 +25,13 @@ NULL_LABEL = "None"
 _ORDER_DECIMALS = 6
 
 
-def sales_by_category(cells: Pinned) -> DataFrame:
+def sales_by_category(cells: Measured) -> DataFrame:
     """Total sales per category, largest first."""
     bars = cells.frame.groupBy("category").agg(F.sum("total_sales").alias("value"))
     return _bar_points(bars, "category", F.desc_nulls_last, cells.rows)
 
 
-def margin_by_category(cells: Pinned) -> DataFrame:
+def margin_by_category(cells: Measured) -> DataFrame:
     """Per known category the mean of its regions' mean margins, largest first.
 
     Every region weighs the same, however much it sells.
@@ -44,14 +44,14 @@ def margin_by_category(cells: Pinned) -> DataFrame:
     return _bar_points(bars, "category", F.desc_nulls_last, cells.rows)
 
 
-def quantity_by_region(cells: Pinned) -> DataFrame:
+def quantity_by_region(cells: Measured) -> DataFrame:
     """Units sold per region, smallest first."""
     units = F.sum("total_quantity").cast("double")
     bars = cells.frame.groupBy("region").agg(units.alias("value"))
     return _bar_points(bars, "region", F.asc_nulls_last, cells.rows)
 
 
-def heatmap_rows(cells: Pinned) -> DataFrame:
+def heatmap_rows(cells: Measured) -> DataFrame:
     """Sales as a region-by-category matrix with sorted axes and whole-number cell labels.
 
     Sales with a null key are left out. A cell without sales, or whose sum is NaN, holds 0.
@@ -68,12 +68,12 @@ def heatmap_rows(cells: Pinned) -> DataFrame:
     )
 
 
-def heatmap_table(cells: Pinned) -> DataFrame:
+def heatmap_table(cells: Measured) -> DataFrame:
     """The same matrix with one column per category, as a spreadsheet would hold it."""
     return dense_columns(_with_both_keys(cells), "region", "category", nan_to_null("total_sales"))
 
 
-def heatmap_points(cells: Pinned) -> DataFrame:
+def heatmap_points(cells: Measured) -> DataFrame:
     """The heatmap cell by cell, with the region as label and the category as series."""
     spread = heatmap_rows(cells).select(
         "region",
@@ -89,7 +89,7 @@ def heatmap_points(cells: Pinned) -> DataFrame:
 
 
 # The charts of a run, by the name each is published under.
-CHARTS: dict[str, Callable[[Pinned], DataFrame]] = {
+CHARTS: dict[str, Callable[[Measured], DataFrame]] = {
     "total_sales_by_category": sales_by_category,
     "avg_profit_margin_by_category": margin_by_category,
     "total_quantity_by_region": quantity_by_region,
@@ -109,7 +109,7 @@ def _bar_points(
     return numbered(points, order, "pos", at_most).select("pos", *points.columns)
 
 
-def _with_both_keys(cells: Pinned) -> DataFrame:
+def _with_both_keys(cells: Measured) -> DataFrame:
     return cells.frame.where(F.col("region").isNotNull() & F.col("category").isNotNull())
 
 

@@ -15,13 +15,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 
 # A task merges this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 1_000_000
 
 
-def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> Pinned:
+def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> Measured:
     """Map each text ``node`` linked by ``edges(a, b)`` to a ``root`` shared by its component."""
     passes = []
     remaining = _pin_edges(edges)
@@ -38,7 +38,7 @@ def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUN
 
 
 def _to_root(
-    frame: DataFrame, column: str, roots: Pinned, key_source: DataFrame | None = None
+    frame: DataFrame, column: str, roots: Measured, key_source: DataFrame | None = None
 ) -> DataFrame:
     """Replace the nodes in ``column`` by their roots. A node without one stands for itself."""
     lookup = roots.select(**{column: "node", "_root": "root"})
@@ -46,7 +46,7 @@ def _to_root(
     return joined.withColumn(column, F.coalesce("_root", column)).select(*frame.columns)
 
 
-def _pin_edges(edges: DataFrame) -> Pinned:
+def _pin_edges(edges: DataFrame) -> Measured:
     ordered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
     return pin(ordered.where(F.col("a") != F.col("b")).distinct())
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import named, row_hash
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import ONE_TASK_ROWS, numbered
 from tillroll.operators.ranking import top_k_per_group
@@ -54,7 +54,7 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     only the rows of the few buckets that get any are shuffled to be drawn from.
     """
     bucket_keys = [*strata, "_bucket"]
-    hashed = frame.withColumn("_hash", _value_hash(frame.columns, seed)).withColumn(
+    hashed = frame.withColumn("_hash", row_hash(frame.columns, seed)).withColumn(
         "_bucket", F.pmod("_hash", F.lit(size * _BUCKETS_PER_DRAW))
     )
     buckets = hashed.groupBy(*bucket_keys).agg(F.count("*").alias("_rows"))
@@ -73,11 +73,6 @@ def stratified_sample(frame: DataFrame, strata: Sequence[str], size: int, seed:
     )
 
 
-def _value_hash(names: Sequence[str], seed: int) -> Column:
-    # Null flags keep rows apart whose values only differ in which column holds them.
-    return F.xxhash64(F.lit(seed), *names, *map(F.isnull, names))
-
-
 def _share_out_draws(buckets: DataFrame, strata: Sequence[str], size: int, seed: int) -> DataFrame:
     """The buckets that get ``_draws``, and how many ``_draws_before`` went to earlier ones.
 
@@ -86,7 +81,7 @@ def _share_out_draws(buckets: DataFrame, strata: Sequence[str], size: int, seed:
     """
     stratum = Window.partitionBy(*strata)
     rows, end = F.col("stratum_rows"), F.col("_end")
-    start = F.pmod(_value_hash(strata, seed), rows)
+    start = F.pmod(row_hash(strata, seed), rows)
 
     def draws_among_first(count: Column) -> Column:
         return F.call_function("div", count * F.least(rows, F.lit(size)) + start, rows).cast("int")

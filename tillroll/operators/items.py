@@ -14,9 +14,14 @@ from tillroll.functions.columns import named
 from tillroll.functions.item_values import item_value
 from tillroll.functions.numbers import to_cents
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.ranking import PRODUCT_KEYS, product_totals, top_k_per_group
+from tillroll.operators.ranking import (
+    PRODUCT_KEYS,
+    first_per_group,
+    product_totals,
+    top_k_per_group,
+)
 from tillroll.operators.summaries import CELL_KEYS, cell_summary, merge_tallies, with_default_keys
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 
 SUMMARY_KEYS = CELL_KEYS
 PRODUCT_ITEM_KEYS = ("region", "product_id")
@@ -58,7 +63,7 @@ def top_product_items(ranked: DataFrame) -> DataFrame:
     The best rank wins, and then the smallest original region.
     """
     keyed = with_default_keys(ranked.withColumn("raw_region", F.col("region")), PRODUCT_ITEM_KEYS)
-    winners = top_k_per_group(keyed, PRODUCT_ITEM_KEYS, ["rank", "raw_region"], 1, "claim")
+    winners = first_per_group(keyed, PRODUCT_ITEM_KEYS, ["rank", "raw_region"])
     return to_items(winners.select(*_TOP_ITEM_COLUMNS))
 
 
@@ -90,7 +95,7 @@ def product_total_items(sales: DataFrame) -> DataFrame:
     return to_items(totals.withColumn("total_revenue", to_cents(F.col("total_revenue"))))
 
 
-def pin_checked(items: DataFrame, keys: Sequence[str]) -> Pinned:
+def pin_checked(items: DataFrame, keys: Sequence[str]) -> Measured:
     """Compute ``items`` once, raising ``ItemKeyError`` unless all keys are filled and unique.
 
     Items that come out of a grouping by their keys are checked without another shuffle.

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.runtime.checkpoints import Pinned
+from tillroll.runtime.checkpoints import Measured
 from tillroll.runtime.session import shuffle_partitions
 
 # So many of the largest keys can be salted. Any other holds under half a percent of the rows,
@@ -21,7 +21,7 @@ _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 def join_lookup(
     rows: DataFrame,
-    lookup: Pinned,
+    lookup: Measured,
     keys: Sequence[str],
     how: str = "inner",
     *,

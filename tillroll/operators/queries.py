@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
 from tillroll.operators import charts, extracts, items, ranking, summaries
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import CANONICAL_COLUMNS
 from tillroll.sources.tables import read_sales, read_table
@@ -156,5 +156,5 @@ def stratified_extract(
     return extracts.stratified_sample(sales, summaries.CELL_KEYS, size, seed)
 
 
-def _pinned_cells(spark: SparkSession, data_dir: str) -> Pinned:
+def _pinned_cells(spark: SparkSession, data_dir: str) -> Measured:
     return pin(summaries.tally(read_sales(spark, data_dir)))

@@ -35,6 +35,13 @@ def top_k_per_group(
     return first_k(frame, by)
 
 
+def first_per_group(
+    frame: DataFrame, by: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """The first row of each group in ``order``. Each task sends on one row per group at most."""
+    return top_k_per_group(frame, by, order, 1, "_position").drop("_position")
+
+
 def product_totals(
     sales: DataFrame, keys: Sequence[str] = PRODUCT_KEYS, *extra: Column
 ) -> DataFrame:

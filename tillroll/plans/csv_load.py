@@ -11,7 +11,7 @@ from tillroll.functions.csv_text import HEADER_OK
 from tillroll.functions.dates import parse_timestamp
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.summaries import tally, with_mean_margin
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.schema import CANONICAL_COLUMNS, require_columns, resolve_columns
 from tillroll.sinks.catalog_table import save_sales_table
 from tillroll.sinks.snapshots import Snapshot
@@ -94,7 +94,7 @@ class FileLoader:
         ledger = Snapshot.latest(self.spark, self._ledger_path).read()
         return _with_row_counts(ledger, self.sales(), "rows_in_table")
 
-    def _load(self, layouts: Pinned, ledger: Snapshot) -> Snapshot:
+    def _load(self, layouts: Measured, ledger: Snapshot) -> Snapshot:
         part = f"load-{ledger.version + 1}"
         usable, unusable = [], []
         for path, status in layouts.frame.select("file_path", "status").collect():

@@ -17,7 +17,7 @@ from tillroll.operators.summaries import (
     tally,
     tally_aggregates,
 )
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.keyed_store import ItemStore, TableStore
 
@@ -29,9 +29,9 @@ class Rollup:
     Each has the metric ``units``, and ``cells`` also has ``sales``, the number of input rows.
     """
 
-    cells: Pinned
-    regions: Pinned
-    top_five: Pinned
+    cells: Measured
+    regions: Measured
+    top_five: Measured
 
 
 def roll_up(sales: DataFrame) -> Rollup:

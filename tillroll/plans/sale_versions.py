@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_key
-from tillroll.operators.ranking import top_k_per_group
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.operators.ranking import first_per_group
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.snapshots import Snapshot
 
@@ -29,7 +29,7 @@ def current_versions(deliveries: DataFrame) -> DataFrame:
     """One row per ``sale_id``. The choice does not depend on order or on repeated rows."""
     others = [name for name in deliveries.columns if name not in ("sale_id", *VERSION_ORDER)]
     order = [F.desc_nulls_last(name) for name in (*VERSION_ORDER, *others)]
-    return top_k_per_group(deliveries, ["sale_id"], order, 1, "_age").drop("_age")
+    return first_per_group(deliveries, ["sale_id"], order)
 
 
 class SaleVersions:
@@ -75,7 +75,7 @@ class SaleVersions:
         return Snapshot.latest(self.spark, self._without_id_path).read()
 
 
-def _contested_sales(stored: DataFrame, delivered: DataFrame) -> Pinned:
+def _contested_sales(stored: DataFrame, delivered: DataFrame) -> Measured:
     """Each ``sale_id`` with several versions, and the ``loaded_at`` of the stored one, if any."""
     versions = stored.select("sale_id", "loaded_at").unionByName(
         delivered.select("sale_id"), allowMissingColumns=True
@@ -86,7 +86,7 @@ def _contested_sales(stored: DataFrame, delivered: DataFrame) -> Pinned:
     return pin(counted.where(F.col("versions") > 1).drop("versions"))
 
 
-def _settle(candidates: DataFrame, contested: Pinned) -> DataFrame:
+def _settle(candidates: DataFrame, contested: Measured) -> DataFrame:
     """The current versions. Contested sales are picked out first, unless there are too many."""
     ids = contested.select("sale_id")
     if not ids.fits_broadcast:

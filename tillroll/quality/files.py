@@ -32,7 +32,10 @@ _SOURCE_COLUMNS = {
 
 def file_headers(lines: DataFrame) -> DataFrame:
     """Per file the ``header_line_no``, the ``names`` on that first line and their ``status``."""
-    first_lines = lines.groupBy("file_path").agg(
+    # Line numbers alone tell where headers can be, so hardly any text has to be read or sorted.
+    starts = lines.groupBy("file_path").agg(F.min("line_no").alias("start"))
+    near_the_top = lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
+    first_lines = near_the_top.groupBy("file_path").agg(
         F.min("line_no").alias("header_line_no"),
         header_names(F.min_by("line_text", "line_no")).alias("names"),
     )

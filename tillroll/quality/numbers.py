@@ -16,6 +16,7 @@ from tillroll.functions.numbers import (
 )
 from tillroll.operators.normalize import normalize_sales
 from tillroll.runtime.files import literal_path
+from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import COLUMN_RULES, resolve_columns
 
 _FAULTS_TYPE = "array<struct<column_name string, raw_text string, reason string>>"
@@ -49,9 +50,12 @@ def quarantine_numbers(feed: DataFrame, folder: str, identify_by: Sequence[str])
     """
     faults = _faults_by_column(feed)
     is_sound = F.coalesce(*faults.values(), F.lit(None)).isNull()
-    quarantine = posixpath.join(folder, "quarantine")
-    normalize_sales(feed.where(is_sound)).write.parquet(posixpath.join(folder, "typed"))
-    feed.where(~is_sound).write.parquet(quarantine)
+    typed, quarantine = posixpath.join(folder, "typed"), posixpath.join(folder, "quarantine")
+    side_by_side(
+        feed.sparkSession,
+        lambda: normalize_sales(feed.where(is_sound)).write.parquet(typed),
+        lambda: feed.where(~is_sound).write.parquet(quarantine),
+    )
 
     cells = [
         F.struct(F.lit(name), named(name).cast("string"), fault) for name, fault in faults.items()

@@ -1,26 +1,32 @@
-"""An exact profile of every column of a table, from one scan."""
+"""An exact profile of every column of a table."""
+
+from collections import defaultdict
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import NESTED_TYPES, named
 from tillroll.functions.numbers import is_finite
 
-# Values of all columns travel in these three slots, so that a shuffled row stays narrow.
-_SLOT_TYPES = {"text": "string", "real": "double", "whole": "bigint"}
+_TEXT_TYPES = (T.StringType,)
+_REAL_TYPES = (T.DoubleType, T.FloatType)
 
 
 def profile_columns(table: DataFrame) -> DataFrame:
     """Per column its null and distinct values, blank and longest text, and non-finite numbers.
 
-    Cells are counted per column and value before anything is shuffled, so a value that fills a
-    third of a column costs one row per task. Measures that do not apply to a type are null.
+    Each column is read once, together with the others of its type. Cells are counted per value
+    before anything is shuffled, so a value that fills a third of a column costs one row per
+    task. Measures that do not apply to a type are null.
     """
-    cells = table.select(
-        F.inline(F.array(*[_cell(index, field) for index, field in enumerate(table.schema)]))
-    )
-    values = cells.groupBy("index", *_SLOT_TYPES).agg(F.count("*").alias("cells"))
+    columns_of = defaultdict(list)
+    for index, field in enumerate(table.schema):
+        value = named(field.name)
+        comparable = F.to_json(value) if isinstance(field.dataType, NESTED_TYPES) else value
+        columns_of[field.dataType].append(comparable.alias(str(index)))
+    values = [_distinct_values(table.select(*same), kind) for kind, same in columns_of.items()]
     # One empty entry per column keeps the profile complete for a table without rows.
     no_cells = table.sparkSession.range(len(table.columns), numPartitions=1).toDF("index")
 
@@ -31,43 +37,34 @@ def profile_columns(table: DataFrame) -> DataFrame:
         applies = F.lit([isinstance(field.dataType, kinds) for field in table.schema])
         return F.when(applies[F.col("index")], measure)
 
-    is_null = F.col("text").isNull() & F.col("real").isNull() & F.col("whole").isNull()
-    text, real = (T.StringType,), (T.DoubleType, T.FloatType)
     return (
-        values.unionByName(no_cells, allowMissingColumns=True)
+        reduce(DataFrame.union, values)
+        .unionByName(no_cells, allowMissingColumns=True)
         .groupBy("index")
         .agg(
             F.lit(table.columns)[F.col("index")].alias("column_name"),
             cells_where(F.lit(True)).alias("row_count"),
-            cells_where(is_null).alias("null_count"),
-            F.count_if(~is_null).alias("distinct_count"),
-            only_for(text, cells_where(F.trim("text") == "")).alias("blank_count"),
-            only_for(text, F.max(F.length("text"))).alias("max_length"),
-            only_for(real, cells_where(~is_finite("real"))).alias("non_finite_count"),
+            cells_where(F.col("is_null")).alias("null_count"),
+            F.count_if(~F.col("is_null")).alias("distinct_count"),
+            only_for(_TEXT_TYPES, cells_where(F.col("is_blank"))).alias("blank_count"),
+            only_for(_TEXT_TYPES, F.max("length")).alias("max_length"),
+            only_for(_REAL_TYPES, cells_where(~F.col("is_finite"))).alias("non_finite_count"),
         )
         .drop("index")
     )
 
 
-def _cell(index: int, field: T.StructField) -> Column:
-    """A column's value in the slot for its type. Different values stay different."""
-    value = named(field.name)
-    match field.dataType:
-        case T.DoubleType() | T.FloatType():
-            slot = "real"
-        case T.IntegralType() | T.BooleanType():
-            slot = "whole"
-        case T.TimestampType():
-            slot, value = "whole", F.unix_micros(value)
-        case T.TimestampNTZType():
-            seconds = (value - F.lit("1970-01-01").cast("timestamp_ntz")).cast("decimal(18,6)")
-            slot, value = "whole", seconds * 1_000_000
-        case T.ArrayType() | T.MapType() | T.StructType():
-            slot, value = "text", F.to_json(value)
-        case _:
-            slot = "text"
-    slots = [
-        (value if name == slot else F.lit(None)).cast(kind).alias(name)
-        for name, kind in _SLOT_TYPES.items()
-    ]
-    return F.struct(F.lit(index).alias("index"), *slots)
+def _distinct_values(columns: DataFrame, kind: T.DataType) -> DataFrame:
+    """What there is to say about each value of ``columns``, which are named by their index."""
+    value = F.col("value")
+    text = value if isinstance(kind, _TEXT_TYPES) else F.lit(None).cast("string")
+    real = value if isinstance(kind, _REAL_TYPES) else F.lit(None).cast("double")
+    counted = columns.unpivot([], None, "index", "value").groupBy("index", "value").count()
+    return counted.select(
+        F.col("index").cast("bigint"),
+        F.col("count").alias("cells"),
+        value.isNull().alias("is_null"),
+        (F.trim(text) == "").alias("is_blank"),
+        F.length(text).alias("length"),
+        is_finite(real).alias("is_finite"),
+    )

@@ -7,7 +7,7 @@ from tillroll.functions.dates import month_number, month_of
 from tillroll.functions.keys import is_filled
 from tillroll.operators.joins import join_lookup, join_null_safe
 from tillroll.operators.ranking import TOP_FIVE, top_k_per_group
-from tillroll.runtime.checkpoints import Pinned, checkpoint, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, pin
 
 _LIST_KEYS = ("sale_month", "region")
 _ENTRY_KEYS = (*_LIST_KEYS, "product_id")
@@ -39,7 +39,7 @@ def monthly_movers(sales: DataFrame, k: int = TOP_FIVE) -> DataFrame:
     )
 
 
-def _prior_ranks(totals: DataFrame, leaders: Pinned) -> DataFrame:
+def _prior_ranks(totals: DataFrame, leaders: Measured) -> DataFrame:
     """Each leader's rank a month earlier, by counting who did at least as well back then.
 
     A list has at most ``k`` leaders to compare with, so the product range is never sorted.

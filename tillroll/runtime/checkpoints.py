@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import NESTED_TYPES, named
 from tillroll.runtime.files import Folder
 from tillroll.runtime.session import shuffle_partitions
 
@@ -23,7 +23,6 @@ ONE_TASK_BYTES = 1024 * 1024
 
 _BYTES_PER_FIELD = 16
 _FLAT_TYPES = (T.StringType, T.BinaryType)
-_NESTED_TYPES = (T.ArrayType, T.MapType, T.StructType)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -49,8 +48,8 @@ def checkpoint(frame: DataFrame) -> DataFrame:
 
 
 @dataclass(frozen=True)
-class Pinned:
-    """A checkpointed frame whose size was measured rather than estimated."""
+class Measured:
+    """A frame whose size was measured rather than estimated."""
 
     frame: DataFrame
     rows: int
@@ -90,32 +89,43 @@ class Pinned:
         return int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
-def pin(frame: DataFrame, **metrics: Column) -> Pinned:
+def measure(frame: DataFrame, **metrics: Column) -> Measured:
+    """Take the size and any small aggregate ``metrics`` of a frame that is cheap to read again."""
+    return _measured(frame, frame.agg(*_measurements(frame, metrics)).first().asDict())
+
+
+def pin(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and any small aggregate ``metrics`` in that pass."""
+    observation = Observation()
+    saved = checkpoint(frame.observe(observation, *_measurements(frame, metrics)))
+    pinned = _measured(saved, observation.get)
+    if pinned.fits_broadcast and pinned.size_in_bytes <= ONE_TASK_BYTES:
+        return replace(pinned, frame=saved.coalesce(1))
+    return pinned
+
+
+def _measurements(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
     sizes = {
         f"_bytes_{field.name}": F.sum(_content_bytes(field))
         for field in frame.schema
-        if isinstance(field.dataType, _FLAT_TYPES + _NESTED_TYPES)
+        if isinstance(field.dataType, _FLAT_TYPES + NESTED_TYPES)
     }
     aggregates = {"_rows": F.count("*"), **sizes, **metrics}
-    observation = Observation()
-    saved = checkpoint(frame.observe(observation, *[v.alias(n) for n, v in aggregates.items()]))
+    return [aggregate.alias(name) for name, aggregate in aggregates.items()]
+
 
-    measured = observation.get
-    rows = measured.pop("_rows")
+def _measured(frame: DataFrame, found: dict[str, Any]) -> Measured:
+    rows = found.pop("_rows")
     column_bytes = {
-        name: rows * _BYTES_PER_FIELD + (measured.pop(f"_bytes_{name}", None) or 0)
+        name: rows * _BYTES_PER_FIELD + (found.pop(f"_bytes_{name}", None) or 0)
         for name in frame.columns
     }
-    pinned = Pinned(saved, rows, column_bytes, measured)
-    if pinned.fits_broadcast and pinned.size_in_bytes <= ONE_TASK_BYTES:
-        return replace(pinned, frame=saved.coalesce(1))
-    return pinned
+    return Measured(frame, rows, column_bytes, found)
 
 
 def _content_bytes(field: T.StructField) -> Column:
     value = named(field.name)
-    return F.octet_length(F.to_json(value) if isinstance(field.dataType, _NESTED_TYPES) else value)
+    return F.octet_length(F.to_json(value) if isinstance(field.dataType, NESTED_TYPES) else value)
 
 
 def _local_folder(spark: SparkSession) -> str:

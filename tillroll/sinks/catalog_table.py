@@ -15,14 +15,16 @@ def save_sales_table(sales: DataFrame, table: str, location: str) -> None:
 
     The files go to a new subfolder and the name is pointed at it only once they are complete.
     So a failed load leaves the old table, and loading twice equals loading once.
+
+    Nothing is shuffled: each task writes one file per month that it holds. Sales arrive roughly
+    in order of time, so those are few, and even the busiest month is written by many tasks.
     """
     spark = sales.sparkSession
     if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
         raise ValueError(f"{table} is not an external table; replacing it would delete its data")
 
     folder = posixpath.join(location, uuid.uuid4().hex)
-    # Rebalancing gives each month a few large files, and splits a very large month over tasks.
-    by_month = sales.withColumn(SALE_MONTH, month_of("sold_at")).hint("rebalance", SALE_MONTH)
+    by_month = sales.withColumn(SALE_MONTH, month_of("sold_at"))
     by_month.write.partitionBy(SALE_MONTH).parquet(folder)
 
     spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import empty_frame
 from tillroll.operators.charts import CHARTS, POINT_SCHEMA
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.snapshots import Snapshot
 
@@ -29,7 +29,7 @@ class ChartOutcome:
 
 
 def write_charts(
-    cells: Pinned, output_root: str, charts: Mapping[str, Callable[[Pinned], DataFrame]] = CHARTS
+    cells: Measured, output_root: str, charts: Mapping[str, Callable[[Measured], DataFrame]] = CHARTS
 ) -> list[ChartOutcome]:
     """Replace each chart's dataset. A chart without points, or that fails, keeps its old one.
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.ranking import top_k_per_group
+from tillroll.operators.ranking import first_per_group
 from tillroll.runtime.files import literal_path, task_file_system
 from tillroll.sinks.service_store import Item
 
@@ -50,7 +50,7 @@ def read_put_items(
     """The current items of a folder that ``FolderWriter`` put to: the last put of each key."""
     puts = spark.read.json(literal_path(folder), schema, mode="FAILFAST")
     dated = puts.withColumn("_put_at", F.col("_metadata.file_name"))
-    return top_k_per_group(dated, keys, [F.desc("_put_at")], 1, "_age").select(*schema.names)
+    return first_per_group(dated, keys, [F.desc("_put_at")]).drop("_put_at")
 
 
 def _json_line(item: Item) -> str:

@@ -6,7 +6,7 @@ from typing import Protocol, Self
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.items import pin_checked
-from tillroll.runtime.checkpoints import Pinned
+from tillroll.runtime.checkpoints import Measured
 from tillroll.sinks.snapshots import Snapshot
 
 
@@ -39,13 +39,13 @@ class TableStore:
         new = pin_checked(items, self.keys)
         self._replace(new, new.select(*self.keys).join_side())
 
-    def replace_groups(self, items: DataFrame, group_keys: Sequence[str]) -> Pinned:
+    def replace_groups(self, items: DataFrame, group_keys: Sequence[str]) -> Measured:
         """Make ``items`` the only items of their groups, and return them. Other groups stay."""
         new = pin_checked(items, self.keys)
         self._replace(new, new.select(*group_keys).join_side().distinct())
         return new
 
-    def _replace(self, new: Pinned, outdated_keys: DataFrame) -> None:
+    def _replace(self, new: Measured, outdated_keys: DataFrame) -> None:
         if new.rows:
             snapshot = self._latest()
             stored = snapshot.read(like=new.frame)

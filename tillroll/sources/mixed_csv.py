@@ -16,7 +16,7 @@ from tillroll.functions.csv_text import HEADER_OK, first_position, header_names,
 from tillroll.functions.numbers import margin_percent
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.normalize import normalize_sales
-from tillroll.runtime.checkpoints import Pinned, pin
+from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.files import literal_path, task_file_system
 from tillroll.schema import CANONICAL_COLUMNS, CATEGORY, COLUMN_RULES, PROFIT
 from tillroll.sources.csv_folder import CSV_OPTIONS, relative_path, text_schema
@@ -31,7 +31,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_layouts(files: DataFrame) -> Pinned:
+def read_layouts(files: DataFrame) -> Measured:
     """The layout of each listed file, and its ``status``: ``ok``, or why it cannot be used."""
     headers = files.select("file_uri", "file_path").mapInArrow(
         _with_first_lines, "file_uri string, file_path string, header string"
@@ -51,7 +51,7 @@ def read_layouts(files: DataFrame) -> Pinned:
     return pin(layouts, widest=F.max("width"))
 
 
-def skipped_files(layouts: Pinned) -> DataFrame:
+def skipped_files(layouts: Measured) -> DataFrame:
     """``file_path`` and ``reason`` of each file whose header cannot be used."""
     unusable = layouts.frame.where(F.col("status") != HEADER_OK)
     return unusable.select("file_path", F.col("status").alias("reason"))
@@ -66,7 +66,7 @@ def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFr
     )
 
 
-def read_mixed_sales(paths: Sequence[str], layouts: Pinned) -> DataFrame:
+def read_mixed_sales(paths: Sequence[str], layouts: Measured) -> DataFrame:
     """Canonical sales, with ``file_path``, from the usable files at or below ``paths``."""
     records = read_fields(layouts.frame.sparkSession, paths, layouts.metrics["widest"] or 1)
 

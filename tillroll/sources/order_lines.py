@@ -1,12 +1,13 @@
 """Sales assembled from a warehouse's order tables.
 
 A line is a sale in the region of its order's customer, and lines that lack any match are left
-out. Regions are resolved per order first, so that the lines, by far the largest table, take part
-in as few joins as possible. No join is hinted: Spark broadcasts a table while its files are small
-and shuffles it beyond that, in which case a dominant customer, order or part is salted.
+out. Customers are resolved per order first, so that the lines, by far the largest table, are
+shuffled as seldom as possible. Every other table is measured, and is broadcast while it is small.
+Beyond that it is shuffled, and a dominant customer, order or part is salted.
 """
 
 from collections.abc import Callable
+from dataclasses import replace
 from functools import partial
 from typing import NamedTuple
 
@@ -14,14 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import as_long
-from tillroll.operators.joins import find_hot_keys, join_salted
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import product_totals
+from tillroll.runtime.checkpoints import Measured, measure
 from tillroll.runtime.parallel import side_by_side
 
 
 class OrderTables(NamedTuple):
-    """The tables of the warehouse, each under its own name."""
+    """The tables of the warehouse, each under its own name. Only ``lineitem`` may repeat a key."""
 
     lineitem: DataFrame
     orders: DataFrame
@@ -39,48 +41,54 @@ def open_order_tables(spark: SparkSession, open_table: Callable[[str], DataFrame
 
 def order_line_sales(tables: OrderTables) -> DataFrame:
     """One canonical sale per order line. Its profit is the amount less the parts' list price."""
-    placed, hot_parts = side_by_side(
-        tables.lineitem.sparkSession,
-        lambda: _lines_with_region(tables),
-        lambda: find_hot_keys(tables.lineitem, ["l_partkey"]),
+    lines = _lines(tables.lineitem)
+    placed, parts = side_by_side(
+        lines.sparkSession, lambda: _with_region(lines, tables), lambda: _parts(tables.part)
     )
     profit = F.col("total_amount") - F.col("l_quantity") * F.col("p_retailprice")
-    feed = join_salted(placed, _parts(tables), ["product_id"], hot_parts)
+    feed = join_lookup(placed, parts, ["product_id"], key_source=lines)
     return normalize_sales(feed.withColumn("profit", profit))
 
 
 def order_line_product_totals(tables: OrderTables) -> DataFrame:
     """Units and revenue per region and part. Names are joined to the totals, not to the lines."""
-    totals = product_totals(_lines_with_region(tables), ["region", "product_id"])
+    lines = _lines(tables.lineitem)
+    placed, parts = side_by_side(
+        lines.sparkSession, lambda: _with_region(lines, tables), lambda: _parts(tables.part)
+    )
+    totals = product_totals(placed, ["region", "product_id"])
     # A part has one total per region, so this join has no hot key.
-    return totals.join(_parts(tables), "product_id").select(
+    return totals.join(parts.select("product_id", "product_name").join_side(), "product_id").select(
         "region", F.col("product_id").cast("string"), "product_name", "units_sold", "total_revenue"
     )
 
 
-def _lines_with_region(tables: OrderTables) -> DataFrame:
-    lines, orders = tables.lineitem, tables.orders
-    hot_customers, hot_orders = side_by_side(
-        lines.sparkSession,
-        lambda: find_hot_keys(orders, ["o_custkey"]),
-        lambda: find_hot_keys(lines, ["l_orderkey"]),
-    )
-    customers = tables.customer.select(F.col("c_custkey").alias("o_custkey"), "c_nationkey")
-    order_regions = (
-        join_salted(orders, customers, ["o_custkey"], hot_customers)
-        .join(tables.nation, F.col("c_nationkey") == F.col("n_nationkey"))
-        .join(tables.region, F.col("n_regionkey") == F.col("r_regionkey"))
-        .select(F.col("o_orderkey").alias("l_orderkey"), F.col("r_name").alias("region"))
-    )
-    return join_salted(lines, order_regions, ["l_orderkey"], hot_orders).select(
-        "region",
+def _lines(lineitem: DataFrame) -> DataFrame:
+    return lineitem.select(
+        F.col("l_orderkey").alias("order_key"),
         F.col("l_partkey").alias("product_id"),
         "l_quantity",
-        as_long(F.col("l_quantity"), lines.schema["l_quantity"].dataType).alias("quantity"),
+        as_long(F.col("l_quantity"), lineitem.schema["l_quantity"].dataType).alias("quantity"),
         (F.col("l_extendedprice") * (1 - F.col("l_discount"))).alias("total_amount"),
     )
 
 
-def _parts(tables: OrderTables) -> DataFrame:
+def _with_region(lines: DataFrame, tables: OrderTables) -> DataFrame:
+    in_regions = tables.nation.join(tables.region, F.col("n_regionkey") == F.col("r_regionkey"))
+    lookups = [
+        tables.orders.select("o_orderkey", "o_custkey").toDF("order_key", "customer_key"),
+        tables.customer.select("c_custkey", "c_nationkey").toDF("customer_key", "nation_key"),
+        in_regions.select("n_nationkey", "r_name").toDF("nation_key", "region"),
+    ]
+    orders, customers, nations = side_by_side(
+        lines.sparkSession, *[partial(measure, lookup) for lookup in lookups]
+    )
+    # Swapping each order's customer for a nation makes the orders no larger than measured.
+    with_nation = join_lookup(orders.frame, customers, ["customer_key"]).drop("customer_key")
+    placed = join_lookup(lines, replace(orders, frame=with_nation), ["order_key"])
+    return join_lookup(placed, nations, ["nation_key"]).drop("nation_key")
+
+
+def _parts(part: DataFrame) -> Measured:
     names = {"p_partkey": "product_id", "p_name": "product_name", "p_type": "category"}
-    return tables.part.select(*names, "p_retailprice").withColumnsRenamed(names)
+    return measure(part.select(*names, "p_retailprice").withColumnsRenamed(names))

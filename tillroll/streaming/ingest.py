@@ -4,13 +4,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.operators.joins import join_null_safe
+from tillroll.functions.columns import row_hash
 from tillroll.operators.normalize import normalize_sales
+from tillroll.operators.ranking import first_per_group
 from tillroll.quality.repeats import DELIVERY_IDENTITY
-from tillroll.runtime.checkpoints import pin
-from tillroll.schema import CANONICAL_COLUMNS
+from tillroll.runtime.checkpoints import measure
+from tillroll.schema import CANONICAL_COLUMNS, require_columns
 from tillroll.sinks.snapshots import Snapshot
 
+FINGERPRINT = ("hash_a", "hash_b")
+
+_COPY_KEYS = ["sale_id", *FINGERPRINT]
+
 
 def canonical_appends(
     feed: DataFrame, folder: str, checkpoint: str, keep: tuple[str, ...] = ()
@@ -28,40 +33,48 @@ def canonical_rows(feed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     return normalize_sales(feed, finite_only=True).select(*keep, *CANONICAL_COLUMNS)
 
 
-def first_deliveries(sales: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
-    """Append canonical sales to ``table``, passing each set of exact copies only once.
+def first_deliveries(feed: DataFrame, table: str, checkpoint: str) -> DataStreamWriter:
+    """Append a feed's sales to ``table``, passing each set of exact copies only once.
 
     Corrections differ in some value and all pass, as do rows without a ``sale_id``.
 
     A copy may come years after its original, so no watermark could ever expire the state of a
     streaming ``dropDuplicates``, and that would also send all copies of a row to one task.
-    Instead the output table serves as the memory: each batch is reduced to its distinct rows
-    and checked against the passed rows that have one of its ids. Files outside the batch's
-    range of ids are skipped, and the rest is only shuffled if the ids are too many to broadcast.
+    Instead the output table serves as the memory. Its rows carry a 128-bit ``FINGERPRINT`` of
+    their values, so of earlier batches only ids and fingerprints are read.
     """
+    sales = normalize_sales(feed)
+    require_columns(sales.columns, DELIVERY_IDENTITY)
+    hashes = {name: row_hash(DELIVERY_IDENTITY, seed) for seed, name in enumerate(FINGERPRINT)}
     deliveries = sales.select(*DELIVERY_IDENTITY)
-    Snapshot.latest(sales.sparkSession, table).declare(deliveries.schema)
+    Snapshot.latest(feed.sparkSession, table).declare(deliveries.withColumns(hashes).schema)
     has_id = F.col("sale_id").isNotNull()
 
     def append(batch: DataFrame, batch_id: int) -> None:
-        snapshot = Snapshot.latest(sales.sparkSession, table)
+        snapshot = Snapshot.latest(feed.sparkSession, table)
         part = f"batch-{batch_id}"
         if part in snapshot.parts:
             return
-        identified = batch.where(has_id).distinct()
+        rows = batch.withColumns(hashes)
+        unseen = first_per_group(rows.where(has_id), _COPY_KEYS, _COPY_KEYS)
         if snapshot.parts:
-            identified = _not_passed_yet(identified, snapshot.read())
-        snapshot.put_part(part, identified.unionByName(batch.where(~has_id).hint("rebalance")))
+            # Neither side repeats a key, so this join has no hot one.
+            unseen = unseen.join(_rival_keys(snapshot.read(), batch), _COPY_KEYS, "left_anti")
+        snapshot.put_part(part, rows.where(~has_id).hint("rebalance").unionByName(unseen))
 
     return deliveries.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
 
 
-def _not_passed_yet(distinct: DataFrame, passed: DataFrame) -> DataFrame:
+def _rival_keys(passed: DataFrame, batch: DataFrame) -> DataFrame:
+    """The keys of passed rows that the batch may repeat.
+
+    Files outside the batch's range of ids are skipped. One late row widens that range a lot, so
+    a small batch also broadcasts its ids rather than have all keys in the range shuffled.
+    """
     sale_id = F.col("sale_id")
-    batch = pin(distinct, low=F.min(sale_id), high=F.max(sale_id))
-    rivals = passed.where(sale_id.between(batch.metrics["low"], batch.metrics["high"]))
-    ids = batch.select("sale_id")
+    ids = measure(batch.select(sale_id), low=F.min(sale_id), high=F.max(sale_id))
+    rivals = passed.where(sale_id.between(ids.metrics["low"], ids.metrics["high"]))
     if ids.fits_broadcast:
-        rivals = pin(rivals.join(ids.join_side(), "sale_id", "left_semi")).join_side()
-    # Neither side repeats a row, so this join has no hot key.
-    return join_null_safe(batch.frame, rivals, DELIVERY_IDENTITY, "left_anti")
+        rivals = rivals.join(ids.join_side(), "sale_id", "left_semi")
+    # The batch is already sorted by these keys.
+    return rivals.select(*_COPY_KEYS).hint("merge")

@@ -15,8 +15,9 @@ from tillroll.functions.columns import empty_frame
 from tillroll.functions.dates import day_of
 from tillroll.operators.items import SUMMARY_KEYS, to_items
 from tillroll.operators.normalize import normalize_sales
-from tillroll.operators.ranking import TOP_FIVE, best_products, product_totals, top_k_per_group
+from tillroll.operators.ranking import TOP_FIVE, best_products, first_per_group, product_totals
 from tillroll.operators.summaries import cell_summary, tally, with_default_keys
+from tillroll.schema import require_columns
 from tillroll.sinks.keyed_store import ItemStore
 from tillroll.sinks.snapshots import Snapshot
 
@@ -70,6 +71,7 @@ def daily_region_totals(
     Lateness is judged per row rather than by a watermark, which one till with a fast clock
     would push forward and which would make the totals depend on where batches end.
     """
+    require_columns(feed.columns, ["sold_at", "loaded_at"])
     is_late = F.col("loaded_at") > F.col("sold_at") + F.lit(allowed_delay)
     totals = (
         normalize_sales(feed, finite_only=True)
@@ -88,7 +90,7 @@ def daily_region_totals(
         snapshot = Snapshot.latest(feed.sparkSession, table)
         stored = snapshot.read(like=changed).withColumn("_stale", F.lit(True))
         both = stored.unionByName(changed.withColumn("_stale", F.lit(False)))
-        snapshot.overwrite(top_k_per_group(both, _DAY_KEYS, ["_stale"], 1).select(*changed.columns))
+        snapshot.overwrite(first_per_group(both, _DAY_KEYS, ["_stale"]).drop("_stale"))
 
     reason = F.when(F.col("sold_at").isNull(), "no_sale_time").when(is_late, "late")
     diverted = feed.withColumn("reason", reason).where(F.col("reason").isNotNull())
