@@ -70,6 +70,12 @@ def land(tmp_path: Path) -> Callable[[Mapping[str, str]], str]:
     return write
 
 
+@pytest.fixture
+def output(tmp_path: Path) -> str:
+    """A path for a job to write to, which does not exist yet."""
+    return str(tmp_path / "output")
+
+
 @pytest.fixture
 def configure(spark: SparkSession) -> Iterator[Callable[[dict], None]]:
     """Change session settings until the end of the test."""

@@ -123,12 +123,13 @@ def test_the_forecast_beats_repeating_the_last_week(spark, sample_dir):
     assert days.forecast_units.sum() == pytest.approx(days.actual_units.sum(), rel=0.2)
 
 
-def test_the_forecast_follows_the_weekdays_and_not_the_future():
+def test_the_forecast_follows_the_weekdays_but_neither_a_freak_day_nor_the_future():
     week = [5, 5, 5, 5, 10, 40, 2]
     history = [sale(sold_at=LATER + timedelta(n), quantity=week[n % 7]) for n in range(-56, 0)]
     future = [sale(sold_at=LATER, quantity=9000), sale(sold_at=LATER, region="New")]
     refunds_only = sale(sold_at=LATER - timedelta(2), region=None, quantity=-1)
-    rows = sales(*history, *future, refunds_only)
+    freak = sale(sold_at=LATER - timedelta(10), quantity=1_000_000)
+    rows = sales(*history, *future, refunds_only, freak)
     days = forecast_demand(rows, date(2024, 1, 1), TEST_FROM, 7).orderBy("sale_day").toPandas()
     north, others = days[days.region == "North"], days[days.region != "North"]
     assert list(north.forecast_units) == pytest.approx(week, rel=0.02)

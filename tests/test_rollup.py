@@ -1,4 +1,4 @@
-"""The whole run, from Python and from the command line. All files are made up."""
+"""The whole run, and the refresh of the top five. All files are made up."""
 
 from pathlib import Path
 
@@ -6,36 +6,13 @@ import pytest
 
 from tests.compare import assert_rows, values_of
 from tests.frames import frame, sale, sales
-from tillroll.cli import main
+from tests.small_run import FILES, HEADER, SUMMARY_ITEMS, TOP_ITEMS, stored
 from tillroll.errors import MissingColumnError, NoReadableSourceError, StoreWriteError
-from tillroll.operators.items import PRODUCT_ITEM_KEYS, SUMMARY_KEYS
+from tillroll.operators.items import PRODUCT_ITEM_KEYS
 from tillroll.plans.publish import refresh_top_five
 from tillroll.plans.rollup import run_rollup, table_stores
-from tillroll.sinks.catalog_table import scratch_database
 from tillroll.sinks.chart_datasets import read_charts
 
-HEADER = "sold_at,sale_region,category,product_id,sale_amount,qty,profit\n"
-FILES = {
-    "march/1.csv": HEADER + "2024-03-01T09:00:00,North,Toys,P1,10,2,1\n,North,Toys,P2,30,1,9\n",
-    "april/2.csv": HEADER + "2024-04-01T09:00:00,,Tea,,n/a,4,1\n",
-}
-SUMMARY_ITEMS = [("Toys", "North", 40, 20, 3), ("Tea", "UNKNOWN_REGION", None, None, 4)]
-TOP_ITEMS = [
-    ("North", "P1", "UNKNOWN_NAME", 2, 10, 1),
-    ("North", "P2", "UNKNOWN_NAME", 1, 30, 2),
-    ("UNKNOWN_REGION", "UNKNOWN_PRODUCT", "UNKNOWN_NAME", 4, None, 1),
-]
-
-
-@pytest.fixture
-def output(tmp_path):
-    return str(tmp_path / "output")
-
-
-def stored(spark, output, name):
-    keys = SUMMARY_KEYS if name == "summary_store" else PRODUCT_ITEM_KEYS
-    return table_stores(spark, output)(name, keys).read()
-
 
 def test_a_run_publishes_both_stores_and_all_charts_and_reports_them(spark, land, output):
     report = run_rollup(spark, table="absent_sales", csv_folder=land(FILES), output_root=output)
@@ -107,39 +84,3 @@ def test_a_refresh_deletes_dropouts_but_keeps_regions_without_sales(spark, outpu
     )
     assert set(values_of(refresh_top_five(sold, store), "action")) == {"replace", "keep"}
     assert store.read().count() == 6
-
-
-@pytest.mark.parametrize("command", ["rollup", "stream-summary"])
-def test_the_batch_and_the_stream_command_publish_the_same_summary(spark, land, output, command):
-    assert main([command, "--csv-folder", land(FILES), "--output-root", output]) == 0
-    assert_rows(stored(spark, output, "summary_store"), SUMMARY_ITEMS)
-
-
-def test_a_command_without_a_source_asks_for_attention(output, caplog):
-    assert main(["rollup", "--table", "absent_sales", "--output-root", output]) == 1
-    assert "no source could be read" in caplog.text
-
-
-def test_a_loaded_table_feeds_the_rollup_command(spark, land, tmp_path, output, capsys):
-    table = ["--table", f"{scratch_database(spark)}.sales"]
-    location = ["--location", str(tmp_path / "sales")]
-    assert main(["load-table", "--csv-folder", land(FILES), *table, *location]) == 0
-    assert main(["rollup", *table, "--output-root", output]) == 0
-    assert "source: catalog\ninput: 3 rows, 7 units" in capsys.readouterr().out
-
-
-def test_the_load_command_counts_new_files(land, output, capsys):
-    for _ in range(2):
-        assert main(["load-files", "--csv-folder", land(FILES), "--target", output]) == 0
-    assert capsys.readouterr().out == "new files: 2\nnew files: 0\n"
-
-
-def test_the_check_command_counts_its_findings(land, output, capsys):
-    folder = land({**FILES, "again.csv": FILES["april/2.csv"], "broken.csv": "qty\n1\n2\n"})
-    assert main(["check-files", "--csv-folder", folder, "--output", output]) == 1
-    assert capsys.readouterr().out == "unusable files: 1\nrepeated files: 1\nrefused records: 2\n"
-
-
-def test_the_query_command_writes_a_whole_result(spark, data_dir, output):
-    assert main(["query", "summary_by_region", "--data-dir", data_dir, "--output", output]) == 0
-    assert spark.read.parquet(output).columns == ["region", "total_quantity", "total_sales"]

@@ -89,6 +89,15 @@ def test_a_missing_table_gives_way_to_the_folder_and_is_reported(spark, land):
     assert rows_of(read.sales.select("category", "total_amount")) == [("Books", None)]
 
 
+def test_a_table_whose_files_are_unreadable_gives_way_to_the_folder(spark, land, output):
+    table = f"{scratch_database(spark)}.sales"
+    sales(sale()).write.saveAsTable(table, path=output)
+    for path in Path(output).glob("*.parquet"):
+        path.write_text("made unreadable for the test")
+    read = read_first_available(standard_sources(spark, table, land({"1.csv": "category\nTea\n"})))
+    assert (read.source, list(read.failures)) == ("csv_text", ["catalog"])
+
+
 def test_every_failure_is_named_if_no_source_is_readable(spark, tmp_path):
     with pytest.raises(NoReadableSourceError, match="catalog.*csv_text.*csv_typed"):
         read_first_available(standard_sources(spark, "absent_sales", str(tmp_path / "absent")))

@@ -10,7 +10,7 @@ from tests.frames import NAN, SALES_SCHEMA, at, frame, sale, sales
 from tillroll.operators.items import SUMMARY_KEYS
 from tillroll.sinks.keyed_store import TableStore
 from tillroll.sinks.snapshots import Snapshot
-from tillroll.streaming.feeds import catch_up, stream_csv, stream_parquet
+from tillroll.streaming.feeds import catch_up, keep_running, stream_csv, stream_parquet
 from tillroll.streaming.ingest import canonical_appends, first_deliveries
 from tillroll.streaming.live_totals import daily_region_totals, live_top_products, summary_upserts
 
@@ -108,6 +108,15 @@ def test_copies_pass_once_but_corrections_and_rows_without_an_id_all_pass(any_si
     )
 
 
+def test_one_failing_stream_stops_those_that_run_beside_it(spark, rig):
+    sales(sale()).write.mode("append").parquet(rig.landing)
+    sound = canonical_appends(rig.feed, rig.table, rig.progress)
+    failing = rig.feed.writeStream.foreachBatch(lambda *_: 1 / 0)
+    with pytest.raises(Exception, match="division by zero"):
+        keep_running(sound, failing.option("checkpointLocation", rig.side), every="1 second")
+    assert spark.streams.active == []
+
+
 def test_arriving_files_are_normalised_and_appended_once(spark, land, rig):
     # The files are made up for the test.
     header = "category,amount,profit"

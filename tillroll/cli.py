@@ -3,30 +3,18 @@
 import argparse
 import inspect
 import logging
-import pkgutil
-import posixpath
 from collections.abc import Callable, Sequence
-from functools import partial
-
-from pyspark.sql import SparkSession
 
+from tillroll import commands
 from tillroll.errors import TillrollError
-from tillroll.operators.items import SUMMARY_KEYS
-from tillroll.plans.csv_load import FileLoader, load_csv_table
-from tillroll.plans.folder_check import check_folder
-from tillroll.plans.rollup import OpenStore, run_rollup, table_stores
 from tillroll.registry import ready_made_queries
 from tillroll.runtime.session import build_session
-from tillroll.sinks.service_store import ServiceStore
-from tillroll.sources.csv_folder import read_header
-from tillroll.streaming.feeds import catch_up, stream_csv
-from tillroll.streaming.live_totals import summary_upserts
 
 log = logging.getLogger(__name__)
 
-OK, NEEDS_ATTENTION = 0, 1
-
-Command = Callable[[SparkSession, argparse.Namespace], int]
+_CSV_FOLDER = "folder of CSV files, subfolders included"
+_PARQUET_FOLDER = "folder of Parquet files, subfolders included"
+_WRITTEN_TABLE = "such as OUTPUT_ROOT/stores/summary_store or OUTPUT_ROOT/plots/NAME"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -38,81 +26,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return options.command(build_session(options.master, dict(options.conf)), options)
     except (TillrollError, FileNotFoundError) as error:
         log.error("%s", error)
-        return NEEDS_ATTENTION
-
-
-def rollup(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Roll up sales, publish the summary and the top five, and write the chart datasets."""
-    report = run_rollup(
-        spark,
-        table=options.table,
-        csv_folder=options.csv_folder,
-        output_root=options.output_root,
-        summary_store=options.summary_store,
-        top_five_store=options.top_five_store,
-        open_store=_stores(spark, options),
-    )
-    print(f"source: {report.source}")
-    for output, rows, units in report.counts:
-        print(f"{output}: {rows} rows" + ("" if units is None else f", {units} units"))
-    return NEEDS_ATTENTION if report.chart_failures else OK
-
-
-def load_table(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Replace a catalog table by the typed records of a CSV folder with one header."""
-    load_csv_table(spark, options.csv_folder, options.table, options.location)
-    return OK
-
-
-def load_files(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Append the CSV files that no earlier run has seen, each read by its own header."""
-    print(f"new files: {FileLoader(spark, options.csv_folder, options.target).run()}")
-    return OK
-
-
-def check_files(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Report a CSV folder's unusable headers, repeated files and malformed records."""
-    findings = check_folder(spark, options.csv_folder, options.output)
-    for name, count in findings._asdict().items():
-        print(f"{name.replace('_', ' ')}: {count}")
-    return NEEDS_ATTENTION if any(findings) else OK
-
-
-def stream_summary(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Keep the summary store current from the CSV files that arrive in a folder."""
-    feed = stream_csv(spark, options.csv_folder, read_header(spark, options.csv_folder))
-    store = _stores(spark, options)(options.summary_store, SUMMARY_KEYS)
-    progress = posixpath.join(options.output_root, "progress", options.summary_store)
-    writer = summary_upserts(feed, store, progress, finite_only=True)
-    if options.every:
-        writer.trigger(processingTime=options.every).start().awaitTermination()
-    else:
-        catch_up(writer)
-    return OK
-
-
-def query(spark: SparkSession, options: argparse.Namespace) -> int:
-    """Run a ready-made query over a folder of Parquet tables."""
-    result = ready_made_queries()[options.name](spark, options.data_dir)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(options.rows, truncate=False)
-    return OK
-
-
-def _stores(spark: SparkSession, options: argparse.Namespace) -> OpenStore:
-    if options.writer is None:
-        return table_stores(spark, options.output_root)
-    open_writer = pkgutil.resolve_name(options.writer)
-    return lambda name, keys: ServiceStore(partial(open_writer, name), keys)
-
-
-def _setting(text: str) -> tuple[str, str]:
-    name, separator, value = text.partition("=")
-    if not separator:
-        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
-    return name, value
+        return commands.NEEDS_ATTENTION
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -121,10 +35,10 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument(
         "--conf", action="append", default=[], type=_setting, help="a Spark setting, NAME=VALUE"
     )
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    subparsers = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    def add(command: Command, **required: str) -> argparse.ArgumentParser:
-        added = commands.add_parser(
+    def add(command: Callable, **required: str) -> argparse.ArgumentParser:
+        added = subparsers.add_parser(
             command.__name__.replace("_", "-"),
             help=command.__doc__,
             description=command.__doc__,
@@ -135,29 +49,54 @@ def _parser() -> argparse.ArgumentParser:
             added.add_argument("--" + name.replace("_", "-"), required=True, help=meaning)
         return added
 
-    landing = "folder of CSV files, subfolders included"
-    batch = add(rollup, output_root="where stores/ and plots/ go")
-    batch.add_argument("--table", help="catalog table to read, as database.table")
-    batch.add_argument("--csv-folder", help=f"{landing}, read if the table cannot be")
-    batch.add_argument("--top-five-store", default="top_five_store", help="name of that store")
-    stream = add(stream_summary, csv_folder=landing, output_root="where stores/ and progress/ go")
+    rollup = add(commands.rollup, output_root="where stores/ and plots/ go")
+    refresh = add(commands.refresh_top_five, output_root="where stores/ is")
+    add(commands.load_table, csv_folder=_CSV_FOLDER, table="database.table", location="its files")
+    add(commands.load_files, csv_folder=_CSV_FOLDER, target="where the table and its ledger are")
+    add(commands.check_files, csv_folder=_CSV_FOLDER, output="a new folder for the reports")
+
+    load = add(
+        commands.apply_load,
+        parquet_folder=_PARQUET_FOLDER,
+        load_id="names the load, so that it is never applied twice",
+        target="where the table is kept",
+    )
+    load.add_argument("kind", choices=commands.INCREMENTAL_TABLES)
+
+    stream = add(commands.stream, output_root="where stores/, live/ and progress/ go")
+    stream.add_argument("job", choices=commands.STREAMING_JOBS)
     stream.add_argument("--every", help="keep running at an interval such as '5 minutes'")
-    for publishing in (batch, stream):
+    watched = stream.add_mutually_exclusive_group(required=True)
+    watched.add_argument("--csv-folder", help=_CSV_FOLDER)
+    watched.add_argument("--parquet-folder", help=_PARQUET_FOLDER)
+
+    queries = ready_made_queries()
+    query = add(commands.query, data_dir="folder that holds <table>.parquet")
+    query.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
+    query.epilog = "\n".join(
+        f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries)
+    )
+    show = add(commands.show, path=_WRITTEN_TABLE)
+    add(commands.unused_folders, path=_WRITTEN_TABLE)
+
+    for ranking in (rollup, refresh):
+        ranking.add_argument("--table", help="catalog table to read, as database.table")
+        ranking.add_argument("--csv-folder", help=f"{_CSV_FOLDER}, read if the table cannot be")
+        ranking.add_argument("--top-five-store", default="top_five_store", help="its name")
+    for publishing in (rollup, stream):
         publishing.add_argument("--summary-store", default="summary_store", help="its name")
         publishing.add_argument(
             "--writer", help="module:function that opens an item writer for a store name"
         )
+    for delivering in (refresh, query, show):
+        delivering.add_argument("--output", help="write the whole result to this new folder")
+        delivering.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
+        delivering.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
+    return parser
 
-    add(load_table, csv_folder=landing, table="database.table", location="where its files go")
-    add(load_files, csv_folder=landing, target="where the table and its ledger are kept")
-    add(check_files, csv_folder=landing, output="a new folder for the reports")
 
-    queries = ready_made_queries()
-    ready_made = add(query, data_dir="folder that holds <table>.parquet")
-    ready_made.add_argument("name", choices=queries, metavar="NAME", help="one of those below")
-    ready_made.add_argument("--output", help="write the whole result to this new folder")
-    ready_made.add_argument("--rows", type=int, default=20, help="rows to show otherwise")
-    ready_made.epilog = "\n".join(
-        f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries)
-    )
-    return parser
+def _setting(text: str) -> tuple[str, str]:
+    name, separator, value = text.partition("=")
+    if not separator:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form NAME=VALUE")
+    return name, value

@@ -21,7 +21,9 @@ def is_well_quoted(line: Column) -> Column:
 
 def field_count(line: Column) -> Column:
     """The number of fields in a well-quoted line, empty ones included."""
-    return F.length(F.regexp_replace(line, r'"[^"]*+"|[^",]++', "")) + 1
+    all_commas = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(",")))
+    unquoted_commas = F.length(F.regexp_replace(line, r'"[^"]*+"|[^",]++', ""))
+    return F.when(line.contains('"'), unquoted_commas).otherwise(all_commas) + 1
 
 
 def header_names(header: Column) -> Column:

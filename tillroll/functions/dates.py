@@ -4,6 +4,7 @@ from datetime import date, datetime, time
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
 def day_of(name: str) -> Column:
@@ -41,6 +42,11 @@ def in_period(name: str, start: date | None, end: date | None) -> Column:
     return inside
 
 
+def as_timestamp(value: Column, source_type: T.DataType) -> Column:
+    """A column of times, which is parsed if an untyped read left it as text."""
+    return parse_timestamp(value) if isinstance(source_type, T.StringType) else value
+
+
 def parse_timestamp(text: Column) -> Column:
     """Read a time written like ``2023-04-07T09:30:05``. Anything else is null."""
     well_formed = text.rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d{1,6})?\z")

@@ -3,6 +3,7 @@
 One region's days are too noisy to show a season, so the shape of demand is learned from all
 regions together: a Poisson regression of daily units on weekday, trend and time of year. A
 region's forecast is that curve times the region's share of it, in which recent days weigh more.
+Days that dwarf all others, as after a runaway repeat of deliveries, are not learned from.
 """
 
 import math
@@ -14,12 +15,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, in_period
-from tillroll.runtime.checkpoints import Measured, checkpoint, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, measure, pin
 
 _YEAR = 365.25
 _SHARE_HALF_LIFE_DAYS = 180
 _YEARLY_HARMONICS = 2
 
+# A day is a freak if it has this many times the units that nine in ten selling days stay within.
+_FREAK_DAY_FACTOR = 8
+
 
 def forecast_demand(
     sales: DataFrame, history_from: date, first_day: date, days: int = 28
@@ -40,9 +44,11 @@ def forecast_demand(
 
     recency = F.pow(2.0, day / _SHARE_HALF_LIFE_DAYS)
     expected = calendar.frame.agg(F.sum(recency * curve)).scalar()
+    weights = calendar.select("day").join_side().withColumn("weight", recency)
+    weighted = daily.join(weights, "day", "left").fillna({"weight": 0.0})
     # A region's map holds one entry for each day of the last known week and the forecast.
-    regions = daily.groupBy("region").agg(
-        F.sum(F.when(day < 0, recency * units)).alias("sold"),
+    regions = weighted.groupBy("region").agg(
+        F.sum(F.when(day < 0, F.col("weight") * units)).alias("sold"),
         F.map_from_entries(F.collect_list(F.when(day >= -7, F.struct(day, units)))).alias("on"),
     )
 
@@ -64,17 +70,19 @@ def forecast_demand(
 
 
 def _pooled_history(daily: DataFrame, history_days: int) -> Measured:
-    """All regions' units on every day from the first sale on, quiet days included."""
+    """All regions' units on every day from the first sale on, with quiet days but no freaks."""
     history = daily.where(F.col("day") < 0).select("day", "units")
     quiet = daily.sparkSession.range(-history_days, 0, numPartitions=1).select(
         F.col("id").cast("int").alias("day"), F.lit(0).alias("units")
     )
-    return pin(
+    pooled = pin(
         history.unionByName(quiet.where(F.col("day") >= history.agg(F.min("day")).scalar()))
         .groupBy("day")
         .agg(F.greatest(F.sum("units"), F.lit(0)).cast("double").alias("units")),
-        varies=F.min("units") < F.max("units"),
+        busy=F.percentile(F.nullifzero("units"), 0.9),
     )
+    is_ordinary = F.col("units") <= _FREAK_DAY_FACTOR * (pooled.metrics["busy"] or 0)
+    return measure(pooled.frame.where(is_ordinary), varies=F.min("units") < F.max("units"))
 
 
 def _demand_curve(calendar: Measured) -> Column:

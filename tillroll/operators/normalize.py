@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillroll.functions.columns import named
+from tillroll.functions.dates import as_timestamp
 from tillroll.functions.numbers import as_double, as_long, finite, margin_percent
 from tillroll.schema import (
     CANONICAL_COLUMNS,
@@ -12,6 +13,7 @@ from tillroll.schema import (
     COLUMN_RULES,
     PROFIT,
     ColumnRule,
+    require_columns,
     resolve_columns,
 )
 
@@ -45,6 +47,13 @@ def without_non_finite(sales: DataFrame) -> DataFrame:
     return sales.withColumns({name: finite(name) for name in ("total_amount", "profit_margin")})
 
 
+def with_times(sales: DataFrame, *names: str) -> DataFrame:
+    """Require the time columns ``names``, and parse those that are text. Bad times become null."""
+    require_columns(sales.columns, names)
+    types = {field.name.lower(): field.dataType for field in sales.schema}
+    return sales.withColumns({name: as_timestamp(F.col(name), types[name]) for name in names})
+
+
 def _typed(rule: ColumnRule, source: StructField | None) -> Column:
     if source is None:
         return F.lit(rule.default).cast(rule.data_type)

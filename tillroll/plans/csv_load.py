@@ -8,11 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import HEADER_OK
-from tillroll.functions.dates import parse_timestamp
-from tillroll.operators.normalize import normalize_sales
+from tillroll.operators.normalize import normalize_sales, with_times
 from tillroll.operators.summaries import tally, with_mean_margin
 from tillroll.runtime.checkpoints import Measured, pin
-from tillroll.schema import CANONICAL_COLUMNS, require_columns, resolve_columns
+from tillroll.schema import CANONICAL_COLUMNS, resolve_columns
 from tillroll.sinks.catalog_table import save_sales_table
 from tillroll.sinks.snapshots import Snapshot
 from tillroll.sources.csv_folder import read_csv_text
@@ -36,12 +35,10 @@ def load_csv_table(spark: SparkSession, folder: str, table: str, location: str)
     Records whose ``sold_at`` is not a valid time are kept, in the partition without a month.
     """
     text = read_csv_text(spark, folder)
-    require_columns(text.columns, ["sold_at"])
     used = filter(None, resolve_columns(text.columns).values())
     aliases = [name for name in used if name.lower() not in CANONICAL_COLUMNS]
     sales = normalize_sales(text, finite_only=True).drop(*aliases)
-    sold_at = parse_timestamp(F.col("sold_at"))
-    save_sales_table(sales.withColumn("sold_at", sold_at), table, location)
+    save_sales_table(with_times(sales, "sold_at"), table, location)
 
 
 def summarize_mixed_folder(spark: SparkSession, folder: str, skipped_table: str) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, month_key
-from tillroll.operators.normalize import without_non_finite
+from tillroll.operators.normalize import with_times, without_non_finite
 from tillroll.operators.summaries import CELL_KEYS, MEASURES, merge_tallies, tally, with_mean_margin
 from tillroll.runtime.checkpoints import checkpoint
 from tillroll.runtime.session import shuffle_partitions
@@ -29,7 +29,8 @@ class RunningSummary:
         state = Snapshot.latest(self.spark, self.path)
         if load_id in state.batches:
             return False
-        added = tally(load, CELL_KEYS, F.max("loaded_at").alias("last_loaded_at"))
+        timed = with_times(load, "loaded_at")
+        added = tally(timed, CELL_KEYS, F.max("loaded_at").alias("last_loaded_at"))
         both = state.read(like=added).unionByName(added)
         latest = F.max("last_loaded_at").alias("last_loaded_at")
         state.overwrite(merge_tallies(both, CELL_KEYS, latest), load_id)
@@ -53,7 +54,8 @@ class DailySummary:
         table = Snapshot.latest(self.spark, self.path)
         if load_id in table.batches:
             return False
-        dated = without_non_finite(load).withColumn("sale_day", day_of("sold_at"))
+        timed = with_times(without_non_finite(load), "sold_at")
+        dated = timed.withColumn("sale_day", day_of("sold_at"))
         month, partitions = month_key("sale_day"), shuffle_partitions(self.spark)
         added = checkpoint(tally(dated, _DAY_KEYS, F.count("*").alias("added_rows")))
         months = table.parts_named(added.select(month))

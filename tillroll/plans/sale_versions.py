@@ -9,6 +9,7 @@ from tillroll.functions.dates import month_key
 from tillroll.operators.ranking import first_per_group
 from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
+from tillroll.schema import require_columns
 from tillroll.sinks.snapshots import Snapshot
 
 # The greatest version is current: that of the latest load, and within a load by these values.
@@ -47,6 +48,7 @@ class SaleVersions:
 
     def apply(self, batch: DataFrame, batch_id: str) -> bool:
         """Upsert a batch of deliveries by ``sale_id``. Return False for a replayed batch."""
+        require_columns(batch.columns, ["sale_id", *VERSION_ORDER])
         table = Snapshot.latest(self.spark, self._current_path)
         if batch_id in table.batches:
             return False

@@ -110,6 +110,8 @@ class Snapshot:
 
     def unused_folders(self) -> list[str]:
         """Data folders that this version does not need, for the operator to expire."""
+        if not self.version:
+            raise FileNotFoundError(f"nothing has been written to {self.path}")
         used = {folder.split("/")[1] for folder in self.parts.values()}
         data = Folder(self.spark, posixpath.join(self.path, "data"))
         return [data.child(name) for name in data.names("*") if name not in used]

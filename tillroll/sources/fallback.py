@@ -59,6 +59,8 @@ def read_first_available(sources: Sequence[Source]) -> SalesInput:
     for source in sources:
         try:
             feed = source.read()
+            # Opening is lazy, so only fetching a row shows a table whose files cannot be read.
+            feed.take(1)
         except (PySparkException, Py4JJavaError, OSError) as error:
             failures[source.name] = " ".join(str(error).splitlines()[:2])
             log.warning("source %s is not readable: %s", source.name, failures[source.name])

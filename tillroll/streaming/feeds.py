@@ -41,12 +41,23 @@ def stream_csv(
 
 def catch_up(*writers: DataStreamWriter) -> None:
     """Run streams side by side over everything that has arrived, then stop them."""
-    running = []
+    _run_together([writer.trigger(availableNow=True) for writer in writers])
+
+
+def keep_running(*writers: DataStreamWriter, every: str) -> None:
+    """Run streams side by side at an interval such as ``5 minutes``, until they are stopped."""
+    _run_together([writer.trigger(processingTime=every) for writer in writers])
+
+
+def _run_together(writers: Sequence[DataStreamWriter]) -> None:
+    """Wait for all streams to end. The first to fail stops the others and raises."""
+    started = []
     try:
         for writer in writers:
-            running.append(writer.trigger(availableNow=True).start())
-        for query in running:
-            query.awaitTermination()
+            started.append(writer.start())
+        running = started
+        while running:
+            running = [query for query in running if not query.awaitTermination(timeout=1)]
     finally:
-        for query in running:
+        for query in started:
             query.stop()

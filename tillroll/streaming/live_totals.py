@@ -14,10 +14,9 @@ from pyspark.sql.streaming import DataStreamWriter
 from tillroll.functions.columns import empty_frame
 from tillroll.functions.dates import day_of
 from tillroll.operators.items import SUMMARY_KEYS, to_items
-from tillroll.operators.normalize import normalize_sales
+from tillroll.operators.normalize import normalize_sales, with_times
 from tillroll.operators.ranking import TOP_FIVE, best_products, first_per_group, product_totals
 from tillroll.operators.summaries import cell_summary, tally, with_default_keys
-from tillroll.schema import require_columns
 from tillroll.sinks.keyed_store import ItemStore
 from tillroll.sinks.snapshots import Snapshot
 
@@ -71,7 +70,7 @@ def daily_region_totals(
     Lateness is judged per row rather than by a watermark, which one till with a fast clock
     would push forward and which would make the totals depend on where batches end.
     """
-    require_columns(feed.columns, ["sold_at", "loaded_at"])
+    feed = with_times(feed, "sold_at", "loaded_at")
     is_late = F.col("loaded_at") > F.col("sold_at") + F.lit(allowed_delay)
     totals = (
         normalize_sales(feed, finite_only=True)
