@@ -47,9 +47,23 @@ def test_the_load_command_counts_new_files(land, output, capsys):
 
 
 def test_the_check_command_counts_its_findings(land, output, capsys):
-    folder = land({**FILES, "again.csv": FILES["april/2.csv"], "broken.csv": "qty\n1\n2\n"})
+    april = FILES["april/2.csv"]
+    folder = land({**FILES, "again.csv": april, "more.csv": april + "x", "bad.csv": "qty\n1\n2\n"})
     assert main(["check-files", "--csv-folder", folder, "--output", output]) == 1
-    assert capsys.readouterr().out == "unusable files: 1\nrepeated files: 1\nrefused records: 2\n"
+    assert capsys.readouterr().out.splitlines() == [
+        "unusable files: 1",
+        "repeated files: 1",
+        "cut short files: 2",
+        "refused records: 3",
+    ]
+
+
+def test_a_folder_with_mixed_headers_can_be_rolled_up(spark, land, output, caplog):
+    folder = land({**FILES, "kiosk.csv": "amount,category\n5,Gum\n", "bad.csv": "qty\n1\n"})
+    assert main(["rollup", "--csv-folder", folder, "--mixed-headers", "--output-root", output]) == 0
+    expected = [*SUMMARY_ITEMS, ("Gum", "UNKNOWN", 5, 0, 1)]
+    assert_rows(stored(spark, output, "summary_store"), expected)
+    assert "skipping 1 of 4 files" in caplog.text and "bad.csv" in caplog.text
 
 
 def test_the_query_command_writes_a_whole_result(spark, data_dir, output):

@@ -39,6 +39,8 @@ def test_values_are_converted_by_type(data_type, values, stored):
 def test_a_double_is_stored_as_its_shortest_text():
     draw = random.Random(1)
     doubles = [draw.uniform(-1, 1) * 10**power for power in range(-20, 21) for _ in range(50)]
+    doubles += [draw.choice([-1, 1]) * 10 ** draw.uniform(15, 19.99) for _ in range(20_000)]
+    doubles += [2.0**power for power in range(67)] + [1e16, 1.5e19, 1e20 - 2**14]
     rounding = Context(prec=38, rounding=ROUND_HALF_UP)
     expected = [rounding.quantize(Decimal(repr(value)), Decimal("1e-18")) for value in doubles]
     assert values_of(items.to_items(column("double", doubles)), "x") == expected

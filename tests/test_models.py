@@ -10,7 +10,7 @@ import pytest
 from tests.compare import assert_rows, rows_of, sql_rows, values_of
 from tests.frames import INF, NAN, at, sale, sales
 from tillroll.models import queries
-from tillroll.models.categories import categorize_names
+from tillroll.models.categories import categorize_names, summarize_with_placed_sales
 from tillroll.models.clusters import cluster_by_region
 from tillroll.models.demand import forecast_demand
 from tillroll.models.margins import estimate_missing_margins
@@ -84,6 +84,31 @@ def test_categories_are_learned_from_the_train_names_alone(any_size):
     )
 
 
+def test_sales_without_a_category_are_placed_by_their_name(any_size):
+    labelled = [sale(), sale(product_name="Green Tea", category="Tea")]
+    blank = [sale(product_name=name, category="") for name in ("Kite", "Kite", "Black Tea", None)]
+    cells = summarize_with_placed_sales(sales(*labelled, *blank, sale(region=None)))
+    assert_rows(
+        cells.select("category", "region", "row_count", "placed_rows", "placed_sales"),
+        [
+            ("Toys", "North", 3, 2, 20.0),
+            ("Tea", "North", 2, 1, 10.0),
+            (None, "North", 1, 1, 10.0),
+            ("Toys", None, 1, 0, 0.0),
+        ],
+    )
+
+
+def test_placing_sales_keeps_the_totals_of_every_region(spark, awkward_dir):
+    statement = """
+        SELECT region, count(*), sum(total_amount) FILTER (isfinite(total_amount))
+        FROM retail_sales GROUP BY region
+    """
+    cells = queries.summary_with_placed_categories(spark, awkward_dir)
+    regions = cells.groupBy("region").sum("row_count", "total_sales")
+    assert_rows(regions, sql_rows(statement, awkward_dir))
+
+
 def test_nothing_is_predicted_if_nothing_trains():
     rows = sales(sale(loaded_at=LATER))
     assert values_of(categorize_names(rows, TEST_FROM), "predicted_category") == [None]

@@ -8,10 +8,11 @@ from tests.compare import assert_rows, values_of
 from tests.frames import INF, NAN, at, frame, sale, sales
 from tillroll.quality.arrivals import check_daily_volumes, load_delays
 from tillroll.quality.coverage import audit_coverage
-from tillroll.quality.files import find_redeliveries, quarantine_records, resolve_headers
+from tillroll.quality.files import quarantine_records, resolve_headers
 from tillroll.quality.numbers import quarantine_numbers
 from tillroll.quality.outliers import price_outliers
 from tillroll.quality.profile import profile_columns
+from tillroll.quality.redeliveries import find_cut_short, find_redeliveries
 from tillroll.quality.repeats import gross_and_net_totals
 
 
@@ -78,6 +79,17 @@ def test_only_files_with_the_same_lines_in_the_same_order_are_copies(any_size):
     )
 
 
+def test_files_cut_short_agree_with_comparing_every_pair(any_size):
+    draw = random.Random(1)
+    files = {f"{n:02d}": ["h", *draw.choices(["x", "y", ""], k=n % 7)] for n in range(60)}
+    expected = []
+    for path, lines in files.items():
+        longer = [other for other, more in files.items() if more[:-1][: len(lines)] == lines]
+        if longer and len(lines) > 1:
+            expected.append((path, len(lines), min(longer)))
+    assert_rows(find_cut_short(lines_of(files)), expected)
+
+
 def test_rows_with_a_faulty_number_are_set_aside_unchanged(spark, tmp_path):
     sound = [("1", "\t7.5e0 ", "2.0"), ("2", "", None), ("3", ".5", "-9223372036854775808")]
     faulty = [("4", "-nan", "1e3"), ("5", "1e999", "9223372036854775808"), ("6", "7d", " 1.90")]

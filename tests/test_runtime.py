@@ -13,6 +13,7 @@ from tests.frames import frame, plan_of
 from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING, pin, scratch_folder, shared_folder
 from tillroll.runtime.files import Folder
 from tillroll.runtime.parallel import side_by_side
+from tillroll.runtime.session import shuffle_partitions, stream_session
 
 
 def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark):
@@ -59,6 +60,13 @@ def test_a_file_is_created_once_and_never_replaced(spark, tmp_path):
     assert folder.read_text(folder.last_name("*.txt")) == "café"
 
 
+def test_a_stream_session_inherits_settings_and_keeps_its_own_to_itself(spark, configure):
+    configure({BROADCAST_LIMIT_SETTING: "7", "spark.sql.shuffle.partitions": "900"})
+    sibling = stream_session(spark, state_partitions=2)
+    assert sibling.conf.get(BROADCAST_LIMIT_SETTING) == "7"
+    assert (shuffle_partitions(sibling), shuffle_partitions(spark.active())) == (2, 900)
+
+
 def test_parallel_actions_keep_their_order_and_all_finish_before_an_error(spark):
     finished = []
 

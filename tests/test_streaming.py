@@ -64,6 +64,7 @@ def test_the_summary_store_follows_the_stream_and_keeps_unseen_keys(spark, rig):
             ("Tea", "North", None, None, 5, "stays"),
         ],
     )
+    assert len(store.read().inputFiles()) == 1
 
 
 def test_a_refund_lets_an_untouched_product_back_in_with_its_full_total(rig):

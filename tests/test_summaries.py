@@ -65,6 +65,11 @@ def test_ties_go_by_id_then_name_and_products_without_units_come_last():
     assert_rows(best.select("rank", "product_id", "product_name"), expected)
 
 
+def test_a_close_call_needs_a_product_that_missed_the_list():
+    rows = sales(sale(), sale(product_id=None), sale(product_id="P2"), sale(region="South"))
+    assert_rows(ranking.close_calls(ranking.product_totals(rows), k=1), [("North", None, "P1", 0)])
+
+
 def test_revenues_tie_in_cents_and_skip_non_finite_amounts():
     amounts = [("B", 0.1), ("B", 0.2), ("A", 0.3), ("A", NAN), ("C", INF)]
     rows = sales(*[sale(product_id=product, total_amount=money) for product, money in amounts])

@@ -82,6 +82,9 @@ def _parser() -> argparse.ArgumentParser:
     for ranking in (rollup, refresh):
         ranking.add_argument("--table", help="catalog table to read, as database.table")
         ranking.add_argument("--csv-folder", help=f"{_CSV_FOLDER}, read if the table cannot be")
+        ranking.add_argument(
+            "--mixed-headers", action="store_true", help="read each CSV file by its own header"
+        )
         ranking.add_argument("--top-five-store", default="top_five_store", help="its name")
     for publishing in (rollup, stream):
         publishing.add_argument("--summary-store", default="summary_store", help="its name")

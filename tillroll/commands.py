@@ -18,13 +18,13 @@ from tillroll.plans.rollup import OpenStore, run_rollup, table_stores
 from tillroll.plans.sale_versions import SaleVersions
 from tillroll.registry import ready_made_queries
 from tillroll.runtime.files import literal_path
+from tillroll.runtime.session import stream_session
 from tillroll.sinks.service_store import ServiceStore
 from tillroll.sinks.snapshots import Snapshot
 from tillroll.sources.csv_folder import read_header
 from tillroll.sources.fallback import read_first_available, standard_sources
+from tillroll.streaming import ingest, live_totals
 from tillroll.streaming.feeds import catch_up, keep_running, stream_csv, stream_parquet
-from tillroll.streaming.ingest import canonical_appends, first_deliveries
-from tillroll.streaming.live_totals import daily_region_totals, live_top_products, summary_upserts
 
 OK, NEEDS_ATTENTION = 0, 1
 
@@ -38,6 +38,7 @@ def rollup(spark: SparkSession, options: Namespace) -> int:
         spark,
         table=options.table,
         csv_folder=options.csv_folder,
+        mixed_headers=options.mixed_headers,
         output_root=options.output_root,
         summary_store=options.summary_store,
         top_five_store=options.top_five_store,
@@ -51,9 +52,9 @@ def rollup(spark: SparkSession, options: Namespace) -> int:
 
 def refresh_top_five(spark: SparkSession, options: Namespace) -> int:
     """Replace each region's stored top five, deleting dropouts, and give the change log."""
-    source = read_first_available(standard_sources(spark, options.table, options.csv_folder))
+    sources = standard_sources(spark, options.table, options.csv_folder, options.mixed_headers)
     store = table_stores(spark, options.output_root)(options.top_five_store, PRODUCT_ITEM_KEYS)
-    return _deliver(publish.refresh_top_five(source.sales, store), options)
+    return _deliver(publish.refresh_top_five(read_first_available(sources).sales, store), options)
 
 
 def load_table(spark: SparkSession, options: Namespace) -> int:
@@ -86,6 +87,8 @@ def apply_load(spark: SparkSession, options: Namespace) -> int:
 
 def stream(spark: SparkSession, options: Namespace) -> int:
     """Keep a result current from the files that arrive in a folder."""
+    if options.job in ("summary", "daily"):
+        spark = stream_session(spark, live_totals.SMALL_STATE_PARTITIONS)
     if options.csv_folder:
         feed = stream_csv(spark, options.csv_folder, read_header(spark, options.csv_folder))
     else:
@@ -123,15 +126,16 @@ def _stream_writers(feed: DataFrame, options: Namespace) -> list[DataStreamWrite
     match options.job:
         case "summary":
             store = _stores(feed.sparkSession, options)(options.summary_store, SUMMARY_KEYS)
-            return [summary_upserts(feed, store, progress, finite_only=is_csv)]
+            return [live_totals.summary_upserts(feed, store, progress, finite_only=is_csv)]
         case "top-five":
-            return [live_top_products(feed, table, progress)]
+            return [live_totals.live_top_products(feed, table, progress)]
         case "daily":
-            return daily_region_totals(feed, table, f"{table}-diverted", progress)
+            return live_totals.daily_region_totals(feed, table, f"{table}-diverted", progress)
         case "drop-repeats":
-            return [first_deliveries(feed, table, progress)]
+            return [ingest.first_deliveries(feed, table, progress)]
         case _:
-            return [canonical_appends(feed, table, progress, ("file_path",) if is_csv else ())]
+            keep = ("file_path",) if is_csv else ()
+            return [ingest.canonical_appends(feed, table, progress, keep)]
 
 
 def _stores(spark: SparkSession, options: Namespace) -> OpenStore:

@@ -12,7 +12,12 @@ NESTED_TYPES = (ArrayType, MapType, StructType)
 
 def named(name: str) -> Column:
     """The column called exactly ``name``, even if that holds dots, spaces or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def quoted(name: str) -> str:
+    """``name`` as an identifier in SQL text."""
+    return "`" + name.replace("`", "``") + "`"
 
 
 def row_hash(names: Sequence[str], seed: int) -> Column:

@@ -4,7 +4,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillroll.functions.columns import named
+from tillroll.functions.columns import named, quoted
 from tillroll.functions.numbers import is_finite
 
 STORE_DECIMAL = T.DecimalType(38, 18)
@@ -20,7 +20,7 @@ def item_value(field: T.StructField) -> Column:
     value = named(field.name)
     match field.dataType:
         case T.DoubleType() | T.FloatType():
-            return _store_decimal(value.cast("double"), field.name)
+            return _store_decimal(field.name)
         case T.NumericType() | T.BooleanType() | T.StringType():
             return value
         case T.TimestampType() | T.TimestampNTZType():
@@ -33,23 +33,33 @@ def item_value(field: T.StructField) -> Column:
             return value.cast("string")
 
 
-def _store_decimal(number: Column, name: str) -> Column:
-    """The decimal of the shortest text that reads back as ``number``.
+def _store_decimal(name: str) -> Column:
+    """The decimal of the shortest text that reads back as the number in the column ``name``.
 
     NaN and the infinities are left out. A finite number that is too large fails the job,
     because leaving it out would publish a wrong item without notice.
     """
-    *shorter, longest = [F.format_string(f"%.{digits - 1}e", number) for digits in (15, 16, 17)]
-    reading_back = [F.when(text.cast("double") == number, text) for text in shorter]
-    shortest = F.coalesce(*reading_back, longest)
+    number = named(name).cast("double")
     too_large = F.concat(F.lit(f"{name} is too large for the store: "), number.cast("string"))
     return (
         F.when(F.abs(number) < _SURPLUS_DIGITS_FROM, number.cast(STORE_DECIMAL))
-        .when(F.abs(number) < _STORE_DECIMAL_BOUND, shortest.cast(STORE_DECIMAL))
+        .when(F.abs(number) < _STORE_DECIMAL_BOUND, _fewest_digits(name).cast(STORE_DECIMAL))
         .when(is_finite(number), F.raise_error(too_large))
     )
 
 
+def _fewest_digits(name: str) -> Column:
+    """A whole double of up to 20 digits, rounded as coarsely as still reads back the same."""
+    number = f"double({quoted(name)})"
+    tail = f"{number} % 1e5"
+    # What rounding to 5 down to 1 trailing zeros adds. If the double absorbs that, it reads back.
+    nudges = [f"rint({tail} * 1e-{zeros}) * 1e{zeros} - {tail}" for zeros in (5, 4, 3, 2, 1)]
+    cases = " ".join(f"WHEN {number} + ({nudge}) THEN {nudge}" for nudge in nudges)
+    # Unlike the number itself, its sixteenths and the rest fit 64 bits, so no digit is lost.
+    rest = f"{number} % 16 + CASE {number} {cases} ELSE 0 END"
+    return F.expr(f"bigint({number} / 16) * 16BD + bigint({rest})")
+
+
 def _iso_timestamp(moment: Column) -> Column:
     """ISO 8601 text, with six fraction digits only if the fraction is not zero.
 

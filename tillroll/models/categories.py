@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.dates import midnight
 from tillroll.functions.keys import is_filled
 from tillroll.operators.joins import join_lookup
+from tillroll.operators.summaries import CELL_KEYS, merge_tallies, tally
 from tillroll.runtime.checkpoints import Measured, checkpoint, pin
 
 # A word is scored as if this many more names contradicted it, which discounts rare words.
@@ -70,6 +71,30 @@ def categorize_names(sales: DataFrame, test_from: date) -> DataFrame:
     return predict_categories(names, learn_word_rules(names.where(F.col("split") == "train")))
 
 
+def summarize_with_placed_sales(sales: DataFrame) -> DataFrame:
+    """Tally sales per category and region, placing those without a category by their name.
+
+    A name keeps the category that it was mostly sold under, and otherwise gets a predicted one.
+    ``placed_rows`` and ``placed_sales`` tell how much of a cell got there this way. Sales with
+    neither a category nor a name stay under a null category.
+    """
+    names = checkpoint(label_names(sales, test_from=date.max))
+    rules = learn_word_rules(names.where(F.col("split") == "train"))
+    predicted = predict_categories(names.where(F.col("split") != "train"), rules)
+    placements = (
+        names.where(F.col("split") == "train")
+        .select("product_name", F.col("known_category").alias("category"))
+        .union(predicted.select("product_name", "predicted_category"))
+    )
+    blank = checkpoint(tally(sales.where(~is_filled("category")), ["product_name", "region"]))
+    placed = join_lookup(blank, pin(placements), ["product_name"], "left").withColumns(
+        {"placed_rows": F.col("row_count"), "placed_sales": F.col("total_sales")}
+    )
+    cells = tally(sales.where(is_filled("category"))).unionByName(placed, allowMissingColumns=True)
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in ("placed_rows", "placed_sales")]
+    return merge_tallies(cells, CELL_KEYS, *sums)
+
+
 def _words() -> Column:
     """One row per distinct word of the name, and one for the empty word.
 

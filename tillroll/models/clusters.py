@@ -1,5 +1,7 @@
 """Clustering products by where they sell."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,7 +12,6 @@ from tillroll.operators.matrix import axis_values, dense_rows
 from tillroll.runtime.checkpoints import checkpoint, pin
 
 _MAX_ITERATIONS = 100
-_ENTRIES_PER_PARTITION = 200_000
 
 
 def cluster_by_region(
@@ -57,7 +58,8 @@ def _region_profiles(sales: DataFrame, min_rows: int) -> DataFrame:
         .agg(F.count("*").alias("rows"))
     )
     regions = axis_values(counts.frame, "region")
-    by_product = counts.frame.repartition(counts.rows // _ENTRIES_PER_PARTITION + 1, "product_id")
+    # Every step of k-means runs a task per partition, so their number grows slower than the data.
+    by_product = counts.frame.repartition(math.isqrt(counts.rows) // 100 + 1, "product_id")
     row_count = F.sum("rows").alias("row_count")
     shares = F.transform("cells", lambda rows: rows / F.col("row_count"))
     return checkpoint(

@@ -4,10 +4,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models.categories import categorize_names
+from tillroll.models.categories import categorize_names, summarize_with_placed_sales
 from tillroll.models.clusters import cluster_by_region
 from tillroll.models.demand import forecast_demand
 from tillroll.models.margins import estimate_missing_margins
+from tillroll.operators.summaries import with_mean_margin
 from tillroll.sources.tables import read_sales
 
 
@@ -23,6 +24,12 @@ def category_from_name(
     return categorize_names(read_sales(spark, data_dir), test_from)
 
 
+def summary_with_placed_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary of finite values, with sales that lack a category placed by their name."""
+    sales = read_sales(spark, data_dir, finite_only=True)
+    return with_mean_margin(summarize_with_placed_sales(sales))
+
+
 def missing_margin_estimate(
     spark: SparkSession, data_dir: str, test_from: date = date(2024, 10, 1)
 ) -> DataFrame:

@@ -16,6 +16,8 @@ from tillroll.operators.ordering import numbered
 from tillroll.operators.summaries import with_mean_margin
 from tillroll.runtime.checkpoints import Measured
 
+Chart = Callable[[Measured], DataFrame]
+
 POINT_SCHEMA = "pos int, label string, series string, value double"
 
 # How a bar chart labels the sales that have no key.
@@ -89,7 +91,7 @@ def heatmap_points(cells: Measured) -> DataFrame:
 
 
 # The charts of a run, by the name each is published under.
-CHARTS: dict[str, Callable[[Measured], DataFrame]] = {
+CHARTS: dict[str, Chart] = {
     "total_sales_by_category": sales_by_category,
     "avg_profit_margin_by_category": margin_by_category,
     "total_quantity_by_region": quantity_by_region,

@@ -5,17 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.runtime.checkpoints import Measured
+from tillroll.runtime.checkpoints import Measured, measure
 from tillroll.runtime.session import shuffle_partitions
 
-# So many of the largest keys can be salted. Any other holds under half a percent of the rows,
-# and is left to the skew handling of adaptive query execution.
-MAX_HOT_KEYS = 200
-
 # Key sizes are estimated from this fraction of the rows, and from no fewer than these sightings.
 _ESTIMATE_FRACTION = 0.01
 _MIN_SIGHTINGS = 10
 
+# Broadcasting more keys than this takes longer than shuffling the rows that they would rule out.
+_SMALL_BATCH_ROWS = 1_000_000
+
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 
 
@@ -36,61 +35,82 @@ def join_lookup(
     ``how`` is inner, left, left_semi or left_anti. With ``null_safe``, null is a key like any
     other. ``key_source`` is a cheaper frame with the same keys as ``rows``, to size them up in.
     """
-    hot_keys = []
-    if not lookup.fits_broadcast:
-        hot_keys = find_hot_keys(rows if key_source is None else key_source, keys)
-    return join_salted(rows, lookup.join_side(), keys, hot_keys, how, null_safe=null_safe)
+    if how not in _LOOKUP_JOINS:
+        raise ValueError(f"a lookup cannot be joined with how={how!r}")
+
+    def join(left: DataFrame, right: DataFrame, on: Sequence[str], kind: str) -> DataFrame:
+        return join_null_safe(left, right, on, kind) if null_safe else left.join(right, [*on], kind)
+
+    sized_up = rows if key_source is None else key_source
+    hot_keys = [] if lookup.fits_broadcast else find_hot_keys(sized_up, keys)
+    if not hot_keys:
+        return join(rows, lookup.join_side(), keys, how)
+
+    spread, copied = _salted(rows, lookup.join_side(), keys, hot_keys)
+    if how in ("inner", "left"):
+        return join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+    # Spark would move a semi or anti join below the partitioning that balances it.
+    flagged = join(spread, copied.withColumn("_found", F.lit(True)), [*keys, "_salt"], "left")
+    wanted = flagged.where(F.col("_found").isNotNull() == (how == "left_semi"))
+    return wanted.select(*[name for name in flagged.columns if name in rows.columns])
+
+
+def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """An inner or left-sided join in which null equals null. The keys are those of ``left``."""
+    aliases = {key: f"_right_{key}" for key in keys}
+    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+
+
+def narrow_history(history: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """Leave out, without a shuffle, rows of a long history that share no ``key`` with a batch.
+
+    Files outside the batch's range of keys are skipped. One late row widens that range a lot, so
+    a small batch also broadcasts its keys. Rows that do not match may remain.
+    """
+    keys = measure(batch.select(key), low=F.min(key), high=F.max(key))
+    in_range = history.where(F.col(key).between(keys.metrics["low"], keys.metrics["high"]))
+    if keys.rows <= _SMALL_BATCH_ROWS and keys.fits_broadcast:
+        return in_range.join(keys.join_side(), key, "left_semi")
+    return in_range
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     """The hashes of the keys that would each fill more than one shuffle partition.
 
-    This is an estimate. It only decides where rows are joined, never which rows are.
+    There are always fewer of them than partitions. This is an estimate, which only decides where
+    rows are joined and never which rows are.
     """
+    partitions = shuffle_partitions(rows.sparkSession)
     hashes = rows.select(*keys).sample(_ESTIMATE_FRACTION, seed=0).select(F.xxhash64(*keys))
     counts = hashes.toDF("key").rollup("key").count()
-    largest = counts.orderBy(F.desc("count"), "key").take(MAX_HOT_KEYS + 1)
+    largest = counts.orderBy(F.desc("count"), "key").take(partitions + 1)
     if not largest:
         return []
     (_, total), *sightings = largest
-    fair_share = max(total / shuffle_partitions(rows.sparkSession), _MIN_SIGHTINGS)
+    fair_share = max(total / partitions, _MIN_SIGHTINGS)
     return [key for key, count in sightings if count > fair_share]
 
 
-def join_salted(
-    rows: DataFrame,
-    lookup: DataFrame,
-    keys: Sequence[str],
-    hot_keys: Sequence[int],
-    how: str = "inner",
-    *,
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join ``rows`` to a lookup, spreading the rows of ``hot_keys`` over all shuffle partitions.
+def _salted(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: Sequence[int]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides of a join, each row being sent to the partition that its ``_salt`` names.
 
-    The lookup rows of those keys are copied to each partition. Without hot keys this is a plain
-    join.
+    An ordinary key has one partition. The rows of a hot key are dealt out over all of them, and
+    its lookup row is copied to each. Hashing the salt instead would pile several shares on one.
     """
-    if how not in _LOOKUP_JOINS:
-        raise ValueError(f"a lookup cannot be joined with how={how!r}")
-    if hot_keys:
-        is_hot = F.xxhash64(*keys).isin(list(hot_keys))
-        salts = shuffle_partitions(rows.sparkSession)
-        # Unlike a random salt, the task number is the same when a lost task is run again; unlike
-        # a hash of the row, it also separates exact copies.
-        rows = rows.withColumn("_salt", F.when(is_hot, F.spark_partition_id() % salts).otherwise(0))
-        # Equal keys only hash alike if both sides give them the same type.
-        same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0)))
-        lookup = lookup.withColumns(same_types).withColumn("_salt", every_salt)
-        keys = [*keys, "_salt"]
-    if null_safe:
-        return join_null_safe(rows, lookup, keys, how).drop("_salt")
-    return rows.join(lookup, list(keys), how).drop("_salt")
-
-
-def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An inner or left-sided join in which null equals null. The keys are those of ``left``."""
-    aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
-    return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
+    partitions = shuffle_partitions(rows.sparkSession)
+    is_hot = F.xxhash64(*keys).isin(list(hot_keys))
+    home = F.pmod(F.xxhash64(*keys), F.lit(partitions)).cast("int")
+    # Unlike a random salt, the task number is the same when a lost task is run again; unlike
+    # a hash of the row, it also separates exact copies.
+    dealt = F.when(is_hot, (home + F.spark_partition_id()) % partitions).otherwise(home)
+    copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
+    # Equal keys only hash alike if both sides give them the same type.
+    same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
+    copied = lookup.withColumns(same_types).withColumn("_salt", F.explode(copies))
+    return (
+        rows.withColumn("_salt", dealt).repartitionById(partitions, "_salt"),
+        copied.repartitionById(partitions, "_salt"),
+    )

@@ -45,7 +45,9 @@ def running_sums(
 
     # Only a slice's first and last group can span slices: at most two rows per slice.
     carries = F.broadcast(_carries(sliced, list(amounts)))
-    return sliced.join(carries, ["_group", "_slice"], "left").select(*frame.columns, *sums)
+    others = [name for name in frame.columns if name not in amounts]
+    one_slice_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    return one_slice_per_task.join(carries, ["_group", "_slice"], "left").select(*others, *sums)
 
 
 def numbered(frame: DataFrame, order: Sequence[Column | str], name: str, at_most: int) -> DataFrame:

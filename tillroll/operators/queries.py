@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
-from tillroll.operators import charts, extracts, items, ranking, summaries
+from tillroll.operators import charts, extracts, items, ranking, summaries, versions
 from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import CANONICAL_COLUMNS
@@ -63,6 +63,12 @@ def summary_with_clean_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def summary_with_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The summary with each sale counted once, in the version that was delivered last."""
+    current = versions.with_corrections_applied(read_sales(spark, data_dir).drop("note"))
+    return summaries.with_mean_margin(summaries.tally(current))
+
+
 def all_feeds_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole business by category and region, pooled from five differently shaped feeds."""
     feeds = side_by_side(spark, *[partial(read_table, spark, data_dir, name) for name in FEEDS])
@@ -79,6 +85,11 @@ def top_five_products_by_region(spark: SparkSession, data_dir: str) -> DataFrame
     return ranking.best_products(product_region_totals(spark, data_dir))
 
 
+def top_five_close_calls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's fifth and sixth best seller, showing which lists hang on a tie or one sale."""
+    return ranking.close_calls(product_region_totals(spark, data_dir))
+
+
 def top_products_by_revenue(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     """The ``k`` products with the highest revenue in each category and region."""
     return ranking.highest_revenues(read_sales(spark, data_dir), k, summaries.CELL_KEYS)

@@ -68,6 +68,28 @@ def best_products(
     return top_k_per_group(totals, by, order, k).select(*by, "rank", *details)
 
 
+def close_calls(totals: DataFrame, k: int = TOP_FIVE) -> DataFrame:
+    """Per region with more than ``k`` products, the last one in its list and the first one out.
+
+    ``lead`` is the difference in their units. At 0, only the tie-break decided between them.
+    """
+    product = F.struct("product_id", "units_sold")
+    last_in, first_out = F.min_by(product, "rank"), F.max_by(product, "rank")
+    return (
+        best_products(totals, k + 1)
+        .where(F.col("rank") >= k)
+        .groupBy("region")
+        .agg(
+            last_in["product_id"].alias("last_in"),
+            first_out["product_id"].alias("first_out"),
+            (last_in["units_sold"] - first_out["units_sold"]).alias("lead"),
+            F.max("rank").alias("rank"),
+        )
+        .where(F.col("rank") > k)
+        .drop("rank")
+    )
+
+
 def highest_revenues(sales: DataFrame, k: int, by: Sequence[str]) -> DataFrame:
     """The ``k`` products of each group with the highest finite revenue, compared in cents."""
     product = ["product_id", "product_name"]

@@ -48,7 +48,6 @@ def summarize_mixed_folder(spark: SparkSession, folder: str, skipped_table: str)
     """
     layouts = read_layouts(list_files(spark, folder))
     Snapshot.latest(spark, skipped_table).overwrite(skipped_files(layouts))
-    log.info("read %d headers; skipped files are listed in %s", layouts.rows, skipped_table)
     return with_mean_margin(tally(read_mixed_sales([folder], layouts)))
 
 

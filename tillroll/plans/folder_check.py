@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.csv_text import HEADER_OK
-from tillroll.quality.files import find_redeliveries, quarantine_records, resolve_headers
+from tillroll.quality.files import quarantine_records, resolve_headers
+from tillroll.quality.redeliveries import find_cut_short, find_redeliveries
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sources.text_lines import read_lines
 
@@ -17,14 +18,15 @@ class FolderFindings(NamedTuple):
 
     unusable_files: int
     repeated_files: int
+    cut_short_files: int
     refused_records: int
 
 
 def check_folder(spark: SparkSession, folder: str, output: str) -> FolderFindings:
-    """Write ``headers``, ``deliveries`` and ``records`` below a new folder ``output``.
+    """Write ``headers``, ``deliveries``, ``cut_short`` and ``records`` below a new ``output``.
 
-    They say which column feeds which in every file, which files repeat another, and which
-    records are sound. The landing folder is read once and left as it is.
+    They say which column feeds which in every file, which files repeat another in whole or in
+    part, and which records are sound. The landing folder is read once and left as it is.
     """
     lines = read_lines(spark, folder)
 
@@ -38,6 +40,7 @@ def check_folder(spark: SparkSession, folder: str, output: str) -> FolderFinding
         spark,
         lambda: write_counting(resolve_headers(lines), "headers", F.col("status") != HEADER_OK),
         lambda: write_counting(find_redeliveries(lines), "deliveries", F.col("is_repeat")),
+        lambda: write_counting(find_cut_short(lines), "cut_short", F.lit(True)),
         lambda: quarantine_records(lines, posixpath.join(output, "records")).count(),
     )
     return FolderFindings(*findings)

@@ -61,6 +61,7 @@ def run_rollup(
     table: str | None,
     csv_folder: str | None,
     output_root: str,
+    mixed_headers: bool = False,
     summary_store: str = "summary_store",
     top_five_store: str = "top_five_store",
     open_store: OpenStore | None = None,
@@ -73,7 +74,7 @@ def run_rollup(
     category column raises before anything is written. A failed store write raises too, while a
     failed chart is only reported. Empty input changes nothing.
     """
-    source = read_first_available(standard_sources(spark, table, csv_folder))
+    source = read_first_available(standard_sources(spark, table, csv_folder, mixed_headers))
     rollup = roll_up(source.sales)
     results = {
         "summary": cell_summary(rollup.cells.frame),

@@ -6,39 +6,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_key
-from tillroll.operators.ranking import first_per_group
-from tillroll.runtime.checkpoints import Measured, pin
+from tillroll.operators.joins import narrow_history
+from tillroll.operators.versions import VERSION_ORDER, contested_sales, current_versions
+from tillroll.runtime.checkpoints import Measured
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import require_columns
 from tillroll.sinks.snapshots import Snapshot
 
-# The greatest version is current: that of the latest load, and within a load by these values.
-VERSION_ORDER = (
-    "loaded_at",
-    "quantity",
-    "total_amount",
-    "profit_margin",
-    "sold_at",
-    "region",
-    "category",
-    "product_id",
-    "product_name",
-)
-
-
-def current_versions(deliveries: DataFrame) -> DataFrame:
-    """One row per ``sale_id``. The choice does not depend on order or on repeated rows."""
-    others = [name for name in deliveries.columns if name not in ("sale_id", *VERSION_ORDER)]
-    order = [F.desc_nulls_last(name) for name in (*VERSION_ORDER, *others)]
-    return first_per_group(deliveries, ["sale_id"], order)
-
 
 class SaleVersions:
     """Current sales stored by the month of their load, with a side table for rows without an id.
 
     A batch rewrites its own months and those that hold an earlier version of one of its sales.
-    Of the rest of the history, only ids and load times are read. Most sales have a single
-    version, and those are copied from file to file without being shuffled.
+    Of the rest of the history, at most the ids and load times are read.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -57,7 +37,7 @@ class SaleVersions:
         side_table = Snapshot.latest(self.spark, self._without_id_path)
         contested, _ = side_by_side(
             self.spark,
-            lambda: _contested_sales(table.read(like=batch), identified),
+            lambda: _contested_with(table, identified),
             lambda: side_table.put_part(batch_id, without_id),
         )
 
@@ -65,7 +45,7 @@ class SaleVersions:
         load_times = identified.select("loaded_at").union(contested.frame.select("loaded_at"))
         months = table.parts_named(load_times.select(month))
         candidates = table.read(months, like=batch).unionByName(identified)
-        table.replace_parts(months, _settle(candidates, contested), month, batch_id)
+        table.replace_parts(months, current_versions(candidates, contested), month, batch_id)
         return True
 
     def read(self) -> DataFrame:
@@ -77,22 +57,12 @@ class SaleVersions:
         return Snapshot.latest(self.spark, self._without_id_path).read()
 
 
-def _contested_sales(stored: DataFrame, delivered: DataFrame) -> Measured:
+def _contested_with(table: Snapshot, delivered: DataFrame) -> Measured:
     """Each ``sale_id`` with several versions, and the ``loaded_at`` of the stored one, if any."""
+    stored = table.read(like=delivered)
+    if table.parts:
+        stored = narrow_history(stored, delivered, "sale_id")
     versions = stored.select("sale_id", "loaded_at").unionByName(
         delivered.select("sale_id"), allowMissingColumns=True
     )
-    counted = versions.groupBy("sale_id").agg(
-        F.count("*").alias("versions"), F.max("loaded_at").alias("loaded_at")
-    )
-    return pin(counted.where(F.col("versions") > 1).drop("versions"))
-
-
-def _settle(candidates: DataFrame, contested: Measured) -> DataFrame:
-    """The current versions. Contested sales are picked out first, unless there are too many."""
-    ids = contested.select("sale_id")
-    if not ids.fits_broadcast:
-        return current_versions(candidates)
-    single = candidates.join(ids.join_side(), "sale_id", "left_anti")
-    several = candidates.join(ids.join_side(), "sale_id", "left_semi")
-    return single.unionByName(current_versions(several)).select(*candidates.columns)
+    return contested_sales(versions, F.max("loaded_at").alias("loaded_at"))

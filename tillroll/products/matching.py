@@ -67,7 +67,9 @@ def _one_edit_matches(unmatched: DataFrame, known: DataFrame) -> DataFrame:
 
     Only names that differ in one letter share a variant, so the alphabet bounds every group.
     """
-    probes = pin(_variants(unmatched).withColumnRenamed("position", "typed_position"))
+    # Spark sizes tasks by the names, not knowing that each turns into dozens of variants.
+    spread = unmatched.repartition(unmatched.sparkSession.sparkContext.defaultParallelism, "name")
+    probes = pin(_variants(spread).withColumnRenamed("position", "typed_position"))
     filed = _variants(known)
     # Hardly any filed variant is asked for, and half of the hash is enough to tell.
     asked_for = probes.select("hash_a")

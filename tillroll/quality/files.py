@@ -1,7 +1,5 @@
 """Checks on delivered CSV files, given as ``lines(file_path, line_no, line_text)``."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +12,6 @@ from tillroll.functions.csv_text import (
     is_well_quoted,
 )
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.ordering import running_sums
 from tillroll.runtime.checkpoints import pin
 from tillroll.runtime.files import literal_path
 from tillroll.schema import COLUMN_RULES
@@ -86,42 +83,3 @@ def quarantine_records(lines: DataFrame, folder: str) -> DataFrame:
     judged.write.partitionBy("verdict").parquet(folder)
     written = lines.sparkSession.read.schema(judged.schema).parquet(literal_path(folder))
     return written.where(F.col("verdict") == "refused").drop("verdict")
-
-
-def find_redeliveries(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Per file, the first path and the number of deliveries of exactly the same content.
-
-    Files are only compared if they agree in the columns ``within``. A file's fingerprint is
-    combined from hashes of its numbered lines, so no task has to hold or sort a whole file.
-    """
-    file_keys = [*within, "file_path"]
-    as_numbered = _fingerprints(lines.withColumn("position", F.col("line_no")), file_keys)
-    hashed = pin(as_numbered, with_gaps=F.count_if(~F.col("gapless")))
-    files = hashed.frame
-
-    # Line numbers with gaps give the order but not the position, which must then be counted.
-    if hashed.metrics["with_gaps"]:
-        with_gaps = pin(files.where(~F.col("gapless")).select(*file_keys))
-        their_lines = join_lookup(lines, with_gaps, file_keys)
-        counted = running_sums(their_lines, ["line_no"], {"position": F.lit(1)}, file_keys)
-        files = files.where("gapless").unionByName(_fingerprints(counted, file_keys))
-
-    content = [*within, "line_count", "hash_a", "hash_b"]
-    originals = files.groupBy(*content).agg(
-        F.min("file_path").alias("original_path"), F.count("*").alias("deliveries")
-    )
-    is_repeat = F.col("file_path") != F.col("original_path")
-    return join_lookup(files, pin(originals), content).select(
-        *file_keys, "line_count", "original_path", "deliveries", is_repeat.alias("is_repeat")
-    )
-
-
-def _fingerprints(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    """A 128-bit fingerprint per file. Hashing the position keeps equal lines from cancelling."""
-    position = F.col("position").cast("bigint")
-    return lines.groupBy(*file_keys).agg(
-        F.count("*").alias("line_count"),
-        F.bit_xor(F.xxhash64(position, "line_text")).alias("hash_a"),
-        F.bit_xor(F.xxhash64(F.bitwise_not(position), "line_text")).alias("hash_b"),
-        ((F.min(position) == 1) & (F.max(position) == F.count("*"))).alias("gapless"),
-    )

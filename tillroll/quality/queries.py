@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from tillroll.quality.arrivals import check_daily_volumes, load_delays
 from tillroll.quality.coverage import audit_coverage
-from tillroll.quality.files import find_redeliveries, quarantine_records, resolve_headers
+from tillroll.quality.files import quarantine_records, resolve_headers
 from tillroll.quality.numbers import quarantine_numbers
 from tillroll.quality.outliers import price_outliers
 from tillroll.quality.profile import profile_columns
+from tillroll.quality.redeliveries import find_cut_short, find_redeliveries
 from tillroll.quality.repeats import gross_and_net_totals
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.sources.tables import read_sales, read_table
@@ -36,6 +37,11 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_redeliveries(raw.unionByName(branches), ["folder"])
 
 
+def cut_short_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw files that are only the beginning of another, whose sales they repeat."""
+    return find_cut_short(read_table(spark, data_dir, "raw_csv_lines"))
+
+
 def number_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every number of the text feed that its canonical type would lose or change."""
     feed = read_table(spark, data_dir, "text_sales")

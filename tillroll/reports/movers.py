@@ -53,10 +53,11 @@ def _prior_ranks(totals: DataFrame, leaders: Measured) -> DataFrame:
     marks = (
         join_lookup(month_before, leaders, _ENTRY_KEYS, "left_semi", null_safe=True)
         .groupBy(*_LIST_KEYS)
-        .agg(F.collect_list("standing").alias("marks"))
+        .agg(F.collect_list("standing").alias("marks"), F.max("standing.behind").alias("furthest"))
     )
     return (
         join_lookup(month_before, pin(marks), _LIST_KEYS, null_safe=True)
+        .where(F.col("standing.behind") <= F.col("furthest"))
         .select(*_LIST_KEYS, "standing", F.explode("marks").alias("mark"))
         .where(F.col("standing") <= F.col("mark"))
         .groupBy(*_LIST_KEYS, F.col("mark.product_id").alias("product_id"))

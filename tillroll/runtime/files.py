@@ -38,6 +38,10 @@ class Folder:
         matches = self._glob(pattern)
         return matches[-1].getPath().getName() if len(matches) else None
 
+    def size_in_bytes(self, name: str) -> int:
+        """The size of an entry with everything below it."""
+        return self._fs.getContentSummary(self._hadoop_path(self.child(name))).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._fs.open(self._hadoop_path(self.child(name)))

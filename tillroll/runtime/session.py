@@ -1,4 +1,4 @@
-"""A Spark session for command-line runs. Library functions accept any session."""
+"""Spark sessions for command-line runs and streams. Library functions accept any session."""
 
 from collections.abc import Mapping
 
@@ -6,21 +6,24 @@ from pyspark.sql import SparkSession
 
 _STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
-# None of these changes a result.
+# None of these settings changes a result.
+STREAM_SETTINGS = {
+    # Live product totals grow with the product range, so they are kept off the heap.
+    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # With one class loader, generated code is compiled once rather than once per stream.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 RECOMMENDED_SETTINGS = {
+    **STREAM_SETTINGS,
     # Split a skewed join partition even if that costs a further shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Keep one sketch per cell in memory instead of sorting all sales by cell.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096",
-    # Live product totals grow with the product range, so they are kept off the heap.
-    "spark.sql.streaming.stateStore.providerClass": _STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A stream checkpoints a frame in every batch, which would otherwise pile up.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Noting the Python line behind every expression takes longer than planning the query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
-    # With one class loader, generated code is compiled once rather than once per stream.
-    "spark.sql.artifact.isolation.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
@@ -34,6 +37,20 @@ def build_session(
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
+    """A session like ``spark`` whose streams keep their state in so many partitions.
+
+    A stream takes that number from its session when it first starts, and saves every partition
+    in every batch. A session of its own lets it differ from that of the batch jobs beside it.
+    """
+    session = spark.newSession()
+    changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
+    for name, value in {**changed_since_start, **STREAM_SETTINGS}.items():
+        session.conf.set(name, value)
+    session.conf.set("spark.sql.shuffle.partitions", state_partitions)
+    return session
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

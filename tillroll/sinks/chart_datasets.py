@@ -2,7 +2,7 @@
 
 import logging
 import posixpath
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.functions.columns import empty_frame
-from tillroll.operators.charts import CHARTS, POINT_SCHEMA
+from tillroll.operators.charts import CHARTS, POINT_SCHEMA, Chart
 from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.snapshots import Snapshot
@@ -29,7 +29,7 @@ class ChartOutcome:
 
 
 def write_charts(
-    cells: Measured, output_root: str, charts: Mapping[str, Callable[[Measured], DataFrame]] = CHARTS
+    cells: Measured, output_root: str, charts: Mapping[str, Chart] = CHARTS
 ) -> list[ChartOutcome]:
     """Replace each chart's dataset. A chart without points, or that fails, keeps its old one.
 

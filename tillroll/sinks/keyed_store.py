@@ -9,6 +9,8 @@ from tillroll.operators.items import pin_checked
 from tillroll.runtime.checkpoints import Measured
 from tillroll.sinks.snapshots import Snapshot
 
+_BYTES_PER_FILE = 32 * 1024 * 1024
+
 
 class ItemStore(Protocol):
     """What publishing jobs need from a store."""
@@ -50,11 +52,13 @@ class TableStore:
             snapshot = self._latest()
             stored = snapshot.read(like=new.frame)
             kept = stored.join(outdated_keys, outdated_keys.columns, "left_anti")
-            self._write(snapshot, new.frame.unionByName(kept, allowMissingColumns=True))
+            # Left alone, every upsert would add a file. Streams ignore a rebalance hint.
+            files = (snapshot.size_in_bytes() + new.size_in_bytes) // _BYTES_PER_FILE + 1
+            items = new.frame.unionByName(kept, allowMissingColumns=True)
+            self._write(snapshot, items.coalesce(files))
 
     def _write(self, snapshot: Snapshot, items: DataFrame) -> None:
-        # Without rebalancing, every upsert would add to the number of files.
-        snapshot.overwrite(items.hint("rebalance"))
+        snapshot.overwrite(items)
 
     def _latest(self) -> Snapshot:
         return Snapshot.latest(self.spark, self.path)

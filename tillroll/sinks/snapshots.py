@@ -67,6 +67,11 @@ class Snapshot:
             return empty_frame(self.spark, schema)
         return self.spark.read.schema(schema).parquet(*folders)
 
+    def size_in_bytes(self) -> int:
+        """The size of this version's files."""
+        table = Folder(self.spark, self.path)
+        return sum(map(table.size_in_bytes, self.parts.values()))
+
     def declare(self, schema: StructType) -> Self:
         """Create the table without rows if it is new, so that it is readable from the start."""
         return self if self.version else self._commit(schema, {}, None)

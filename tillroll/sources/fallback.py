@@ -12,6 +12,7 @@ from tillroll.errors import NoReadableSourceError
 from tillroll.operators.normalize import normalize_sales
 from tillroll.sources.csv_folder import read_csv_text
 from tillroll.sources.csv_types import with_inferred_types
+from tillroll.sources.mixed_csv import read_mixed_folder
 
 log = logging.getLogger(__name__)
 
@@ -35,15 +36,20 @@ class SalesInput:
 
 
 def standard_sources(
-    spark: SparkSession, table: str | None, csv_folder: str | None
+    spark: SparkSession, table: str | None, csv_folder: str | None, mixed_headers: bool = False
 ) -> list[Source]:
-    """The catalog table, then the CSV folder as text, then the CSV folder with inferred types."""
+    """The catalog table, then the CSV folder as text, then the CSV folder with inferred types.
+
+    With ``mixed_headers`` the folder's files need not share a header, and each is read by its own.
+    """
 
     def csv_text() -> DataFrame:
         return read_csv_text(spark, csv_folder)
 
     sources = [Source("catalog", lambda: spark.table(table))] if table else []
-    if csv_folder:
+    if csv_folder and mixed_headers:
+        sources.append(Source("csv_mixed", lambda: read_mixed_folder(spark, csv_folder)))
+    elif csv_folder:
         sources.append(Source("csv_text", csv_text, finite_only=True))
         sources.append(Source("csv_typed", lambda: with_inferred_types(csv_text()), True))
     return sources

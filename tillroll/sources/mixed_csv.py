@@ -6,6 +6,7 @@ values through its file's layout. The plan is the same for ten headers as for te
 """
 
 import io
+import logging
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
@@ -21,6 +22,16 @@ from tillroll.runtime.files import literal_path, task_file_system
 from tillroll.schema import CANONICAL_COLUMNS, CATEGORY, COLUMN_RULES, PROFIT
 from tillroll.sources.csv_folder import CSV_OPTIONS, relative_path, text_schema
 
+log = logging.getLogger(__name__)
+
+
+def read_mixed_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical sales, with ``file_path``, from all usable files below ``folder``."""
+    layouts = read_layouts(list_files(spark, folder))
+    if layouts.metrics["skipped"] == layouts.rows:
+        raise FileNotFoundError(f"no file below {folder} has a usable header")
+    return read_mixed_sales([folder], layouts)
+
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """``file_uri`` and relative ``file_path`` of each non-empty file. No file is opened."""
@@ -48,7 +59,14 @@ def read_layouts(files: DataFrame) -> Measured:
         (margin_source == PROFIT).alias("margin_is_profit"),
         *[position.alias(f"{name}_at") for name, position in positions.items()],
     )
-    return pin(layouts, widest=F.max("width"))
+    skipped_path = F.when(F.col("status") != HEADER_OK, F.col("file_path"))
+    pinned = pin(
+        layouts, widest=F.max("width"), skipped=F.count(skipped_path), first=F.min(skipped_path)
+    )
+    if skipped := pinned.metrics["skipped"]:
+        message = "skipping %d of %d files for their header, such as %s"
+        log.warning(message, skipped, pinned.rows, pinned.metrics["first"])
+    return pinned
 
 
 def skipped_files(layouts: Measured) -> DataFrame:

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.columns import row_hash
+from tillroll.operators.joins import narrow_history
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import first_per_group
 from tillroll.quality.repeats import DELIVERY_IDENTITY
-from tillroll.runtime.checkpoints import measure
 from tillroll.schema import CANONICAL_COLUMNS, require_columns
 from tillroll.sinks.snapshots import Snapshot
 
@@ -58,23 +58,9 @@ def first_deliveries(feed: DataFrame, table: str, checkpoint: str) -> DataStream
         rows = batch.withColumns(hashes)
         unseen = first_per_group(rows.where(has_id), _COPY_KEYS, _COPY_KEYS)
         if snapshot.parts:
-            # Neither side repeats a key, so this join has no hot one.
-            unseen = unseen.join(_rival_keys(snapshot.read(), batch), _COPY_KEYS, "left_anti")
+            passed = narrow_history(snapshot.read().select(*_COPY_KEYS), batch, "sale_id")
+            # Neither side repeats a key, so none is hot, and the batch is already sorted by them.
+            unseen = unseen.join(passed.hint("merge"), _COPY_KEYS, "left_anti")
         snapshot.put_part(part, rows.where(~has_id).hint("rebalance").unionByName(unseen))
 
     return deliveries.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
-
-
-def _rival_keys(passed: DataFrame, batch: DataFrame) -> DataFrame:
-    """The keys of passed rows that the batch may repeat.
-
-    Files outside the batch's range of ids are skipped. One late row widens that range a lot, so
-    a small batch also broadcasts its ids rather than have all keys in the range shuffled.
-    """
-    sale_id = F.col("sale_id")
-    ids = measure(batch.select(sale_id), low=F.min(sale_id), high=F.max(sale_id))
-    rivals = passed.where(sale_id.between(ids.metrics["low"], ids.metrics["high"]))
-    if ids.fits_broadcast:
-        rivals = rivals.join(ids.join_side(), "sale_id", "left_semi")
-    # The batch is already sorted by these keys.
-    return rivals.select(*_COPY_KEYS).hint("merge")

@@ -22,6 +22,9 @@ from tillroll.sinks.snapshots import Snapshot
 
 ALLOWED_DELAY = timedelta(hours=72)
 
+# Enough for the summary and the daily totals, which keep a row per cell or day at any scale.
+SMALL_STATE_PARTITIONS = 4
+
 _DAY_KEYS = ("sale_day", "region")
 
 
