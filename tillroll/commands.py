@@ -44,9 +44,7 @@ def rollup(spark: SparkSession, options: Namespace) -> int:
         top_five_store=options.top_five_store,
         open_store=_stores(spark, options),
     )
-    print(f"source: {report.source}")
-    for output, rows, units in report.counts:
-        print(f"{output}: {rows} rows" + ("" if units is None else f", {units} units"))
+    print(f"source: {report.source}", *report.counts, sep="\n")
     return NEEDS_ATTENTION if report.chart_failures else OK
 
 

@@ -30,6 +30,10 @@ class OutputCount(NamedTuple):
     row_count: int
     units: int | None
 
+    def __str__(self) -> str:
+        units = "" if self.units is None else f", {self.units} units"
+        return f"{self.output}: {self.row_count} rows{units}"
+
 
 @dataclass(frozen=True)
 class Preview:
@@ -94,8 +98,7 @@ def run_rollup(
 
     chart_counts = [OutputCount(chart.name, chart.rows, None) for chart in charts]
     counts = [*result_counts(rollup), *store_counts, *chart_counts]
-    for count in counts:
-        log.info("%s: %d rows, %s units", *count)
+    log.info("finished with %s", "; ".join(map(str, counts)))
     chart_failures = {chart.name: chart.error for chart in charts if chart.error}
     return RollupReport(source.source, source.failures, results, previews, counts, chart_failures)
 
