@@ -2,12 +2,16 @@
 
 import math
 from collections.abc import Iterable, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import duckdb
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillroll.registry import Query
+from tillroll.sql_files import equivalent_sql
+
 
 def rows_of(frame: DataFrame) -> list[tuple]:
     """The rows of a small frame as plain tuples."""
@@ -52,6 +56,23 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str | Path) -> None
     assert_rows(frame, zip(*[column.to_pylist() for column in expected.columns]))
 
 
+def assert_all_match_sql(spark: SparkSession, queries: Iterable[Query], data_dir: str) -> None:
+    """Each query matches the SQL beside it. Several run at once, and all failures are reported."""
+
+    def failure_of(query: Query) -> Exception | None:
+        try:
+            assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+        except Exception as error:
+            error.add_note(f"in query {query.__name__}")
+            return error
+        return None
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        failures = [error for error in pool.map(failure_of, queries) if error]
+    if failures:
+        raise ExceptionGroup("queries differ from their SQL", failures)
+
+
 def _same(found, wanted) -> bool:
     if isinstance(found, (list, tuple)) and isinstance(wanted, (list, tuple)):
         return len(found) == len(wanted) and all(map(_same, found, wanted))

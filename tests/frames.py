@@ -1,6 +1,7 @@
 """Small frames for tests. All rows are made up."""
 
 import math
+import re
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import redirect_stdout
 from datetime import datetime
@@ -66,3 +67,8 @@ def plan_of(result: DataFrame) -> str:
     with redirect_stdout(StringIO()) as text:
         result.explain("formatted")
     return text.getvalue()
+
+
+def steps_of(result: DataFrame) -> list[str]:
+    """The names of the physical plan's operators, from the scans upward."""
+    return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)

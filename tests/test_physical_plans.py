@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from tests.frames import plan_of
+from tests.frames import plan_of, steps_of
 from tillroll.operators import queries as operators
 from tillroll.reports import queries as reports
 
@@ -13,10 +13,6 @@ def columns_read(plan):
     return set(re.findall(r"(\w+):", re.search(r"ReadSchema: struct<(.*)>", plan)[1]))
 
 
-def steps(plan):
-    return re.findall(r"^\(\d+\) (\w+)", plan, re.MULTILINE)
-
-
 @pytest.mark.parametrize(
     ("query", "shuffles"),
     [
@@ -29,7 +25,7 @@ def steps(plan):
     ],
 )
 def test_one_scan_few_shuffles_and_no_python(spark, data_dir, query, shuffles):
-    planned = steps(plan_of(query(spark, data_dir)))
+    planned = steps_of(query(spark, data_dir))
     assert (planned.count("Scan"), planned.count("Exchange")) == (1, shuffles)
     assert not any("Python" in step for step in planned)
 
@@ -45,5 +41,5 @@ def test_filters_pass_through_normalisation_into_the_scan(spark, data_dir):
 
 
 def test_each_task_cuts_a_ranking_before_it_is_shuffled_by_region(spark, data_dir):
-    planned = " ".join(steps(plan_of(operators.top_five_products_by_region(spark, data_dir))))
+    planned = " ".join(steps_of(operators.top_five_products_by_region(spark, data_dir)))
     assert "HashAggregate Exchange HashAggregate Sort WindowGroupLimit Exchange" in planned

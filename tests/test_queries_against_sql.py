@@ -1,28 +1,37 @@
-"""Every ready-made query with an exact result agrees with its independent SQL statement."""
+"""Every ready-made query with an exact result agrees with its independent SQL statement.
+
+A query on small tables leaves most cores idle, so those of a package are compared side by side.
+"""
+
+from collections import defaultdict
 
 import pytest
 
-from tests.compare import assert_matches_sql
+from tests.compare import assert_all_match_sql
 from tillroll.registry import ready_made_queries
 from tillroll.sql_files import equivalent_sql
 
-EXACT_QUERIES = [query for query in ready_made_queries().values() if equivalent_sql(query)]
 OPEN_QUERIES = [query for query in ready_made_queries().values() if not equivalent_sql(query)]
+EXACT_QUERIES = defaultdict(list)
+for exact_query in filter(equivalent_sql, ready_made_queries().values()):
+    EXACT_QUERIES[exact_query.__module__].append(exact_query)
+
+
+@pytest.fixture(params=EXACT_QUERIES)
+def queries(request):
+    return EXACT_QUERIES[request.param]
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_query_matches_sql_on_sample_tables(spark, data_dir, query):
-    assert_matches_sql(query(spark, data_dir), equivalent_sql(query), data_dir)
+def test_queries_match_sql_on_sample_tables(spark, data_dir, queries):
+    assert_all_match_sql(spark, queries, data_dir)
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_query_matches_sql_on_awkward_tables(spark, as_if_large, awkward_dir, query):
-    assert_matches_sql(query(spark, awkward_dir), equivalent_sql(query), awkward_dir)
+def test_queries_match_sql_on_awkward_tables(spark, any_size, awkward_dir, queries):
+    assert_all_match_sql(spark, queries, awkward_dir)
 
 
-@pytest.mark.parametrize("query", EXACT_QUERIES)
-def test_query_matches_sql_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), equivalent_sql(query), empty_dir)
+def test_queries_match_sql_on_empty_tables(spark, empty_dir, queries):
+    assert_all_match_sql(spark, queries, empty_dir)
 
 
 @pytest.mark.parametrize("query", OPEN_QUERIES)

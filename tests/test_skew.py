@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, values_of
-from tests.frames import frame, plan_of
+from tests.frames import frame, plan_of, steps_of
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import find_hot_keys, join_lookup
 from tillroll.operators.ordering import running_sums
@@ -45,6 +45,7 @@ def test_a_salted_join_equals_a_plain_one(as_if_large, skewed, how, null_safe):
     plain = skewed.join(lookup, same_key, how).drop(lookup.key)
     salted = join_lookup(skewed, pin(lookup), ["key"], how, null_safe=null_safe)
     assert "_salt" in plan_of(salted) and "Broadcast" not in plan_of(salted)
+    assert steps_of(salted).count("Exchange") == 2
 
     def digest(result):
         return rows_of(result.agg(F.count("*"), F.bit_xor(F.xxhash64(*plain.columns))))

@@ -16,6 +16,7 @@ _MIN_SIGHTINGS = 10
 _SMALL_BATCH_ROWS = 1_000_000
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
+_SALT = "_salt"
 
 
 def join_lookup(
@@ -37,10 +38,7 @@ def join_lookup(
     """
     if how not in _LOOKUP_JOINS:
         raise ValueError(f"a lookup cannot be joined with how={how!r}")
-
-    def join(left: DataFrame, right: DataFrame, on: Sequence[str], kind: str) -> DataFrame:
-        return join_null_safe(left, right, on, kind) if null_safe else left.join(right, [*on], kind)
-
+    join = join_null_safe if null_safe else _join_plain
     sized_up = rows if key_source is None else key_source
     hot_keys = [] if lookup.fits_broadcast else find_hot_keys(sized_up, keys)
     if not hot_keys:
@@ -48,9 +46,9 @@ def join_lookup(
 
     spread, copied = _salted(rows, lookup.join_side(), keys, hot_keys)
     if how in ("inner", "left"):
-        return join(spread, copied, [*keys, "_salt"], how).drop("_salt")
+        return join(spread, copied, [*keys, _SALT], how).drop(_SALT)
     # Spark would move a semi or anti join below the partitioning that balances it.
-    flagged = join(spread, copied.withColumn("_found", F.lit(True)), [*keys, "_salt"], "left")
+    flagged = join(spread, copied.withColumn("_found", F.lit(True)), [*keys, _SALT], "left")
     wanted = flagged.where(F.col("_found").isNotNull() == (how == "left_semi"))
     return wanted.select(*[name for name in flagged.columns if name in rows.columns])
 
@@ -58,7 +56,11 @@ def join_lookup(
 def join_null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """An inner or left-sided join in which null equals null. The keys are those of ``left``."""
     aliases = {key: f"_right_{key}" for key in keys}
-    same_key = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    # Only a plain comparison lets Spark see that both sides are already partitioned by the salt.
+    same_key = [
+        F.col(key) == F.col(alias) if key == _SALT else F.col(key).eqNullSafe(F.col(alias))
+        for key, alias in aliases.items()
+    ]
     return left.join(right.withColumnsRenamed(aliases), same_key, how).drop(*aliases.values())
 
 
@@ -92,13 +94,18 @@ def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
     return [key for key, count in sightings if count > fair_share]
 
 
+def _join_plain(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    return left.join(right, list(keys), how)
+
+
 def _salted(
     rows: DataFrame, lookup: DataFrame, keys: Sequence[str], hot_keys: Sequence[int]
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides of a join, each row being sent to the partition that its ``_salt`` names.
+    """Both sides of a join, each row being sent to the partition that its salt names.
 
-    An ordinary key has one partition. The rows of a hot key are dealt out over all of them, and
-    its lookup row is copied to each. Hashing the salt instead would pile several shares on one.
+    An ordinary key has one partition. The tasks that hold a hot key deal their shares of it out
+    over all partitions, and its lookup row is copied to each. Hashing the salt instead would
+    pile several shares on one.
     """
     partitions = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*keys).isin(list(hot_keys))
@@ -109,8 +116,8 @@ def _salted(
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
     # Equal keys only hash alike if both sides give them the same type.
     same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
-    copied = lookup.withColumns(same_types).withColumn("_salt", F.explode(copies))
+    copied = lookup.withColumns(same_types).withColumn(_SALT, F.explode(copies))
     return (
-        rows.withColumn("_salt", dealt).repartitionById(partitions, "_salt"),
-        copied.repartitionById(partitions, "_salt"),
+        rows.withColumn(_SALT, dealt).repartitionById(partitions, _SALT),
+        copied.repartitionById(partitions, _SALT),
     )
