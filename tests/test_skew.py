@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, values_of
-from tests.frames import frame, plan_of, steps_of
+from tests.frames import column, frame, plan_of, steps_of
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import find_hot_keys, join_lookup
+from tillroll.operators.joins import find_hot_keys, join_lookup, narrow_history
+from tillroll.operators.key_filter import split_by_keys
 from tillroll.operators.ordering import running_sums
-from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING, pin
 
 ROWS = 60_000
 
@@ -63,6 +64,24 @@ def test_a_lookup_cannot_be_the_outer_side(spark, skewed):
         join_lookup(skewed, pin(spark.range(1).toDF("key")), ["key"], "full")
 
 
+@pytest.mark.parametrize(("limit", "most_kept"), [(10**6, 1000), (8000, 3000), (500, ROWS)])
+def test_a_split_never_rules_out_a_wanted_row_however_tight_the_limit(
+    spark, configure, limit, most_kept
+):
+    configure({BROADCAST_LIMIT_SETTING: str(limit)})
+    split = split_by_keys(spark.range(ROWS), pin(spark.range(0, ROWS, 60)))
+    possible, ruled_out = (values_of(side, "id") for side in split)
+    assert sorted(possible + ruled_out) == list(range(ROWS))
+    assert set(range(0, ROWS, 60)) <= set(possible) and len(possible) <= most_kept
+
+
+@pytest.mark.parametrize("batch", [[7, None, 40, 40], [None], []])
+def test_narrowing_keeps_all_history_that_a_batch_refers_to(spark, any_size, batch):
+    narrowed = values_of(narrow_history(spark.range(99).toDF("x"), column("long", batch), "x"), "x")
+    assert set(batch) - {None} <= set(narrowed) <= set(range(7, 41))
+    assert len(narrowed) == len(set(narrowed))
+
+
 @pytest.mark.parametrize("by", [[], ["g"]])
 def test_running_sums_agree_with_a_loop(any_size, by):
     draw = random.Random(1)

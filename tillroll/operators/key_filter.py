@@ -1,0 +1,50 @@
+"""Picking the few rows with certain keys out of many, without shuffling the many.
+
+The keys are broadcast while they fit. Beyond that a Bloom filter stands in for them: a table of
+64-bit words as large as a broadcast may be, in which every key sets two bits of one word.
+"""
+
+from collections.abc import Sequence
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.runtime.checkpoints import BYTES_PER_FIELD, Measured, broadcast_limit
+
+# A filter with this many keys per word lets through two in five other rows, and no longer pays.
+_MAX_KEYS_PER_WORD = 32
+
+
+class Split(NamedTuple):
+    """All rows with one of the keys and perhaps some more, and the rows that surely have none."""
+
+    possible: DataFrame
+    ruled_out: DataFrame
+
+
+def split_by_keys(rows: DataFrame, keys: Measured) -> Split:
+    """Split ``rows`` by ``keys``, whose columns they have under the same names and types."""
+    names = keys.frame.columns
+    words = broadcast_limit(rows.sparkSession) // (2 * BYTES_PER_FIELD)
+    if keys.fits_broadcast:
+        side, matches = keys.join_side(), names
+    elif keys.rows <= words * _MAX_KEYS_PER_WORD:
+        word, bits = _place_in_filter(names, words)
+        # One row per word keeps this within the limit.
+        side = F.broadcast(keys.frame.groupBy(word).agg(F.bit_or(bits)).toDF("_word", "_bits"))
+        matches = (word == F.col("_word")) & (bits.bitwiseAND(F.col("_bits")) == bits)
+    else:
+        return Split(rows, rows.limit(0))
+    return Split(rows.join(side, matches, "left_semi"), rows.join(side, matches, "left_anti"))
+
+
+def _place_in_filter(names: Sequence[str], words: int) -> tuple[Column, Column]:
+    """The word of a key and its bits in that word, all cut from one hash."""
+    hashed = F.xxhash64(*names)
+
+    def bit_named_from(offset: int) -> Column:
+        position = F.shiftright(hashed, offset).bitwiseAND(63).cast("int")
+        return F.call_function("shiftleft", F.lit(1).cast("bigint"), position)
+
+    return F.shiftrightunsigned(hashed, 12) % words, bit_named_from(0).bitwiseOR(bit_named_from(6))

@@ -7,6 +7,7 @@ rows have to be shuffled and compared.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.key_filter import split_by_keys
 from tillroll.operators.ranking import first_per_group
 from tillroll.runtime.checkpoints import Measured, pin
 
@@ -34,11 +35,7 @@ def current_versions(deliveries: DataFrame, contested: Measured) -> DataFrame:
     """One row per ``sale_id``. The choice does not depend on order or on repeated rows."""
     others = [name for name in deliveries.columns if name not in ("sale_id", *VERSION_ORDER)]
     order = [F.desc_nulls_last(name) for name in (*VERSION_ORDER, *others)]
-    ids = contested.select("sale_id")
-    if not ids.fits_broadcast:
-        return first_per_group(deliveries, ["sale_id"], order)
-    single = deliveries.join(ids.join_side(), "sale_id", "left_anti")
-    several = deliveries.join(ids.join_side(), "sale_id", "left_semi")
+    several, single = split_by_keys(deliveries, contested.select("sale_id"))
     winners = first_per_group(several, ["sale_id"], order)
     return single.unionByName(winners).select(*deliveries.columns)
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import is_filled
 from tillroll.operators.joins import join_lookup
+from tillroll.operators.key_filter import split_by_keys
 from tillroll.runtime.checkpoints import checkpoint, pin
 from tillroll.runtime.parallel import side_by_side
 
@@ -68,13 +69,10 @@ def _one_edit_matches(unmatched: DataFrame, known: DataFrame) -> DataFrame:
     Only names that differ in one letter share a variant, so the alphabet bounds every group.
     """
     # Spark sizes tasks by the names, not knowing that each turns into dozens of variants.
-    spread = unmatched.repartition(unmatched.sparkSession.sparkContext.defaultParallelism, "name")
+    spread = unmatched.repartition(unmatched.sparkSession.sparkContext.defaultParallelism)
     probes = pin(_variants(spread).withColumnRenamed("position", "typed_position"))
-    filed = _variants(known)
     # Hardly any filed variant is asked for, and half of the hash is enough to tell.
-    asked_for = probes.select("hash_a")
-    if asked_for.fits_broadcast:
-        filed = filed.join(asked_for.join_side(), "hash_a", "left_semi")
+    filed = split_by_keys(_variants(known), probes.select("hash_a")).possible
 
     best = F.min("product").alias("product")
     entries = filed.repartition(*_VARIANT_KEYS).groupBy(*_VARIANT_KEYS, "position").agg(best)

@@ -7,7 +7,7 @@ from tillroll.functions.keys import is_filled
 from tillroll.functions.numbers import is_finite
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ordering import running_sums
-from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.checkpoints import checkpoint, pin
 
 
 def price_outliers(sales: DataFrame, factor: float = 10, min_rows: int = 5) -> DataFrame:
@@ -21,29 +21,28 @@ def price_outliers(sales: DataFrame, factor: float = 10, min_rows: int = 5) -> D
         is_filled("product_id") & (quantity > 0) & (amount > 0) & is_finite(amount)
     ).withColumn("unit_price", F.try_divide(amount, quantity))
 
-    def is_far(price: str) -> Column:
-        median = F.col("median_price")
-        return (F.col(price) > median * factor) | (F.col(price) < median / factor)
+    def is_far(price: str, usual: str) -> Column:
+        return (F.col(price) > F.col(usual) * factor) | (F.col(price) < F.col(usual) / factor)
 
-    # Most products have no outlier, which their extremes reveal before any sale is joined.
-    suspects = (
-        _price_statistics(priced)
-        .where((F.col("product_rows") >= min_rows) & (is_far("lowest") | is_far("highest")))
-        .drop("lowest", "highest")
+    prices = checkpoint(priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("rows")))
+    spans = prices.groupBy("product_id").agg(
+        F.sum("rows").alias("product_rows"),
+        F.min("unit_price").alias("lowest"),
+        F.max("unit_price").alias("highest"),
     )
-    return join_lookup(priced, pin(suspects), ["product_id"]).where(is_far("unit_price"))
+    # A median lies between the extremes, so most products are cleared without finding theirs.
+    is_wide = is_far("highest", "lowest") | is_far("lowest", "highest")
+    suspects = spans.where((F.col("product_rows") >= min_rows) & is_wide).drop("lowest", "highest")
+    medians = _medians(join_lookup(prices, pin(suspects), ["product_id"]))
+    judged = join_lookup(priced, pin(medians), ["product_id"])
+    return judged.where(is_far("unit_price", "median_price"))
 
 
-def _price_statistics(priced: DataFrame) -> DataFrame:
-    """Count, extremes and exact median per product, from a running count over distinct prices."""
-    prices = priced.groupBy("product_id", "unit_price").agg(F.count("*").alias("rows"))
+def _medians(prices: DataFrame) -> DataFrame:
+    """The exact ``median_price`` per product, from a running count over its distinct prices."""
     counted = running_sums(prices, ["unit_price"], {"up_to": F.col("rows")}, ["product_id"])
-    up_to, total = F.col("up_to"), F.col("up_to_total")
+    up_to, total = F.col("up_to"), F.col("product_rows")
     lower_middle = F.min(F.when(up_to * 2 >= total, F.col("unit_price")))
     upper_middle = F.min(F.when(up_to * 2 > total, F.col("unit_price")))
-    return counted.groupBy("product_id").agg(
-        ((lower_middle + upper_middle) / 2).alias("median_price"),
-        F.sum("rows").alias("product_rows"),
-        F.min("unit_price").alias("lowest"),
-        F.max("unit_price").alias("highest"),
-    )
+    median = ((lower_middle + upper_middle) / 2).alias("median_price")
+    return counted.groupBy("product_id", "product_rows").agg(median)

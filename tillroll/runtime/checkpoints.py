@@ -21,7 +21,9 @@ DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 # Up to this measured size, one task is done with a frame sooner than a shuffle could start.
 ONE_TASK_BYTES = 1024 * 1024
 
-_BYTES_PER_FIELD = 16
+# What a value is counted as, besides its content if it has no fixed width.
+BYTES_PER_FIELD = 16
+
 _FLAT_TYPES = (T.StringType, T.BinaryType)
 
 
@@ -64,7 +66,7 @@ class Measured:
     @property
     def fits_broadcast(self) -> bool:
         """Whether every executor can safely hold a copy."""
-        return self.size_in_bytes <= self._memory_limit()
+        return self.size_in_bytes <= broadcast_limit(self.frame.sparkSession)
 
     def select(self, *names: str, **renamed: str) -> Self:
         """Some of the columns, with their share of the size. ``new="old"`` renames one."""
@@ -81,12 +83,14 @@ class Measured:
         """
         if self.fits_broadcast:
             return F.broadcast(self.frame)
-        share = self.size_in_bytes / shuffle_partitions(self.frame.sparkSession)
-        return self.frame.hint("shuffle_hash" if share <= self._memory_limit() else "merge")
+        spark = self.frame.sparkSession
+        share = self.size_in_bytes / shuffle_partitions(spark)
+        return self.frame.hint("shuffle_hash" if share <= broadcast_limit(spark) else "merge")
+
 
-    def _memory_limit(self) -> int:
-        conf = self.frame.sparkSession.conf
-        return int(conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a task hold of one side of a join."""
+    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
 def measure(frame: DataFrame, **metrics: Column) -> Measured:
@@ -117,7 +121,7 @@ def _measurements(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Colum
 def _measured(frame: DataFrame, found: dict[str, Any]) -> Measured:
     rows = found.pop("_rows")
     column_bytes = {
-        name: rows * _BYTES_PER_FIELD + (found.pop(f"_bytes_{name}", None) or 0)
+        name: rows * BYTES_PER_FIELD + (found.pop(f"_bytes_{name}", None) or 0)
         for name in frame.columns
     }
     return Measured(frame, rows, column_bytes, found)

@@ -56,11 +56,7 @@ class ServiceStore:
 
     def _put_partition(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         with closing(self.open_writer()) as writer:
-            for batch in batches:
-                items = [
-                    {name: value for name, value in row.items() if value is not None}
-                    for row in batch.to_pylist()
-                ]
+            for items in map(_as_items, batches):
                 for start in range(0, len(items), self.batch_size):
                     self._put_until_accepted(writer, items[start : start + self.batch_size])
         return iter(())
@@ -76,3 +72,18 @@ class ServiceStore:
         if refused:
             key = {name: refused[0][name] for name in self.keys}
             raise StoreWriteError(f"item {key} was refused {self.max_attempts} times")
+
+
+def _as_items(batch: pa.RecordBatch) -> list[Item]:
+    names = batch.column_names
+    return [
+        {name: value for name, value in zip(names, row) if value is not None}
+        for row in zip(*map(_python_values, batch.columns))
+    ]
+
+
+def _python_values(column: pa.Array) -> list:
+    """NumPy converts text and decimals several times faster, but would turn other nulls to NaN."""
+    if pa.types.is_string(column.type) or pa.types.is_decimal(column.type):
+        return column.to_numpy(zero_copy_only=False).tolist()
+    return column.to_pylist()
