@@ -77,6 +77,11 @@ def test_the_help_lists_every_query(capsys):
     assert set(ready_made_queries()) <= set(capsys.readouterr().out.splitlines())
 
 
+def test_the_documentation_lists_every_query():
+    documentation = (Path(__file__).parents[1] / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"| `{name}` |" not in documentation] == []
+
+
 def test_a_refreshed_store_can_be_exported_and_its_old_version_is_listed(
     spark, land, tmp_path, output, capsys
 ):

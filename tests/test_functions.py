@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tests.compare import assert_rows, values_of
-from tests.frames import INF, NAN, at, column
+from tests.frames import INF, NAN, at, column, frame
 from tillroll.functions import csv_text, dates, keys, numbers
-from tillroll.functions.columns import text_array
+from tillroll.functions.columns import row_hash, text_array
 
 # Made-up malformed numbers, among sound ones: the text, and its value as money and as a quantity.
 NUMBER_TEXTS = [
@@ -146,3 +146,10 @@ def test_a_very_long_line_is_judged_whole():
 def test_a_text_array_keeps_any_text(spark):
     texts = ["", 'a"b\\', "\U0001f6d2", "\n", "null"]
     assert values_of(spark.range(1), text_array(texts)) == [texts]
+
+
+def test_rows_hash_alike_exactly_if_a_grouping_would_merge_them():
+    values = [None, 0.0, -0.0, 1.0, NAN, -NAN]
+    rows = frame("a double, b double", [(a, b) for a in values for b in values])
+    hashes = values_of(rows, row_hash(["a", "b"], seed=0))
+    assert len(set(hashes)) == rows.distinct().count() == 16

@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark import TaskContext
 
 from tests.compare import assert_rows, values_of
 from tests.frames import frame, sale, sales
@@ -36,6 +37,19 @@ def test_a_run_publishes_both_stores_and_all_charts_and_reports_them(spark, land
     assert shown == {"input": 3, "summary": 2, "regions": 2, "top_five": 3}
 
 
+def test_a_run_reads_its_source_once_apart_from_the_first_rows(spark, output):
+    reads = spark.sparkContext.accumulator(0)
+
+    def count_reads_of_last_split(batches):
+        reads.add(TaskContext.get().partitionId() == 1)
+        return batches
+
+    feed = spark.range(100, numPartitions=2).toDF("category")
+    feed.mapInArrow(count_reads_of_last_split, feed.schema).createOrReplaceTempView("counted")
+    run_rollup(spark, table="counted", csv_folder=None, output_root=output)
+    assert reads.value == 1
+
+
 def test_empty_input_writes_nothing(spark, land, output):
     report = run_rollup(spark, table=None, csv_folder=land({"1.csv": HEADER}), output_root=output)
     assert {count[1:] for count in report.counts} == {(0, None)}

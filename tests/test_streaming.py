@@ -109,6 +109,12 @@ def test_copies_pass_once_but_corrections_and_rows_without_an_id_all_pass(any_si
     )
 
 
+def test_a_stream_that_lost_its_checkpoint_still_passes_just_the_new_sales(rig):
+    rig.deliver([first_deliveries(rig.feed, rig.table, rig.side)], sale())
+    rig.deliver([first_deliveries(rig.feed, rig.table, rig.progress)], sale(sale_id=2))
+    assert sorted(values_of(rig.result(), "sale_id")) == [1, 2]
+
+
 def test_one_failing_stream_stops_those_that_run_beside_it(spark, rig):
     sales(sale()).write.mode("append").parquet(rig.landing)
     sound = canonical_appends(rig.feed, rig.table, rig.progress)

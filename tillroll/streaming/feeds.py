@@ -1,12 +1,13 @@
 """Landing folders as streams, and running a stream over what has landed."""
 
+import json
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
-from tillroll.runtime.files import literal_path
+from tillroll.runtime.files import Folder, literal_path
 from tillroll.sources.csv_folder import SHARED_HEADER_OPTIONS, text_schema, with_file_path
 
 # Bounds the work that a failure can cost while a stream catches up on a backlog.
@@ -39,6 +40,11 @@ def stream_csv(
     return with_file_path(reader.csv(literal_path(folder)), folder)
 
 
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id of a started stream. It outlasts restarts, but not the loss of its checkpoint."""
+    return json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]
+
+
 def catch_up(*writers: DataStreamWriter) -> None:
     """Run streams side by side over everything that has arrived, then stop them."""
     _run_together([writer.trigger(availableNow=True) for writer in writers])

@@ -11,6 +11,7 @@ from tillroll.operators.ranking import first_per_group
 from tillroll.quality.repeats import DELIVERY_IDENTITY
 from tillroll.schema import CANONICAL_COLUMNS, require_columns
 from tillroll.sinks.snapshots import Snapshot
+from tillroll.streaming.feeds import stream_id
 
 FINGERPRINT = ("hash_a", "hash_b")
 
@@ -52,7 +53,8 @@ def first_deliveries(feed: DataFrame, table: str, checkpoint: str) -> DataStream
 
     def append(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(feed.sparkSession, table)
-        part = f"batch-{batch_id}"
+        # A stream that starts over counts its batches from zero again, and those are no replays.
+        part = f"{stream_id(feed.sparkSession, checkpoint)}-{batch_id}"
         if part in snapshot.parts:
             return
         rows = batch.withColumns(hashes)
