@@ -54,7 +54,7 @@ _TIMES = [
 _NUMBER_TEXTS = [
     *["7.50", "3", "-2", "0", "0.75"] * 4,
     *["", " 4 ", "+7.50", "1.9", "2.0", "5.", "1e3", "7,50", "$7", "7d", "0x1p3", "３"],
-    *["NaN", "-inf", "Infinity"],
+    *[".5", "-.5", "00012", "+", "1.5.2", "1e", "1e400", "NaN", "-inf", "Infinity"],
 ]
 _VALUES = {
     ("sale_id",): range(1, 500),

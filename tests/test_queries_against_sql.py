@@ -30,6 +30,13 @@ def test_queries_match_sql_on_awkward_tables(spark, any_size, awkward_dir, queri
     assert_all_match_sql(spark, queries, awkward_dir)
 
 
+def test_queries_match_sql_without_ansi_mode_and_adaptive_execution(
+    spark, configure, awkward_dir, queries
+):
+    configure({"spark.sql.ansi.enabled": "false", "spark.sql.adaptive.enabled": "false"})
+    assert_all_match_sql(spark, queries, awkward_dir)
+
+
 def test_queries_match_sql_on_empty_tables(spark, empty_dir, queries):
     assert_all_match_sql(spark, queries, empty_dir)
 

@@ -46,7 +46,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpoint(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once, so that several consumers do not each rescan its source."""
     shared_folder(frame.sparkSession)
-    return frame.checkpoint()
+    # Without new column identities, Spark can fail to join the result with what it came from.
+    return frame.checkpoint().toDF(*frame.columns)
 
 
 @dataclass(frozen=True)
