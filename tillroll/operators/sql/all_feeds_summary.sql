@@ -9,7 +9,8 @@ WITH feeds (feed, category, region, amount, quantity, margin_or_profit, is_profi
     UNION ALL
     SELECT 'text', category, region,
            try_cast(regexp_extract(total_amount, '^\s*([-+.\deE]+)\s*$', 1) AS DOUBLE),
-           try_cast(regexp_extract(regexp_replace(quantity, '^\s*[+-]?\.\d', '0.'), '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT),
+           try_cast(regexp_extract(regexp_replace(quantity, '^\s*[+-]?\.\d', '0.'),
+                                   '^\s*([+-]?\d+)(\.\d*)?\s*$', 1) AS BIGINT),
            try_cast(regexp_extract(profit, '^\s*([-+.\deE]+)\s*$', 1) AS DOUBLE), true
     FROM text_sales
 ), finite AS (

@@ -1,9 +1,9 @@
 """Statistics whose shuffle stays small however many sales and products there are."""
 
 import math
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_of
@@ -51,13 +51,12 @@ def heavy_sellers(sales: DataFrame, min_share: float) -> DataFrame:
 
 def product_sketches(sales: DataFrame) -> DataFrame:
     """Per region and month the row count and a mergeable HyperLogLog of the product ids sold."""
-    return (
-        sales.where(F.col("sold_at").isNotNull() & is_filled("product_id"))
-        .groupBy("region", month_of("sold_at").alias("sale_month"))
-        .agg(
-            F.count("*").alias("row_count"),
-            F.hll_sketch_agg("product_id", HLL_PRECISION).alias("products"),
-        )
+    sold = sales.where(F.col("sold_at").isNotNull() & is_filled("product_id"))
+    return _sketch_per_group(
+        sold.withColumn("sale_month", month_of("sold_at")),
+        ["region", "sale_month"],
+        F.count("*").alias("row_count"),
+        F.hll_sketch_agg("product_id", HLL_PRECISION).alias("products"),
     )
 
 
@@ -82,13 +81,16 @@ def amount_quantiles(
     estimates = F.percentile_approx(
         "total_amount", list(quantiles.values()), math.ceil(1 / rank_error)
     )
-    return (
-        sales.where(is_finite("total_amount"))
-        .groupBy(*CELL_KEYS)
-        .agg(
-            F.count("*").alias("row_count"),
-            F.min("total_amount").alias("min_amount"),
-            F.max("total_amount").alias("max_amount"),
-            *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
-        )
+    return _sketch_per_group(
+        sales.where(is_finite("total_amount")),
+        CELL_KEYS,
+        F.count("*").alias("row_count"),
+        F.min("total_amount").alias("min_amount"),
+        F.max("total_amount").alias("max_amount"),
+        *[estimates[index].alias(name) for index, name in enumerate(quantiles)],
     )
+
+
+def _sketch_per_group(rows: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """A task with many sketches sorts its rows by group, which a leading hash makes cheaper."""
+    return rows.groupBy(F.hash(*keys).alias("_hash"), *keys).agg(*aggregates).drop("_hash")
