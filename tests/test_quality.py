@@ -29,6 +29,7 @@ def test_headers_resolve_by_rank_of_alias_and_keep_their_spelling(any_size):
     files = {
         "ok": ['amount,"Sale_Total",CATEGORY, region,margin,profit', "category,qty"],
         "twice": ["amount,Amount"],
+        "accented": ["category,Région,RÉGION"],
         "padded": ["category "],
         "blank": ["", "category"],
     }
@@ -38,6 +39,7 @@ def test_headers_resolve_by_rank_of_alias_and_keep_their_spelling(any_size):
         [
             ("ok", "ok", "Sale_Total", None, "profit", None, None, None),
             ("twice", "ambiguous", *unresolved),
+            ("accented", "ambiguous", *unresolved),
             ("padded", "missing_category", *unresolved),
             ("blank", "missing_category", *unresolved),
         ],

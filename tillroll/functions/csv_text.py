@@ -1,6 +1,7 @@
 """Expressions over single CSV lines: quoting, field counts and what a header offers."""
 
 from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,22 +37,27 @@ def header_names(header: Column) -> Column:
     return F.transform(fields, unquote)
 
 
-def header_status(names: Column) -> Column:
-    """``ambiguous`` if a name repeats ignoring case, else ``missing_category`` or ``ok``."""
-    folded = _fold_case(names)
+def fold_case(names: Column) -> Column:
+    """The names in lower case. The first use of ``lower`` costs an executor seconds of setup."""
+
+    def fold(name: Column) -> Column:
+        is_ascii = F.octet_length(name) == F.length(name)
+        translated = F.translate(name, ascii_uppercase, ascii_lowercase)
+        return F.when(is_ascii, translated).otherwise(F.lower(name))
+
+    return F.transform(names, fold)
+
+
+def header_status(folded: Column) -> Column:
+    """``ambiguous`` if one of the folded names repeats, else ``missing_category`` or ``ok``."""
     return (
-        F.when(F.size(F.array_distinct(folded)) < F.size(names), "ambiguous")
+        F.when(F.size(F.array_distinct(folded)) < F.size(folded), "ambiguous")
         .when(~F.array_contains(folded, CATEGORY), "missing_category")
         .otherwise(HEADER_OK)
     )
 
 
-def first_position(names: Column, candidates: Sequence[str]) -> Column:
-    """The position, from 1, of the best candidate among ``names``; null if there is none."""
-    folded = _fold_case(names)
+def first_position(folded: Column, candidates: Sequence[str]) -> Column:
+    """The position, from 1, of the best candidate among folded names; null if there is none."""
     best = F.get(F.array_intersect(F.lit(list(candidates)), folded), 0)
     return F.array_position(folded, best).cast("int")
-
-
-def _fold_case(names: Column) -> Column:
-    return F.transform(names, lambda name: F.lower(name))

@@ -20,7 +20,7 @@ from tillroll.runtime.parallel import side_by_side
 
 # The groups of each step, coarse to fine, and how many sales the estimate so far is worth there.
 _STEPS = (
-    (("_category",), 5.0),
+    (("category",), 5.0),
     (("_product",), 1.5),
     (("_product", "_price"), 0.2),
 )
@@ -31,7 +31,7 @@ def estimate_margins(training: DataFrame, sales: DataFrame) -> DataFrame:
     margin = finite("profit_margin")
     groups = pin(
         _with_features(training)
-        .groupBy("_category", "_product", "_price")
+        .groupBy("category", "_product", "_price")
         .agg(F.sum(margin).alias("_sum"), F.count(margin).alias("_rows")),
         mean=F.try_divide(F.sum("_sum"), F.sum("_rows")),
     )
@@ -70,10 +70,5 @@ def estimate_missing_margins(sales: DataFrame, test_from: date) -> DataFrame:
 
 def _with_features(sales: DataFrame) -> DataFrame:
     price_in_cents = F.rint(F.try_divide("total_amount", "quantity") * 100)
-    return sales.withColumns(
-        {
-            "_category": F.lower(F.trim("category")),
-            "_product": F.when(is_filled("product_id"), F.col("product_id")),
-            "_price": finite(price_in_cents),
-        }
-    )
+    product = F.when(is_filled("product_id"), F.col("product_id"))
+    return sales.withColumns({"_product": product, "_price": finite(price_in_cents)})

@@ -7,6 +7,7 @@ from tillroll.functions.csv_text import (
     HEADER_OK,
     field_count,
     first_position,
+    fold_case,
     header_names,
     header_status,
     is_well_quoted,
@@ -28,7 +29,7 @@ _SOURCE_COLUMNS = {
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
-    """Per file the ``header_line_no``, the ``names`` on that first line and their ``status``."""
+    """Per file the ``header_line_no``, the ``names`` on it, also ``folded``, and its ``status``."""
     # Line numbers alone tell where headers can be, so hardly any text has to be read or sorted.
     starts = lines.groupBy("file_path").agg(F.min("line_no").alias("start"))
     near_the_top = lines.where(F.col("line_no") <= starts.agg(F.max("start")).scalar())
@@ -36,7 +37,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.min("line_no").alias("header_line_no"),
         header_names(F.min_by("line_text", "line_no")).alias("names"),
     )
-    return first_lines.withColumn("status", header_status(F.col("names")))
+    folded = first_lines.withColumn("folded", fold_case(F.col("names")))
+    return folded.withColumn("status", header_status(F.col("folded")))
 
 
 def resolve_headers(lines: DataFrame) -> DataFrame:
@@ -44,9 +46,9 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
 
     A null source means that the column's default applies.
     """
-    names, usable = F.col("names"), F.col("status") == HEADER_OK
+    folded, usable = F.col("folded"), F.col("status") == HEADER_OK
     sources = [
-        F.when(usable, F.element_at(names, first_position(names, rule.candidates))).alias(
+        F.when(usable, F.element_at("names", first_position(folded, rule.candidates))).alias(
             _SOURCE_COLUMNS[rule.name]
         )
         for rule in COLUMN_RULES

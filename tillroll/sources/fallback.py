@@ -43,10 +43,15 @@ def standard_sources(
     With ``mixed_headers`` the folder's files need not share a header, and each is read by its own.
     """
 
+    def catalog() -> DataFrame:
+        if not spark.catalog.tableExists(table):
+            raise FileNotFoundError(f"the catalog has no table {table}")
+        return spark.table(table)
+
     def csv_text() -> DataFrame:
         return read_csv_text(spark, csv_folder)
 
-    sources = [Source("catalog", lambda: spark.table(table))] if table else []
+    sources = [Source("catalog", catalog)] if table else []
     if csv_folder and mixed_headers:
         sources.append(Source("csv_mixed", lambda: read_mixed_folder(spark, csv_folder)))
     elif csv_folder:

@@ -13,7 +13,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.csv_text import HEADER_OK, first_position, header_names, header_status
+from tillroll.functions.csv_text import (
+    HEADER_OK,
+    first_position,
+    fold_case,
+    header_names,
+    header_status,
+)
 from tillroll.functions.numbers import margin_percent
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.normalize import normalize_sales
@@ -50,8 +56,8 @@ def read_layouts(files: DataFrame) -> Measured:
     names = F.col("names")
     positions = {CATEGORY: first_position(names, [CATEGORY])}
     positions |= {rule.name: first_position(names, rule.candidates) for rule in COLUMN_RULES}
-    margin_source = F.lower(F.element_at(names, positions["profit_margin"]))
-    layouts = headers.withColumn("names", header_names(F.col("header"))).select(
+    margin_source = F.element_at(names, positions["profit_margin"])
+    layouts = headers.withColumn("names", fold_case(header_names(F.col("header")))).select(
         "file_uri",
         "file_path",
         header_status(names).alias("status"),
