@@ -102,10 +102,13 @@ def test_folders_that_belong_to_no_table_are_never_called_unused(tmp_path, capsy
 
 
 @pytest.mark.parametrize("kind", INCREMENTAL_TABLES)
-def test_a_load_is_applied_once(two_copies, output, capsys, kind):
+def test_a_load_is_applied_once_and_its_result_can_be_shown(two_copies, output, capsys, kind):
     for _ in range(2):
         assert main(["apply-load", kind, *two_copies, "--load-id", "may", "--target", output]) == 0
     assert capsys.readouterr().out == "load may: applied\nload may: already applied\n"
+    assert main(["show", "--path", output, "--kind", kind]) == 0
+    shown = capsys.readouterr().out
+    assert shown.count("North") == 1 and "margin_sum" not in shown
 
 
 @pytest.mark.parametrize("job", ["top-five", "daily", "drop-repeats"])

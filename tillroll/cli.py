@@ -77,6 +77,9 @@ def _parser() -> argparse.ArgumentParser:
         f"{name}\n    {inspect.getdoc(queries[name]).splitlines()[0]}" for name in sorted(queries)
     )
     show = add(commands.show, path=_WRITTEN_TABLE)
+    show.add_argument(
+        "--kind", choices=commands.INCREMENTAL_TABLES, help="if the path is a target of apply-load"
+    )
     add(commands.unused_folders, path=_WRITTEN_TABLE)
 
     for ranking in (rollup, refresh):

@@ -107,7 +107,8 @@ def query(spark: SparkSession, options: Namespace) -> int:
 
 def show(spark: SparkSession, options: Namespace) -> int:
     """Show or export the current version of a store, a chart dataset or another written table."""
-    return _deliver(Snapshot.latest(spark, options.path).read(), options)
+    open_table = INCREMENTAL_TABLES.get(options.kind, Snapshot.latest)
+    return _deliver(open_table(spark, options.path).read(), options)
 
 
 def unused_folders(spark: SparkSession, options: Namespace) -> int:
