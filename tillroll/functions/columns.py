@@ -1,7 +1,7 @@
 """Helpers for frames whose column names or schema come from the data."""
 
 import json
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +31,14 @@ def text_array(values: Sequence[str]) -> Column:
     return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
 
 
+def constant_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
+    """A few given rows, held in the plan so that reading them starts no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = json.dumps([dict(zip(fields.names, row, strict=True)) for row in rows])
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(F.from_json(F.lit(records), ArrayType(fields))))
+
+
 def empty_frame(spark: SparkSession, schema: StructType) -> DataFrame:
     """A frame without rows, which the optimizer removes from any plan it is joined into."""
     nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]

@@ -22,7 +22,7 @@ EDGES_PER_CHUNK = 1_000_000
 
 
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> Measured:
-    """Map each text ``node`` linked by ``edges(a, b)`` to a ``root`` shared by its component."""
+    """Map each ``node`` linked by ``edges(a, b)`` to a ``root`` shared by its component."""
     passes = []
     remaining = _pin_edges(edges)
     while remaining.rows or not passes:
@@ -64,9 +64,10 @@ def _merge_neighbours(edges: DataFrame, seed: int, edges_per_chunk: int) -> Data
             yield _chunk_roots(pa.concat_batches(chunk))
 
     priorities = [F.xxhash64(F.lit(seed), end).alias(f"{end}_priority") for end in ("a", "b")]
+    node_type = edges.schema["a"].dataType.simpleString()
     return (
         edges.select("a", "b", *priorities)
-        .mapInArrow(merge, "node string, root string, priority bigint")
+        .mapInArrow(merge, f"node {node_type}, root {node_type}, priority bigint")
         .groupBy("node")
         .agg(F.min(F.struct("priority", "root"))["root"].alias("root"))
     )

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.runtime.checkpoints import checkpoint
+from tillroll.runtime.session import shuffle_partitions
 
 # A frame known to have at most this many rows is numbered by a single task.
 ONE_TASK_ROWS = 100_000
@@ -46,7 +47,7 @@ def running_sums(
     # Only a slice's first and last group can span slices: at most two rows per slice.
     carries = F.broadcast(_carries(sliced, list(amounts)))
     others = [name for name in frame.columns if name not in amounts]
-    one_slice_per_task = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
+    one_slice_per_task = sliced.repartitionById(shuffle_partitions(frame.sparkSession), "_slice")
     return one_slice_per_task.join(carries, ["_group", "_slice"], "left").select(*others, *sums)
 
 

@@ -18,9 +18,6 @@ from tillroll.runtime.session import shuffle_partitions
 BROADCAST_LIMIT_SETTING = "spark.tillroll.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 64 * 1024 * 1024
 
-# Up to this measured size, one task is done with a frame sooner than a shuffle could start.
-ONE_TASK_BYTES = 1024 * 1024
-
 # What a value is counted as, besides its content if it has no fixed width.
 BYTES_PER_FIELD = 16
 
@@ -103,10 +100,7 @@ def pin(frame: DataFrame, **metrics: Column) -> Measured:
     """Checkpoint ``frame``, taking its size and any small aggregate ``metrics`` in that pass."""
     observation = Observation()
     saved = checkpoint(frame.observe(observation, *_measurements(frame, metrics)))
-    pinned = _measured(saved, observation.get)
-    if pinned.fits_broadcast and pinned.size_in_bytes <= ONE_TASK_BYTES:
-        return replace(pinned, frame=saved.coalesce(1))
-    return pinned
+    return _measured(saved, observation.get)
 
 
 def _measurements(frame: DataFrame, metrics: Mapping[str, Column]) -> list[Column]:
