@@ -1,14 +1,20 @@
 """Ready-made corpus queries over a data folder's documents, labels, pages and embeddings."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import constant_frame
 from tillroll.llm.exact_dedup import exact_duplicates
+from tillroll.llm.language_model import backoff_scores
 from tillroll.llm.licenses import common_notices, scan_licenses
 from tillroll.llm.mixing import plan_mix, repeating_weights
 from tillroll.llm.near_dedup import Similarity, near_duplicates
+from tillroll.llm.pieces import encode_documents, load_pieces
+from tillroll.llm.quality import MIN_SCORE, train_quality_model
+from tillroll.llm.token_counts import count_section_tokens
 from tillroll.llm.url_filter import ALLOW, BLOCK, judge_urls, mine_url_rules, url_path
+from tillroll.llm.vector_search import build_index, quantized, search_index
+from tillroll.runtime.checkpoints import checkpoint
 from tillroll.sources.tables import read_table
 
 # The sites that are allowed or blocked whatever was learned: host, start of the path, verdict.
@@ -21,6 +27,16 @@ SITE_RULES = (
 )
 
 
+def held_out() -> Column:
+    """Whether a document is among the fifth whose labels are never learned from."""
+    return F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The labels of the documents that are not held out."""
+    return read_table(spark, data_dir, "labels").where(~held_out())
+
+
 def standard_mix(docs: DataFrame) -> DataFrame:
     """Plan 150% of the corpus, with sources weighing 3, 1, 2 in turn and no row taken thrice."""
     return plan_mix(docs, repeating_weights([3, 1, 2]), budget=1.5, max_copies=2)
@@ -42,6 +58,26 @@ def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return exact_duplicates(read_table(spark, data_dir, "documents"))
 
 
+def document_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's SentencePiece ids, and whether they decode to its text."""
+    encoded = encode_documents(read_table(spark, data_dir, "documents"), load_pieces())
+    return encoded.select("doc_id", "n_tokens", "round_trip", "token_ids")
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's quality score and predicted label, and whether it was held out."""
+    docs = read_table(spark, data_dir, "documents")
+    score = train_quality_model(docs, training_labels(spark, data_dir)).score(F.col("text"))
+    scored = docs.select("doc_id", held_out().alias("held_out"), score.alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= MIN_SCORE).cast("int"))
+
+
+def line_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The tokens of each document and of each of its lines. A token counts where it starts."""
+    counts = count_section_tokens(read_table(spark, data_dir, "documents"), rule="first")
+    return counts.drop("name")
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the standard mix takes of each document."""
     plan = standard_mix(read_table(spark, data_dir, "documents"))
@@ -63,3 +99,16 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     examples = pages.select("url", number.try_cast("bigint").alias("doc_id")).join(labels, "doc_id")
     sites = constant_frame(spark, SITE_RULES, "host string, path string, verdict string")
     return judge_urls(pages, sites, mine_url_rules(examples))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten greatest inner products of each embedding whose id is a multiple of 100."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    vectors = embeddings.select("vec_id", quantized(F.col("embedding")).alias("vector"))
+    index = checkpoint(build_index(vectors))
+    return search_index(index, vectors.where(F.col("vec_id") % 100 == 0), k=10)
+
+
+def language_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the trigrams of all other documents predict each document."""
+    return backoff_scores(read_table(spark, data_dir, "documents"))

@@ -9,7 +9,15 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import GOLDEN_GAMMA, bytes_of, mix, offsets_of, places, run_starts
+from tillroll.llm.arrays import (
+    GOLDEN_GAMMA,
+    bytes_of,
+    mix,
+    offsets_of,
+    places,
+    run_starts,
+    text_slices,
+)
 
 # A word is a run of anything but ASCII white space.
 WHITE_SPACE = " \t\n\v\f\r"
@@ -33,7 +41,16 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
 
 def folded_words(texts: pa.Array) -> Words:
     """The words of each text with A-Z in lower case. A null text has none."""
-    return split_words(*bytes_of(pc.ascii_lower(texts)))
+    runs = list(text_slices(texts)) or [slice(0)]
+    parts = [split_words(*bytes_of(pc.ascii_lower(texts[rows]))) for rows in runs]
+    hashes, lengths, offsets = zip(*parts)
+    counts = np.concatenate([np.diff(each) for each in offsets])
+    return Words(np.concatenate(hashes), np.concatenate(lengths), offsets_of(counts))
+
+
+def starts_character(data: np.ndarray) -> np.ndarray:
+    """Whether each UTF-8 byte is the first of its character."""
+    return data & 0xC0 != 0x80
 
 
 def split_words(data: np.ndarray, offsets: np.ndarray) -> Words:
