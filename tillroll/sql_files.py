@@ -12,5 +12,7 @@ from importlib.resources import files
 def equivalent_sql(query: Callable) -> str | None:
     """The statement in ``sql/<query name>.sql`` beside a query's module, if there is one."""
     package = sys.modules[query.__module__].__package__
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None
