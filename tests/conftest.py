@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 from tests.awkward_tables import write_awkward_tables, write_empty_tables
 from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING
 from tillroll.runtime.session import build_session
+from tillroll.sinks import snapshots
 
 
 @pytest.fixture(scope="session", autouse=True)
@@ -34,6 +35,8 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -112,3 +115,9 @@ def any_size(request: pytest.FixtureRequest) -> None:
     """Run a test on the code paths of both small and large inputs."""
     if request.param == "large":
         request.getfixturevalue("as_if_large")
+
+
+@pytest.fixture
+def merging_early(monkeypatch: pytest.MonkeyPatch) -> None:
+    """Merge the parts of tables two at a time, so that a few batches make a long history."""
+    monkeypatch.setattr(snapshots, "PARTS_PER_MERGE", 2)

@@ -72,3 +72,12 @@ def plan_of(result: DataFrame) -> str:
 def steps_of(result: DataFrame) -> list[str]:
     """The names of the physical plan's operators, from the scans upward."""
     return re.findall(r"^\(\d+\) (\w+)", plan_of(result), re.MULTILINE)
+
+
+def rows_scanned(result: DataFrame) -> int:
+    """Compute a frame planned without adaptive execution, and count the rows read from files."""
+    result.collect()
+    leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaves.apply(index) for index in range(leaves.size())]
+    counts = [scan.metrics().apply("numOutputRows") for scan in scans if "parquet" in scan.nodeName()]
+    return sum(count.value() for count in counts)

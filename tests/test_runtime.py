@@ -13,13 +13,13 @@ from tests.frames import frame, plan_of
 from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING, pin, scratch_folder, shared_folder
 from tillroll.runtime.files import Folder
 from tillroll.runtime.parallel import side_by_side
-from tillroll.runtime.session import shuffle_partitions, stream_session
+from tillroll.runtime.session import build_session, shuffle_partitions, stream_session
 
 
 def test_scratch_folders_are_new_and_lie_in_the_configured_folder(spark):
     first, second = (Path(urlparse(scratch_folder(spark, "work")).path) for _ in range(2))
     assert first != second and first.is_dir()
-    assert first.is_relative_to(spark.conf.get("spark.checkpoint.dir"))
+    assert first.is_relative_to(spark.sparkContext.getConf().get("spark.checkpoint.dir"))
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
@@ -46,18 +46,24 @@ def test_only_a_frame_within_the_limit_is_broadcast(spark, configure):
         assert join in plan_of(spark.range(10**9).join(pinned.join_side(), "id"))
 
 
-def test_only_a_tiny_frame_is_left_to_one_task(spark):
-    assert pin(spark.range(100, numPartitions=4)).frame.rdd.getNumPartitions() == 1
-    assert pin(spark.range(100_000, numPartitions=4)).frame.rdd.getNumPartitions() == 4
+def test_a_tiny_frame_keeps_its_partitions_like_a_large_one(spark):
+    assert pin(spark.range(100, numPartitions=4)).frame.rdd.getNumPartitions() == 4
 
 
 def test_a_file_is_created_once_and_never_replaced(spark, tmp_path):
     folder = Folder(spark, str(tmp_path / "odd {name} [1]"))
-    assert folder.names("*.txt") == [] and folder.last_name("*.txt") is None
+    assert folder.names("*.txt") == [] and not folder.exists("b.txt")
     assert folder.create_text("b.txt", "café") and folder.create_text("a.txt", "")
     assert not folder.create_text("b.txt", "other")
+    with pytest.raises(OSError):
+        folder.rename("a.txt", "b.txt")
     assert folder.names("*.txt") == ["a.txt", "b.txt"]
-    assert folder.read_text(folder.last_name("*.txt")) == "café"
+    assert folder.read_text("b.txt") == "café"
+
+
+def test_a_stream_session_ignores_an_application_setting_given_to_a_live_session(spark):
+    build_session(settings={"spark.checkpoint.compress": "true"})
+    assert shuffle_partitions(stream_session(spark, state_partitions=2)) == 2
 
 
 def test_a_stream_session_inherits_settings_and_keeps_its_own_to_itself(spark, configure):

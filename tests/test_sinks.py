@@ -59,6 +59,17 @@ def test_putting_a_part_again_replaces_it(spark, path):
     assert_rows(table.put_part("b", numbers(3)).read(), [(1,), (3,)])
 
 
+def test_many_batches_leave_few_parts_and_all_stay_known(spark, merging_early, path):
+    table = Snapshot.latest(spark, path)
+    for batch in range(7):
+        table = table.put_part(str(batch), numbers(batch), f"load/{batch}").compacted("x")
+        assert len(table.parts) == (batch + 1).bit_count()
+        assert Snapshot.latest(spark, path).version == table.version
+    reopened = Snapshot.latest(spark, path)
+    assert [reopened.has_applied(f"load/{batch}") for batch in range(8)] == [True] * 7 + [False]
+    assert sorted(values_of(reopened.read(), "x")) == list(range(7))
+
+
 def test_only_the_named_parts_can_be_replaced(spark, path):
     tens = F.floor(F.col("x") / 10)
     before = Snapshot.latest(spark, path).replace_parts([], numbers(1, 11, 21), tens)
@@ -145,6 +156,15 @@ def test_a_catalog_table_is_replaced_whole_or_not_at_all(spark, tmp_path):
     assert values_of(spark.table(table), "sale_id") == [2]
 
 
+def test_a_reload_that_stops_in_the_catalog_leaves_the_old_sales(spark, tmp_path, monkeypatch):
+    table = f"{scratch_database(spark)}.sales"
+    save_sales_table(sales(sale(sale_id=1)), table, str(tmp_path))
+    monkeypatch.setattr(type(spark.catalog), "recoverPartitions", lambda *_: 1 / 0)
+    with pytest.raises(ZeroDivisionError):
+        save_sales_table(sales(sale(sale_id=2)), table, str(tmp_path))
+    assert values_of(spark.table(table), "sale_id") == [1]
+
+
 def test_a_managed_table_is_never_dropped(spark, tmp_path):
     table = f"{scratch_database(spark)}.sales"
     sales(sale()).write.saveAsTable(table)

@@ -27,7 +27,7 @@ class RunningSummary:
     def apply(self, load: DataFrame, load_id: str) -> bool:
         """Add canonical sales with a ``loaded_at`` column. Return False for a replayed load."""
         state = Snapshot.latest(self.spark, self.path)
-        if load_id in state.batches:
+        if state.has_applied(load_id):
             return False
         timed = with_times(load, "loaded_at")
         added = tally(timed, CELL_KEYS, F.max("loaded_at").alias("last_loaded_at"))
@@ -52,7 +52,7 @@ class DailySummary:
     def apply(self, load: DataFrame, load_id: str) -> bool:
         """Add canonical sales, rewriting only the months they touch. False for a replayed load."""
         table = Snapshot.latest(self.spark, self.path)
-        if load_id in table.batches:
+        if table.has_applied(load_id):
             return False
         timed = with_times(without_non_finite(load), "sold_at")
         dated = timed.withColumn("sale_day", day_of("sold_at"))
@@ -73,7 +73,7 @@ class DailySummary:
         """The totals, and what the latest load did to each: ``new``, ``revised`` or ``kept``."""
         table = Snapshot.latest(self.spark, self.path)
         totals = table.read()
-        added = F.when(F.col("load_id") == table.batches[-1], F.col("added_rows")).otherwise(0)
+        added = F.when(F.col("load_id") == table.last_batch, F.col("added_rows")).otherwise(0)
         status = (
             F.when(added == 0, "kept").when(added == F.col("row_count"), "new").otherwise("revised")
         )

@@ -33,10 +33,29 @@ class Folder:
         """The sorted names of the entries matching a glob ``pattern``."""
         return [status.getPath().getName() for status in self._glob(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The greatest name matching ``pattern``, without fetching the others."""
-        matches = self._glob(pattern)
-        return matches[-1].getPath().getName() if len(matches) else None
+    def exists(self, name: str) -> bool:
+        """Whether there is an entry of that name."""
+        return self._fs.exists(self._hadoop_path(self.child(name)))
+
+    def hidden_entries(self) -> list[str]:
+        """The relative paths, at any depth, that Spark's readers pass over for their names.
+
+        Empty files such as ``_SUCCESS`` hold nothing to lose and are left out.
+        """
+        root, found, above = self.qualified_path().rstrip("/"), [], ""
+        while len(self._glob(f"{above}*")):
+            for status in self._glob(f"{above}[_.]*"):
+                if status.isDirectory() or status.getLen():
+                    found.append(status.getPath().toString()[len(root) + 1 :])
+            above += "[^_.]*/"
+        return found
+
+    def rename(self, name: str, new_name: str) -> None:
+        """Give an entry a name that is not in use, creating the folders above it."""
+        source, target = (self._hadoop_path(self.child(each)) for each in (name, new_name))
+        self._fs.mkdirs(target.getParent())
+        if self._fs.exists(target) or not self._fs.rename(source, target):
+            raise OSError(f"cannot rename {name} to {new_name} in {self.path}")
 
     def size_in_bytes(self, name: str) -> int:
         """The size of an entry with everything below it."""

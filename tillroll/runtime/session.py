@@ -46,7 +46,9 @@ def stream_session(spark: SparkSession, state_partitions: int) -> SparkSession:
     session = spark.newSession()
     changed_since_start = dict(spark.conf.getAll.items() - session.conf.getAll.items())
     for name, value in {**changed_since_start, **STREAM_SETTINGS}.items():
-        session.conf.set(name, value)
+        # A builder also notes settings of the whole application, which no session may change.
+        if session.conf.isModifiable(name) or name.startswith("spark.tillroll."):
+            session.conf.set(name, value)
     session.conf.set("spark.sql.shuffle.partitions", state_partitions)
     return session
 

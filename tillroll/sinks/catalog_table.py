@@ -5,35 +5,40 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillroll.functions.columns import quoted
 from tillroll.functions.dates import month_of
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.sources.tables import SALE_MONTH
 
 
 def save_sales_table(sales: DataFrame, table: str, location: str) -> None:
-    """Make ``sales`` the content of the external catalog table ``table``, stored in ``location``.
+    """Make ``sales``, stored below ``location``, what the catalog name ``table`` reads.
 
-    The files go to a new subfolder and the name is pointed at it only once they are complete.
-    So a failed load leaves the old table, and loading twice equals loading once.
+    Every load becomes an external table of its own, in a new subfolder. ``table`` is a view that
+    is pointed at it in one step once it is complete. So a load that stops at any point leaves the
+    old sales readable, and loading twice equals loading once.
 
-    Nothing is shuffled: each task writes one file per month that it holds. Sales arrive roughly
-    in order of time, so those are few, and even the busiest month is written by many tasks.
+    Rows are regrouped by month, so that late ones make no tiny files. Spark splits a large month.
     """
     spark = sales.sparkSession
-    if spark.catalog.tableExists(table) and spark.catalog.getTable(table).tableType != "EXTERNAL":
-        raise ValueError(f"{table} is not an external table; replacing it would delete its data")
+    exists = spark.catalog.tableExists(table)
+    if exists and spark.catalog.getTable(table).tableType != "VIEW":
+        raise ValueError(f"{table} is not a view of an external table, and would have to be dropped")
 
-    folder = posixpath.join(location, uuid.uuid4().hex)
+    load = uuid.uuid4().hex
+    folder = posixpath.join(location, load)
     by_month = sales.withColumn(SALE_MONTH, month_of("sold_at"))
-    by_month.write.partitionBy(SALE_MONTH).parquet(folder)
+    by_month.hint("rebalance", SALE_MONTH).write.partitionBy(SALE_MONTH).parquet(folder)
 
-    spark.sql("DROP TABLE IF EXISTS IDENTIFIER(:name)", {"name": table})
+    loaded = ".".join(map(quoted, f"{table}_{load}".split(".")))
     spark.sql(
-        f"CREATE TABLE IDENTIFIER(:name) ({by_month.schema.toNullable().toDDL()}) USING parquet"
+        f"CREATE TABLE {loaded} ({by_month.schema.toNullable().toDDL()}) USING parquet"
         f" PARTITIONED BY ({SALE_MONTH}) LOCATION :folder",
-        {"name": table, "folder": folder},
+        {"folder": folder},
     )
-    spark.catalog.recoverPartitions(table)
+    spark.catalog.recoverPartitions(loaded)
+    view = ".".join(map(quoted, table.split(".")))
+    spark.sql(f"{'ALTER' if exists else 'CREATE'} VIEW {view} AS SELECT * FROM {loaded}")
 
 
 def scratch_database(spark: SparkSession) -> str:

@@ -5,16 +5,19 @@ names it::
 
     <table>/data/<random name>/...parquet
     <table>/_versions/0000000007.json
+    <table>/_batches/<digest of a batch id>
 
 A run that stops halfway therefore leaves the previous version intact, a job can rewrite the
 table it is reading, and nothing is ever deleted. A table is made of named *parts*, such as
 months or loads, that can be replaced on their own. It expects one writer at a time.
 """
 
+import hashlib
 import json
 import posixpath
 import uuid
-from collections.abc import Collection, Mapping
+from bisect import bisect_left
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field, replace
 from typing import Self
 
@@ -26,7 +29,11 @@ from tillroll.errors import ConcurrentWriteError
 from tillroll.functions.columns import empty_frame
 from tillroll.runtime.files import Folder, literal_path
 
-_VERSIONS = "_versions"
+# So many parts are merged at a time. A table of n batches then has O(log n) parts.
+PARTS_PER_MERGE = 16
+
+# A part's name has this in front once for each merge that its rows have been through.
+_MERGED = "merged-"
 
 
 @dataclass(frozen=True)
@@ -38,18 +45,29 @@ class Snapshot:
     version: int = 0
     schema: StructType | None = None
     parts: Mapping[str, str] = field(default_factory=dict)
-    batches: tuple[str, ...] = ()
+    last_batch: str | None = None
 
     @classmethod
     def latest(cls, spark: SparkSession, path: str) -> Self:
-        """The newest version of the table at ``path``."""
-        versions = Folder(spark, posixpath.join(path, _VERSIONS))
-        name = versions.last_name("*.json")
-        if name is None:
+        """The newest version of the table at ``path``, found without listing the others."""
+        table = Folder(spark, path)
+
+        def is_missing(version: int) -> bool:
+            return not table.exists(_version_file(version))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        version = bisect_left(range(beyond), True, beyond // 2 + 1, key=is_missing) - 1
+        if not version:
             return cls(spark, path)
-        saved = json.loads(versions.read_text(name))
+        saved = json.loads(table.read_text(_version_file(version)))
         schema = StructType.fromJson(saved["schema"])
-        return cls(spark, path, saved["version"], schema, saved["parts"], tuple(saved["batches"]))
+        return cls(spark, path, version, schema, saved["parts"], saved["last_batch"])
+
+    def has_applied(self, batch: str) -> bool:
+        """Whether a write has recorded ``batch``, however long ago."""
+        return batch == self.last_batch or Folder(self.spark, self.path).exists(_batch_file(batch))
 
     def read(
         self, parts: Collection[str] | None = None, *, like: DataFrame | None = None
@@ -80,9 +98,30 @@ class Snapshot:
         """Make ``rows`` the whole table, recording ``batch`` as applied in the same step."""
         return self._commit(rows.schema, {"all": self.stage(rows)}, batch)
 
-    def put_part(self, name: str, rows: DataFrame) -> Self:
+    def put_part(self, name: str, rows: DataFrame, batch: str | None = None) -> Self:
         """Append ``rows`` as the part ``name``. Doing so again replaces it, so retries are safe."""
-        return self._commit(rows.schema, {**self.parts, name: self.stage(rows)}, None)
+        return self._commit(rows.schema, {**self.parts, name: self.stage(rows)}, batch)
+
+    def compacted(
+        self, sort_key: str | None = None, reduce: Callable[[DataFrame], DataFrame] | None = None
+    ) -> Self:
+        """Merge parts whenever ``PARTS_PER_MERGE`` of them have been merged equally often.
+
+        A merged part is ordered by ``sort_key``, so that a filter on it skips most row groups.
+        ``reduce`` may drop rows that others among those being merged have superseded.
+        """
+        table, merges = self, 0
+        while True:
+            alike = [name for name in table.parts if name.count(_MERGED) == merges]
+            if len(alike) < PARTS_PER_MERGE:
+                return table
+            rows = reduce(table.read(alike)) if reduce else table.read(alike)
+            if sort_key:
+                rows = rows.orderBy(sort_key)
+            merges += 1
+            parts = {name: folder for name, folder in table.parts.items() if name not in alike}
+            parts[f"{_MERGED * merges}{table.version}"] = table.stage(rows)
+            table = table._commit(table.schema, parts, None)
 
     def parts_named(self, names: DataFrame) -> list[str]:
         """Those of the table's parts whose name occurs in a frame of one column."""
@@ -105,7 +144,7 @@ class Snapshot:
             if name in parts:
                 raise ValueError(f"rows belong to part {name}, which is not being replaced")
             parts[name] = posixpath.join(folder, written)
-        return self._commit(rows.schema, parts, batch)
+        return self._commit(rows.drop("_part").schema, parts, batch)
 
     def stage(self, rows: DataFrame, *partition_by: str) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, and return its relative path."""
@@ -122,10 +161,20 @@ class Snapshot:
         return [data.child(name) for name in data.names("*") if name not in used]
 
     def _commit(self, schema: StructType, parts: Mapping[str, str], batch: str | None) -> Self:
-        batches = self.batches if batch is None else (*self.batches, batch)
-        changes = {"version": self.version + 1, "parts": parts, "batches": batches}
+        table = Folder(self.spark, self.path)
+        # A version names one batch. The one before it gets a file of its own first.
+        if batch is not None and self.last_batch is not None:
+            table.create_text(_batch_file(self.last_batch), self.last_batch)
+        changes = {"parts": parts, "last_batch": self.last_batch if batch is None else batch}
         text = json.dumps({**changes, "schema": schema.jsonValue()})
-        versions = Folder(self.spark, posixpath.join(self.path, _VERSIONS))
-        if not versions.create_text(f"{self.version + 1:010d}.json", text):
+        if not table.create_text(_version_file(self.version + 1), text):
             raise ConcurrentWriteError(f"{self.path} has changed since version {self.version}")
-        return replace(self, schema=schema, **changes)
+        return replace(self, version=self.version + 1, schema=schema, **changes)
+
+
+def _version_file(version: int) -> str:
+    return f"_versions/{version:010d}.json"
+
+
+def _batch_file(batch: str) -> str:
+    return f"_batches/{hashlib.sha256(batch.encode()).hexdigest()}"
