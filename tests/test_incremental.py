@@ -67,29 +67,45 @@ def test_the_current_version_does_not_depend_on_the_order_of_batches(
     assert values_of(table.read_without_id(), "sale_id") == [None]
 
 
+def test_a_correction_writes_one_row_and_survives_the_merging_of_parts(
+    spark, merging_early, tmp_path
+):
+    table = SaleVersions(spark, str(tmp_path))
+    table.apply(sales(*[sale(sale_id=n) for n in range(50)]), "first")
+    table.apply(sales(sale(sale_id=1, quantity=2)), "second")
+    table.apply(sales(sale(sale_id=1, quantity=3), sale(sale_id=2)), "third")
+    stored = Snapshot.latest(spark, str(tmp_path / "current"))
+    assert [stored.read([part]).count() for part in stored.parts] == [50, 1]
+    assert not table.apply(sales(sale(sale_id=99)), "first")
+    expected = [(n, 3 if n == 1 else 1) for n in range(50)]
+    assert_rows(table.read().select("sale_id", "quantity"), expected)
+
+
 def test_files_are_loaded_once_although_a_run_stops_before_its_ledger(
-    spark, land, tmp_path, monkeypatch
+    spark, land, merging_early, tmp_path, monkeypatch
 ):
     def stop(*_):
         raise KeyboardInterrupt
 
     # The files are made up for the test.
-    toys = "category,qty\nToys,1\n\nToys,1\n"
+    toys = "category,qty\nToys,1\n\n  \nToys,1\n"
     loader = FileLoader(spark, land({"a [1].csv": toys}), str(tmp_path / "target"))
     assert loader.run() == 1
     land({"copy.csv": toys, "nameless.csv": "qty\n1\n"})
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(FileLoader, "_record", stop)
         loader.run()
-    land({"later/empty.csv": "category\n"})
-    assert [loader.run(), loader.run()] == [3, 0]
+    land({"later/empty.csv": "category\n", "later/_hidden.csv": toys})
+    assert [loader.run(), loader.run()] == [4, 0]
+    assert len(Snapshot.latest(spark, str(tmp_path / "target" / "sales")).parts) == 1
     assert_rows(
         loader.audit(),
         [
-            ("a [1].csv", "loaded", 2, 2),
-            ("copy.csv", "loaded", 2, 2),
+            ("a [1].csv", "loaded", 3, 3),
+            ("copy.csv", "loaded", 3, 3),
             ("nameless.csv", "rejected", 1, 0),
             ("later/empty.csv", "loaded", 0, 0),
+            ("later/_hidden.csv", "skipped", None, 0),
         ],
     )
 

@@ -7,12 +7,13 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, values_of
-from tests.frames import column, frame, plan_of, steps_of
+from tests.frames import column, frame, plan_of, rows_scanned, steps_of
 from tillroll.operators.components import connected_components
-from tillroll.operators.joins import find_hot_keys, join_lookup, narrow_history
-from tillroll.operators.key_filter import split_by_keys
+from tillroll.operators.history import narrow_history
+from tillroll.operators.joins import find_hot_keys, join_lookup
 from tillroll.operators.ordering import running_sums
-from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING, pin
+from tillroll.runtime.checkpoints import pin
+from tillroll.sinks.snapshots import Snapshot
 
 ROWS = 60_000
 
@@ -64,15 +65,22 @@ def test_a_lookup_cannot_be_the_outer_side(spark, skewed):
         join_lookup(skewed, pin(spark.range(1).toDF("key")), ["key"], "full")
 
 
-@pytest.mark.parametrize(("limit", "most_kept"), [(10**6, 1000), (8000, 3000), (500, ROWS)])
-def test_a_split_never_rules_out_a_wanted_row_however_tight_the_limit(
-    spark, configure, limit, most_kept
+def test_narrowing_keeps_scattered_and_extreme_keys(any_size):
+    keys = [-(2**63), *(n**5 for n in range(1000)), 2**63 - 1]
+    narrowed = values_of(narrow_history(column("long", keys), column("long", keys[::7]), "x"), "x")
+    assert set(keys[::7]) <= set(narrowed) and len(narrowed) == len(set(narrowed))
+
+
+def test_a_small_batch_reads_little_of_a_long_history(
+    spark, as_if_large, configure, merging_early, output
 ):
-    configure({BROADCAST_LIMIT_SETTING: str(limit)})
-    split = split_by_keys(spark.range(ROWS), pin(spark.range(0, ROWS, 60)))
-    possible, ruled_out = (values_of(side, "id") for side in split)
-    assert sorted(possible + ruled_out) == list(range(ROWS))
-    assert set(range(0, ROWS, 60)) <= set(possible) and len(possible) <= most_kept
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.files.maxRecordsPerFile": "1000"})
+    table = Snapshot.latest(spark, output)
+    for batch in range(2):
+        table = table.put_part(str(batch), spark.range(batch, ROWS, 2)).compacted("id")
+    narrowed = narrow_history(table.read(), column("long", [3, ROWS - 1]).toDF("id"), "id")
+    assert rows_scanned(narrowed) <= 2000
+    assert_rows(narrowed, [(3,), (ROWS - 1,)])
 
 
 @pytest.mark.parametrize("batch", [[7, None, 40, 40], [None], []])

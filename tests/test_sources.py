@@ -10,10 +10,11 @@ from tests.compare import assert_rows, rows_of, values_of
 from tests.frames import NAN, at, column, frame, plan_of, sale, sales
 from tillroll.errors import AmbiguousColumnError, MissingColumnError, NoReadableSourceError
 from tillroll.sinks.catalog_table import save_sales_table, scratch_database
-from tillroll.sources.csv_folder import read_csv_text, with_file_path
+from tillroll.sources import fallback
+from tillroll.sources.csv_folder import read_csv_builtin, read_csv_text
 from tillroll.sources.csv_types import describe_columns, infer_types, with_inferred_types
 from tillroll.sources.fallback import Source, read_first_available, standard_sources
-from tillroll.sources.mixed_csv import list_files, read_layouts, read_mixed_sales, skipped_files
+from tillroll.sources.mixed_csv import read_layouts, read_mixed_sales, skipped_files
 from tillroll.sources.order_lines import OrderTables, order_line_product_totals, order_line_sales
 from tillroll.sources.tables import read_period
 from tillroll.sources.text_lines import read_lines
@@ -30,11 +31,23 @@ def test_a_folder_is_read_whole_with_fields_as_written(spark, land):
     first = [(' Café, "bar" ', "07"), (None, None), ("short", None), ("1", "2")]
     second = [("cut off,1", None), ("next", "2")]
     assert_rows(
-        with_file_path(read_csv_text(spark, folder), folder),
+        read_csv_text(spark, folder, with_path=True),
         [("a/1 + 1%.csv", *row) for row in first] + [("b/c/2.csv", *row) for row in second],
     )
 
 
+@pytest.mark.parametrize("read", [read_csv_text, read_csv_builtin])
+def test_every_line_but_a_files_first_is_a_record_unless_it_is_empty(spark, configure, land, read):
+    configure({"spark.sql.files.maxPartitionBytes": "50", "spark.sql.files.openCostInBytes": "0"})
+    folder = land({"long.csv": "x,y\n" * 40, "a.csv": "x,y\n   \n\n1,2\n", "b.csv": "x,y\n\t"})
+    assert_rows(read(spark, folder), [("x", "y")] * 39 + [("   ", None), ("1", "2"), ("\t", None)])
+
+
+def test_a_file_that_spark_hides_is_reported(spark, land, caplog):
+    read_csv_text(spark, land({"a.csv": "x\n", "_SUCCESS": "", "may/_b.csv": "x\n1\n"}))
+    assert "skipping 1 entries" in caplog.text and "may/_b.csv" in caplog.text
+
+
 def test_a_file_with_another_header_is_not_read_into_the_wrong_columns(spark, land):
     folder = land({"1.csv": "x,y\n1,2\n", "2.csv": "y,x\n2,1\n"})
     with pytest.raises(Exception, match="header does not conform"):
@@ -98,6 +111,18 @@ def test_a_table_whose_files_are_unreadable_gives_way_to_the_folder(spark, land,
     assert (read.source, list(read.failures)) == ("csv_text", ["catalog"])
 
 
+def test_the_typed_reader_works_although_the_text_reader_never_does(spark, land, monkeypatch):
+    def out_of_order(*_):
+        raise OSError("out of order")
+
+    monkeypatch.setattr(fallback, "read_csv_text", out_of_order)
+    folder = land({"1.csv": "category,qty\nTea,1e1\n"})
+    read = read_first_available(standard_sources(spark, None, folder))
+    assert (read.source, read.failures) == ("csv_typed", {"csv_text": "out of order"})
+    assert read.schema.simpleString() == "struct<category:string,qty:double>"
+    assert values_of(read.sales, "quantity") == [10]
+
+
 def test_every_failure_is_named_if_no_source_is_readable(spark, tmp_path):
     with pytest.raises(NoReadableSourceError, match="catalog.*csv_text.*csv_typed"):
         read_first_available(standard_sources(spark, "absent_sales", str(tmp_path / "absent")))
@@ -113,25 +138,27 @@ def test_each_file_of_a_mixed_folder_is_read_by_its_own_header(spark, any_size,
     folder = land(
         {
             "aliases.csv": "Qty,amount,sale_total,margin,PROFIT,category\n1.9,1,50,2,5,Toys\n",
-            "bare.csv": "\ufeffcategory\nBooks\n",
+            "bare.csv": "\ufeffcategory\nBooks\n  \n",
+            "deep/_hidden.csv": "category\nTea\n",
             "blank.csv": '"sale_region",category,sale_amount,amount\n,Tea,,9\n',
             "nameless.csv": "region,amount\nNorth,1\n",
             "twice.csv": "category,amount,Amount\nToys,1,2\n",
         }
     )
     Path(folder, "packed.csv.gz").write_bytes(gzip.compress(b"amount,category\n4,Pets\n"))
-    layouts = read_layouts(list_files(spark, folder))
+    layouts = read_layouts(spark, folder)
     assert_rows(
         read_mixed_sales([folder], layouts).drop("product_id", "product_name"),
         [
             ("aliases.csv", "UNKNOWN", "Toys", 50.0, 1, 10.0),
             ("bare.csv", "UNKNOWN", "Books", 0.0, 1, 0.0),
+            ("bare.csv", "UNKNOWN", "  ", 0.0, 1, 0.0),
             ("blank.csv", None, "Tea", None, 1, 0.0),
             ("packed.csv.gz", "UNKNOWN", "Pets", 4.0, 1, 0.0),
         ],
     )
     skipped = [("nameless.csv", "missing_category"), ("twice.csv", "ambiguous")]
-    assert_rows(skipped_files(layouts), skipped)
+    assert_rows(skipped_files(layouts), [*skipped, ("deep/_hidden.csv", "hidden_name")])
 
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, configure, land):

@@ -12,7 +12,8 @@ from tillroll.sinks.keyed_store import TableStore
 from tillroll.sinks.snapshots import Snapshot
 from tillroll.streaming.feeds import catch_up, keep_running, stream_csv, stream_parquet
 from tillroll.streaming.ingest import canonical_appends, first_deliveries
-from tillroll.streaming.live_totals import daily_region_totals, live_top_products, summary_upserts
+from tillroll.streaming.live_ranking import live_top_products
+from tillroll.streaming.live_totals import daily_region_totals, summary_upserts
 
 
 class Rig:
@@ -43,7 +44,7 @@ class Rig:
 
 
 @pytest.fixture
-def rig(spark, configure, tmp_path):
+def rig(spark, configure, merging_early, tmp_path):
     configure({"spark.sql.shuffle.partitions": "2"})
     return Rig(spark, tmp_path)
 
@@ -78,6 +79,16 @@ def test_a_refund_lets_an_untouched_product_back_in_with_its_full_total(rig):
     )
 
 
+def test_earlier_totals_are_only_read_once_a_leader_is_lowered(rig, monkeypatch):
+    writers = [live_top_products(rig.feed, rig.table, rig.progress, k=1)]
+    with monkeypatch.context() as patch:
+        patch.delattr("tillroll.streaming.live_ranking.narrow_history")
+        rig.deliver(writers, sale(quantity=9), sale(product_id="P2", quantity=8))
+        rig.deliver(writers, sale(product_id="P2", quantity=-3), sale(product_id="P3", quantity=6))
+    rig.deliver(writers, sale(quantity=-9))
+    assert_rows(rig.result().select("product_id", "units_sold"), [("P3", 6)])
+
+
 def test_rows_are_late_by_their_own_delay_whatever_came_before(spark, rig):
     sold = at("2024-03-08T12:00")
     deadline, moment = sold + timedelta(hours=72), timedelta(microseconds=1)
@@ -131,9 +142,9 @@ def test_arriving_files_are_normalised_and_appended_once(spark, land, rig):
     feed = stream_csv(spark, folder, header.split(","))
     writers = [canonical_appends(feed, rig.table, rig.progress, keep=("file_path",))]
     rig.run_and_crash(writers)
-    land({"b/2.csv": f"{header}\nTea,Infinity,1\n", "b/3.csv": header})
+    land({"b/2.csv": f"{header}\nTea,Infinity,1\n \n", "b/3.csv": header})
     rig.run_and_crash(writers)
     assert_rows(
         spark.read.parquet(rig.table).select("file_path", "total_amount", "profit_margin"),
-        [("a/1.csv", 0.0, 200.0), ("b/2.csv", None, None)],
+        [("a/1.csv", 0.0, 200.0), ("b/2.csv", None, None), ("b/2.csv", None, None)],
     )

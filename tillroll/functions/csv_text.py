@@ -5,16 +5,25 @@ from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tillroll.schema import CATEGORY
 
 HEADER_OK = "ok"
 
+# RFC 4180 with one record per line, so that an unclosed quote cannot swallow the records after it.
+CSV_DIALECT = {"sep": ",", "quote": '"', "escape": '"', "mode": "PERMISSIVE"}
+
 # RFC 4180. Possessive quantifiers keep matching linear, and off the stack, on very long lines.
 _QUOTED = r'"(?:[^"]++|"")*+"'
 _FIELD = rf'(?:{_QUOTED}|[^",]*+)'
 
 
+def parsed_fields(line: Column, schema: StructType) -> Column:
+    """The fields of a line as a struct. Empty and missing ones are null, surplus ones dropped."""
+    return F.from_csv(line, schema.toDDL(), CSV_DIALECT)
+
+
 def is_well_quoted(line: Column) -> Column:
     """Whether every quote in the line opens a field, closes one or is doubled inside one."""
     return ~line.contains('"') | line.rlike(rf"^{_FIELD}(?:,{_FIELD})*+\z")

@@ -1,5 +1,7 @@
 """Bringing a sales feed, batch or streaming, into the canonical schema."""
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
@@ -17,19 +19,23 @@ from tillroll.schema import (
     resolve_columns,
 )
 
+log = logging.getLogger(__name__)
+
 
 def normalize_sales(feed: DataFrame, *, finite_only: bool = False) -> DataFrame:
     """Give ``feed`` the canonical columns and types. Its other columns stay, in front.
 
     Each canonical column comes from the best alias in the feed's schema. Defaults replace
-    missing columns, never null cells, and numbers that cannot be read become null. With
-    ``finite_only``, NaN and infinite inputs become null too, before a margin is derived.
+    missing columns, with a warning, but never null cells. Numbers that cannot be read become null.
+    With ``finite_only``, NaN and infinite inputs become null too, before a margin is derived.
     """
     schema = feed.schema
     source_of = resolve_columns(schema.names)
     canonical = {CATEGORY: named(source_of[CATEGORY])}
     for rule in COLUMN_RULES:
         source = source_of[rule.name]
+        if source is None:
+            log.warning("the feed has no %s, so every row gets %s", rule.name, rule.default)
         canonical[rule.name] = _typed(rule, schema[source] if source else None)
 
     others = [named(name) for name in schema.names if name.lower() not in canonical]

@@ -10,9 +10,7 @@ from tillroll.operators import charts, extracts, items, ranking, summaries, vers
 from tillroll.runtime.checkpoints import Measured, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import CANONICAL_COLUMNS
-from tillroll.sources.tables import read_sales, read_table
-
-FEEDS = ("retail_sales", "till_sales", "partner_sales", "kiosk_sales", "text_sales")
+from tillroll.sources.tables import FEEDS, read_sales, read_table
 
 
 def canonical_projection(spark: SparkSession, data_dir: str) -> DataFrame:

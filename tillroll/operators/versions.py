@@ -1,15 +1,12 @@
-"""Choosing the current version of each sale among its repeated and corrected deliveries.
+"""Choosing the current version of each sale among its repeated and corrected deliveries."""
 
-Most sales are delivered once. Counting the ids alone finds the *contested* ones, and only their
-rows have to be shuffled and compared.
-"""
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.key_filter import split_by_keys
+from tillroll.functions.columns import named
 from tillroll.operators.ranking import first_per_group
-from tillroll.runtime.checkpoints import Measured, pin
 
 # The greatest version is current: that of the latest load, and within a load by these values.
 VERSION_ORDER = (
@@ -25,24 +22,19 @@ VERSION_ORDER = (
 )
 
 
-def contested_sales(versions: DataFrame, *extra: Column) -> Measured:
-    """Each ``sale_id`` that occurs more than once, along with any ``extra`` aggregates."""
-    counted = versions.groupBy("sale_id").agg(F.count("*").alias("_versions"), *extra)
-    return pin(counted.where(F.col("_versions") > 1).drop("_versions"))
+def version_columns(deliveries: DataFrame) -> list[str]:
+    """All columns but ``sale_id``, in the order in which they decide between versions."""
+    others = [name for name in deliveries.columns if name not in ("sale_id", *VERSION_ORDER)]
+    return [*VERSION_ORDER, *others]
 
 
-def current_versions(deliveries: DataFrame, contested: Measured) -> DataFrame:
-    """One row per ``sale_id``. The choice does not depend on order or on repeated rows."""
-    others = [name for name in deliveries.columns if name not in ("sale_id", *VERSION_ORDER)]
-    order = [F.desc_nulls_last(name) for name in (*VERSION_ORDER, *others)]
-    several, single = split_by_keys(deliveries, contested.select("sale_id"))
-    winners = first_per_group(several, ["sale_id"], order)
-    return single.unionByName(winners).select(*deliveries.columns)
+def current_versions(deliveries: DataFrame, by: Sequence[str] = ("sale_id",)) -> DataFrame:
+    """The greatest row of each group. The choice does not depend on order or on repeated rows."""
+    order = [named(name).desc_nulls_last() for name in version_columns(deliveries)]
+    return first_per_group(deliveries, by, order)
 
 
 def with_corrections_applied(deliveries: DataFrame) -> DataFrame:
     """Every sale in its current version. Rows without a ``sale_id`` each stand for themselves."""
     has_id = F.col("sale_id").isNotNull()
-    identified = deliveries.where(has_id)
-    current = current_versions(identified, contested_sales(identified))
-    return current.unionByName(deliveries.where(~has_id))
+    return current_versions(deliveries.where(has_id)).unionByName(deliveries.where(~has_id))

@@ -7,21 +7,16 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import constant_frame
 from tillroll.functions.csv_text import HEADER_OK
 from tillroll.operators.normalize import normalize_sales, with_times
 from tillroll.operators.summaries import tally, with_mean_margin
-from tillroll.runtime.checkpoints import Measured, pin
+from tillroll.runtime.checkpoints import pin
 from tillroll.schema import CANONICAL_COLUMNS, resolve_columns
 from tillroll.sinks.catalog_table import save_sales_table
 from tillroll.sinks.snapshots import Snapshot
-from tillroll.sources.csv_folder import read_csv_text
-from tillroll.sources.mixed_csv import (
-    list_files,
-    read_fields,
-    read_layouts,
-    read_mixed_sales,
-    skipped_files,
-)
+from tillroll.sources.csv_folder import read_csv_text, report_hidden
+from tillroll.sources.mixed_csv import list_files, read_layouts, read_mixed_sales, skipped_files
 
 log = logging.getLogger(__name__)
 
@@ -44,9 +39,9 @@ def load_csv_table(spark: SparkSession, folder: str, table: str, location: str)
 def summarize_mixed_folder(spark: SparkSession, folder: str, skipped_table: str) -> DataFrame:
     """Summarise a folder by category and region, reading each file by its own header.
 
-    Files whose header cannot be used are listed, with the reason, in ``skipped_table``.
+    Files that cannot be used are listed, with the reason, in ``skipped_table``.
     """
-    layouts = read_layouts(list_files(spark, folder))
+    layouts = read_layouts(spark, folder)
     Snapshot.latest(spark, skipped_table).overwrite(skipped_files(layouts))
     return with_mean_margin(tally(read_mixed_sales([folder], layouts)))
 
@@ -54,9 +49,10 @@ def summarize_mixed_folder(spark: SparkSession, folder: str, skipped_table: str)
 class FileLoader:
     """Appends the files of a landing folder to a canonical table, each path once.
 
-    A ledger lists the files seen. Rows are written first, as a part named after the ledger
-    version that will record them. If the run stops before the ledger is written, the next run
-    arrives at the same name and replaces that part instead of doubling it.
+    A ledger lists the files seen: ``loaded``, ``rejected`` for their header, or ``skipped`` for a
+    name that Spark cannot read. Rows are written first, as a part named after the ledger version
+    that will record them. If the run stops before the ledger is written, the next run arrives at
+    the same name and replaces that part instead of doubling it. Only recorded parts are merged.
     """
 
     def __init__(
@@ -70,14 +66,17 @@ class FileLoader:
 
     def run(self) -> int:
         """Load all files missing from the ledger, and return how many there were."""
-        files = list_files(self.spark, self.folder)
+        hidden = zip(report_hidden(self.spark, self.folder))
+        files = list_files(self.spark, self.folder).unionByName(
+            constant_frame(self.spark, hidden, "file_path string"), allowMissingColumns=True
+        )
         ledger = Snapshot.latest(self.spark, self._ledger_path)
         unseen = pin(files.join(ledger.read(like=files), "file_path", "left_anti"))
         # The first run creates the table and the ledger even if no file has arrived yet.
         loads = max(math.ceil(unseen.rows / self.files_per_load), 0 if ledger.version else 1)
         for load in range(loads):
             share = unseen.frame.where(F.pmod(F.xxhash64("file_path"), F.lit(loads)) == load)
-            ledger = self._load(read_layouts(share), ledger)
+            ledger = self._load(share, ledger)
         log.info("%d new files in %s", unseen.rows, self.folder)
         return unseen.rows
 
@@ -88,27 +87,27 @@ class FileLoader:
     def audit(self) -> DataFrame:
         """The ledger, with the number of rows that each file has in the table right now."""
         ledger = Snapshot.latest(self.spark, self._ledger_path).read()
-        return _with_row_counts(ledger, self.sales(), "rows_in_table")
-
-    def _load(self, layouts: Measured, ledger: Snapshot) -> Snapshot:
-        part = f"load-{ledger.version + 1}"
-        usable, unusable = [], []
-        for path, status in layouts.frame.select("file_path", "status").collect():
-            (usable if status == HEADER_OK else unusable).append(posixpath.join(self.folder, path))
-
+        counts = self.sales().groupBy("file_path").agg(F.count("*").alias("rows_in_table"))
+        return ledger.join(counts, "file_path", "left").fillna({"rows_in_table": 0})
+
+    def _load(self, files: DataFrame, ledger: Snapshot) -> Snapshot:
+        part, readable = f"load-{ledger.version + 1}", F.col("file_uri").isNotNull()
+        names = files.where(readable).select("file_path").collect()
+        paths = [posixpath.join(self.folder, name) for (name,) in names]
+        layouts = read_layouts(self.spark, self.folder, paths)
         table = Snapshot.latest(self.spark, self._sales_path)
-        table = table.put_part(part, read_mixed_sales(usable, layouts))
-
-        refused = read_fields(self.spark, unusable, 1).join(layouts.join_side(), "file_uri")
-        records = table.read([part]).select("file_path").union(refused.select("file_path"))
-        status = F.when(F.col("status") == HEADER_OK, "loaded").otherwise("rejected")
-        entries = layouts.frame.select("file_path", status.alias("status"))
-        return self._record(ledger, part, _with_row_counts(entries, records, "records"))
+        table = table.put_part(part, read_mixed_sales(paths, layouts))
+
+        status = F.when(F.col("status") == HEADER_OK, "loaded").when(readable, "rejected")
+        surveyed = layouts.select("file_path", "status", "records").join_side()
+        entries = files.join(surveyed, "file_path", "left").select(
+            "file_path",
+            status.otherwise("skipped").alias("status"),
+            F.when(readable, F.coalesce("records", F.lit(0))).alias("records"),
+        )
+        ledger = self._record(ledger, part, entries)
+        table.compacted()
+        return ledger.compacted()
 
     def _record(self, ledger: Snapshot, part: str, entries: DataFrame) -> Snapshot:
         return ledger.put_part(part, entries.hint("rebalance"))
-
-
-def _with_row_counts(files: DataFrame, rows: DataFrame, name: str) -> DataFrame:
-    counts = rows.groupBy("file_path").agg(F.count("*").alias(name))
-    return files.join(counts, "file_path", "left").fillna({name: 0})

@@ -5,20 +5,20 @@ import posixpath
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.dates import month_key
-from tillroll.operators.joins import narrow_history
-from tillroll.operators.versions import VERSION_ORDER, contested_sales, current_versions
-from tillroll.runtime.checkpoints import Measured
+from tillroll.functions.columns import named
+from tillroll.operators.history import narrow_history
+from tillroll.operators.versions import VERSION_ORDER, version_columns
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import require_columns
 from tillroll.sinks.snapshots import Snapshot
 
 
 class SaleVersions:
-    """Current sales stored by the month of their load, with a side table for rows without an id.
+    """Current sales, with a side table for rows without an id.
 
-    A batch rewrites its own months and those that hold an earlier version of one of its sales.
-    Of the rest of the history, at most the ids and load times are read.
+    A batch appends the sales that are new or beat their stored version, and rewrites nothing. Each
+    row notes when it was ``_written`` and whether it ``_corrects`` an earlier one. Readers leave
+    out what was corrected, and so does the merging of parts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -30,39 +30,51 @@ class SaleVersions:
         """Upsert a batch of deliveries by ``sale_id``. Return False for a replayed batch."""
         require_columns(batch.columns, ["sale_id", *VERSION_ORDER])
         table = Snapshot.latest(self.spark, self._current_path)
-        if batch_id in table.batches:
-            return False
-        has_id = F.col("sale_id").isNotNull()
-        identified, without_id = batch.where(has_id), batch.where(~has_id).hint("rebalance")
         side_table = Snapshot.latest(self.spark, self._without_id_path)
-        contested, _ = side_by_side(
-            self.spark,
-            lambda: _contested_with(table, identified),
-            lambda: side_table.put_part(batch_id, without_id),
-        )
-
-        month = month_key("loaded_at")
-        load_times = identified.select("loaded_at").union(contested.frame.select("loaded_at"))
-        months = table.parts_named(load_times.select(month))
-        candidates = table.read(months, like=batch).unionByName(identified)
-        table.replace_parts(months, current_versions(candidates, contested), month, batch_id)
-        return True
+        has_id = F.col("sale_id").isNotNull()
+
+        def append_winners() -> None:
+            winners = _winners(table, batch.where(has_id))
+            table.put_part(str(table.version), winners, batch_id).compacted("sale_id", _uncorrected)
+
+        def set_aside() -> None:
+            without_id = batch.where(~has_id).hint("rebalance")
+            side_table.put_part(str(side_table.version), without_id, batch_id).compacted()
+
+        writes = [(table, append_winners), (side_table, set_aside)]
+        due = [write for target, write in writes if not target.has_applied(batch_id)]
+        return bool(side_by_side(self.spark, *due))
 
     def read(self) -> DataFrame:
         """The current version of every sale."""
-        return Snapshot.latest(self.spark, self._current_path).read()
+        stored = Snapshot.latest(self.spark, self._current_path).read()
+        return _uncorrected(stored).drop("_written", "_corrects")
 
     def read_without_id(self) -> DataFrame:
         """The delivered rows that name no sale."""
         return Snapshot.latest(self.spark, self._without_id_path).read()
 
 
-def _contested_with(table: Snapshot, delivered: DataFrame) -> Measured:
-    """Each ``sale_id`` with several versions, and the ``loaded_at`` of the stored one, if any."""
-    stored = table.read(like=delivered)
+def _winners(table: Snapshot, delivered: DataFrame) -> DataFrame:
+    """Each sale's greatest delivered version, unless a stored one is at least as great."""
+    written = table.version + 1
+    versions = delivered.withColumn("_written", F.lit(written))
     if table.parts:
-        stored = narrow_history(stored, delivered, "sale_id")
-    versions = stored.select("sale_id", "loaded_at").unionByName(
-        delivered.select("sale_id"), allowMissingColumns=True
+        stored = narrow_history(table.read().drop("_corrects"), delivered, "sale_id")
+        versions = versions.unionByName(stored)
+    age = (written - F.col("_written")).alias("_age")
+    greatest = F.max(F.struct(*map(named, version_columns(delivered)), age))
+    return (
+        versions.groupBy("sale_id")
+        .agg(greatest.alias("version"), (F.min("_written") < written).alias("_corrects"))
+        .where(F.col("version._age") == 0)
+        .select("sale_id", "version.*", "_corrects")
+        .select(*map(named, delivered.columns), F.lit(written).alias("_written"), "_corrects")
     )
-    return contested_sales(versions, F.max("loaded_at").alias("loaded_at"))
+
+
+def _uncorrected(stored: DataFrame) -> DataFrame:
+    """The rows that no later one corrects. A sale has at most one row in each part."""
+    latest = stored.where("_corrects").groupBy("sale_id").agg(F.max("_written").alias("_latest"))
+    is_latest = F.col("_latest").isNull() | (F.col("_latest") == F.col("_written"))
+    return stored.join(latest, "sale_id", "left").where(is_latest).select(*map(named, stored.columns))

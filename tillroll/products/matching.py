@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.keys import is_filled
 from tillroll.operators.joins import join_lookup
-from tillroll.operators.key_filter import split_by_keys
 from tillroll.runtime.checkpoints import checkpoint, pin
 from tillroll.runtime.parallel import side_by_side
+from tillroll.runtime.session import shuffle_partitions
 
 _VARIANT_KEYS = ["hash_a", "hash_b"]
 
@@ -39,7 +39,7 @@ def match_item_names(items: DataFrame, sales: DataFrame) -> DataFrame:
     )
     wanted = typed.select("name").distinct()
     exact = known.join(wanted, "name", "left_semi").withColumn("distance", F.lit(0))
-    near = _one_edit_matches(wanted.join(known, "name", "left_anti"), known)
+    near = _one_edit_matches(checkpoint(wanted.join(known, "name", "left_anti")), known)
     matches = exact.unionByName(near).select("name", "product.product_id", "distance")
     return join_lookup(typed, pin(matches), ["name"], "left").drop("name")
 
@@ -68,24 +68,39 @@ def _one_edit_matches(unmatched: DataFrame, known: DataFrame) -> DataFrame:
 
     Only names that differ in one letter share a variant, so the alphabet bounds every group.
     """
-    # Spark sizes tasks by the names, not knowing that each turns into dozens of variants.
-    spread = unmatched.repartition(unmatched.sparkSession.sparkContext.defaultParallelism)
-    probes = pin(_variants(spread).withColumnRenamed("position", "typed_position"))
-    # Hardly any filed variant is asked for, and half of the hash is enough to tell.
-    filed = split_by_keys(_variants(known), probes.select("hash_a")).possible
-
+    probes = _variants(unmatched).withColumnRenamed("position", "typed_position")
     best = F.min("product").alias("product")
-    entries = filed.repartition(*_VARIANT_KEYS).groupBy(*_VARIANT_KEYS, "position").agg(best)
+    filed = _variants(_sharing_a_half(known, unmatched))
+    entries = filed.groupBy(*_VARIANT_KEYS, "position").agg(best)
     position, typed_position = F.col("position"), F.col("typed_position")
     one_edit = (position == typed_position) | (position == _WHOLE) | (typed_position == _WHOLE)
-    found = entries.join(probes.join_side(), _VARIANT_KEYS).where(one_edit)
+    found = entries.join(probes, _VARIANT_KEYS).where(one_edit)
     return found.groupBy("name").agg(best, F.lit(1).alias("distance"))
 
 
+def _sharing_a_half(known: DataFrame, unmatched: DataFrame) -> DataFrame:
+    """The known names that begin or end like an unmatched name of about their length.
+
+    One edit leaves the first or the last half of a name as it is, so no other name can match.
+    """
+    name = F.col("name")
+
+    def halves(length: Column) -> list[Column]:
+        half = F.shiftright(length, 1)
+        return [F.xxhash64(length, F.left(name, half)), F.xxhash64(-length, F.right(name, half))]
+
+    nearby = [half for change in (-1, 0, 1) for half in halves(F.length(name) + change)]
+    asked = pin(unmatched.select(F.explode(F.array(*nearby)).alias("half")).distinct())
+    offered = known.withColumn("half", F.explode(F.array(*halves(F.length(name)))))
+    return join_lookup(offered, asked, ["half"], "left_semi").drop("half").distinct()
+
+
 def _variants(names: DataFrame) -> DataFrame:
     """Each name whole and less each ``position``, as 128-bit hashes to keep the space linear."""
     name, position = F.col("name"), F.col("position")
     text = F.when(position == _WHOLE, name).otherwise(F.overlay(name, F.lit(""), position, 1))
     positions = F.explode(F.sequence(F.lit(_WHOLE), F.length(name)))
     hashes = {key: F.xxhash64(F.lit(key), text) for key in _VARIANT_KEYS}
-    return names.withColumn("position", positions).withColumns(hashes)
+    # Spark sizes tasks by the names, not knowing that each turns into dozens of variants.
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
+    return spread.withColumn("position", positions).withColumns(hashes)

@@ -3,6 +3,7 @@
 from collections import Counter
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from tillroll.errors import AmbiguousColumnError, MissingColumnError
 
@@ -17,6 +18,20 @@ class ColumnRule:
     default: str | int | float
 
 
+class ColumnSource(NamedTuple):
+    """What feeds a canonical column. Its ``origin`` is kept, mapped, derived or defaulted."""
+
+    column_name: str
+    source_column: str | None
+    origin: str
+    default_value: str | None
+    passed_over: list[str]
+
+    def __str__(self) -> str:
+        detail = f"from {self.source_column}" if self.source_column else f"to {self.default_value}"
+        return f"{self.column_name}: {self.origin} {detail}"
+
+
 # Every feed must have this column. It has no alias or default and keeps its type.
 CATEGORY = "category"
 
@@ -62,17 +77,26 @@ def require_distinct(names: Sequence[str]) -> None:
         raise AmbiguousColumnError(f"columns {clashing} cannot be told apart")
 
 
-def resolve_columns(names: Sequence[str]) -> dict[str, str | None]:
-    """Map each canonical column to the input column that feeds it, or to None for its default.
+def column_sources(names: Sequence[str]) -> list[ColumnSource]:
+    """Which of a feed's columns feeds each of ``COLUMN_RULES``, and which others could have.
 
     Names match ignoring case, so that a ``Region`` column is used rather than defaulted.
     """
     require_distinct(names)
-    require_columns(names, [CATEGORY])
-
     spelling = {name.lower(): name for name in names}
-    chosen = {
-        rule.name: next((spelling[name] for name in rule.candidates if name in spelling), None)
-        for rule in COLUMN_RULES
-    }
-    return {CATEGORY: spelling[CATEGORY], **chosen}
+
+    def source_of(rule: ColumnRule) -> ColumnSource:
+        present = [spelling[name] for name in rule.candidates if name in spelling]
+        if not present:
+            return ColumnSource(rule.name, None, "defaulted", str(rule.default), [])
+        origin = {rule.name: "kept", PROFIT: "derived"}.get(present[0].lower(), "mapped")
+        return ColumnSource(rule.name, present[0], origin, None, present[1:])
+
+    return [source_of(rule) for rule in COLUMN_RULES]
+
+
+def resolve_columns(names: Sequence[str]) -> dict[str, str | None]:
+    """Map each canonical column to the input column that feeds it, or to None for its default."""
+    chosen = {source.column_name: source.source_column for source in column_sources(names)}
+    require_columns(names, [CATEGORY])
+    return {CATEGORY: next(name for name in names if name.lower() == CATEGORY), **chosen}

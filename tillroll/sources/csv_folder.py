@@ -1,39 +1,36 @@
 """A landing folder of CSV files that all share one header."""
 
-from collections.abc import Sequence
+import logging
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from tillroll.functions.csv_text import header_names
+from tillroll.functions.csv_text import CSV_DIALECT, fold_case, header_names, parsed_fields
 from tillroll.runtime.files import Folder, literal_path
 from tillroll.schema import require_distinct
 
-# RFC 4180 with a header and one record per line. Reading line by line lets Spark split large
-# files across tasks, and keeps an unclosed quote from swallowing the records after it.
-CSV_OPTIONS = {
-    "header": "true",
-    "sep": ",",
-    "quote": '"',
-    "escape": '"',
-    "multiLine": "false",
-    "mode": "PERMISSIVE",
-    "recursiveFileLookup": "true",
-}
+log = logging.getLogger(__name__)
 
-# By default Spark reads a file with another header by position, into the wrong columns.
-SHARED_HEADER_OPTIONS = {**CSV_OPTIONS, "enforceSchema": "false"}
 
-
-def read_csv_text(spark: SparkSession, folder: str) -> DataFrame:
+def read_csv_text(spark: SparkSession, folder: str, *, with_path: bool = False) -> DataFrame:
     """Every record below ``folder`` as text columns named by the header.
 
-    Empty and missing fields are null, surplus fields are dropped and blank lines give no row.
-    A file whose header differs from the others fails the job that reads it.
+    Each non-empty line after a file's first is a record, even one of only spaces. Empty and missing
+    fields are null and surplus ones are dropped. A file whose header differs from the others fails
+    the job that reads it. ``with_path`` puts the relative ``file_path`` in front.
     """
-    schema = text_schema(read_header(spark, folder))
-    return spark.read.options(**SHARED_HEADER_OPTIONS).csv(literal_path(folder), schema)
+    names = read_header(spark, folder)
+    report_hidden(spark, folder)
+    return csv_records(read_text(spark, [folder]), names, folder if with_path else None)
+
+
+def read_text(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The lines of the files at or below ``paths``. Large files are shared among tasks."""
+    return spark.read.text([literal_path(path) for path in paths], recursiveFileLookup=True)
 
 
 def read_header(spark: SparkSession, folder: str) -> list[str]:
@@ -42,24 +39,91 @@ def read_header(spark: SparkSession, folder: str) -> list[str]:
     Spark's own reader numbers names that repeat, which would turn an ambiguous amount into a
     missing one, and so into sales of zero.
     """
-    lines = spark.read.text(literal_path(folder), recursiveFileLookup=True)
-    header = lines.where(F.trim("value") != "").select(header_names(F.col("value"))).first()
+    openings = read_text(spark, [folder]).where(in_first_split() & (F.col("value") != ""))
+    header = openings.select(header_names(F.col("value"))).first()
     if header is None:
         raise FileNotFoundError(f"no file below {folder} has a header")
     require_distinct(header[0])
     return header[0]
 
 
+def csv_records(text: DataFrame, names: Sequence[str], folder: str | None = None) -> DataFrame:
+    """Parse what a batch or streaming text source read, with ``file_path`` if given its folder."""
+    paths = [relative_path(text.sparkSession, folder).alias("file_path")] if folder else []
+    lines = marked_lines(text, *paths)
+    line = F.col("line")
+    conforms = fold_case(header_names(line)) == F.lit([name.lower() for name in names])
+    complaint = F.concat(F.lit(f"header does not conform to {list(names)} in "), "file_uri")
+    is_record = F.when(~F.col("is_header"), True).when(conforms, False)
+    return (
+        lines.where(is_record.otherwise(F.raise_error(complaint)))
+        .withColumn("fields", parsed_fields(line, text_schema(names)))
+        .select(*["file_path"] * len(paths), "fields.*")
+    )
+
+
+def marked_lines(text: DataFrame, *extra: Column) -> DataFrame:
+    """Each non-empty ``line`` of a text source with its ``file_uri``, and whether it ``is_header``.
+
+    Spark's CSV reader knows the headers too, but it drops lines of only spaces.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_file(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last = np.zeros(1, np.int64)
+        for batch in batches:
+            files = np.concatenate([last, batch.to_numpy()])
+            yield pa.array((files[1:] != files[:-1]) & (files[1:] != 0))
+            last = files[-1:]
+
+    # A task reads its splits line by line, so a header is where a file's first split begins.
+    file = F.when(in_first_split(), F.xxhash64("_metadata.file_path")).otherwise(0)
+    return text.where(F.col("value") != "").select(
+        *extra,
+        F.col("_metadata.file_path").alias("file_uri"),
+        F.col("value").alias("line"),
+        opens_file.asNondeterministic()(file).alias("is_header"),
+    )
+
+
+def read_csv_builtin(spark: SparkSession, folder: str) -> DataFrame:
+    """The records of ``read_csv_text`` by other means: Spark's CSV reader, and no Python tasks."""
+
+    def read(header: bool, schema: StructType | None = None) -> DataFrame:
+        reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True, enforceSchema=False)
+        return reader.csv(literal_path(folder), schema, header=header)
+
+    header = read(header=False).where(in_first_split()).first()
+    if header is None:
+        raise FileNotFoundError(f"no file below {folder} has a header")
+    schema = text_schema([name or "" for name in header])
+    require_distinct(schema.names)
+    report_hidden(spark, folder)
+    # These are the lines that the CSV reader takes for empty although they are not.
+    blank = read_text(spark, [folder]).where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
+    parsed = blank.select(parsed_fields(F.col("value"), schema).alias("fields"))
+    return read(header=True, schema=schema).union(parsed.select("fields.*"))
+
+
+def report_hidden(spark: SparkSession, folder: str) -> list[str]:
+    """Warn of the entries below ``folder`` that Spark cannot read, and return their paths."""
+    hidden = Folder(spark, folder).hidden_entries()
+    if hidden:
+        message = "skipping %d entries whose names begin with _ or a dot, such as %s"
+        log.warning(message, len(hidden), hidden[0])
+    return hidden
+
+
+def in_first_split() -> Column:
+    """Whether a row is read from the split with which its file begins."""
+    return F.col("_metadata.file_block_start") == 0
+
+
 def text_schema(names: Sequence[str]) -> StructType:
     """A schema of text columns."""
     return StructType([StructField(name, StringType()) for name in names])
 
 
-def with_file_path(records: DataFrame, folder: str) -> DataFrame:
-    """Put ``file_path``, relative to ``folder``, in front of records read straight from it."""
-    return records.select(relative_path(records.sparkSession, folder).alias("file_path"), "*")
-
-
 def relative_path(spark: SparkSession, folder: str) -> Column:
     """The path, below ``folder``, of the file that a row is being read from."""
     encoded = F.substr("_metadata.file_path", F.lit(len(Folder(spark, folder).uri()) + 2))

@@ -7,10 +7,11 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from tillroll.errors import NoReadableSourceError
 from tillroll.operators.normalize import normalize_sales
-from tillroll.sources.csv_folder import read_csv_text
+from tillroll.sources.csv_folder import read_csv_builtin, read_csv_text
 from tillroll.sources.csv_types import with_inferred_types
 from tillroll.sources.mixed_csv import read_mixed_folder
 
@@ -28,10 +29,11 @@ class Source:
 
 @dataclass(frozen=True)
 class SalesInput:
-    """Canonical sales, the source they came from, and why each earlier source was passed over."""
+    """Canonical sales, their source and its schema, and why each earlier one was passed over."""
 
     sales: DataFrame
     source: str
+    schema: StructType
     failures: dict[str, str]
 
 
@@ -51,12 +53,15 @@ def standard_sources(
     def csv_text() -> DataFrame:
         return read_csv_text(spark, csv_folder)
 
+    def csv_typed() -> DataFrame:
+        return with_inferred_types(read_csv_builtin(spark, csv_folder))
+
     sources = [Source("catalog", catalog)] if table else []
     if csv_folder and mixed_headers:
         sources.append(Source("csv_mixed", lambda: read_mixed_folder(spark, csv_folder)))
     elif csv_folder:
         sources.append(Source("csv_text", csv_text, finite_only=True))
-        sources.append(Source("csv_typed", lambda: with_inferred_types(csv_text()), True))
+        sources.append(Source("csv_typed", csv_typed, finite_only=True))
     return sources
 
 
@@ -78,5 +83,5 @@ def read_first_available(sources: Sequence[Source]) -> SalesInput:
         else:
             log.info("reading source %s: %s", source.name, feed.schema.simpleString())
             sales = normalize_sales(feed, finite_only=source.finite_only)
-            return SalesInput(sales, source.name, failures)
+            return SalesInput(sales, source.name, feed.schema, failures)
     raise NoReadableSourceError(f"no source could be read: {failures}")

@@ -1,39 +1,48 @@
 """A landing folder whose CSV files have different headers.
 
-Tasks read just the first line of each file and work out its *layout*: which field feeds each
-canonical column. All files are then scanned once, by field position, and each record picks its
-values through its file's layout. The plan is the same for ten headers as for ten thousand.
+A first pass, which parses only headers, counts each file's records and works out its *layout*:
+which field feeds each canonical column. All files are then read by field position, and each record
+picks its values through its file's layout. The plan is the same for ten headers as for ten thousand.
 """
 
-import io
 import logging
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import constant_frame
 from tillroll.functions.csv_text import (
     HEADER_OK,
     first_position,
     fold_case,
     header_names,
     header_status,
+    parsed_fields,
 )
 from tillroll.functions.numbers import margin_percent
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.normalize import normalize_sales
 from tillroll.runtime.checkpoints import Measured, pin
-from tillroll.runtime.files import literal_path, task_file_system
+from tillroll.runtime.files import literal_path
 from tillroll.schema import CANONICAL_COLUMNS, CATEGORY, COLUMN_RULES, PROFIT
-from tillroll.sources.csv_folder import CSV_OPTIONS, relative_path, text_schema
+from tillroll.sources.csv_folder import (
+    marked_lines,
+    read_text,
+    relative_path,
+    report_hidden,
+    text_schema,
+)
 
 log = logging.getLogger(__name__)
 
+# The status of an entry whose name begins with an underscore or a dot. Spark cannot read those.
+HIDDEN_NAME = "hidden_name"
+
 
 def read_mixed_folder(spark: SparkSession, folder: str) -> DataFrame:
     """Canonical sales, with ``file_path``, from all usable files below ``folder``."""
-    layouts = read_layouts(list_files(spark, folder))
+    layouts = read_layouts(spark, folder)
     if layouts.metrics["skipped"] == layouts.rows:
         raise FileNotFoundError(f"no file below {folder} has a usable header")
     return read_mixed_sales([folder], layouts)
@@ -48,11 +57,24 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def read_layouts(files: DataFrame) -> Measured:
-    """The layout of each listed file, and its ``status``: ``ok``, or why it cannot be used."""
-    headers = files.select("file_uri", "file_path").mapInArrow(
-        _with_first_lines, "file_uri string, file_path string, header string"
+def read_layouts(spark: SparkSession, folder: str, paths: Sequence[str] | None = None) -> Measured:
+    """The layout of each file of a folder, or of those at ``paths``, and its number of ``records``.
+
+    ``status`` is ``ok``, or says why the file cannot be used.
+    """
+    text = read_text(spark, [folder] if paths is None else paths)
+    lines = marked_lines(text, relative_path(spark, folder).alias("file_path"))
+    # With the header as a key rather than a value, the lines are counted without being sorted.
+    counted = lines.groupBy(
+        "file_uri", "file_path", F.when(F.col("is_header"), F.col("line")).alias("header")
+    ).count()
+    headers = counted.groupBy("file_uri", "file_path").agg(
+        F.max("header").alias("header"), (F.sum("count") - 1).alias("records")
     )
+    if paths is None and (hidden := report_hidden(spark, folder)):
+        entries = constant_frame(spark, zip(hidden), "file_path string")
+        headers = headers.unionByName(entries, allowMissingColumns=True)
+
     names = F.col("names")
     positions = {CATEGORY: first_position(names, [CATEGORY])}
     positions |= {rule.name: first_position(names, rule.candidates) for rule in COLUMN_RULES}
@@ -60,7 +82,8 @@ def read_layouts(files: DataFrame) -> Measured:
     layouts = headers.withColumn("names", fold_case(header_names(F.col("header")))).select(
         "file_uri",
         "file_path",
-        header_status(names).alias("status"),
+        F.when(names.isNull(), HIDDEN_NAME).otherwise(header_status(names)).alias("status"),
+        "records",
         F.size(names).alias("width"),
         (margin_source == PROFIT).alias("margin_is_profit"),
         *[position.alias(f"{name}_at") for name, position in positions.items()],
@@ -70,29 +93,20 @@ def read_layouts(files: DataFrame) -> Measured:
         layouts, widest=F.max("width"), skipped=F.count(skipped_path), first=F.min(skipped_path)
     )
     if skipped := pinned.metrics["skipped"]:
-        message = "skipping %d of %d files for their header, such as %s"
+        message = "skipping %d of %d files for their header or name, such as %s"
         log.warning(message, skipped, pinned.rows, pinned.metrics["first"])
     return pinned
 
 
 def skipped_files(layouts: Measured) -> DataFrame:
-    """``file_path`` and ``reason`` of each file whose header cannot be used."""
+    """``file_path`` and ``reason`` of each file that cannot be used."""
     unusable = layouts.frame.where(F.col("status") != HEADER_OK)
     return unusable.select("file_path", F.col("status").alias("reason"))
 
 
-def read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
-    """``file_uri`` and the first ``width`` ``fields`` of each record, whatever its header."""
-    schema = text_schema([f"field_{position}" for position in range(width)])
-    records = spark.read.options(**CSV_OPTIONS).csv([literal_path(p) for p in paths], schema)
-    return records.select(
-        F.col("_metadata.file_path").alias("file_uri"), F.array(*records.columns).alias("fields")
-    )
-
-
 def read_mixed_sales(paths: Sequence[str], layouts: Measured) -> DataFrame:
     """Canonical sales, with ``file_path``, from the usable files at or below ``paths``."""
-    records = read_fields(layouts.frame.sparkSession, paths, layouts.metrics["widest"] or 1)
+    records = _read_fields(layouts.frame.sparkSession, paths, layouts.metrics["widest"] or 1)
 
     def field(name: str, default: str | None) -> Column:
         position = F.col(f"{name}_at")
@@ -118,14 +132,9 @@ def read_mixed_sales(paths: Sequence[str], layouts: Measured) -> DataFrame:
     )
 
 
-def _with_first_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        lines = [_first_line(uri) for uri in batch["file_uri"].to_pylist()]
-        yield batch.append_column("header", pa.array(lines, batch["file_uri"].type))
-
-
-def _first_line(uri: str) -> str:
-    """The line that Spark's reader treats as the header: the first that is not blank."""
-    file_system, path = task_file_system(uri)
-    with io.TextIOWrapper(file_system.open_input_stream(path), "utf-8-sig", "replace") as lines:
-        return next((line.rstrip("\n") for line in lines if line.strip()), "")
+def _read_fields(spark: SparkSession, paths: Sequence[str], width: int) -> DataFrame:
+    """``file_uri`` and the first ``width`` ``fields`` of each record, whatever its header."""
+    schema = text_schema([f"field_{position}" for position in range(width)])
+    records = marked_lines(read_text(spark, paths)).where(~F.col("is_header"))
+    parsed = records.select("file_uri", parsed_fields(F.col("line"), schema).alias("parsed"))
+    return parsed.select("file_uri", F.array("parsed.*").alias("fields"))

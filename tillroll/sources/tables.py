@@ -12,6 +12,9 @@ from tillroll.operators.normalize import normalize_sales
 # The column that sales tables are partitioned by: the first day of the month of ``sold_at``.
 SALE_MONTH = "sale_month"
 
+# The differently shaped sales feeds of a data folder.
+FEEDS = ("retail_sales", "till_sales", "partner_sales", "kiosk_sales", "text_sales")
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Where the table ``name`` lies in a data folder."""

@@ -5,8 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.checkpoints import checkpoint, pin
-from tillroll.runtime.files import literal_path
-from tillroll.sources.csv_folder import relative_path
+from tillroll.sources.csv_folder import read_text, relative_path, report_hidden
 
 _SPLIT_KEYS = ("file_path", "split_start")
 
@@ -17,8 +16,9 @@ def read_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in several splits. Each numbers its own lines and is then shifted by
     the lines of the splits before it, so no file is ever sorted or held by one task.
     """
+    report_hidden(spark, folder)
     lines = checkpoint(
-        spark.read.text(literal_path(folder), recursiveFileLookup=True).select(
+        read_text(spark, [folder]).select(
             relative_path(spark, folder).alias("file_path"),
             F.col("_metadata.file_block_start").alias("split_start"),
             F.monotonically_increasing_id().alias("serial"),

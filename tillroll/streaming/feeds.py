@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
 from tillroll.runtime.files import Folder, literal_path
-from tillroll.sources.csv_folder import SHARED_HEADER_OPTIONS, text_schema, with_file_path
+from tillroll.sources.csv_folder import csv_records
 
 # Bounds the work that a failure can cost while a stream catches up on a backlog.
 BYTES_PER_BATCH = 256 * 1024**3
@@ -36,13 +36,15 @@ def stream_csv(
 ) -> DataFrame:
     """The records, as text and with ``file_path``, of the CSV files arriving below ``folder``."""
     reader = spark.readStream.options(**_WATCH_OPTIONS, maxBytesPerTrigger=bytes_per_batch)
-    reader = reader.options(**SHARED_HEADER_OPTIONS).schema(text_schema(columns))
-    return with_file_path(reader.csv(literal_path(folder)), folder)
+    return csv_records(reader.text(literal_path(folder)), columns, folder)
 
 
-def stream_id(spark: SparkSession, checkpoint: str) -> str:
-    """The id of a started stream. It outlasts restarts, but not the loss of its checkpoint."""
-    return json.loads(Folder(spark, checkpoint).read_text("metadata"))["id"]
+def batch_name(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """A name that a batch keeps when it is replayed.
+
+    A stream that lost its checkpoint counts from zero again, but under new names.
+    """
+    return f"{json.loads(Folder(spark, checkpoint).read_text('metadata'))['id']}-{batch_id}"
 
 
 def catch_up(*writers: DataStreamWriter) -> None:

@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.functions.columns import row_hash
-from tillroll.operators.joins import narrow_history
+from tillroll.operators.history import narrow_history
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.ranking import first_per_group
 from tillroll.quality.repeats import DELIVERY_IDENTITY
+from tillroll.runtime import checkpoints
 from tillroll.schema import CANONICAL_COLUMNS, require_columns
 from tillroll.sinks.snapshots import Snapshot
-from tillroll.streaming.feeds import stream_id
+from tillroll.streaming.feeds import batch_name
 
 FINGERPRINT = ("hash_a", "hash_b")
 
@@ -42,7 +43,8 @@ def first_deliveries(feed: DataFrame, table: str, checkpoint: str) -> DataStream
     A copy may come years after its original, so no watermark could ever expire the state of a
     streaming ``dropDuplicates``, and that would also send all copies of a row to one task.
     Instead the output table serves as the memory. Its rows carry a 128-bit ``FINGERPRINT`` of
-    their values, so of earlier batches only ids and fingerprints are read.
+    their values, and its parts are merged in id order. So of earlier batches only ids and
+    fingerprints are read, and only near the ids of the new batch.
     """
     sales = normalize_sales(feed)
     require_columns(sales.columns, DELIVERY_IDENTITY)
@@ -53,16 +55,16 @@ def first_deliveries(feed: DataFrame, table: str, checkpoint: str) -> DataStream
 
     def append(batch: DataFrame, batch_id: int) -> None:
         snapshot = Snapshot.latest(feed.sparkSession, table)
-        # A stream that starts over counts its batches from zero again, and those are no replays.
-        part = f"{stream_id(feed.sparkSession, checkpoint)}-{batch_id}"
-        if part in snapshot.parts:
+        name = batch_name(feed.sparkSession, checkpoint, batch_id)
+        if snapshot.has_applied(name):
             return
-        rows = batch.withColumns(hashes)
+        rows = checkpoints.checkpoint(batch.withColumns(hashes))
         unseen = first_per_group(rows.where(has_id), _COPY_KEYS, _COPY_KEYS)
         if snapshot.parts:
-            passed = narrow_history(snapshot.read().select(*_COPY_KEYS), batch, "sale_id")
+            passed = narrow_history(snapshot.read().select(*_COPY_KEYS), rows, "sale_id")
             # Neither side repeats a key, so none is hot, and the batch is already sorted by them.
             unseen = unseen.join(passed.hint("merge"), _COPY_KEYS, "left_anti")
-        snapshot.put_part(part, rows.where(~has_id).hint("rebalance").unionByName(unseen))
+        new = rows.where(~has_id).hint("rebalance").unionByName(unseen)
+        snapshot.put_part(name, new, name).compacted("sale_id")
 
     return deliveries.writeStream.foreachBatch(append).option("checkpointLocation", checkpoint)
