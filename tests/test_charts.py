@@ -5,14 +5,15 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, values_of
 from tests.frames import INF, NAN, frame, sale, sales
-from tillroll.errors import AxisTooLongError
+from tillroll.errors import AxisTooLongError, ChartError
 from tillroll.operators import charts
-from tillroll.operators.matrix import column_names
+from tillroll.operators.matrix import headings, label_of
 from tillroll.operators.normalize import normalize_sales
 from tillroll.operators.queries import heatmap_matrix, heatmap_wide
 from tillroll.operators.summaries import tally
 from tillroll.runtime.checkpoints import pin
-from tillroll.sinks.chart_datasets import read_charts, write_charts
+from tillroll.runtime.files import Folder
+from tillroll.sinks.chart_datasets import read_charts, require_written, write_charts
 
 
 def cells_of(*rows):
@@ -57,7 +58,7 @@ def test_heatmap_is_dense_sorted_and_labelled_with_halves_to_even(any_size):
     assert_rows(charts.heatmap_points(cells).where("pos = 5"), [(5, "N", "Toys", 3.5)])
 
     table = charts.heatmap_table(cells)
-    assert table.columns == ["region", "blank", "toys", "toys_2"]
+    assert table.columns == ["region", " []", "Toys [546f7973]", "toys [746f7973]"]
     assert_rows(table, [("", 0.0, 0.0, INF), ("N", 0.0, 3.5, 2.5)])
 
 
@@ -72,15 +73,44 @@ def test_the_table_and_the_matrix_of_the_sample_tables_hold_the_same_cells(spark
     assert_rows(heatmap_wide(spark, data_dir), [(region, *cells) for region, cells in matrix])
 
 
-def test_column_names_never_clash():
-    names = column_names(["Region", "a.b", "a b 2", "A/B"], taken=["region"])
-    assert names == ["region_2", "a_b", "a_b_2", "a_b_3"]
+def test_headings_never_clash_and_give_their_category_back():
+    labels = ["Toys", " Toys", "a.b`", "Region", "x [78]"]
+    names = headings(labels, taken=["region"])
+    assert names == ["Toys", " Toys", "a.b`", "Region [526567696f6e]", "x [78] [78205b37385d]"]
+    assert [label_of(name) for name in names] == labels
 
 
-def test_too_many_categories_raise_rather_than_being_cut(configure):
-    configure({"spark.sql.pivotMaxValues": "1"})
+def test_only_the_table_with_named_columns_has_a_limit_on_categories(spark, configure, output):
+    configure({"spark.sql.pivotMaxValues": "2"})
+    cells = cells_of(*[sale(category=name) for name in "ABC"])
+    assert values_of(charts.heatmap_rows(cells), "categories") == [["A", "B", "C"]]
+    require_written(write_charts(cells, output))
+    assert spark.read.parquet(f"{output}/plots/heatmap_region_category").count() == 3
     with pytest.raises(AxisTooLongError):
-        charts.heatmap_rows(cells_of(sale(category="A"), sale(category="B")))
+        charts.heatmap_table(cells)
+
+
+def test_any_reader_finds_just_the_latest_points_under_a_charts_name(spark, output):
+    for category in ("old", "new"):
+        first, *_ = write_charts(cells_of(sale(category=category)), output)
+    assert first.location == f"{output}/plots/total_sales_by_category"
+    for deep in (False, True):
+        found = spark.read.parquet(first.location, recursiveFileLookup=deep)
+        assert rows_of(found) == [(1, "new", None, 10.0)]
+
+
+def test_a_dataset_that_cannot_be_put_in_place_leaves_the_previous_one(spark, output, monkeypatch):
+    def refuse_drafts(folder, name, new_name, rename=Folder.rename):
+        if "drafts" in name:
+            raise OSError("refused")
+        rename(folder, name, new_name)
+
+    one_chart = {"total_sales_by_category": charts.sales_by_category}
+    write_charts(cells_of(sale(category="old")), output, one_chart)
+    monkeypatch.setattr(Folder, "rename", refuse_drafts)
+    [outcome] = write_charts(cells_of(sale(category="new")), output, one_chart)
+    assert str(outcome.error) == "refused"
+    assert values_of(read_charts(spark, output), "label") == ["old"]
 
 
 def test_a_new_dataset_replaces_the_old_one_unless_it_is_empty(spark, tmp_path):
@@ -102,6 +132,8 @@ def test_a_failing_chart_is_reported_and_the_others_are_written(spark, tmp_path)
 
     chosen = charts.CHARTS | {"total_sales_by_category": broken}
     first, *others = write_charts(cells_of(sale()), str(tmp_path), chosen)
-    assert "no ink" in str(first.error)
+    assert "no ink" in str(first.error) and first.rows is None
+    with pytest.raises(ChartError, match="total_sales_by_category"):
+        require_written([first, *others])
     written = values_of(read_charts(spark, str(tmp_path)), "chart")
     assert sorted(written) == sorted(outcome.name for outcome in others)

@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tests.compare import assert_rows, values_of
 from tests.frames import INF, NAN, at, column, frame
 from tillroll.functions import csv_text, dates, keys, numbers
-from tillroll.functions.columns import row_hash, text_array
+from tillroll.functions.columns import constant_frame, row_hash
 
 # Made-up malformed numbers, among sound ones: the text, and its value as money and as a quantity.
 NUMBER_TEXTS = [
@@ -143,9 +143,9 @@ def test_a_very_long_line_is_judged_whole():
     assert values_of(lines, csv_text.field_count(x))[0] == 50_002
 
 
-def test_a_text_array_keeps_any_text(spark):
+def test_a_constant_frame_keeps_any_text(spark):
     texts = ["", 'a"b\\', "\U0001f6d2", "\n", "null"]
-    assert values_of(spark.range(1), text_array(texts)) == [texts]
+    assert values_of(constant_frame(spark, zip(texts), "x string"), "x") == texts
 
 
 def test_rows_hash_alike_exactly_if_a_grouping_would_merge_them():

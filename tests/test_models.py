@@ -50,7 +50,8 @@ def test_clusters_do_not_depend_on_the_layout_of_the_sales(spark, data_root):
     assert_rows(cluster_by_region(rows.repartition(5)), rows_of(cluster_by_region(rows)))
 
 
-def test_fewer_products_than_clusters_each_get_their_own():
+def test_fewer_products_than_clusters_each_get_their_own(configure):
+    configure({"spark.sql.pivotMaxValues": "1"})
     rows = [sale(), sale(product_id="P2", region="South"), sale(product_id="P3", region="")] * 5
     found = cluster_by_region(sales(*rows, sale(product_id="rare")))
     assert_rows(found.drop("cluster"), [("P1", 5, 0.0), ("P2", 5, 0.0)])
@@ -162,6 +163,13 @@ def test_the_forecast_follows_the_weekdays_but_neither_a_freak_day_nor_the_futur
     assert (set(others.region), set(others.forecast_units)) == ({None}, {0})
 
 
+def test_even_one_week_of_history_shapes_the_forecast():
+    week = [5, 5, 5, 5, 10, 40, 2]
+    rows = sales(*[sale(sold_at=LATER + timedelta(n), quantity=week[n]) for n in range(-7, 0)])
+    days = forecast_demand(rows, date(2024, 1, 1), TEST_FROM, 7).orderBy("sale_day")
+    assert values_of(days, "forecast_units") == pytest.approx(week, rel=0.05)
+
+
 @pytest.mark.parametrize(
     ("query", "estimate"),
     [

@@ -4,6 +4,8 @@ import random
 from datetime import date, timedelta
 from statistics import median
 
+import pytest
+
 from tests.compare import assert_rows, values_of
 from tests.frames import INF, NAN, at, frame, sale, sales
 from tillroll.quality.arrivals import check_daily_volumes, load_delays
@@ -81,15 +83,25 @@ def test_only_files_with_the_same_lines_in_the_same_order_are_copies(any_size):
     )
 
 
-def test_files_cut_short_agree_with_comparing_every_pair(any_size):
+@pytest.mark.parametrize("step", [1, 3])
+def test_files_cut_short_agree_with_comparing_every_pair(any_size, step):
     draw = random.Random(1)
-    files = {f"{n:02d}": ["h", *draw.choices(["x", "y", ""], k=n % 7)] for n in range(60)}
+    files = {f"{n:02d}": ["h", *draw.choices(["x", "xy", "y", ""], k=n % 7)] for n in range(60)}
+    texts = {path: "\n".join(lines) for path, lines in files.items()}
     expected = []
-    for path, lines in files.items():
-        longer = [other for other, more in files.items() if more[:-1][: len(lines)] == lines]
-        if longer and len(lines) > 1:
-            expected.append((path, len(lines), min(longer)))
-    assert_rows(find_cut_short(lines_of(files)), expected)
+    for path, text in texts.items():
+        longer = [other for other, more in texts.items() if more[:-1].startswith(text)]
+        if longer and any(files[path][1:]):
+            expected.append((path, len(files[path]), min(longer)))
+    assert_rows(find_cut_short(lines_of(files, step)), expected)
+
+
+def test_copies_with_gaps_or_cut_inside_a_line_are_found():
+    whole = lines_of({"whole": ["h", "one", "two", "three"], "other": ["h", "one", "too"]})
+    copies = lines_of({"gaps": ["h", "one", "two"], "early": ["h", "on"]}, step=5)
+    expected = [("gaps", 3, "late"), ("early", 2, "gaps"), ("late", 4, "whole")]
+    late = lines_of({"late": ["h", "one", "two", "th"]})
+    assert_rows(find_cut_short(whole.union(copies).union(late)), expected)
 
 
 def test_rows_with_a_faulty_number_are_set_aside_unchanged(spark, tmp_path):
@@ -214,3 +226,10 @@ def test_a_lost_and_a_doubled_delivery_stand_out():
         days.where(days.sale_day == date(2024, 3, 29)).drop("sale_day"),
         [("lost", 0, 40.0, "low"), ("doubled", 80, 40.0, "high"), ("steady", 45, 40.0, "usual")],
     )
+
+
+def test_a_steady_feed_raises_no_alarm_on_any_day_despite_reset_clocks():
+    times = [at("2024-03-01") + timedelta(days=day) for day in range(35)]
+    rows = [sale(sold_at=time, loaded_at=time) for time in times] * 60
+    days = check_daily_volumes(sales(*rows, *[sale(sold_at=at("2000-01-01"))] * 20))
+    assert values_of(days.orderBy("sale_day"), "status") == ["no_history"] * 7 + ["usual"] * 28

@@ -179,3 +179,12 @@ def test_quantiles_stay_close_when_the_sketches_of_many_tasks_are_merged(spark):
     )
     estimate = sketches.amount_quantiles(rows, {"p90": 0.9}).first().p90
     assert_close_in_rank(estimate, 0.9, range(count))
+
+
+def test_a_huge_amount_takes_its_share_like_any_other():
+    amounts = [("A", 9e30), ("B", 1e30), ("C", 5.0)]
+    rows = sales(*[sale(category=key, product_id=key, total_amount=x) for key, x in amounts])
+    found = shares.category_shares(rows).select("category", "total_sales", "share_of_region")
+    assert_rows(found, [("A", 9e30, 0.9), ("B", 1e30, 0.1), ("C", 5.0, 5e-31)])
+    expected = [("A", 9e30, 1, 0.9, "A"), ("B", 1e30, 2, 1.0, "B"), ("C", 5.0, 3, 1.0, "C")]
+    assert_rows(shares.revenue_pareto(rows), expected)

@@ -37,6 +37,21 @@ def test_a_run_publishes_both_stores_and_all_charts_and_reports_them(spark, land
     assert shown == {"input": 3, "summary": 2, "regions": 2, "top_five": 3}
 
 
+def test_a_run_names_the_source_of_each_column_and_warns_of_defaults(spark, land, output, caplog):
+    def open_store(name, keys):
+        assert "the feed has no total_amount, so every row gets 0.0" in caplog.text
+        return table_stores(spark, output)(name, keys)
+
+    run = {"table": None, "csv_folder": land({"1.csv": "category,revenue,Qty,margin,profit,region"})}
+    report = run_rollup(spark, **run, output_root=output, open_store=open_store)
+    assert report.columns[:4] == [
+        ("total_amount", None, "defaulted", "0.0", []),
+        ("quantity", "Qty", "mapped", None, []),
+        ("profit_margin", "profit", "derived", None, ["margin"]),
+        ("region", "region", "kept", None, []),
+    ]
+
+
 def test_a_run_reads_its_source_once_apart_from_the_first_rows(spark, output):
     reads = spark.sparkContext.accumulator(0)
 

@@ -67,7 +67,14 @@ def test_ties_go_by_id_then_name_and_products_without_units_come_last():
 
 def test_a_close_call_needs_a_product_that_missed_the_list():
     rows = sales(sale(), sale(product_id=None), sale(product_id="P2"), sale(region="South"))
-    assert_rows(ranking.close_calls(ranking.product_totals(rows), k=1), [("North", None, "P1", 0)])
+    calls = ranking.close_calls(ranking.product_totals(rows), k=1)
+    assert_rows(calls, [("North", None, "Kite", "P1", "Kite", 0, True)])
+
+
+def test_a_list_without_quantities_hangs_on_a_tie():
+    rows = sales(*[sale(product_id=None, product_name=name, quantity=None) for name in "AB"])
+    calls = ranking.close_calls(ranking.product_totals(rows), k=1)
+    assert_rows(calls, [("North", None, "A", None, "B", None, True)])
 
 
 def test_revenues_tie_in_cents_and_skip_non_finite_amounts():

@@ -31,3 +31,11 @@ class ConcurrentWriteError(TillrollError):
 
 class AxisTooLongError(TillrollError):
     """A key has too many values to be laid out as the columns of a matrix."""
+
+
+class ChartError(TillrollError):
+    """Some charts could not be written."""
+
+
+class UnbalancedRecordsError(TillrollError):
+    """The records kept and set aside do not add up to those delivered."""

@@ -26,11 +26,6 @@ def row_hash(names: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *map(named, names), *[named(name).isNull() for name in names])
 
 
-def text_array(values: Sequence[str]) -> Column:
-    """A constant array of text, which unlike ``lit`` is not handed to the JVM value by value."""
-    return F.from_json(F.lit(json.dumps(list(values))), "array<string>")
-
-
 def constant_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A few given rows, held in the plan so that reading them starts no Python worker."""
     fields = StructType.fromDDL(schema)

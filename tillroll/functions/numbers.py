@@ -12,6 +12,7 @@ SCIENTIFIC_NUMBER = PLAIN_NUMBER + r"(?:[eE][+-]?\d++)?"
 NON_FINITE = r"(?i:nan|[+-]?inf(?:inity)?)"
 
 _LONG_BOUND = float(2**63)
+_EXACT_BOUND = 1e18
 
 
 def matches_trimmed(text: Column, pattern: str) -> Column:
@@ -82,8 +83,16 @@ def to_cents(money: Column) -> Column:
 
 
 def exact_cents(money: Column) -> Column:
-    """Finite money in cents as a decimal, which adds up and compares without error."""
-    return to_cents(money).cast("decimal(28,2)")
+    """Money in cents as a decimal, which adds up and compares without error.
+
+    An amount too large for that counts as zero here, and is carried by ``inexact_rest`` instead.
+    """
+    return F.when(F.abs(money) < _EXACT_BOUND, to_cents(money)).otherwise(0).cast("decimal(28,2)")
+
+
+def inexact_rest(money: Column) -> Column:
+    """What ``exact_cents`` leaves out of an amount, as a double."""
+    return F.when(F.abs(money) < _EXACT_BOUND, 0.0).otherwise(money)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

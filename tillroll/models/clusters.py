@@ -1,18 +1,21 @@
 """Clustering products by where they sell."""
 
-import math
-
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from tillroll.functions.keys import is_filled
-from tillroll.operators.matrix import axis_values, dense_rows
-from tillroll.runtime.checkpoints import checkpoint, pin
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ordering import numbered
+from tillroll.runtime.checkpoints import Measured, checkpoint, pin
 
 _MAX_ITERATIONS = 100
 
+# Every step of k-means runs one task for this many pairs of a product and a region.
+PAIRS_PER_TASK = 250_000
+
 
 def cluster_by_region(
     sales: DataFrame, clusters: int = 6, min_rows: int = 5, seed: int = 1
@@ -23,31 +26,33 @@ def cluster_by_region(
     Euclidean distance from the profile to the mean profile of its cluster.
     """
     profiles = _region_profiles(sales, min_rows)
-    if profiles.isEmpty():
-        assigned = profiles.withColumn("cluster", F.lit(0))
-    else:
-        vectors = profiles.withColumn("features", array_to_vector("shares"))
+    if profiles.rows:
         k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-        assigned = k_means.fit(vectors).transform(vectors)
+        assigned = checkpoint(k_means.fit(profiles.frame).transform(profiles.frame).drop("features"))
+    else:
+        assigned = profiles.frame.withColumn("cluster", F.lit(0))
 
     # The model's centres are those of its last step but one, so the means are taken again.
-    centres = (
-        assigned.select("cluster", F.posexplode("shares").alias("axis", "share"))
-        .groupBy("cluster", "axis")
-        .agg(F.avg("share").alias("mean"))
-        .groupBy("cluster")
-        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
-    )
-    squares = F.zip_with("shares", "centre", lambda share, mean: (share - mean) * (share - mean))
-    distance = F.aggregate(squares, F.lit(0.0), lambda total, square: total + square)
-    # There is one centre per cluster.
-    return assigned.join(F.broadcast(centres), "cluster").select(
-        "product_id", "row_count", "cluster", distance.alias("distance")
+    shares = assigned.select("product_id", "row_count", "cluster", F.inline("shares"))
+    totals = shares.groupBy("cluster", "axis").agg(F.sum("share").alias("total"))
+    # Both broadcasts have one row per cluster.
+    sized = totals.join(F.broadcast(assigned.groupBy("cluster").count()), "cluster")
+    centres = pin(sized.select("cluster", "axis", (F.col("total") / F.col("count")).alias("mean")))
+    share, mean = F.col("share"), F.col("mean")
+    lengths = centres.frame.groupBy("cluster").agg(F.sum(mean * mean).alias("squared_length"))
+    # A region where the product does not sell adds the square of the centre's share there.
+    distance = F.col("squared_length") + F.sum(share * (share - 2 * mean))
+    return (
+        join_lookup(shares, centres, ["cluster", "axis"])
+        .join(F.broadcast(lengths), "cluster")
+        .groupBy("product_id", "row_count", "cluster", "squared_length")
+        .agg(F.greatest(distance, F.lit(0.0)).alias("distance"))
+        .drop("squared_length")
     )
 
 
-def _region_profiles(sales: DataFrame, min_rows: int) -> DataFrame:
-    """Per product its ``row_count`` and ``shares``, laid out by the data alone.
+def _region_profiles(sales: DataFrame, min_rows: int) -> Measured:
+    """Per product its ``row_count``, ``shares`` and sparse ``features``, laid out by the data alone.
 
     K-means draws its first centres partition by partition. Fixing the partitions and their
     order is what makes a seed give the same clusters on any cluster and file layout.
@@ -57,14 +62,28 @@ def _region_profiles(sales: DataFrame, min_rows: int) -> DataFrame:
         .groupBy("product_id", "region")
         .agg(F.count("*").alias("rows"))
     )
-    regions = axis_values(counts.frame, "region")
-    # Every step of k-means runs a task per partition, so their number grows slower than the data.
-    by_product = counts.frame.repartition(math.isqrt(counts.rows) // 100 + 1, "product_id")
-    row_count = F.sum("rows").alias("row_count")
-    shares = F.transform("cells", lambda rows: rows / F.col("row_count"))
-    return checkpoint(
-        dense_rows(by_product, "product_id", "region", F.col("rows"), regions, row_count)
+    regions = pin(numbered(counts.frame.select("region").distinct(), ["region"], "pos", counts.rows))
+
+    def as_share(entry: Column) -> Column:
+        share = entry["rows"] / F.col("row_count")
+        return F.struct((entry["pos"] - 1).alias("axis"), share.alias("share"))
+
+    entries = F.array_sort(F.collect_list(F.struct("pos", "rows")))
+    return pin(
+        join_lookup(counts.frame, regions, ["region"])
+        .repartition(counts.rows // PAIRS_PER_TASK + 1, "product_id")
+        .groupBy("product_id")
+        .agg(F.sum("rows").alias("row_count"), entries.alias("entries"))
         .where(F.col("row_count") >= min_rows)
-        .select("product_id", "row_count", shares.alias("shares"))
+        .select("product_id", "row_count", F.transform("entries", as_share).alias("shares"))
+        .withColumn("features", _sparse_vector(regions.rows, "shares.axis", "shares.share"))
         .sortWithinPartitions("product_id")
     )
+
+
+def _sparse_vector(size: int, indices: str, values: str) -> Column:
+    """Spark has no function that makes a sparse vector, but it can read one from JSON."""
+    parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
+    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    schema = StructType([StructField("vector", VectorUDT())])
+    return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

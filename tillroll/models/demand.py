@@ -3,7 +3,10 @@
 One region's days are too noisy to show a season, so the shape of demand is learned from all
 regions together: a Poisson regression of daily units on weekday, trend and time of year. A
 region's forecast is that curve times the region's share of it, in which recent days weigh more.
-Days that dwarf all others, as after a runaway repeat of deliveries, are not learned from.
+
+The same model is fitted to all days of any history. A penalty holds trend and season near zero
+until the history is long enough to show them. A day counts the less the more it dwarfs the others,
+as after a runaway repeat of deliveries.
 """
 
 import math
@@ -15,14 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of, in_period
-from tillroll.runtime.checkpoints import Measured, checkpoint, measure, pin
+from tillroll.runtime.checkpoints import checkpoint, pin
 
 _YEAR = 365.25
 _SHARE_HALF_LIFE_DAYS = 180
 _YEARLY_HARMONICS = 2
 
-# A day is a freak if it has this many times the units that nine in ten selling days stay within.
-_FREAK_DAY_FACTOR = 8
+# A day counts half if it has this many times the units that nine in ten selling days stay within.
+_HALF_TRUST_FACTOR = 8
+
+# The penalty weighs as much as this many days. Weekdays are scaled up, and so penalised less.
+_PENALTY_DAYS = 2
+_WEEKDAY_SCALE = 30.0
 
 
 def forecast_demand(
@@ -39,12 +46,13 @@ def forecast_demand(
         .groupBy("region", F.datediff(day_of("sold_at"), F.lit(first_day)).alias("day"))
         .agg(F.coalesce(F.sum("quantity"), F.lit(0)).alias("units"))
     )
-    calendar = _pooled_history(daily, (first_day - history_from).days)
-    curve = _demand_curve(calendar)
+    calendar, calendar_days = _pooled_history(daily, (first_day - history_from).days)
+    curve = _demand_curve(calendar, calendar_days)
 
-    recency = F.pow(2.0, day / _SHARE_HALF_LIFE_DAYS)
-    expected = calendar.frame.agg(F.sum(recency * curve)).scalar()
-    weights = calendar.select("day").join_side().withColumn("weight", recency)
+    weight = F.col("trust") * F.pow(2.0, day / _SHARE_HALF_LIFE_DAYS)
+    expected = calendar.agg(F.sum(weight * curve)).scalar()
+    # The calendar has one row for each day of the history.
+    weights = F.broadcast(calendar.select("day", weight.alias("weight")))
     weighted = daily.join(weights, "day", "left").fillna({"weight": 0.0})
     # A region's map holds one entry for each day of the last known week and the forecast.
     regions = weighted.groupBy("region").agg(
@@ -69,37 +77,35 @@ def forecast_demand(
     )
 
 
-def _pooled_history(daily: DataFrame, history_days: int) -> Measured:
-    """All regions' units on every day from the first sale on, with quiet days but no freaks."""
+def _pooled_history(daily: DataFrame, history_days: int) -> tuple[DataFrame, int]:
+    """All regions' ``units`` and the ``trust`` in every day from the first sale on, and how many."""
     history = daily.where(F.col("day") < 0).select("day", "units")
     quiet = daily.sparkSession.range(-history_days, 0, numPartitions=1).select(
         F.col("id").cast("int").alias("day"), F.lit(0).alias("units")
     )
+    first_day = F.coalesce(history.agg(F.min("day")).scalar(), F.lit(-1))
     pooled = pin(
-        history.unionByName(quiet.where(F.col("day") >= history.agg(F.min("day")).scalar()))
+        history.unionByName(quiet.where(F.col("day") >= first_day))
         .groupBy("day")
         .agg(F.greatest(F.sum("units"), F.lit(0)).cast("double").alias("units")),
         busy=F.percentile(F.nullifzero("units"), 0.9),
     )
-    is_ordinary = F.col("units") <= _FREAK_DAY_FACTOR * (pooled.metrics["busy"] or 0)
-    return measure(pooled.frame.where(is_ordinary), varies=F.min("units") < F.max("units"))
+    excess = F.col("units") / (_HALF_TRUST_FACTOR * (pooled.metrics["busy"] or 1))
+    return pooled.frame.withColumn("trust", 1 / (1 + F.pow(excess, 4))), pooled.rows
 
 
-def _demand_curve(calendar: Measured) -> Column:
+def _demand_curve(calendar: DataFrame, days: int) -> Column:
     """Fit the pooled daily units, and return the fitted curve as an expression of ``day``."""
-    if calendar.rows < 14 or not calendar.metrics["varies"]:
-        return F.lit(1.0)
-
     day = F.col("day")
-    terms = [(F.pmod(day, F.lit(7)) == weekday).cast("double") for weekday in range(1, 7)]
-    # With less than a year, trend and season cannot be told apart, let alone extrapolated.
-    if calendar.rows > _YEAR:
-        angles = [day * (2 * math.pi * n / _YEAR) for n in range(1, _YEARLY_HARMONICS + 1)]
-        terms += [day / _YEAR, *map(F.sin, angles), *map(F.cos, angles)]
+    angles = [day * (2 * math.pi * n / _YEAR) for n in range(1, _YEARLY_HARMONICS + 1)]
+    terms = [F.when(F.pmod(day, F.lit(7)) == n, _WEEKDAY_SCALE).otherwise(0.0) for n in range(7)]
+    terms += [day / _YEAR, *map(F.sin, angles), *map(F.cos, angles)]
 
     regression = GeneralizedLinearRegression(
-        family="poisson", labelCol="units", regParam=1e-4, tol=1e-3
+        family="poisson", weightCol="trust", regParam=_PENALTY_DAYS / days, tol=1e-4
     )
-    model = regression.fit(calendar.frame.withColumn("features", array_to_vector(F.array(*terms))))
+    # The hundredth of a unit keeps the logarithm finite where nothing is ever sold.
+    examples = {"features": array_to_vector(F.array(*terms)), "label": F.col("units") + 0.01}
+    model = regression.fit(calendar.withColumns(examples))
     weighted = [float(weight) * term for weight, term in zip(model.coefficients, terms)]
     return F.exp(sum(weighted, F.lit(model.intercept)))

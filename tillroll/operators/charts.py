@@ -9,9 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType
 
-from tillroll.functions.columns import text_array
 from tillroll.functions.numbers import as_long, nan_to_null
-from tillroll.operators.matrix import axis_values, dense_columns, dense_rows
+from tillroll.operators.matrix import dense_cells, dense_columns
 from tillroll.operators.ordering import numbered
 from tillroll.operators.summaries import with_mean_margin
 from tillroll.runtime.checkpoints import Measured
@@ -58,36 +57,31 @@ def heatmap_rows(cells: Measured) -> DataFrame:
 
     Sales with a null key are left out. A cell without sales, or whose sum is NaN, holds 0.
     """
-    keyed = _with_both_keys(cells)
-    categories = axis_values(keyed, "category")
-    rows = dense_rows(keyed, "region", "category", nan_to_null("total_sales"), categories)
-    return numbered(rows, ["region"], "row_pos", cells.rows).select(
-        "region",
-        "row_pos",
-        text_array(categories).alias("categories"),
-        "cells",
-        F.transform("cells", _cell_label).alias("labels"),
+    entries = F.array_sort(F.collect_list(F.struct("column_pos", "category", "value")))
+    values = F.col("entries.value")
+    return (
+        _heatmap(cells)
+        .groupBy("region", "row_pos")
+        .agg(entries.alias("entries"))
+        .select(
+            "region",
+            "row_pos",
+            F.col("entries.category").alias("categories"),
+            values.alias("cells"),
+            F.transform(values, _cell_label).alias("labels"),
+        )
     )
 
 
 def heatmap_table(cells: Measured) -> DataFrame:
     """The same matrix with one column per category, as a spreadsheet would hold it."""
-    return dense_columns(_with_both_keys(cells), "region", "category", nan_to_null("total_sales"))
+    return dense_columns(cells.frame, "region", "category", "total_sales")
 
 
 def heatmap_points(cells: Measured) -> DataFrame:
     """The heatmap cell by cell, with the region as label and the category as series."""
-    spread = heatmap_rows(cells).select(
-        "region",
-        ((F.col("row_pos") - 1) * F.size("cells")).alias("cells_above"),
-        F.posexplode(F.arrays_zip("categories", "cells")).alias("column", "cell"),
-    )
-    return spread.select(
-        (F.col("cells_above") + F.col("column") + 1).alias("pos"),
-        F.col("region").alias("label"),
-        F.col("cell.categories").alias("series"),
-        F.col("cell.cells").alias("value"),
-    )
+    label, series = F.col("region").alias("label"), F.col("category").alias("series")
+    return _heatmap(cells).select("pos", label, series, "value")
 
 
 # The charts of a run, by the name each is published under.
@@ -111,8 +105,9 @@ def _bar_points(
     return numbered(points, order, "pos", at_most).select("pos", *points.columns)
 
 
-def _with_both_keys(cells: Measured) -> DataFrame:
-    return cells.frame.where(F.col("region").isNotNull() & F.col("category").isNotNull())
+def _heatmap(cells: Measured) -> DataFrame:
+    dense = dense_cells(cells.select("region", "category", value="total_sales"), "region", "category")
+    return dense.withColumn("category", F.col("category").cast("string"))
 
 
 def _cell_label(cell: Column) -> Column:

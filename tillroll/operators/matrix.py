@@ -1,64 +1,81 @@
-"""Pivoting into a dense, zero-filled matrix: as arrays, or with one column per key.
+"""Pivoting into a dense, zero-filled matrix: cell by cell, or with one column per key.
 
-Arrays are the exact form. Keys such as ``Toys`` and ``toys`` differ, but as column names they are
-the same to Spark, so the form with columns has to simplify and number them.
+Entries with a null key are left out. A cell without an entry, or whose value is null or NaN, is 0.
 """
 
 import re
+from collections import Counter
 from collections.abc import Sequence
-from itertools import count
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import AxisTooLongError
-from tillroll.functions.columns import text_array
-
-
-def axis_values(frame: DataFrame, key: str) -> list[str]:
-    """The values of ``key`` in order, as text. ``spark.sql.pivotMaxValues`` bounds their number."""
-    limit = int(frame.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    ordered = frame.select(key).distinct().orderBy(key)
-    values = ordered.select(F.col(key).cast("string")).take(limit + 1)
-    if len(values) > limit:
-        raise AxisTooLongError(f"{key} has more than spark.sql.pivotMaxValues = {limit} values")
-    return [value for (value,) in values]
-
-
-def dense_rows(
-    entries: DataFrame,
-    row_key: str,
-    column_key: str,
-    value: Column,
-    axis: Sequence[str],
-    *extra: Column,
-) -> DataFrame:
-    """One row per ``row_key`` with ``cells``: its values in ``axis`` order, 0 where it has none.
-
-    ``entries`` has one row per pair of keys, so a group is never longer than the axis.
+from tillroll.functions.numbers import nan_to_null
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.ordering import numbered
+from tillroll.runtime.checkpoints import Measured, pin
+
+_ESCAPE = re.compile(r" \[((?:[0-9a-f]{2})*)\]\Z")
+
+
+def dense_cells(entries: Measured, row_key: str, column_key: str) -> DataFrame:
+    """Every pair of keys with its ``value``, its ``row_pos`` and ``column_pos``, and its ``pos``.
+
+    ``entries`` has at most one ``value`` per pair. Both axes are sorted and numbered from 1 as
+    frames, so neither has a limit on its length.
+    """
+    keyed = entries.frame.dropna(subset=[row_key, column_key])
+
+    def axis(key: str, name: str) -> DataFrame:
+        return numbered(keyed.select(key).distinct(), [key], name, entries.rows)
+
+    columns = pin(axis(column_key, "column_pos"))
+    each_column = F.explode(F.sequence(F.lit(1), F.lit(max(columns.rows, 1))))
+    grid = axis(row_key, "row_pos").withColumn("column_pos", each_column)
+    labelled = join_lookup(grid, columns, ["column_pos"])
+    return join_lookup(labelled, entries, [row_key, column_key], "left").withColumns(
+        {
+            "value": F.coalesce(nan_to_null("value"), F.lit(0.0)),
+            "pos": (F.col("row_pos") - 1) * columns.rows + F.col("column_pos"),
+        }
+    )
+
+
+def dense_columns(entries: DataFrame, row_key: str, column_key: str, value: str) -> DataFrame:
+    """One row per ``row_key`` and one column of sums per ``column_key``, named by ``headings``.
+
+    Column names must be known before the query runs, so ``spark.sql.pivotMaxValues`` bounds them.
+    """
+    keyed = entries.dropna(subset=[row_key, column_key])
+    limit = int(entries.sparkSession.conf.get("spark.sql.pivotMaxValues"))
+    as_text = F.col(column_key).cast("string")
+    ordered = keyed.select(column_key).distinct().orderBy(column_key)
+    axis = [label for (label,) in ordered.select(as_text).take(limit + 1)]
+    if len(axis) > limit:
+        raise AxisTooLongError(f"{column_key} has over spark.sql.pivotMaxValues = {limit} values")
+    pivot = keyed.withColumn(column_key, as_text).groupBy(row_key).pivot(column_key, axis)
+    numbers = [str(position) for position in range(len(axis))]
+    filled = pivot.agg(F.sum(nan_to_null(value))).toDF(row_key, *numbers).fillna(0, numbers)
+    return filled.toDF(row_key, *headings(axis, taken=[row_key]))
+
+
+def headings(labels: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
+    """Column names from which ``label_of`` gets the labels back.
+
+    A heading is its label's exact text. Spark ignores case in names, so labels such as ``Tea`` and
+    ``tea`` are followed by their UTF-8 bytes, as in ``Tea [546561]``. So is an empty one.
     """
-    present = F.map_from_entries(F.collect_list(F.struct(F.col(column_key).cast("string"), value)))
-    cells = F.transform(text_array(axis), lambda key: F.coalesce(F.col("cells")[key], F.lit(0.0)))
-    return entries.groupBy(row_key).agg(present.alias("cells"), *extra).withColumn("cells", cells)
-
-
-def dense_columns(entries: DataFrame, row_key: str, column_key: str, value: Column) -> DataFrame:
-    """One row per ``row_key`` and one column of sums per ``column_key``, 0 where there is none."""
-    axis = axis_values(entries, column_key)
-    names = column_names(axis, taken=[row_key])
-    labelled = entries.withColumn(column_key, F.col(column_key).cast("string"))
-    pivoted = labelled.groupBy(row_key).pivot(column_key, axis).agg(F.sum(value))
-    return pivoted.toDF(row_key, *names).fillna(0, names)
-
-
-def column_names(labels: Sequence[str], taken: Sequence[str] = ()) -> list[str]:
-    """Lower-case names that need no quoting. One that is already in use gets a number."""
-    used, names = set(taken), []
-    for label in labels:
-        name = stem = re.sub(r"\W+", "_", label.lower()).strip("_") or "blank"
-        numbers = count(2)
-        while name in used:
-            name = f"{stem}_{next(numbers)}"
-        used.add(name)
-        names.append(name)
-    return names
+    uses = Counter(name.upper().casefold() for name in (*labels, *taken))
+
+    def heading(label: str) -> str:
+        is_clear = label and uses[label.upper().casefold()] == 1 and not _ESCAPE.search(label)
+        return label if is_clear else f"{label} [{label.encode().hex()}]"
+
+    return [heading(label) for label in labels]
+
+
+def label_of(heading: str) -> str:
+    """The exact label behind one of ``headings``."""
+    escape = _ESCAPE.search(heading)
+    return bytes.fromhex(escape[1]).decode() if escape else heading

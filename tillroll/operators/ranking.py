@@ -71,9 +71,10 @@ def best_products(
 def close_calls(totals: DataFrame, k: int = TOP_FIVE) -> DataFrame:
     """Per region with more than ``k`` products, the last one in its list and the first one out.
 
-    ``lead`` is the difference in their units. At 0, only the tie-break decided between them.
+    ``lead`` is the difference in their units. ``is_tie`` says that only the tie-break decided
+    between them, as it does throughout a region that reports no quantities.
     """
-    product = F.struct("product_id", "units_sold")
+    product = F.struct("product_id", "product_name", "units_sold")
     last_in, first_out = F.min_by(product, "rank"), F.max_by(product, "rank")
     return (
         best_products(totals, k + 1)
@@ -81,8 +82,11 @@ def close_calls(totals: DataFrame, k: int = TOP_FIVE) -> DataFrame:
         .groupBy("region")
         .agg(
             last_in["product_id"].alias("last_in"),
+            last_in["product_name"].alias("last_in_name"),
             first_out["product_id"].alias("first_out"),
+            first_out["product_name"].alias("first_out_name"),
             (last_in["units_sold"] - first_out["units_sold"]).alias("lead"),
+            last_in["units_sold"].eqNullSafe(first_out["units_sold"]).alias("is_tie"),
             F.max("rank").alias("rank"),
         )
         .where(F.col("rank") > k)

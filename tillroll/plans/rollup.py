@@ -14,6 +14,7 @@ from tillroll.operators.items import PRODUCT_ITEM_KEYS, SUMMARY_KEYS
 from tillroll.operators.summaries import cell_summary
 from tillroll.plans.publish import Rollup, publish_rollup, publish_summary, roll_up
 from tillroll.runtime.parallel import side_by_side
+from tillroll.schema import ColumnSource, column_sources
 from tillroll.sinks.chart_datasets import write_charts
 from tillroll.sinks.keyed_store import ItemStore, TableStore
 from tillroll.sources.fallback import SalesInput, read_first_available, standard_sources
@@ -24,13 +25,18 @@ OpenStore = Callable[[str, Sequence[str]], ItemStore]
 
 
 class OutputCount(NamedTuple):
-    """The rows of an output and the units they add up to, for reconciling with the input."""
+    """The rows of an output and the units they add up to, for reconciling with the input.
+
+    An output that could not be written has no ``row_count``.
+    """
 
     output: str
-    row_count: int
+    row_count: int | None
     units: int | None
 
     def __str__(self) -> str:
+        if self.row_count is None:
+            return f"{self.output}: failed"
         units = "" if self.units is None else f", {self.units} units"
         return f"{self.output}: {self.row_count} rows{units}"
 
@@ -48,11 +54,12 @@ class RollupReport:
     """What a run read and wrote.
 
     ``results`` holds the ``summary``, ``regions`` and ``top_five`` frames, and ``previews`` a
-    look at them and at the ``input``.
+    look at them and at the ``input``. ``columns`` names what fed each canonical column.
     """
 
     source: str
     source_failures: dict[str, str]
+    columns: list[ColumnSource]
     results: dict[str, DataFrame]
     previews: dict[str, Preview]
     counts: list[OutputCount]
@@ -100,7 +107,10 @@ def run_rollup(
     counts = [*result_counts(rollup), *store_counts, *chart_counts]
     log.info("finished with %s", "; ".join(map(str, counts)))
     chart_failures = {chart.name: chart.error for chart in charts if chart.error}
-    return RollupReport(source.source, source.failures, results, previews, counts, chart_failures)
+    columns = column_sources(source.schema.names)
+    return RollupReport(
+        source.source, source.failures, columns, results, previews, counts, chart_failures
+    )
 
 
 def run_summary(

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.dates import day_of
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.normalize import without_non_finite
 from tillroll.operators.summaries import tally
-from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.checkpoints import checkpoint, pin
 
 # The longest delay of each band, shortest first. Anything beyond the last is "later".
 DELAY_BANDS = {
@@ -18,6 +19,9 @@ DELAY_BANDS = {
     "within_a_month": timedelta(days=30),
 }
 
+# A sale that seems to be loaded later than this comes from a till whose clock was reset.
+LONGEST_DELAY = timedelta(days=366)
+
 
 def load_delays(sales: DataFrame, bands: Mapping[str, timedelta] = DELAY_BANDS) -> DataFrame:
     """Per region and ``delay`` from sale to load, the rows and their finite money.
@@ -32,32 +36,43 @@ def load_delays(sales: DataFrame, bands: Mapping[str, timedelta] = DELAY_BANDS)
     return totals.select("region", "delay", "row_count", "total_sales")
 
 
-def check_daily_volumes(sales: DataFrame, weeks: int = 4, tolerance: float = 4.0) -> DataFrame:
+def check_daily_volumes(
+    sales: DataFrame, weeks: int = 4, tolerance: float = 4.0, time: str = "sold_at"
+) -> DataFrame:
     """Compare each region's rows per day with their mean on that weekday in the ``weeks`` before.
 
     A lost delivery shows as ``low`` and a doubled one as ``high``: further from ``usual_rows``
-    than ``tolerance`` times the square root by which a count varies anyway. Every day passes its
-    count on to the coming weeks, which gives a row also to a day on which nothing arrived.
+    than ``tolerance`` times the amount by which both vary anyway. Only weeks since the region's
+    first day count toward the mean, so its first week has ``no_history``. Days are those of the
+    column ``time``, but a row from a reset clock belongs to the day of its load.
+
+    Every day passes its count on to the coming weeks, which gives a row also to a day on which
+    nothing arrived.
     """
-    days = pin(
-        sales.where(F.col("sold_at").isNotNull())
-        .groupBy("region", day_of("sold_at").alias("day"))
-        .agg(F.count("*").alias("rows")),
-        last_day=F.max("day").cast("string"),
+    was_reset = F.col("loaded_at") > F.col(time) + F.lit(LONGEST_DELAY)
+    day = F.when(was_reset, day_of("loaded_at")).otherwise(day_of(time)).alias("day")
+    days = checkpoint(sales.where(F.col(time).isNotNull()).groupBy("region", day).count())
+    spans = pin(
+        days.groupBy("region").agg(F.min("day").alias("first_day"), F.max("day").alias("last_day")),
+        last_day=F.max("last_day").cast("string"),
     )
-    ahead, rows = F.col("weeks_ahead"), F.col("rows")
+    ahead, rows = F.col("weeks_ahead"), F.col("count")
     counted = F.sum(F.when(ahead == 0, rows).otherwise(0))
-    usual = (F.sum(rows) - counted) / weeks
-    deviation = (counted - usual) / F.sqrt(usual + 1)
-    status = F.when(deviation < -tolerance, "low").when(deviation > tolerance, "high")
+    observed = F.nullifzero(F.least(F.floor(F.datediff("sale_day", "first_day") / 7), F.lit(weeks)))
+    usual = (F.sum(rows) - counted) / observed
+    deviation = (counted - usual) / F.sqrt((usual + 1) * (1 + 1 / observed))
+    status = (
+        F.when(observed.isNull(), "no_history")
+        .when(deviation < -tolerance, "low")
+        .when(deviation > tolerance, "high")
+        .otherwise("usual")
+    )
     return (
-        days.frame.withColumn("weeks_ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
+        join_lookup(days, spans, ["region"], null_safe=True)
+        .withColumn("weeks_ahead", F.explode(F.sequence(F.lit(0), F.lit(weeks))))
         .withColumn("sale_day", F.date_add("day", ahead * 7))
-        .where(F.col("sale_day") <= F.lit(days.metrics["last_day"]).cast("date"))
-        .groupBy("region", "sale_day")
-        .agg(
-            counted.alias("row_count"),
-            usual.alias("usual_rows"),
-            status.otherwise("usual").alias("status"),
-        )
+        .where(F.col("sale_day") <= F.lit(spans.metrics["last_day"]).cast("date"))
+        .groupBy("region", "sale_day", "first_day")
+        .agg(counted.alias("row_count"), usual.alias("usual_rows"), status.alias("status"))
+        .drop("first_day")
     )

@@ -1,5 +1,7 @@
 """Checks on delivered CSV files, given as ``lines(file_path, line_no, line_text)``."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,15 +58,21 @@ def resolve_headers(lines: DataFrame) -> DataFrame:
     return file_headers(lines).select("file_path", "status", *sources)
 
 
-def judge_records(lines: DataFrame) -> DataFrame:
-    """Every record with the first ``reason`` to refuse it, or null if its shape is sound."""
+def judge_records(lines: DataFrame, expected: Sequence[str] | None = None) -> DataFrame:
+    """Every record with the first ``reason`` to refuse it, or null if its shape is sound.
+
+    If names are ``expected``, a header with other names is a bad one too.
+    """
+    usable = F.col("status") == HEADER_OK
+    if expected:
+        usable &= F.col("folded") == F.lit([name.lower() for name in expected])
     headers = file_headers(lines).select(
-        "file_path", "header_line_no", "status", F.size("names").alias("width")
+        "file_path", "header_line_no", usable.alias("usable"), F.size("names").alias("width")
     )
     line = F.col("line_text")
     surplus = F.signum(field_count(line) - F.col("width")).cast("int")
     reason = (
-        F.when(F.col("status") != HEADER_OK, "bad_header")
+        F.when(~F.col("usable"), "bad_header")
         .when(~is_well_quoted(line), "bad_quoting")
         .otherwise(F.lit(["too_few_fields", None, "too_many_fields"])[surplus + 1])
     )

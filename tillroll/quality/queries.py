@@ -1,6 +1,7 @@
 """Ready-made delivery checks over a folder of tables."""
 
 import posixpath
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,13 +9,15 @@ from pyspark.sql import functions as F
 from tillroll.quality.arrivals import check_daily_volumes, load_delays
 from tillroll.quality.coverage import audit_coverage
 from tillroll.quality.files import quarantine_records, resolve_headers
+from tillroll.quality.mappings import describe_mappings
 from tillroll.quality.numbers import quarantine_numbers
 from tillroll.quality.outliers import price_outliers
 from tillroll.quality.profile import profile_columns
 from tillroll.quality.redeliveries import find_cut_short, find_redeliveries
 from tillroll.quality.repeats import gross_and_net_totals
 from tillroll.runtime.checkpoints import scratch_folder
-from tillroll.sources.tables import read_sales, read_table
+from tillroll.runtime.parallel import side_by_side
+from tillroll.sources.tables import FEEDS, read_sales, read_table
 
 
 def header_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,16 +33,18 @@ def csv_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files of both landing folders, marking those that repeat another of their folder."""
-    raw, branches = (
-        read_table(spark, data_dir, table).withColumn("folder", F.lit(folder))
-        for folder, table in [("raw", "raw_csv_lines"), ("branches", "branch_csv_lines")]
-    )
-    return find_redeliveries(raw.unionByName(branches), ["folder"])
+    return find_redeliveries(_lines_of_both_folders(spark, data_dir), ["folder"])
 
 
 def cut_short_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw files that are only the beginning of another, whose sales they repeat."""
-    return find_cut_short(read_table(spark, data_dir, "raw_csv_lines"))
+    """The files that are only the beginning of another of their folder, whose sales they repeat."""
+    return find_cut_short(_lines_of_both_folders(spark, data_dir), ["folder"])
+
+
+def column_mapping_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each feed, which canonical columns are kept, mapped, derived or defaulted."""
+    feeds = side_by_side(spark, *[partial(read_table, spark, data_dir, name) for name in FEEDS])
+    return describe_mappings(dict(zip(FEEDS, feeds)))
 
 
 def number_cast_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +83,11 @@ def load_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each region's rows per day beside the usual number, marking lost or doubled deliveries."""
     return check_daily_volumes(read_sales(spark, data_dir))
+
+
+def _lines_of_both_folders(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw, branches = (
+        read_table(spark, data_dir, table).withColumn("folder", F.lit(folder))
+        for folder, table in [("raw", "raw_csv_lines"), ("branches", "branch_csv_lines")]
+    )
+    return raw.unionByName(branches)

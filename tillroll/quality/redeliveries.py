@@ -23,17 +23,7 @@ def find_redeliveries(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame
     Files are only compared if they agree in the columns ``within``.
     """
     file_keys = [*within, "file_path"]
-    as_numbered = _fingerprints(lines.withColumn("position", F.col("line_no")), file_keys)
-    hashed = pin(as_numbered, with_gaps=F.count_if(~F.col("gapless")))
-    files = hashed.frame
-
-    # Line numbers with gaps give the order but not the position, which must then be counted.
-    if hashed.metrics["with_gaps"]:
-        with_gaps = pin(files.where(~F.col("gapless")).select(*file_keys))
-        their_lines = join_lookup(lines, with_gaps, file_keys)
-        counted = running_sums(their_lines, ["line_no"], {"position": F.lit(1)}, file_keys)
-        files = files.where("gapless").unionByName(_fingerprints(counted, file_keys))
-
+    _, files = _positioned(lines, file_keys)
     content = [*within, "line_count", "hash_a", "hash_b"]
     originals = files.groupBy(*content).agg(
         F.min("file_path").alias("original_path"), F.count("*").alias("deliveries")
@@ -44,38 +34,64 @@ def find_redeliveries(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame
     )
 
 
-def find_cut_short(lines: DataFrame) -> DataFrame:
+def find_cut_short(lines: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """The files that are the beginning of a longer one, as a broken transfer leaves them.
 
-    Per ``file_path`` its ``line_count`` and ``whole_path``, the first of the longer files. A file
-    that holds only a header repeats no sale and is not listed.
+    The cut may fall inside a line. Per file its ``line_count`` and ``whole_path``, the first of the
+    longer files that agree with it in the columns ``within``. A file without records repeats no
+    sale and is not listed.
     """
-    hashes = _line_hashes(F.col("line_no"))
-    amounts = {name: value.cast("decimal(19,0)") for name, value in hashes.items()}
-    amounts["line_count"] = F.lit(1)
-    hashed = _lines_of_similar_files(lines).withColumns(amounts).drop("line_text")
-    beginnings = checkpoint(
-        running_sums(hashed, ["line_no"], {name: F.col(name) for name in amounts}, ["file_path"])
+    file_keys = [*within, "file_path"]
+    text, position = F.col("line_text"), F.col("position")
+    hashes = {name: value.cast("decimal(19,0)") for name, value in _line_hashes(position).items()}
+    summed = running_sums(_lines_that_may_repeat(lines, within), ["position"], hashes, file_keys)
+    before = [(F.col(name) - own).alias(name) for name, own in hashes.items()]
+    later_lines = checkpoint(
+        summed.where(position > 1).select(*file_keys, "line_count", position, text, *before)
+    )
+
+    # Lines at the same ``place`` have the same lines before them.
+    place = [*within, "position", *hashes]
+    is_last = position == F.col("line_count")
+    endings = later_lines.where(is_last)
+    # A place has no more different lengths than its longest line has characters.
+    cuts = pin(endings.groupBy(*place).agg(F.collect_set(F.length(text)).alias("cuts")))
+    wholes = (
+        join_lookup(later_lines, cuts, place)
+        .withColumn("cut", F.explode("cuts"))
+        .where(F.col("cut") < F.length(text) + (~is_last).cast("int"))
+        .groupBy(*place, F.left(text, "cut").alias("line_text"))
+        .agg(F.min("file_path").alias("whole_path"))
     )
+    found = join_lookup(endings, pin(wholes), [*place, "line_text"])
+    return found.select(*file_keys, "line_count", "whole_path")
 
-    content, is_whole = list(amounts), F.col("line_count") == F.col("line_count_total")
-    files = beginnings.where(is_whole & (F.col("line_count") > 1))
-    continued = join_lookup(beginnings.where(~is_whole), pin(files[content].distinct()), content)
-    wholes = continued.groupBy(*content).agg(F.min("file_path").alias("whole_path"))
-    return join_lookup(files, pin(wholes), content).select("file_path", "line_count", "whole_path")
 
+def _positioned(lines: DataFrame, file_keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The lines with their ``position`` counted from 1, and the fingerprints of the files."""
+    as_numbered = lines.withColumn("position", F.col("line_no").cast("bigint"))
+    hashed = pin(_fingerprints(as_numbered, file_keys), with_gaps=F.count_if(~F.col("gapless")))
+    if not hashed.metrics["with_gaps"]:
+        return as_numbered, hashed.frame
 
-def _lines_of_similar_files(lines: DataFrame) -> DataFrame:
-    """The lines of the few files that open like another one of a different length."""
-    opening = F.when(F.col("line_no") <= _OPENING_LINES, F.xxhash64("line_no", "line_text"))
-    files = checkpoint(
-        lines.groupBy("file_path").agg(
-            F.bit_xor(opening.otherwise(0)).alias("opening"), F.count("*").alias("length")
-        )
-    )
-    openings = files.groupBy("opening").agg((F.min("length") < F.max("length")).alias("varies"))
-    similar = join_lookup(files, pin(openings.where("varies")), ["opening"], "left_semi")
-    return join_lookup(lines, pin(similar.select("file_path")), ["file_path"], "left_semi")
+    # Line numbers with gaps give the order but not the position, which must then be counted.
+    with_gaps = pin(hashed.frame.where(~F.col("gapless")).select(*file_keys))
+    their_lines = join_lookup(lines, with_gaps, file_keys)
+    counted = running_sums(their_lines, ["line_no"], {"position": F.lit(1)}, file_keys)
+    gapless = join_lookup(as_numbered, with_gaps, file_keys, "left_anti")
+    files = hashed.frame.where("gapless").unionByName(_fingerprints(counted, file_keys))
+    return gapless.unionByName(counted.drop("position_total")), checkpoint(files)
+
+
+def _lines_that_may_repeat(lines: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Every file's opening, and all lines of the few that open like one of another size."""
+    file_keys, opening = [*within, "file_path"], [*within, "opening"]
+    positioned, files = _positioned(lines, file_keys)
+    openings = files.groupBy(*opening).agg((F.min("size") < F.max("size")).alias("varies"))
+    described = join_lookup(files.where("has_records"), pin(openings), opening)
+    return join_lookup(
+        positioned, pin(described.select(*file_keys, "line_count", "varies")), file_keys
+    ).where(F.col("varies") | (F.col("position") <= _OPENING_LINES))
 
 
 def _line_hashes(position: Column) -> dict[str, Column]:
@@ -87,9 +103,13 @@ def _line_hashes(position: Column) -> dict[str, Column]:
 
 
 def _fingerprints(lines: DataFrame, file_keys: Sequence[str]) -> DataFrame:
-    position = F.col("position").cast("bigint")
+    position, text = F.col("position"), F.col("line_text")
+    opening = F.when(position <= _OPENING_LINES, F.xxhash64(position, text)).otherwise(0)
     return lines.groupBy(*file_keys).agg(
         F.count("*").alias("line_count"),
+        F.sum(F.octet_length(text) + 1).alias("size"),
+        F.bool_or((position > 1) & (text != "")).alias("has_records"),
+        F.bit_xor(opening).alias("opening"),
         *[F.bit_xor(value).alias(name) for name, value in _line_hashes(position).items()],
         ((F.min(position) == 1) & (F.max(position) == F.count("*"))).alias("gapless"),
     )

@@ -2,15 +2,14 @@
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import is_filled
-from tillroll.functions.numbers import exact_cents, is_finite, ratio
-from tillroll.operators.joins import join_lookup
+from tillroll.functions.numbers import exact_cents, inexact_rest, is_finite, ratio, to_cents
 from tillroll.operators.normalize import without_non_finite
 from tillroll.operators.ordering import running_sums
-from tillroll.runtime.checkpoints import checkpoint, pin
+from tillroll.runtime.checkpoints import checkpoint
 
 # A product is in class A or B while the products above it hold less than this share.
 CLASS_A_SHARE = Decimal("0.80")
@@ -52,19 +51,19 @@ def category_shares(sales: DataFrame) -> DataFrame:
     cells = checkpoint(
         sales.where(keyed & is_finite("total_amount"))
         .groupBy("region", "category")
-        .agg(exact_cents(F.sum("total_amount")).alias("sales"))
+        .agg(to_cents(F.sum("total_amount")).alias("sales"))
     )
-    with_totals = cells.withColumn("grand_total", cells.agg(F.sum("sales")).scalar())
+    total = F.sum(exact_cents(F.col("sales"))) + F.sum(inexact_rest(F.col("sales")))
+    with_totals = cells.withColumn("grand_total", cells.agg(total).scalar())
     for key in ("region", "category"):
-        totals = cells.groupBy(key).agg(F.sum("sales").alias(f"{key}_total"))
-        with_totals = join_lookup(with_totals, pin(totals), [key], key_source=cells)
+        with_totals = with_totals.join(cells.groupBy(key).agg(total.alias(f"{key}_total")), key)
 
     share_of_region = ratio(F.col("sales"), F.col("region_total"))
     overall_share = ratio(F.col("category_total"), F.col("grand_total"))
     return with_totals.select(
         "region",
         "category",
-        F.col("sales").cast("double").alias("total_sales"),
+        F.col("sales").alias("total_sales"),
         share_of_region.alias("share_of_region"),
         ratio(F.col("sales"), F.col("category_total")).alias("share_of_category"),
         ratio(share_of_region, overall_share).alias("sales_index"),
@@ -76,23 +75,29 @@ def revenue_pareto(sales: DataFrame) -> DataFrame:
     revenues = (
         sales.where(is_filled("product_id") & is_finite("total_amount"))
         .groupBy("product_id")
-        .agg(exact_cents(F.sum("total_amount")).alias("revenue"))
-        .where(F.col("revenue") > 0)
+        .agg(to_cents(F.sum("total_amount")).alias("total_revenue"))
+        .where(F.col("total_revenue") > 0)
     )
-    order = [F.desc("revenue"), "product_id"]
-    ranked = running_sums(revenues, order, {"rank": F.lit(1), "held": F.col("revenue")})
+    revenue = F.col("total_revenue")
+    amounts = {"rank": F.lit(1), "held": exact_cents(revenue), "rest": inexact_rest(revenue)}
+    ranked = running_sums(revenues, [revenue.desc(), "product_id"], amounts)
 
     held, total = F.col("held").cast("decimal(30,2)"), F.col("held_total").cast("decimal(30,2)")
-    held_above = held - F.col("revenue")
+    rest, rest_total = F.col("rest"), F.col("rest_total")
+
+    def better_ranks_hold_under(share: Decimal) -> Column:
+        exact_margin = held - amounts["held"] - total * share
+        return exact_margin + (rest - amounts["rest"] - rest_total * share) < 0
+
     abc_class = (
-        F.when(held_above < total * CLASS_A_SHARE, "A")
-        .when(held_above < total * CLASS_B_SHARE, "B")
+        F.when(better_ranks_hold_under(CLASS_A_SHARE), "A")
+        .when(better_ranks_hold_under(CLASS_B_SHARE), "B")
         .otherwise("C")
     )
     return ranked.select(
         "product_id",
-        F.col("revenue").cast("double").alias("total_revenue"),
+        "total_revenue",
         "rank",
-        ratio(held, total).alias("cumulative_share"),
+        ratio(held + rest, total + rest_total).alias("cumulative_share"),
         abc_class.alias("abc_class"),
     )

@@ -1,30 +1,40 @@
-"""Chart datasets, published under ``plots/<chart name>`` of an output folder."""
+"""Chart datasets: plain Parquet folders that any tool finds at ``plots/<chart name>``.
+
+A new dataset is written to ``plots_drafts`` and renamed into place when it is complete. The one
+that it replaces is kept in ``plots_previous``, for the operator to compare, restore or expire.
+"""
 
 import logging
 import posixpath
-from collections.abc import Mapping
+import uuid
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from datetime import UTC, datetime
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.errors import ChartError
 from tillroll.functions.columns import empty_frame
 from tillroll.operators.charts import CHARTS, POINT_SCHEMA, Chart
 from tillroll.runtime.checkpoints import Measured, pin
+from tillroll.runtime.files import Folder, literal_path
 from tillroll.runtime.parallel import side_by_side
-from tillroll.sinks.snapshots import Snapshot
 
 log = logging.getLogger(__name__)
 
+PLOTS = "plots"
+
 
 @dataclass(frozen=True)
 class ChartOutcome:
-    """What became of one chart: the bars or matrix rows written, or the error instead."""
+    """What became of one chart: its bars or matrix rows and their location, or the error."""
 
     name: str
-    rows: int = 0
+    rows: int | None = None
+    location: str | None = None
     error: Exception | None = None
 
 
@@ -35,33 +45,59 @@ def write_charts(
 
     Charts are a by-product of a run, so a failure is logged and returned rather than raised.
     """
-    spark = cells.frame.sparkSession
+    root = Folder(cells.frame.sparkSession, output_root)
 
     def write(name: str) -> ChartOutcome:
         try:
-            points = pin(charts[name](cells), series=F.size(F.collect_set("series")))
-            if points.rows:
-                _dataset(spark, output_root, name).overwrite(points.frame)
+            points = pin(charts[name](cells), series=F.min("series"))
+            if not points.rows:
+                return ChartOutcome(name, rows=0)
+            outcome = ChartOutcome(name, _rows_of(points), _replace(root, name, points.frame))
         except Exception as error:
             log.exception("chart %s was not written", name)
             return ChartOutcome(name, error=error)
-        log.info("chart %s has %d points", name, points.rows)
-        return ChartOutcome(name, points.rows // max(points.metrics["series"], 1))
+        log.info("chart %s has %d points in %s", name, points.rows, outcome.location)
+        return outcome
+
+    return side_by_side(cells.frame.sparkSession, *[partial(write, name) for name in charts])
 
-    return side_by_side(spark, *[partial(write, name) for name in charts])
+
+def require_written(outcomes: Sequence[ChartOutcome]) -> None:
+    """Raise ``ChartError`` if a chart failed, for jobs whose whole purpose the charts are."""
+    if failed := [outcome for outcome in outcomes if outcome.error]:
+        raise ChartError(f"charts {[each.name for each in failed]} failed") from failed[0].error
 
 
 def read_charts(spark: SparkSession, output_root: str) -> DataFrame:
     """The points of all published charts, with their ``chart`` name in front."""
-    no_points = empty_frame(spark, StructType.fromDDL(POINT_SCHEMA))
+    plots = Folder(spark, posixpath.join(output_root, PLOTS))
     datasets = [
-        _dataset(spark, output_root, name)
-        .read(like=no_points)
+        spark.read.schema(POINT_SCHEMA)
+        .parquet(literal_path(plots.child(name)), recursiveFileLookup=True)
         .select(F.lit(name).alias("chart"), "*")
         for name in CHARTS
+        if plots.exists(name)
     ]
-    return reduce(DataFrame.unionByName, datasets)
-
-
-def _dataset(spark: SparkSession, output_root: str, name: str) -> Snapshot:
-    return Snapshot.latest(spark, posixpath.join(output_root, "plots", name))
+    no_points = empty_frame(spark, StructType.fromDDL(f"chart string, {POINT_SCHEMA}"))
+    return reduce(DataFrame.unionByName, datasets, no_points)
+
+
+def _rows_of(points: Measured) -> int:
+    """Every series of a matrix has one point in each row."""
+    series = points.metrics["series"]
+    return points.rows if series is None else points.frame.where(F.col("series") == series).count()
+
+
+def _replace(root: Folder, name: str, points: DataFrame) -> str:
+    stamp = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    location = posixpath.join(PLOTS, name)
+    draft, previous = (f"{PLOTS}_{kind}/{name}/{stamp}" for kind in ("drafts", "previous"))
+    points.write.parquet(root.child(draft))
+    try:
+        if root.exists(location):
+            root.rename(location, previous)
+        root.rename(draft, location)
+    finally:
+        if root.exists(previous) and not root.exists(location):
+            root.rename(previous, location)
+    return root.child(location)
