@@ -4,6 +4,7 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
+from datetime import date
 
 from tillroll import commands
 from tillroll.errors import TillrollError
@@ -14,7 +15,7 @@ log = logging.getLogger(__name__)
 
 _CSV_FOLDER = "folder of CSV files, subfolders included"
 _PARQUET_FOLDER = "folder of Parquet files, subfolders included"
-_WRITTEN_TABLE = "such as OUTPUT_ROOT/stores/summary_store or OUTPUT_ROOT/plots/NAME"
+_WRITTEN_TABLE = "such as OUTPUT_ROOT/stores/summary_store"
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -55,6 +56,20 @@ def _parser() -> argparse.ArgumentParser:
     add(commands.load_files, csv_folder=_CSV_FOLDER, target="where the table and its ledger are")
     add(commands.check_files, csv_folder=_CSV_FOLDER, output="a new folder for the reports")
 
+    vetted = add(
+        commands.publish_vetted,
+        csv_folder=_CSV_FOLDER,
+        output_root="where stores/ is",
+        records="a new folder for the records, filed by outcome",
+    )
+    with_history = "where stores/ and history/ are"
+    history = add(commands.load_history, parquet_folder=_PARQUET_FOLDER, output_root=with_history)
+    withdraw = add(commands.withdraw_loads, output_root=with_history)
+    withdraw.add_argument("start", type=date.fromisoformat, help="the first day to take back")
+    withdraw.add_argument("end", type=date.fromisoformat, help="the day after the last")
+    close = add(commands.close_months, parquet_folder=_PARQUET_FOLDER, target="where figures go")
+    close.add_argument("--delay-hours", type=float, default=72, help="from month's end to close")
+
     load = add(
         commands.apply_load,
         parquet_folder=_PARQUET_FOLDER,
@@ -89,12 +104,13 @@ def _parser() -> argparse.ArgumentParser:
             "--mixed-headers", action="store_true", help="read each CSV file by its own header"
         )
         ranking.add_argument("--top-five-store", default="top_five_store", help="its name")
-    for publishing in (rollup, stream):
+    for publishing in (rollup, stream, vetted, history, withdraw):
         publishing.add_argument("--summary-store", default="summary_store", help="its name")
+    for publishing in (rollup, stream, vetted):
         publishing.add_argument(
             "--writer", help="module:function that opens an item writer for a store name"
         )
-    for delivering in (refresh, query, show):
+    for delivering in (refresh, close, query, show):
         delivering.add_argument("--output", help="write the whole result to this new folder")
         delivering.add_argument("--format", choices=["parquet", "csv", "json"], default="parquet")
         delivering.add_argument("--rows", type=int, default=20, help="rows to show otherwise")

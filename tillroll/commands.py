@@ -3,6 +3,7 @@
 import pkgutil
 import posixpath
 from argparse import Namespace
+from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +11,11 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.operators.items import PRODUCT_ITEM_KEYS, SUMMARY_KEYS
 from tillroll.operators.normalize import normalize_sales
-from tillroll.plans import publish
+from tillroll.plans import month_close, publish, vetted_landing
 from tillroll.plans.csv_load import FileLoader, load_csv_table
 from tillroll.plans.folder_check import check_folder
 from tillroll.plans.incremental import DailySummary, RunningSummary
+from tillroll.plans.rollback import ReversibleSales
 from tillroll.plans.rollup import OpenStore, run_rollup, table_stores
 from tillroll.plans.sale_versions import SaleVersions
 from tillroll.registry import ready_made_queries
@@ -23,7 +25,7 @@ from tillroll.sinks.service_store import ServiceStore
 from tillroll.sinks.snapshots import Snapshot
 from tillroll.sources.csv_folder import read_header
 from tillroll.sources.fallback import read_first_available, standard_sources
-from tillroll.streaming import ingest, live_totals
+from tillroll.streaming import ingest, live_ranking, live_totals
 from tillroll.streaming.feeds import catch_up, keep_running, stream_csv, stream_parquet
 
 OK, NEEDS_ATTENTION = 0, 1
@@ -44,7 +46,7 @@ def rollup(spark: SparkSession, options: Namespace) -> int:
         top_five_store=options.top_five_store,
         open_store=_stores(spark, options),
     )
-    print(f"source: {report.source}", *report.counts, sep="\n")
+    print(f"source: {report.source}", *report.counts, *report.columns, sep="\n")
     return NEEDS_ATTENTION if report.chart_failures else OK
 
 
@@ -75,6 +77,36 @@ def check_files(spark: SparkSession, options: Namespace) -> int:
     return NEEDS_ATTENTION if any(findings) else OK
 
 
+def publish_vetted(spark: SparkSession, options: Namespace) -> int:
+    """Publish a CSV folder's summary with redelivered, malformed and repeated records set aside."""
+    store = _stores(spark, options)(options.summary_store, SUMMARY_KEYS)
+    vetting = vetted_landing.publish_vetted(spark, options.csv_folder, store, options.records)
+    for outcome, count in sorted(vetting.records.items()):
+        print(f"{outcome}: {count}")
+    return OK
+
+
+def load_history(spark: SparkSession, options: Namespace) -> int:
+    """Keep the current version of all Parquet sales so that loads can be withdrawn, and publish."""
+    deliveries = normalize_sales(_read_parquet(spark, options.parquet_folder))
+    _reversible_sales(spark, options).load(deliveries)
+    return OK
+
+
+def withdraw_loads(spark: SparkSession, options: Namespace) -> int:
+    """Take a period's loads back out of a loaded history, and out of its published summary."""
+    withdrawal = _reversible_sales(spark, options).withdraw(options.start, options.end)
+    print(f"withdrawn: {withdrawal.withdrawn.count()}\nrestored: {withdrawal.restored.count()}")
+    return OK
+
+
+def close_months(spark: SparkSession, options: Namespace) -> int:
+    """Freeze each month's figures at its close, and give the changes since."""
+    deliveries = normalize_sales(_read_parquet(spark, options.parquet_folder))
+    delay = timedelta(hours=options.delay_hours)
+    return _deliver(month_close.close_months(spark, deliveries, options.target, delay), options)
+
+
 def apply_load(spark: SparkSession, options: Namespace) -> int:
     """Merge one load of Parquet sales into a running summary, daily totals or sale versions."""
     load = normalize_sales(_read_parquet(spark, options.parquet_folder))
@@ -106,7 +138,7 @@ def query(spark: SparkSession, options: Namespace) -> int:
 
 
 def show(spark: SparkSession, options: Namespace) -> int:
-    """Show or export the current version of a store, a chart dataset or another written table."""
+    """Show or export the current version of a store or another written table."""
     open_table = INCREMENTAL_TABLES.get(options.kind, Snapshot.latest)
     return _deliver(open_table(spark, options.path).read(), options)
 
@@ -127,7 +159,7 @@ def _stream_writers(feed: DataFrame, options: Namespace) -> list[DataStreamWrite
             store = _stores(feed.sparkSession, options)(options.summary_store, SUMMARY_KEYS)
             return [live_totals.summary_upserts(feed, store, progress, finite_only=is_csv)]
         case "top-five":
-            return [live_totals.live_top_products(feed, table, progress)]
+            return [live_ranking.live_top_products(feed, table, progress)]
         case "daily":
             return live_totals.daily_region_totals(feed, table, f"{table}-diverted", progress)
         case "drop-repeats":
@@ -144,6 +176,11 @@ def _stores(spark: SparkSession, options: Namespace) -> OpenStore:
     return lambda name, keys: ServiceStore(partial(open_writer, name), keys)
 
 
+def _reversible_sales(spark: SparkSession, options: Namespace) -> ReversibleSales:
+    store = table_stores(spark, options.output_root)(options.summary_store, SUMMARY_KEYS)
+    return ReversibleSales(spark, posixpath.join(options.output_root, "history"), store)
+
+
 def _read_parquet(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(literal_path(folder), recursiveFileLookup=True)
 

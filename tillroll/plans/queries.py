@@ -6,15 +6,16 @@ trial runs; to keep the output, call the jobs that they wrap with paths of your
 
 import posixpath
 from collections.abc import Iterator, Sequence
-from datetime import date
-from functools import partial
+from datetime import date, timedelta
+from functools import partial, reduce
 from itertools import pairwise
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.columns import constant_frame
 from tillroll.functions.dates import in_period
+from tillroll.functions.numbers import finite
 from tillroll.operators.items import (
     PRODUCT_ITEM_KEYS,
     SUMMARY_KEYS,
@@ -26,16 +27,18 @@ from tillroll.operators.items import (
     to_items,
 )
 from tillroll.operators.ranking import best_products, product_totals
-from tillroll.operators.summaries import tally
+from tillroll.operators.summaries import tally, with_default_keys
 from tillroll.plans.incremental import DailySummary, RunningSummary
+from tillroll.plans.month_close import CLOSING_DELAY, close_months
 from tillroll.plans.publish import publish_summary, publish_top_five, refresh_top_five, roll_up
+from tillroll.plans.rollback import ReversibleSales
 from tillroll.plans.rollup import OutputCount, result_counts, run_rollup, table_stores
 from tillroll.plans.sale_versions import SaleVersions
 from tillroll.runtime.checkpoints import pin, scratch_folder
 from tillroll.runtime.files import Folder
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sinks.catalog_table import scratch_database
-from tillroll.sinks.chart_datasets import read_charts, write_charts
+from tillroll.sinks.chart_datasets import PLOTS, read_charts, require_written, write_charts
 from tillroll.sinks.item_folder import export_items
 from tillroll.sinks.keyed_store import TableStore
 from tillroll.sources.tables import read_sales, read_table, table_path
@@ -102,10 +105,29 @@ def top_five_store_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def chart_data_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points of the four chart datasets."""
     output_root = scratch_folder(spark, "charts")
-    write_charts(pin(tally(read_sales(spark, data_dir))), output_root)
+    require_written(write_charts(pin(tally(read_sales(spark, data_dir))), output_root))
     return read_charts(spark, output_root)
 
 
+def chart_republish_job(
+    spark: SparkSession, data_dir: str, first_run: date = date(2024, 1, 1)
+) -> DataFrame:
+    """What lies at each chart's location after an early run's charts have been replaced."""
+    output_root, sales = scratch_folder(spark, "charts"), read_sales(spark, data_dir)
+    for known in (sales.where(in_period("loaded_at", None, first_run)), sales):
+        require_written(write_charts(pin(tally(known)), output_root))
+    location = F.concat_ws("/", F.lit(PLOTS), "chart").alias("location")
+    return (
+        read_charts(spark, output_root)
+        .groupBy("chart", location)
+        .agg(
+            F.count("*").alias("points"),
+            F.count(finite("value")).alias("finite_points"),
+            F.sum(finite("value")).alias("value_sum"),
+        )
+    )
+
+
 def summary_store_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """A dry run of publishing the summary: each key's action, with old and new values."""
     stored = read_table(spark, data_dir, "summary_store")
@@ -152,6 +174,34 @@ def sale_versions_merge(
     return table.read()
 
 
+def load_rollback_job(
+    spark: SparkSession, data_dir: str, start: date = date(2024, 6, 1), end: date = date(2024, 7, 1)
+) -> DataFrame:
+    """The summary store after a period's loads are withdrawn, with the rows before and after."""
+    store = TableStore(spark, scratch_folder(spark, "summary_store"), SUMMARY_KEYS)
+    sales = ReversibleSales(spark, scratch_folder(spark, "sales"), store)
+    sales.load(read_sales(spark, data_dir).drop("note"))
+    before = sales.read()
+    restored = sales.withdraw(start, end).restored
+
+    counted = {"old_rows": before, "row_count": sales.read(), "restored_rows": restored}
+    marked = [rows.withColumn("counts_as", F.lit(name)) for name, rows in counted.items()]
+    counts = (
+        with_default_keys(reduce(DataFrame.unionByName, marked), SUMMARY_KEYS)
+        .groupBy(*SUMMARY_KEYS)
+        .agg(*[F.count_if(F.col("counts_as") == name).alias(name) for name in counted])
+    )
+    stored = decimals_as_doubles(store.read(like=summary_items(tally(before))))
+    return counts.join(stored, list(SUMMARY_KEYS), "left")
+
+
+def month_close_job(
+    spark: SparkSession, data_dir: str, delay: timedelta = CLOSING_DELAY
+) -> DataFrame:
+    """Each month's figures at its close, and the late sales and corrections since."""
+    return close_months(spark, read_sales(spark, data_dir), scratch_folder(spark, "months"), delay)
+
+
 def incremental_summary_merge(
     spark: SparkSession,
     data_dir: str,
@@ -176,5 +226,4 @@ def late_rows_backfill(
 
 
 def _counts_frame(spark: SparkSession, counts: Sequence[OutputCount]) -> DataFrame:
-    rows = pa.Table.from_pylist([count._asdict() for count in counts])
-    return spark.createDataFrame(rows, "output string, row_count bigint, units bigint")
+    return constant_frame(spark, counts, "output string, row_count bigint, units bigint")

@@ -1,6 +1,7 @@
 """Keyed stores: putting an item replaces the one with its key and leaves all others alone."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,23 +40,31 @@ class TableStore:
     def upsert(self, items: DataFrame) -> None:
         """Replace stored items as a whole by key, and add those with a new key."""
         new = pin_checked(items, self.keys)
-        self._replace(new, new.select(*self.keys).join_side())
+        self._replace(new, new.select(*self.keys))
 
     def replace_groups(self, items: DataFrame, group_keys: Sequence[str]) -> Measured:
         """Make ``items`` the only items of their groups, and return them. Other groups stay."""
         new = pin_checked(items, self.keys)
-        self._replace(new, new.select(*group_keys).join_side().distinct())
+        groups = new.select(*group_keys)
+        self._replace(new, replace(groups, frame=groups.frame.distinct()))
         return new
 
-    def _replace(self, new: Measured, outdated_keys: DataFrame) -> None:
-        if new.rows:
-            snapshot = self._latest()
-            stored = snapshot.read(like=new.frame)
-            kept = stored.join(outdated_keys, outdated_keys.columns, "left_anti")
-            # Left alone, every upsert would add a file. Streams ignore a rebalance hint.
-            files = (snapshot.size_in_bytes() + new.size_in_bytes) // _BYTES_PER_FILE + 1
-            items = new.frame.unionByName(kept, allowMissingColumns=True)
-            self._write(snapshot, items.coalesce(files))
+    def replace_keys(self, items: DataFrame, keys: Measured) -> None:
+        """Upsert ``items``, and in the same step delete those of ``keys`` that are not among them."""
+        new = pin_checked(items, self.keys)
+        self._replace(new, new.select(*self.keys), keys)
+
+    def _replace(self, new: Measured, *outdated: Measured) -> None:
+        if not any(keys.rows for keys in outdated):
+            return
+        snapshot = self._latest()
+        kept = snapshot.read(like=new.frame)
+        for keys in outdated:
+            kept = kept.join(keys.join_side(), keys.frame.columns, "left_anti")
+        # Left alone, every upsert would add a file. Streams ignore a rebalance hint.
+        files = (snapshot.size_in_bytes() + new.size_in_bytes) // _BYTES_PER_FILE + 1
+        items = new.frame.unionByName(kept, allowMissingColumns=True)
+        self._write(snapshot, items.coalesce(files))
 
     def _write(self, snapshot: Snapshot, items: DataFrame) -> None:
         snapshot.overwrite(items)
