@@ -79,5 +79,5 @@ def rows_scanned(result: DataFrame) -> int:
     result.collect()
     leaves = result._jdf.queryExecution().executedPlan().collectLeaves()
     scans = [leaves.apply(index) for index in range(leaves.size())]
-    counts = [scan.metrics().apply("numOutputRows") for scan in scans if "parquet" in scan.nodeName()]
-    return sum(count.value() for count in counts)
+    of_files = [scan for scan in scans if "parquet" in scan.nodeName()]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in of_files)

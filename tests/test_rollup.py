@@ -42,8 +42,9 @@ def test_a_run_names_the_source_of_each_column_and_warns_of_defaults(spark, land
         assert "the feed has no total_amount, so every row gets 0.0" in caplog.text
         return table_stores(spark, output)(name, keys)
 
-    run = {"table": None, "csv_folder": land({"1.csv": "category,revenue,Qty,margin,profit,region"})}
-    report = run_rollup(spark, **run, output_root=output, open_store=open_store)
+    folder = land({"1.csv": "category,revenue,Qty,margin,profit,region"})
+    run = {"table": None, "csv_folder": folder, "output_root": output}
+    report = run_rollup(spark, **run, open_store=open_store)
     assert report.columns[:4] == [
         ("total_amount", None, "defaulted", "0.0", []),
         ("quantity", "Qty", "mapped", None, []),

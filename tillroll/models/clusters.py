@@ -28,7 +28,8 @@ def cluster_by_region(
     profiles = _region_profiles(sales, min_rows)
     if profiles.rows:
         k_means = KMeans(k=clusters, seed=seed, maxIter=_MAX_ITERATIONS, predictionCol="cluster")
-        assigned = checkpoint(k_means.fit(profiles.frame).transform(profiles.frame).drop("features"))
+        model = k_means.fit(profiles.frame)
+        assigned = checkpoint(model.transform(profiles.frame).drop("features"))
     else:
         assigned = profiles.frame.withColumn("cluster", F.lit(0))
 
@@ -52,7 +53,7 @@ def cluster_by_region(
 
 
 def _region_profiles(sales: DataFrame, min_rows: int) -> Measured:
-    """Per product its ``row_count``, ``shares`` and sparse ``features``, laid out by the data alone.
+    """Per product its ``row_count``, ``shares`` and ``features``, laid out by the data alone.
 
     K-means draws its first centres partition by partition. Fixing the partitions and their
     order is what makes a seed give the same clusters on any cluster and file layout.
@@ -62,7 +63,8 @@ def _region_profiles(sales: DataFrame, min_rows: int) -> Measured:
         .groupBy("product_id", "region")
         .agg(F.count("*").alias("rows"))
     )
-    regions = pin(numbered(counts.frame.select("region").distinct(), ["region"], "pos", counts.rows))
+    names = counts.frame.select("region").distinct()
+    regions = pin(numbered(names, ["region"], "pos", counts.rows))
 
     def as_share(entry: Column) -> Column:
         share = entry["rows"] / F.col("row_count")
@@ -83,7 +85,8 @@ def _region_profiles(sales: DataFrame, min_rows: int) -> Measured:
 
 def _sparse_vector(size: int, indices: str, values: str) -> Column:
     """Spark has no function that makes a sparse vector, but it can read one from JSON."""
-    parts = {"type": F.lit(0), "size": F.lit(size), "indices": F.col(indices), "values": F.col(values)}
-    vector = F.struct(*[part.alias(name) for name, part in parts.items()]).alias("vector")
+    parts = F.lit(0), F.lit(size), F.col(indices), F.col(values)
+    fields = [part.alias(name) for part, name in zip(parts, VectorUDT.sqlType().names)]
+    vector = F.struct(*fields).alias("vector")
     schema = StructType([StructField("vector", VectorUDT())])
     return F.from_json(F.to_json(F.struct(vector)), schema)["vector"]

@@ -78,7 +78,7 @@ def forecast_demand(
 
 
 def _pooled_history(daily: DataFrame, history_days: int) -> tuple[DataFrame, int]:
-    """All regions' ``units`` and the ``trust`` in every day from the first sale on, and how many."""
+    """Every day from the first sale on, with pooled ``units`` and ``trust``, and their number."""
     history = daily.where(F.col("day") < 0).select("day", "units")
     quiet = daily.sparkSession.range(-history_days, 0, numPartitions=1).select(
         F.col("id").cast("int").alias("day"), F.lit(0).alias("units")

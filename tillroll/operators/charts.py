@@ -106,7 +106,8 @@ def _bar_points(
 
 
 def _heatmap(cells: Measured) -> DataFrame:
-    dense = dense_cells(cells.select("region", "category", value="total_sales"), "region", "category")
+    entries = cells.select("region", "category", value="total_sales")
+    dense = dense_cells(entries, "region", "category")
     return dense.withColumn("category", F.col("category").cast("string"))
 
 

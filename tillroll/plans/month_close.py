@@ -77,7 +77,8 @@ def _figures(deliveries: DataFrame, delay: timedelta) -> DataFrame:
 
     is_final = F.col("replaced_at").isNull()
     is_closed = (close <= month) & (is_final | (F.col("replaced_at") > month))
-    kinds = {"closed": is_closed, "late": is_final & (F.col("known_from") > month), "final": is_final}
+    is_late = is_final & (F.col("known_from") > month)
+    kinds = {"closed": is_closed, "late": is_late, "final": is_final}
     money = [
         to_cents(F.zeroifnull(F.sum(F.when(counts, finite("total_amount"))))).alias(f"{kind}_sales")
         for kind, counts in kinds.items()

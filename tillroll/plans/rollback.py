@@ -51,9 +51,8 @@ class ReversibleSales:
         require_columns(deliveries.columns, ["sale_id", *VERSION_ORDER])
         counted = deliveries.dropna(subset=["sale_id"]).groupBy("sale_id").count()
         repeated = pin(counted.where(F.col("count") > 1).select("sale_id"))
-        once, several = (
-            join_lookup(deliveries, repeated, ["sale_id"], how) for how in ("left_anti", "left_semi")
-        )
+        once = join_lookup(deliveries, repeated, ["sale_id"], "left_anti")
+        several = join_lookup(deliveries, repeated, ["sale_id"], "left_semi")
         versions = self._table("versions").overwrite(several)
         current = self._table("current")
         self._replace(current, list(current.parts), once, versions)
@@ -96,7 +95,8 @@ class ReversibleSales:
 
     def _is_withdrawn(self) -> Column:
         periods = [map(date.fromisoformat, n.split("..")) for n in self._table("withdrawn").parts]
-        return reduce(operator.or_, [in_period("loaded_at", *each) for each in periods], F.lit(False))
+        inside = [in_period("loaded_at", start, end) for start, end in periods]
+        return reduce(operator.or_, inside, F.lit(False))
 
     def _table(self, name: str) -> Snapshot:
         return Snapshot.latest(self.spark, posixpath.join(self.path, name))

@@ -77,4 +77,5 @@ def _uncorrected(stored: DataFrame) -> DataFrame:
     """The rows that no later one corrects. A sale has at most one row in each part."""
     latest = stored.where("_corrects").groupBy("sale_id").agg(F.max("_written").alias("_latest"))
     is_latest = F.col("_latest").isNull() | (F.col("_latest") == F.col("_written"))
-    return stored.join(latest, "sale_id", "left").where(is_latest).select(*map(named, stored.columns))
+    current = stored.join(latest, "sale_id", "left").where(is_latest)
+    return current.select(*map(named, stored.columns))

@@ -50,8 +50,9 @@ def publish_vetted(spark: SparkSession, folder: str, store: ItemStore, output: s
     filed = spark.read.schema(judged.schema).parquet(literal_path(output))
 
     is_published = F.col("outcome") == PUBLISHED
-    parsed = filed.where(is_published).select(parsed_fields(F.col("line_text"), schema).alias("all"))
-    sales = normalize_sales(parsed.select("all.*"), finite_only=True)
+    fields = parsed_fields(F.col("line_text"), schema).alias("fields")
+    parsed = filed.where(is_published).select(fields).select("fields.*")
+    sales = normalize_sales(parsed, finite_only=True)
     cells, set_aside, delivered = side_by_side(
         spark,
         lambda: pin(tally(with_default_keys(sales, SUMMARY_KEYS)), records=F.sum("row_count")),
@@ -60,7 +61,7 @@ def publish_vetted(spark: SparkSession, folder: str, store: ItemStore, output: s
     )
     records = {PUBLISHED: cells.metrics["records"] or 0, **set_aside}
     if sum(records.values()) != delivered:
-        raise UnbalancedRecordsError(f"{delivered} records were delivered, but {records} were filed")
+        raise UnbalancedRecordsError(f"{delivered} records came, but {records} were filed")
     store.upsert(summary_items(cells.frame))
     return Vetting(records, cells.frame)
 

@@ -23,7 +23,7 @@ def save_sales_table(sales: DataFrame, table: str, location: str) -> None:
     spark = sales.sparkSession
     exists = spark.catalog.tableExists(table)
     if exists and spark.catalog.getTable(table).tableType != "VIEW":
-        raise ValueError(f"{table} is not a view of an external table, and would have to be dropped")
+        raise ValueError(f"{table} is no view of an external table, so it cannot be replaced")
 
     load = uuid.uuid4().hex
     folder = posixpath.join(location, load)

@@ -50,7 +50,7 @@ class TableStore:
         return new
 
     def replace_keys(self, items: DataFrame, keys: Measured) -> None:
-        """Upsert ``items``, and in the same step delete those of ``keys`` that are not among them."""
+        """Upsert ``items``, and in the same step delete all other items with one of ``keys``."""
         new = pin_checked(items, self.keys)
         self._replace(new, new.select(*self.keys), keys)
 

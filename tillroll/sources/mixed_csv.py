@@ -2,7 +2,7 @@
 
 A first pass, which parses only headers, counts each file's records and works out its *layout*:
 which field feeds each canonical column. All files are then read by field position, and each record
-picks its values through its file's layout. The plan is the same for ten headers as for ten thousand.
+picks its values through its file's layout. The plan is the same for any number of headers.
 """
 
 import logging

@@ -20,8 +20,6 @@ from tillroll.operators.ranking import (
 from tillroll.runtime.checkpoints import pin
 from tillroll.sinks.snapshots import Snapshot
 
-_BOOKKEEPING = ("batch", "region_hash")
-
 
 def live_top_products(
     feed: DataFrame, table: str, checkpoint: str, k: int = TOP_FIVE
@@ -34,12 +32,13 @@ def live_top_products(
     """
     spark = feed.sparkSession
     totals = product_totals(normalize_sales(feed))
-    Snapshot.latest(spark, table).declare(best_products(empty_frame(spark, totals.schema), k).schema)
+    columns = best_products(empty_frame(spark, totals.schema), k).schema
+    Snapshot.latest(spark, table).declare(columns)
 
     def publish(changed: DataFrame, batch_id: int) -> None:
         name = str(batch_id)
         saved = Snapshot.latest(spark, posixpath.join(checkpoint, "product_totals"))
-        noted = changed.withColumns(dict(zip(_BOOKKEEPING, (F.lit(batch_id), F.xxhash64("region")))))
+        noted = changed.withColumns({"batch": F.lit(batch_id), "region_hash": F.xxhash64("region")})
         # A replayed batch is written again, since only computing it brings the state up to date.
         saved = saved.compacted("region_hash", _latest_totals).put_part(name, noted)
 
@@ -47,7 +46,7 @@ def live_top_products(
         # A stream that starts over totals everything anew, and owes nothing to an earlier list.
         if batch_id:
             candidates = _with_contenders(candidates, listed.read().drop("rank"), saved)
-        listed.overwrite(best_products(candidates.drop(*_BOOKKEEPING), k))
+        listed.overwrite(best_products(candidates.drop("batch", "region_hash"), k))
 
     writer = totals.writeStream.outputMode("update")
     return writer.foreachBatch(publish).option("checkpointLocation", checkpoint)
@@ -60,7 +59,8 @@ def _with_contenders(changed: DataFrame, leaders: DataFrame, saved: Snapshot) ->
     lowered = pin(compared.where(F.col("units_sold") < F.col("units_before")).select("region_hash"))
     candidates = changed.unionByName(leaders, allowMissingColumns=True)
     if lowered.rows:
-        candidates = candidates.unionByName(narrow_history(saved.read(), lowered.frame, "region_hash"))
+        their_regions = narrow_history(saved.read(), lowered.frame, "region_hash")
+        candidates = candidates.unionByName(their_regions)
     return _latest_totals(candidates)
 
 
