@@ -36,7 +36,8 @@ def test_shingle_sets_overlap_like_sets_of_word_tuples(texts, width):
         for words in map(words_of, texts)
     ]
     assert [len(each) for each in found] == [len(each) for each in expected]
-    assert [len({*a} & {*b}) for a, b in pairwise(found)] == [len(a & b) for a, b in pairwise(expected)]
+    overlaps = [len({*a} & {*b}) for a, b in pairwise(found)]
+    assert overlaps == [len(a & b) for a, b in pairwise(expected)]
 
 
 def test_lines_keep_their_line_feed_and_an_empty_text_has_one():
@@ -55,13 +56,15 @@ def test_slices_are_bounded_but_never_cut_a_text():
 
 def test_a_group_is_put_together_from_several_batches():
     batches = [pa.record_batch({"key": keys}) for keys in ([1, 2], [2], [2, 3])]
-    assert [group["key"].to_pylist() for group in whole_groups(batches, "key")] == [[1], [2] * 3, [3]]
+    groups = [group["key"].to_pylist() for group in whole_groups(batches, "key")]
+    assert groups == [[1], [2, 2, 2], [3]]
 
 
 @many_examples
 @given(st.lists(st.lists(st.integers(0, 2**63 - 1), min_size=1).map(sorted)))
 def test_packed_lists_come_back_unchanged(lists):
-    values, offsets = np.array([*chain(*lists)], np.int64), offsets_of([len(each) for each in lists])
+    values = np.array([*chain(*lists)], np.int64)
+    offsets = offsets_of([len(each) for each in lists])
     for unpacked in (
         packing.unpack_numbers(packing.pack_numbers(values, offsets)),
         packing.unpack_ascending(*packing.pack_ascending(values, offsets)),

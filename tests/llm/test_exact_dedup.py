@@ -15,7 +15,8 @@ from tillroll.llm.quotient_filter import QuotientFilter
 
 
 def filter_of(fingerprints, bits):
-    return QuotientFilter.of(*np.unique(np.array(fingerprints, np.uint64), return_counts=True), bits)
+    distinct, counts = np.unique(np.array(fingerprints, np.uint64), return_counts=True)
+    return QuotientFilter.of(distinct, counts, bits)
 
 
 @pytest.mark.parametrize("bits", [1, 6, 40, 63])
@@ -39,7 +40,8 @@ def test_a_run_is_pushed_past_the_run_before_it():
 @pytest.mark.parametrize("fingerprint_bits", [2, 64])
 def test_the_longest_and_then_the_first_of_equal_texts_stays(any_size, fingerprint_bits):
     long = "é" * 1_000_000
-    texts = ["ab", "a\t\v b", " a\r\nb", "a\u00a0b", "AB", None, "", "\f", long, f"{long} ", f"{long}x"]
+    texts = ["ab", "a\t\v b", " a\r\nb", "a\u00a0b", "AB", None, "", "\f"]
+    texts += [long, f"{long} ", f"{long}x"]
     contents = ["ab"] * 3 + ["a\u00a0b", "AB"] + [""] * 3 + [long] * 2 + [f"{long}x"]
     stays = [1, 1, 1, 3, 4, 7, 7, 7, 9, 9, 10]
     expected = [
@@ -64,7 +66,8 @@ def test_repeated_rows_are_copies_and_null_ids_come_last(any_size):
 
 
 def test_a_group_that_holds_a_third_of_the_rows_is_counted_across_tasks(spark, as_if_large):
-    docs = spark.range(30_000, numPartitions=6).selectExpr("id doc_id", "string(id * (id % 3)) text")
+    numbers = spark.range(30_000, numPartitions=6)
+    docs = numbers.selectExpr("id AS doc_id", "string(id * (id % 3)) AS text")
     hot = exact_duplicates(docs).where("keep_id = 0").groupBy("group_size", "kept").count()
     assert_rows(hot, [(10_000, True, 1), (10_000, False, 9999)])
 

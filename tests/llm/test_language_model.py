@@ -45,7 +45,7 @@ def test_each_shortening_costs_the_backoff_factor():
 def test_each_document_is_scored_by_all_the_others(as_if_large, order, block_bytes):
     texts = random_texts(1, 60)
     found = backoff_scores(documents(texts), order=order, block_bytes=block_bytes)
-    expected = [by_counting(text, texts[:n] + texts[n + 1 :], order) for n, text in enumerate(texts)]
+    expected = [by_counting(texts[n], texts[:n] + texts[n + 1 :], order) for n in range(len(texts))]
     assert_rows(found.select("doc_id", "log10_score"), enumerate(expected))
 
 

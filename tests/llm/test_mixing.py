@@ -50,8 +50,8 @@ def test_the_sample_sources_come_within_one_document_of_their_targets(spark, dat
     assert ((plan.copies - plan.target / plan.source_size).abs() < 1).all()
 
 
-def test_the_draw_depends_on_the_seed_but_not_on_the_layout(spark, configure, as_if_large):
-    docs = spark.range(3000).selectExpr("id doc_id", "'hot' source", "repeat('w ', int(id % 9)) text")
+def test_the_draw_depends_on_the_seed_but_not_on_the_layout(configure, as_if_large):
+    docs = frame(SCHEMA, [(n, "hot", "w " * (n % 9)) for n in range(3000)])
 
     def copies(rows, seed):
         plan = mixing.plan_mix(rows, mixing.fixed_weights({"hot": 1}), budget=0.37, seed=seed)

@@ -39,15 +39,16 @@ def test_the_sketch_of_a_union_is_the_merge_of_the_sketches():
 
 @pytest.mark.parametrize("size", [10, 20_000])
 def test_registers_agree_and_estimate_like_the_similarity_of_small_and_large_sets(size):
-    others = [range(size), range(size // 10, size), range(size // 2, size * 2), range(size, size * 2)]
+    others = [range(size), range(size // 10, size)]
+    others += [range(size // 2, size * 2), range(size, size * 2)]
     truth = [1, 0.9, 0.25, 0]
     sketches = sketches_of(*others, registers=4096)
     estimate = JointEstimate(sketches[0], size, sketches, np.array([len(each) for each in others]))
     assert (sketches == sketches[0]).mean(axis=1) == pytest.approx(truth, abs=0.025)
     assert estimate.similarity() == pytest.approx(truth, abs=0.025)
     assert estimate.may_reach(0.9, 1e-8).tolist() == [True, True, False, False]
-    for nearby in (0.24, 0.26):
-        assert estimate.log_likelihood(nearby)[2] < estimate.log_likelihood(estimate.similarity())[2]
+    best = estimate.log_likelihood(estimate.similarity())[2]
+    assert all(estimate.log_likelihood(nearby)[2] < best for nearby in (0.24, 0.26))
 
 
 def test_pairs_exactly_at_the_threshold_share_a_band_and_are_never_ruled_out():

@@ -35,7 +35,7 @@ def small_model(kind, scores, **normalizer):
     return model.SerializeToString()
 
 
-def test_the_sample_documents_get_the_librarys_ids_and_decode_to_themselves(spark, data_dir, library):
+def test_the_sample_documents_get_the_librarys_ids_and_decode_again(spark, data_dir, library):
     texts = sql_rows("SELECT doc_id, text FROM documents", data_dir)
     expected = {doc_id: library.encode(text) for doc_id, text in texts}
     found = document_pieces(spark, data_dir).toArrow().to_pylist()
@@ -47,8 +47,9 @@ def test_the_sample_documents_get_the_librarys_ids_and_decode_to_themselves(spar
 @given(texts=st.lists(st.text() | st.text(" ▁-=\r\n;)ae", max_size=80)))
 def test_any_text_is_encoded_and_decoded_like_the_library_does(library, texts):
     ids = load_pieces().encode(pa.array(texts, pa.string()))
-    assert ids.to_pylist() == [library.encode(text) for text in texts]
-    assert load_pieces().decode(ids).to_pylist() == [library.decode(each) for each in ids.to_pylist()]
+    expected = [library.encode(text) for text in texts]
+    assert ids.to_pylist() == expected
+    assert load_pieces().decode(ids).to_pylist() == [library.decode(each) for each in expected]
 
 
 def test_pieces_put_side_by_side_are_merged_like_the_library_does(library):
@@ -76,7 +77,8 @@ def test_a_model_with_a_character_map_is_refused():
 
 
 def test_every_odd_row_is_encoded_in_one_pass(library):
-    rows = [(1, ""), (None, "a▁b"), (2, "<s> 🪁"), (2, "<s> 🪁"), (3, "long text " * 700_000 + "x" * 3000)]
+    rows = [(1, ""), (None, "a▁b"), (2, "<s> 🪁"), (2, "<s> 🪁")]
+    rows.append((3, "long text " * 700_000 + "x" * 3000))
     docs = with_extras(frame(DOCUMENT_SCHEMA, [*rows, (4, None)]), "token_ids", "n_tokens")
     encoded = encode_documents(docs, load_pieces())
     assert steps_of(encoded).count("ArrowEvalPython") == 1

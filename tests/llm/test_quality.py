@@ -57,7 +57,8 @@ def test_a_fitted_field_labels_noisy_items_better_through_their_neighbours():
     labels = np.cumsum(draw.random(4000) < 0.03) % 2
     features = (2 * labels - 1 + draw.normal(scale=1.5, size=4000))[:, None]
     half = np.array([0, 2000])
-    found = fit_chain_crf(features[:2000], labels[:2000], half, 0.1).marginals(features[2000:], half)
+    field = fit_chain_crf(features[:2000], labels[:2000], half, penalty=0.1)
+    found = field.marginals(features[2000:], half)
     assert np.mean((features[:, 0] > 0) == labels) < 0.8
     assert np.mean((found > 0.5) == labels[2000:]) > 0.9
 

@@ -64,15 +64,16 @@ def test_queries_match_sql_on_sample_tables(spark, data_dir):
 def test_queries_cover_tables_with_nulls_and_empty_ones(spark, changed_tables, change):
     folder = changed_tables(change)
     assert_all_match_sql(spark, EXACT_QUERIES, folder)
-    [(docs, pages)] = sql_rows("SELECT count(*), (SELECT count(*) FROM pages) FROM documents", folder)
+    docs, pages = (read_table(spark, folder, name).count() for name in ("documents", "pages"))
     counts = side_by_side(spark, *[partial(distinct_ids, spark, folder, q) for q in OPEN_QUERIES])
     assert counts == [docs] * 5 + [pages]
 
 
 def test_the_decisions_of_every_stage_take_effect(spark, data_dir, tmp_path):
     source = read_table(spark, data_dir, "documents")
-    odd = source.where("doc_id < 5").selectExpr("NULL", "nullif(text, text)", "NULL", "NULL", "NULL")
-    docs = with_extras(source.union(odd).union(source.where("doc_id < 50")), "row", "score", "copies")
+    nulls = source.limit(5).selectExpr(*["NULL"] * len(source.columns))
+    repeats = source.where("doc_id < 50")
+    docs = with_extras(source.union(nulls).union(repeats), "row", "score", "copies")
     columns, ids = docs.dtypes, {}
     for name, stage in corpus_pipeline.STAGES:
         assert docs.dtypes == columns
@@ -83,7 +84,7 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir, tmp_path):
     labels = dict(sql_rows("SELECT doc_id, quality FROM labels", data_dir))
     agreeing = [(doc_id in ids["quality_classifier"]) == label for doc_id, label in labels.items()]
     assert sum(agreeing) >= 0.98 * len(labels)
-    texts = dict(sql_rows("SELECT doc_id, regexp_replace(text, '\\s', '', 'g') FROM documents", data_dir))
+    texts = {row.doc_id: "".join(row.text.split()) for row in source.collect()}
     distinct = {texts[doc_id] for doc_id in ids["quality_classifier"]}
     assert sorted(texts[doc_id] for doc_id in ids["exact_dedup"].elements()) == sorted(distinct)
     assert set(ids["source_mixing"]) < set(ids["near_dedup"]) < set(ids["exact_dedup"])

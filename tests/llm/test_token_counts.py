@@ -32,8 +32,9 @@ def test_the_lines_of_the_sample_documents_add_up_to_their_tokens(spark, data_di
 @pytest.mark.parametrize(("rule", "halves"), [("first", 0), ("middle", 1), ("last", 2)])
 def test_any_sections_get_the_tokens_that_the_rule_gives_them(spans_of, rule, halves):
     draw, rows, expected = random.Random(1), [], []
+    snippets = [" understanding", "\n\n", "é", "🪁", "漢", "<|endoftext|>"]
     for doc_id in range(60):
-        text = "".join(draw.choices([" understanding", "\n\n", "é", "🪁", "漢", "<|endoftext|>"], k=9))
+        text = "".join(draw.choices(snippets, k=9))
         parts = [(str(n), *sorted(draw.sample(range(len(text) + 1), 2))) for n in range(5)]
         rows.append((doc_id, text, parts))
         for name, start, end in parts:
@@ -45,8 +46,8 @@ def test_any_sections_get_the_tokens_that_the_rule_gives_them(spans_of, rule, ha
 
 
 def test_a_token_across_two_fields_is_counted_once():
-    records = frame("doc_id long, title string, text string", [(1, "under", "stand"), (2, None, "a")])
-    records = records.union(frame("doc_id long, title string, text string", [(3, "hel", "lo")]))
+    rows = [(1, "under", "stand"), (2, None, "a"), (3, "hel", "lo")]
+    records = frame("doc_id long, title string, text string", rows)
     found = count_field_tokens(records, ["title", "text"], separator="", rule="last")
     assert_rows(
         found.groupBy("doc_id").pivot("name", ["title", "text"]).sum("n_tokens", "crossing_tokens"),

@@ -1,6 +1,7 @@
 """Site rules and mined rules. All URLs are made up."""
 
 import random
+import re
 from itertools import combinations
 
 from pyspark.sql import functions as F
@@ -55,11 +56,12 @@ def test_the_longest_site_rule_that_fits_decides(any_size):
 
 def test_mined_rules_equal_those_from_counting_every_combination():
     rows = list(shop_urls(random.Random(1), 300))
-    baskets = [
-        ({"host:test", f"host:{url[8:].split('.')[0]}", f"path:{url.split('/')[3].split('?')[0]}", "query:n"}, verdict)
-        for url, verdict in rows
-    ]
-    subsets = {part for held, _ in baskets for n in range(1, 5) for part in combinations(sorted(held), n)}
+    baskets, subsets = [], set()
+    for url, verdict in rows:
+        price, goods = re.search(r"(\w+)\.test/(\w+)", url).groups()
+        held = sorted([f"host:{price}", "host:test", f"path:{goods}", "query:n"])
+        baskets.append((set(held), verdict))
+        subsets.update(part for size in range(1, 5) for part in combinations(held, size))
     expected = []
     for tokens in subsets:
         verdicts = [verdict for held, verdict in baskets if held >= set(tokens)]

@@ -59,7 +59,8 @@ def test_a_saved_forest_is_searched_exactly_by_blocks_of_queries(spark, as_if_la
 
 
 def test_components_are_floored_and_those_without_an_integer_are_null():
-    embeddings = column("array<float>", [[0.5, -0.0001, 0.9999], [NAN, INF, -INF, 1e30, None], None])
+    odd = [NAN, INF, -INF, 1e30, None]
+    embeddings = column("array<float>", [[0.5, -0.0001, 0.9999], odd, None])
     assert values_of(embeddings, quantized(F.col("x"))) == [[512, -1, 1023], [None] * 5, None]
 
 

@@ -62,8 +62,8 @@ def backoff_scores(
     since it would then never back off; its repeats do.
 
     The result has ``doc_id``, ``n_words``, the summed ``log10_score``, ``unseen_words``, the
-    ``full_matches`` of ``order`` words, and ``perplexity``. A null or blank text scores 0 and has no
-    perplexity. Ids are only passed through.
+    ``full_matches`` of ``order`` words, and ``perplexity``. A null or blank text scores 0 and has
+    no perplexity. Ids are only passed through.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and backoff must lie between 0 and 1")

@@ -34,7 +34,8 @@ def fixed_weights(weights: Mapping[str | None, float], default: float = 0.0) ->
     """Weigh sources by name. One without a positive weight is left out of the mix."""
 
     def weigh(sources: DataFrame) -> DataFrame:
-        named = constant_frame(sources.sparkSession, weights.items(), "source string, weight double")
+        schema = "source string, weight double"
+        named = constant_frame(sources.sparkSession, weights.items(), schema)
         found = join_lookup(sources, measure(named), ["source"], "left", null_safe=True)
         return found.fillna(default, "weight")
 

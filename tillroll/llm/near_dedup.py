@@ -97,7 +97,8 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows that ``near_duplicates`` keeps, with all their columns."""
-    dropped = pin(near_duplicates(docs, similarity).where(~F.col("kept")).select("doc_id").distinct())
+    groups = near_duplicates(docs, similarity)
+    dropped = pin(groups.where(~F.col("kept")).select("doc_id").distinct())
     rows = docs.select(F.struct("*").alias("row"), "doc_id")
     return join_lookup(rows, dropped, ["doc_id"], "left_anti").select("row.*")
 

@@ -52,7 +52,8 @@ class MergeAcceptor:
         answers = self._remembered[slots]
         if len(new := np.flatnonzero(answers >> 1 != arcs)):
             distinct, again = np.unique(arcs[new], return_inverse=True)
-            answers[new] = (distinct << 1 | self._stay_apart(*np.divmod(distinct, self._size)))[again]
+            exists = self._stay_apart(*np.divmod(distinct, self._size))
+            answers[new] = (distinct << 1 | exists)[again]
             self._remembered[slots[new]] = answers[new]
         return np.where(answers & 1, 0.0, np.inf)
 

@@ -124,13 +124,17 @@ def train_quality_model(
         .toArrow()
     )
     data, byte_offsets = bytes_of(examples["lines"])
-    features, offsets = data.view(np.float32).reshape(-1, _LINE_FEATURES), byte_offsets // line_bytes
+    features = data.view(np.float32).reshape(-1, _LINE_FEATURES)
+    offsets = byte_offsets // line_bytes
     line_labels = np.repeat(examples["quality"].to_numpy().astype(np.int64), np.diff(offsets))
     chains = np.append(offsets[:-1:2], offsets[-1])
-    return QualityModel(fit_chain_crf(_with_neighbours(features, chains), line_labels, chains, penalty))
+    crf = fit_chain_crf(_with_neighbours(features, chains), line_labels, chains, penalty)
+    return QualityModel(crf)
 
 
-def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE) -> DataFrame:
+def drop_low_quality(
+    docs: DataFrame, model: QualityModel, min_score: float = MIN_SCORE
+) -> DataFrame:
     """The rows whose text scores at least ``min_score``, with all their columns."""
     return docs.where(model.score(F.col("text")) >= min_score)
 

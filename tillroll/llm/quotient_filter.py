@@ -24,7 +24,7 @@ _MAX_LOAD = 0.95
 
 @dataclass(frozen=True)
 class QuotientFilter:
-    """``occupied`` has an entry per quotient; the rest have one per slot, free if its count is 0."""
+    """``occupied`` has an entry per quotient, the rest one per slot. A free slot counts 0."""
 
     quotient_bits: int
     remainder_bits: int

@@ -68,7 +68,7 @@ class JointEstimate:
         return sum(count * np.log(np.maximum(chance, 1e-300)) for count, chance in outcomes)
 
     def may_reach(self, threshold: float, doubt: float) -> np.ndarray:
-        """Whether some similarity from ``threshold`` up is ``doubt`` times as likely as the best."""
+        """Whether a similarity from ``threshold`` up is ``doubt`` times as likely as the best."""
         best = self.similarity()
         ratio = self.log_likelihood(np.maximum(best, threshold)) - self.log_likelihood(best)
         return (self._size_ratio >= threshold) & (ratio >= np.log(doubt))

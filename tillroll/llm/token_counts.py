@@ -105,7 +105,9 @@ class _SpanEncoder:
         return self._widths[[rank for part in parts for rank in unsplit.encode_ordinary(part[0])]]
 
     def _with_pattern(self, pattern: str) -> tiktoken.Encoding:
-        return tiktoken.Encoding("", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={})
+        return tiktoken.Encoding(
+            "spans", pat_str=pattern, mergeable_ranks=self._ranks, special_tokens={}
+        )
 
 
 @cache

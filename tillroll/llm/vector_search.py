@@ -90,8 +90,8 @@ def search_index(
 
 def _usable(vectors: DataFrame) -> DataFrame:
     typed = vectors.select(F.col("vec_id").cast("bigint"), F.col("vector").cast("array<bigint>"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return typed.where(F.col("vec_id").isNotNull() & (squared_length < 2.0**62))
+    squares = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
+    return typed.where(F.col("vec_id").isNotNull() & (squares < 2.0**62))
 
 
 def _parts(rows: int, width: int | None, components_per_part: int) -> int:
@@ -111,9 +111,9 @@ def _search_tree(entries: pa.Table, block: pa.Table, k: int) -> pa.Table:
     results = [(np.zeros(0, np.int64),) * 3]
     if entries.num_rows and block.num_rows:
         entries = entries.sort_by("page")
-        vectors = _matrix(entries["vector"])
+        vectors, ids = _matrix(entries["vector"]), entries["vec_id"].to_numpy()
         stored = [entries[name].to_numpy() for name in Entries._fields[:-1]]
-        tree = MTree(Entries(*stored, np.arange(len(vectors))), vectors, entries["vec_id"].to_numpy())
+        tree = MTree(Entries(*stored, row=np.arange(len(ids))), vectors, ids)
         # Components that no vector of the tree has add nothing to a product.
         queries = _matrix(block["vector"], vectors.shape[1])[:, : vectors.shape[1]]
         query_ids = block["vec_id"].to_numpy()
