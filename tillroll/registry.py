@@ -3,6 +3,7 @@
 import inspect
 from collections.abc import Callable
 from importlib import import_module
+from types import ModuleType
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,11 +13,15 @@ _PACKAGES = ("operators", "sources", "plans", "quality", "reports", "products",
 
 
 def ready_made_queries() -> dict[str, Query]:
-    """The public functions of the ``queries`` modules that need just a session and a folder."""
+    """The queries of all packages that deal with sales."""
     modules = [import_module(f"tillroll.{package}.queries") for package in _PACKAGES]
+    return {name: query for module in modules for name, query in queries_of(module).items()}
+
+
+def queries_of(module: ModuleType) -> dict[str, Query]:
+    """The public functions of a module that need just a session and a folder."""
     return {
         name: function
-        for module in modules
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and _is_query(function)
     }
