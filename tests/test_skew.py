@@ -57,7 +57,9 @@ def test_a_salted_join_equals_a_plain_one(as_if_large, skewed, how, null_safe):
 
 def test_a_salted_join_spreads_hot_keys_over_all_tasks(spark, as_if_large, skewed):
     lookup = pin(spark.range(ROWS).toDF("key"))
-    assert largest_task_share(join_lookup(skewed, lookup, ["key"], "left")) < 0.15
+    exact_copies, in_one_partition = skewed.drop("id"), skewed.coalesce(1)
+    for rows in (skewed, exact_copies, in_one_partition):
+        assert largest_task_share(join_lookup(rows, lookup, ["key"], "left")) < 0.15
 
 
 def test_a_lookup_cannot_be_the_outer_side(spark, skewed):

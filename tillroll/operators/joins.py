@@ -4,7 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from tillroll.functions.columns import named
 from tillroll.runtime.checkpoints import Measured
 from tillroll.runtime.session import shuffle_partitions
 
@@ -14,6 +16,7 @@ _MIN_SIGHTINGS = 10
 
 _LOOKUP_JOINS = ("inner", "left", "left_semi", "left_anti")
 _SALT = "_salt"
+_CHEAP_TYPES = (T.NumericType, T.DateType, T.TimestampType, T.TimestampNTZType)
 
 
 def join_lookup(
@@ -94,9 +97,11 @@ def _salted(
     partitions = shuffle_partitions(rows.sparkSession)
     is_hot = F.xxhash64(*keys).isin(list(hot_keys))
     home = F.pmod(F.xxhash64(*keys), F.lit(partitions)).cast("int")
-    # Unlike a random salt, the task number is the same when a lost task is run again; unlike
-    # a hash of the row, it also separates exact copies.
-    dealt = F.when(is_hot, (home + F.spark_partition_id()) % partitions).otherwise(home)
+    # Unlike a random salt, these are the same when a lost task is run again. A row's numbers and
+    # times are cheap to read and split one task's share; the task number separates exact copies.
+    details = [named(each.name) for each in rows.schema if isinstance(each.dataType, _CHEAP_TYPES)]
+    share = F.pmod(F.xxhash64(*keys, *details), F.lit(partitions)).cast("int")
+    dealt = F.when(is_hot, (share + F.spark_partition_id()) % partitions).otherwise(home)
     copies = F.when(is_hot, F.sequence(F.lit(0), F.lit(partitions - 1))).otherwise(F.array(home))
     # Equal keys only hash alike if both sides give them the same type.
     same_types = {key: F.col(key).try_cast(rows.schema[key].dataType) for key in keys}
