@@ -11,6 +11,7 @@ import corpus_pipeline
 from tests.compare import assert_all_match_sql, assert_rows, rows_of, sql_rows, values_of
 from tests.llm.corpus import with_extras
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sources.tables import read_table
 
@@ -97,3 +98,8 @@ def test_the_decisions_of_every_stage_take_effect(spark, data_dir, tmp_path):
 def test_the_pipeline_runs_on_empty_tables(spark, changed_tables):
     encoded = corpus_pipeline.run(spark, changed_tables(lambda table: table.slice(0, 0)))
     assert "token_ids" in encoded.columns and rows_of(encoded) == []
+
+
+def test_the_command_line_writes_a_whole_result(spark, data_dir, output):
+    main(["exact_duplicate_groups", "--data-dir", data_dir, "--output", output])
+    assert spark.read.parquet(output).count() == read_table(spark, data_dir, "documents").count()

@@ -82,14 +82,17 @@ def plan_mix(
     ``copies``, the words ``taken``, and a ``content_hash`` that ``apply_mix`` finds the row by.
     """
     size = F.coalesce(F.regexp_count("text", F.lit(WORD_PATTERN)), F.lit(0)).cast("bigint")
-    sized = checkpoint(docs.select("doc_id", "source", size.alias("size"), _content_hash()))
+    # The serial number only orders rows that are alike in all else, so that they can be split up.
+    serial = F.monotonically_increasing_id().alias("serial")
+    sized = checkpoint(docs.select("doc_id", "source", size.alias("size"), _content_hash(), serial))
     sources = checkpoint(sized.groupBy("source").agg(F.sum("size").alias("source_size")))
     targets = measure(source_targets(weigh(sources), budget, max_copies))
 
     rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
     expected = F.round(rate * (1 << _FRACTION_BITS)).cast("bigint")
     targeted = join_lookup(sized, targets, ["source"], null_safe=True)
-    laid_out = running_sums(targeted, ["size", *_ROW_KEY], {"reached": expected}, by=["source"])
+    order = ["size", *_ROW_KEY, "serial"]
+    laid_out = running_sums(targeted, order, {"reached": expected}, by=["source"])
 
     offset = F.pmod(F.xxhash64(F.lit(seed), "source"), F.lit(1 << _FRACTION_BITS))
     end = F.col("reached") + offset
