@@ -19,6 +19,7 @@ _FEED_ROWS = {
     "kiosk_sales": 60,
     "text_sales": 400,
     "lineitem": 300,
+    "depot_sales": 300,
 }
 _KEYED_TABLES = ("orders", "customer", "part")
 _UNCHANGED_TABLES = ("nation", "region", "summary_store", "top_five_store")

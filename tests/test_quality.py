@@ -16,6 +16,7 @@ from tillroll.quality.outliers import price_outliers
 from tillroll.quality.profile import profile_columns
 from tillroll.quality.redeliveries import find_cut_short, find_redeliveries
 from tillroll.quality.repeats import gross_and_net_totals
+from tillroll.quality.uploads import check_uploads
 
 
 def lines_of(files, step=1):
@@ -233,3 +234,18 @@ def test_a_steady_feed_raises_no_alarm_on_any_day_despite_reset_clocks():
     rows = [sale(sold_at=time, loaded_at=time) for time in times] * 60
     days = check_daily_volumes(sales(*rows, *[sale(sold_at=at("2000-01-01"))] * 20))
     assert values_of(days.orderBy("sale_day"), "status") == ["no_history"] * 7 + ["usual"] * 28
+
+
+def test_each_faulty_upload_is_named_while_shut_days_and_a_closure_are_not():
+    first_day = at("2024-03-04T21:00")
+    uploads = {day: range(day * 100, day * 100 + 50) for day in range(42) if day % 7 != 6}
+    uploads |= {1: [], 9: uploads[9][:5], 17: [*uploads[17]] * 2}
+    uploads |= {25: [], 26: [*uploads[25], *uploads[26]]}
+    rows = [(n, first_day + timedelta(day), "North") for day, ids in uploads.items() for n in ids]
+    rows.append((None, first_day + timedelta(90), "South"))
+    judged = check_uploads(frame("sale_id long, loaded_at timestamp_ntz, region string", rows))
+    faults = {1: "lost", 9: "partial", 17: "sent_again", 25: "late", 26: "catching_up"}
+    assert_rows(
+        judged.where("status <> 'usual'").select("upload_day", "status"),
+        [(first_day.date() + timedelta(day), status) for day, status in faults.items()],
+    )

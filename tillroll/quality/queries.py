@@ -15,6 +15,7 @@ from tillroll.quality.outliers import price_outliers
 from tillroll.quality.profile import profile_columns
 from tillroll.quality.redeliveries import find_cut_short, find_redeliveries
 from tillroll.quality.repeats import gross_and_net_totals
+from tillroll.quality.uploads import check_uploads
 from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.runtime.parallel import side_by_side
 from tillroll.sources.tables import FEEDS, read_sales, read_table
@@ -85,6 +86,11 @@ def daily_volume_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return check_daily_volumes(read_sales(spark, data_dir))
 
 
+def depot_upload_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each region's daily uploads, marking those that were lost, partial, late or sent again."""
+    return check_uploads(read_table(spark, data_dir, "depot_sales"))
+
+
 def _lines_of_both_folders(spark: SparkSession, data_dir: str) -> DataFrame:
     raw, branches = (
         read_table(spark, data_dir, table).withColumn("folder", F.lit(folder))
