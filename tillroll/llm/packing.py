@@ -1,25 +1,33 @@
 """Compact binary columns for lists of integers and for blocks of rows that cross a shuffle."""
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
+import zstandard
 
 from tillroll.llm.arrays import binary_column, bytes_of, offsets_of, places
 
 
 def pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Lists of non-negative integers as varints: seven bits to a byte, low bits first."""
+    """Lists of non-negative integers as varints: seven bits to a byte, low bits first.
+
+    Each list is then entropy-coded, which shrinks small numbers far more than a shuffle's codec.
+    """
     widths = np.ones(len(values), np.int64)
     for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
         widths += values >= 1 << bits
     starts = offsets_of(widths)
     data = (np.repeat(values, widths) >> 7 * places(starts)).astype(np.uint8) | 0x80
     data[starts[1:] - 1] &= 0x7F
-    return binary_column(data, starts[offsets])
+    compress = zstandard.ZstdCompressor(level=1).compress
+    return pa.array([compress(data[a:b]) for a, b in pairwise(starts[offsets])], pa.binary())
 
 
 def unpack_numbers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``pack_numbers`` was given."""
-    data, offsets = bytes_of(column)
+    decompress = zstandard.ZstdDecompressor().decompress
+    data, offsets = bytes_of(pa.array(map(decompress, column.to_pylist()), pa.binary()))
     starts = np.append(0, np.flatnonzero(data < 0x80) + 1)
     parts = (data & 0x7F).astype(np.int64) << 7 * places(starts)
     return np.add.reduceat(parts, starts[:-1]), np.searchsorted(starts, offsets)
