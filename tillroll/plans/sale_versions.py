@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.columns import named
 from tillroll.operators.history import narrow_history
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.versions import VERSION_ORDER, version_columns
+from tillroll.runtime.checkpoints import pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.schema import require_columns
 from tillroll.sinks.snapshots import Snapshot
@@ -77,5 +79,5 @@ def _uncorrected(stored: DataFrame) -> DataFrame:
     """The rows that no later one corrects. A sale has at most one row in each part."""
     latest = stored.where("_corrects").groupBy("sale_id").agg(F.max("_written").alias("_latest"))
     is_latest = F.col("_latest").isNull() | (F.col("_latest") == F.col("_written"))
-    current = stored.join(latest, "sale_id", "left").where(is_latest)
+    current = join_lookup(stored, pin(latest), ["sale_id"], "left").where(is_latest)
     return current.select(*map(named, stored.columns))

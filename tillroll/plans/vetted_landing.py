@@ -78,11 +78,12 @@ def _with_outcomes(lines: DataFrame, schema: StructType) -> DataFrame:
     refusal = F.when(F.col("again"), "redelivered").when(F.col("reason").isNotNull(), "malformed")
     records = join_lookup(judged, again, ["file_path"], "left").withColumn("refusal", refusal)
 
-    # Counting needs no sort, so the first of its copies is only looked for if a line has any.
-    sound, place = records.where(F.col("refusal").isNull()), F.struct("file_path", "line_no")
+    # Hashes are counted first, so only lines that seem to have copies are shuffled and compared.
+    sound = records.where(F.col("refusal").isNull()).withColumn("hash", F.xxhash64("line_text"))
+    repeated = pin(sound.groupBy("hash").count().where(F.col("count") > 1).drop("count"))
+    their_copies = join_lookup(sound, repeated, ["hash"], "left_semi")
     has_id = parsed_fields(F.col("line_text"), schema)["sale_id"].isNotNull()
-    repeated = pin(sound.groupBy("line_text").count().where(F.col("count") > 1).drop("count"))
-    their_copies = join_lookup(sound, repeated, ["line_text"], "left_semi")
+    place = F.struct("file_path", "line_no")
     firsts = pin(their_copies.groupBy("line_text").agg(F.when(has_id, F.min(place)).alias("first")))
     outcome = F.coalesce("refusal", F.when(place != F.col("first"), "repeated"), F.lit(PUBLISHED))
     return join_lookup(records, firsts, ["line_text"], "left").select(
