@@ -9,8 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import rows_of
-from tests.frames import frame, plan_of
-from tillroll.runtime.checkpoints import BROADCAST_LIMIT_SETTING, pin, scratch_folder, shared_folder
+from tests.frames import frame, plan_of, steps_of
+from tillroll.runtime.checkpoints import (
+    BROADCAST_LIMIT_SETTING,
+    checkpoint_by,
+    pin,
+    scratch_folder,
+    shared_folder,
+)
 from tillroll.runtime.files import Folder
 from tillroll.runtime.parallel import side_by_side
 from tillroll.runtime.session import build_session, shuffle_partitions, stream_session
@@ -46,6 +52,13 @@ def test_only_a_frame_within_the_limit_is_broadcast(spark, configure):
         assert join in plan_of(spark.range(10**9).join(pinned.join_side(), "id"))
 
 
+def test_a_frame_filed_by_key_is_grouped_without_a_shuffle_and_leaves_no_table(spark):
+    counts = checkpoint_by(spark.range(6).selectExpr("id % 2 AS key"), "key").groupBy("key").count()
+    assert "Exchange" not in steps_of(counts)
+    assert sorted(rows_of(counts)) == [(0, 3), (1, 3)]
+    assert spark.catalog.listTables(pattern="tillroll_*") == []
+
+
 def test_a_tiny_frame_keeps_its_partitions_like_a_large_one(spark):
     assert pin(spark.range(100, numPartitions=4)).frame.rdd.getNumPartitions() == 4
 

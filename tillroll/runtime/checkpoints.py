@@ -1,6 +1,7 @@
 """Intermediate results kept in the cluster's shared folder, where they survive lost executors."""
 
 import tempfile
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, replace
 from pathlib import Path
@@ -47,6 +48,21 @@ def checkpoint(frame: DataFrame) -> DataFrame:
     return frame.checkpoint().toDF(*frame.columns)
 
 
+def checkpoint_by(frame: DataFrame, key: str) -> DataFrame:
+    """Compute ``frame`` once, filed so that grouping or joining it by ``key`` needs no shuffle.
+
+    A task writes a file for each partition that it has rows for, so this suits few, large rows.
+    """
+    spark, name = frame.sparkSession, f"tillroll_{uuid.uuid4().hex}"
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    writer = frame.write.bucketBy(min(shuffle_partitions(spark), most), key)
+    writer.saveAsTable(name, "parquet", path=scratch_folder(spark, "buckets"))
+    filed = spark.table(name)
+    # The frame now knows its files and their buckets, so the catalog can forget them.
+    spark.sql(f"DROP TABLE {name}")
+    return filed
+
+
 @dataclass(frozen=True)
 class Measured:
     """A frame whose size was measured rather than estimated."""
