@@ -5,8 +5,12 @@ priority. The edges are then renamed to the merged nodes, and those left over go
 pass. Random priorities shrink any graph by a constant factor per pass, so a chain of n links
 takes about log n passes (Boegeholz, Brand and Todor, "In-database connected component
 analysis", 2020). No task ever needs all the edges of one node or component.
+
+The first pass takes the edges where they lie, since neighbours tend to be made together. Later
+passes fill every task with a chunk: the fewer edges remain, the more of them meet.
 """
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import Measured, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, pin
 
 # A task merges this many edges at a time, which bounds its memory.
 EDGES_PER_CHUNK = 1_000_000
@@ -24,12 +28,14 @@ EDGES_PER_CHUNK = 1_000_000
 def connected_components(edges: DataFrame, edges_per_chunk: int = EDGES_PER_CHUNK) -> Measured:
     """Map each ``node`` linked by ``edges(a, b)`` to a ``root`` shared by its component."""
     passes = []
-    remaining = _pin_edges(edges)
-    while remaining.rows or not passes:
-        roots = pin(_merge_neighbours(remaining.frame, len(passes), edges_per_chunk))
+    open_edges = checkpoint(edges.select("a", "b").where(F.col("a") != F.col("b")))
+    while True:
+        roots = pin(_merge_neighbours(open_edges, len(passes), edges_per_chunk))
         passes.append(roots)
-        renamed = _to_root(_to_root(remaining.frame, "a", roots), "b", roots, remaining.frame)
-        remaining = _pin_edges(renamed)
+        remaining = _pin_edges(_to_root(_to_root(open_edges, "a", roots), "b", roots, open_edges))
+        if not remaining.rows:
+            break
+        open_edges = remaining.frame.coalesce(math.ceil(remaining.rows / edges_per_chunk))
 
     final = passes.pop()
     for earlier in reversed(passes):
