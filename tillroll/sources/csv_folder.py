@@ -93,14 +93,15 @@ def read_csv_builtin(spark: SparkSession, folder: str) -> DataFrame:
         reader = spark.read.options(**CSV_DIALECT, recursiveFileLookup=True, enforceSchema=False)
         return reader.csv(literal_path(folder), schema, header=header)
 
-    header = read(header=False).where(in_first_split()).first()
+    text = read_text(spark, [folder])
+    header = None if text.isEmpty() else read(header=False).where(in_first_split()).first()
     if header is None:
         raise FileNotFoundError(f"no file below {folder} has a header")
     schema = text_schema([name or "" for name in header])
     require_distinct(schema.names)
     report_hidden(spark, folder)
     # These are the lines that the CSV reader takes for empty although they are not.
-    blank = read_text(spark, [folder]).where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
+    blank = text.where(F.col("value").rlike(r"^[\x00-\x20]+\z"))
     parsed = blank.select(parsed_fields(F.col("value"), schema).alias("fields"))
     return read(header=True, schema=schema).union(parsed.select("fields.*"))
 
