@@ -32,7 +32,7 @@ from tillroll.llm.packing import (
     unpack_rows,
 )
 from tillroll.llm.text import Words, folded_words, ids_and_texts, longer_grams
-from tillroll.runtime.checkpoints import pin
+from tillroll.runtime.checkpoints import checkpoint_by
 from tillroll.runtime.session import shuffle_partitions
 
 KEY_BITS = 56
@@ -70,30 +70,28 @@ def backoff_scores(
     stacked = _blocks(docs, block_bytes, scored=True, counted=corpus is None)
     if corpus is not None:
         stacked = stacked.union(_blocks(corpus, block_bytes, scored=False, counted=True))
-    blocks = pin(
-        stacked.withColumn("block", F.when(F.col("scored"), F.monotonically_increasing_id())),
-        all_words=F.sum("words"),
-        counted_words=F.sum(F.when(F.col("counted"), F.col("words"))),
-    )
-    counted_words = blocks.metrics["counted_words"] or 0
-    needed = math.ceil((blocks.metrics["all_words"] or 0) / GRAMS_PER_PARTITION)
-    parts = max(needed, shuffle_partitions(docs.sparkSession))
+    blocks = checkpoint_by(stacked.withColumn("block", F.monotonically_increasing_id()), "block")
+    totals = blocks.agg(F.sum("words"), F.sum(F.when(F.col("counted"), F.col("words")))).first()
+    all_words, counted_words = (total or 0 for total in totals)
+    parts = max(math.ceil(all_words / GRAMS_PER_PARTITION), shuffle_partitions(docs.sparkSession))
 
     def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
                 yield from _exploded(batch[row : row + 1], order, parts)
 
-    def total(block: pa.Table, found: pa.Table) -> pa.Table:
+    def add_up(block: pa.Table, found: pa.Table) -> pa.Table:
         return _document_sums(block, found, order, backoff, counted_words)
 
+    # A block that is only counted does not give its number, and so gets no answer.
     joined = (
-        blocks.frame.mapInArrow(explode, _GRAM_COLUMNS)
+        blocks.withColumn("block", F.when(F.col("scored"), F.col("block")))
+        .mapInArrow(explode, _GRAM_COLUMNS)
         .groupBy("n", "part")
         .applyInArrow(_join_with_counts, "n int, part bigint, block bigint, elsewhere binary")
     )
-    scored = blocks.frame.where("scored").groupBy("block")
-    sums = scored.cogroup(joined.groupBy("block")).applyInArrow(total, _SCORE_COLUMNS)
+    scored = blocks.where("scored").groupBy("block")
+    sums = scored.cogroup(joined.groupBy("block")).applyInArrow(add_up, _SCORE_COLUMNS)
     return sums.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
