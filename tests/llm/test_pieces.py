@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
-from tests.compare import assert_rows, sql_rows, values_of
+from tests.compare import sql_rows, values_of
 from tests.frames import column, frame, steps_of
 from tests.llm.corpus import DOCUMENT_SCHEMA, with_extras
 from tillroll.llm.piece_transducer import compile_model

@@ -7,7 +7,7 @@ model are only an order of merging, so its lexicon is composed with the acceptor
 
 A text is encoded by composing it with all this on the fly and taking the shortest path in the
 tropical semiring. All paths meet between two bytes that no piece joins. Texts are cut there, and
-the distinct stretches of a batch are searched once, side by side.
+the stretches that have not been seen lately are searched side by side.
 """
 
 from collections.abc import Mapping
@@ -29,6 +29,9 @@ _ROOT = 0
 # Input labels for the gap between stretches, which no arc takes, and for characters in no piece.
 _GAP, _FOREIGN = 0, 1
 
+# Searched stretches are remembered until they take up this much.
+_REMEMBERED_BYTES = 2 << 20
+
 
 class Lexicon:
     """A trie of ``symbols``. The arcs of all states share one table, each at its own offset."""
@@ -113,6 +116,7 @@ class PieceTransducer:
             if leading_space or squeeze_spaces:
                 openers[piece_id] = surfaces[piece_id].removeprefix(b" ")
         self._surfaces = pa.array(surfaces + openers, pa.binary())
+        self._remembered = pa.array([], pa.binary()), pa.array([], pa.list_(pa.int32()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text of valid UTF-8. Null stays null."""
@@ -121,8 +125,7 @@ class PieceTransducer:
         cut[1:-1] = ~self._joins.ravel()[data[:-1].astype(np.uint16) << 8 | data[1:]]
         cut[offsets] = True
         cuts = np.flatnonzero(cut)
-        stretches = binary_column(data, cuts).dictionary_encode()
-        encoded = self._encode_stretches(stretches.dictionary).take(stretches.indices)
+        encoded = self._recall_or_search(binary_column(data, cuts))
         starts = encoded.offsets.take(np.searchsorted(cuts, offsets))
         return pa.ListArray.from_arrays(starts, encoded.values, mask=texts.is_null())
 
@@ -149,7 +152,16 @@ class PieceTransducer:
             return spaced
         return pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise(" ", spaced, ""))
 
-    def _encode_stretches(self, stretches: pa.Array) -> pa.ListArray:
+    def _recall_or_search(self, stretches: pa.Array) -> pa.ListArray:
+        known, encodings = self._remembered
+        # A dictionary is in order of appearance, so the new stretches follow the known ones.
+        numbered = pa.concat_arrays([known, stretches]).dictionary_encode()
+        encodings = pa.concat_arrays([encodings, self._search(numbered.dictionary[len(known) :])])
+        kept = len(encodings) if numbered.dictionary.nbytes <= _REMEMBERED_BYTES else 0
+        self._remembered = numbered.dictionary[:kept], encodings[:kept]
+        return encodings.take(numbered.indices[len(known) :])
+
+    def _search(self, stretches: pa.Array) -> pa.ListArray:
         data, offsets = bytes_of(stretches)
         leading = starts_character(data)
         characters_before = offsets_of(leading)

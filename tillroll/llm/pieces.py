@@ -15,9 +15,6 @@ from tillroll.llm.arrays import SLICE_ROWS, text_slices
 from tillroll.llm.piece_transducer import PieceTransducer, compile_model
 from tillroll.llm.vocabularies import vocabulary_file
 
-# The more text is encoded at once, the more often a word's search is shared.
-_BATCH_LIMITS = {"max_bytes": 6 << 20, "max_rows": 100_000}
-
 
 @cache
 def load_pieces(model_file: str = "piece_bpe_32k.model") -> PieceTransducer:
@@ -35,7 +32,7 @@ def encode_documents(docs: DataFrame, pieces: PieceTransducer) -> DataFrame:
     @F.arrow_udf("token_ids array<int>, round_trip boolean")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
-            for rows in text_slices(batch, **_BATCH_LIMITS):
+            for rows in text_slices(batch):
                 ids = pieces.encode(batch[rows])
                 intact = pc.equal(pieces.decode(ids), batch[rows]).fill_null(True)
                 yield pa.StructArray.from_arrays([ids, intact], ["token_ids", "round_trip"])
