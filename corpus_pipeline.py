@@ -1,7 +1,8 @@
 """From raw documents to token ids for training: filter, deduplicate, mix and encode.
 
 Every stage takes ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` with their
-columns as they are. Null, empty and repeated rows fare as the stage's operator describes.
+columns as they are. Null, empty and repeated rows fare as the stage's operator describes. Stages
+that hand text to Python limit the session's Arrow batches to ``ARROW_BATCH_BYTES``.
 """
 
 import posixpath
@@ -18,9 +19,14 @@ from tillroll.runtime.checkpoints import scratch_folder
 from tillroll.runtime.files import literal_path
 from tillroll.sources.tables import read_table
 
+# Batches of text lie outside the heap, in the JVM and again in each Python worker. The operators
+# take a megabyte at a time anyway, so Spark's default of 64 would only crowd a small executor.
+ARROW_BATCH_BYTES = 2 << 20
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn quality from the folder's labels, and drop the documents that score too low."""
+    _limit_batches(spark)
     return drop_low_quality(docs, train_quality_model(docs, training_labels(spark, sf_dir)))
 
 
@@ -31,6 +37,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group that is linked by 80% of its five-word shingles."""
+    _limit_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +48,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its SentencePiece ids, and say whether they decode to it."""
+    _limit_batches(spark)
     return encode_documents(docs, load_pieces()).drop("text")
 
 
@@ -66,3 +74,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         stage(spark, docs, sf_dir).write.parquet(path)
         docs = spark.read.parquet(literal_path(path))
     return docs
+
+
+def _limit_batches(spark: SparkSession) -> None:
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
