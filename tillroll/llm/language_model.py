@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import list_sums, owners, places, run_starts, small_batches
+from tillroll.llm.arrays import list_sums, owners, run_starts, small_batches
 from tillroll.llm.packing import (
     pack_ascending,
     pack_numbers,
@@ -64,6 +64,8 @@ def backoff_scores(
     The result has ``doc_id``, ``n_words``, the summed ``log10_score``, ``unseen_words``, the
     ``full_matches`` of ``order`` words, and ``perplexity``. A null or blank text scores 0 and has
     no perplexity. Ids are only passed through.
+
+    A block holds up to ``block_bytes`` of text from one Arrow batch. Its size changes no score.
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("the order must be positive, and backoff must lie between 0 and 1")
@@ -109,26 +111,27 @@ def _blocks(docs: DataFrame, block_bytes: int, *, scored: bool, counted: bool) -
 
 def _gram_keys(words: Words, order: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """For each n: which words end an n-gram, and the keys of those n-grams."""
-    place, grams = places(words.offsets), np.zeros_like(words.hashes)
+    grams, complete = np.zeros_like(words.hashes), np.ones(len(words.hashes), bool)
     for n in range(1, order + 1):
         grams = longer_grams(grams, words)
-        complete = place >= n - 1
         yield n, complete, (grams[complete] >> 64 - KEY_BITS).view(np.int64)
+        complete[words.offsets[:-1][np.diff(words.offsets) >= n] + n - 1] = False
 
 
 def _exploded(block: pa.RecordBatch, order: int, parts: int) -> Iterator[pa.RecordBatch]:
     """A block's distinct n-grams with their partial counts, one row per n and partition."""
     words = folded_words(unpack_rows(block["rows"][0])["text"])
-    for n, _, keys in _gram_keys(words, order):
+
+    def rows_for(n: int, keys: np.ndarray) -> pa.RecordBatch:
         distinct, counts = np.unique(keys, return_counts=True)
-        part = distinct // ((1 << KEY_BITS) // parts + 1)
-        starts = np.flatnonzero(run_starts(part))
-        offsets = np.append(starts, len(part))
+        keys_per_part = (1 << KEY_BITS) // parts + 1
+        starts = np.flatnonzero(run_starts(distinct // keys_per_part))
+        offsets = np.append(starts, len(distinct))
         high, low = pack_ascending(distinct, offsets)
-        yield pa.record_batch(
+        return pa.record_batch(
             {
                 "n": np.full(len(starts), n, np.int32),
-                "part": part[starts],
+                "part": distinct[starts] // keys_per_part,
                 "block": pa.repeat(block["block"][0], len(starts)),
                 "high": high,
                 "low": low,
@@ -136,6 +139,8 @@ def _exploded(block: pa.RecordBatch, order: int, parts: int) -> Iterator[pa.Reco
             }
         )
 
+    return (rows_for(n, keys) for n, _, keys in _gram_keys(words, order))
+
 
 def _join_with_counts(grams: pa.Table) -> pa.Table:
     """Sum one partition of a count table, and tell each scored block what the others counted."""
@@ -152,21 +157,22 @@ def _document_sums(
 ) -> pa.Table:
     rows, counted = unpack_rows(block["rows"][0]), block["counted"][0].as_py()
     words = folded_words(rows["text"])
-    sizes, document = np.diff(words.offsets), owners(words.offsets)
+    sizes, document = np.diff(words.offsets), owners(words.offsets).astype(np.int32)
 
     counts = np.zeros(len(document))
     for n, complete, keys in _gram_keys(words, order):
-        context, counts = np.roll(counts, 1), np.zeros(len(document))
-        answers = found.filter(pc.field("n") == n).sort_by("part")["elsewhere"]
-        counts[complete] = _counts(keys, document[complete], unpack_numbers(answers)[0], counted)
+        answers = found.filter(pc.equal(found["n"], n)).sort_by("part")["elsewhere"]
+        shorter, counts = counts, np.zeros(len(document))
+        counts[complete] = _counts(keys, document[complete], answers, counted)
         if n == 1:
             unseen = counts == 0
             others = np.maximum(counted_words - sizes * counted, 1)
             scores = np.maximum(counts, backoff) / others[document]
         else:
-            scores[complete] *= backoff
-            seen = np.flatnonzero(counts)
-            scores[seen] = counts[seen] / np.maximum(context[seen], counts[seen])
+            np.multiply(scores, backoff, out=scores, where=complete)
+            # An n-gram's context is the shorter one that ends a word earlier.
+            seen = (counts[1:] > 0) & (shorter[:-1] > 0)
+            np.divide(counts[1:], shorter[:-1], out=scores[1:], where=seen)
 
     return pa.table(
         {
@@ -180,16 +186,25 @@ def _document_sums(
 
 
 def _counts(
-    keys: np.ndarray, document: np.ndarray, elsewhere: np.ndarray, counted: bool
+    keys: np.ndarray, document: np.ndarray, answers: pa.ChunkedArray, counted: bool
 ) -> np.ndarray:
     """How often each n-gram of a block was counted outside the document that it stands in."""
-    _, gram, in_block = np.unique(keys, return_inverse=True, return_counts=True)
-    if not counted:
-        return elsewhere[gram]
+    position = np.argsort(keys)
+    new_gram = run_starts(keys[position])
     # Sorted by n-gram and then by position, the occurrences within a document are neighbours.
-    position = np.sort(gram << 32 | np.arange(len(gram))) & (1 << 32) - 1
-    firsts = np.flatnonzero(run_starts(gram[position]) | run_starts(document[position]))
-    in_document = np.diff(firsts, append=len(gram))
-    counts = (elsewhere + in_block)[gram]
-    counts[position] -= np.repeat(in_document, in_document)
+    position |= np.cumsum(new_gram) << 32
+    position.sort()
+    position &= (1 << 32) - 1
+
+    in_block = _run_lengths(new_gram)
+    ordered = np.repeat(unpack_numbers(answers)[0] + in_block * counted, in_block)
+    if counted:
+        in_document = _run_lengths(new_gram | run_starts(document[position]))
+        ordered -= np.repeat(in_document, in_document)
+    counts = np.empty_like(ordered)
+    counts[position] = ordered
     return counts
+
+
+def _run_lengths(starts: np.ndarray) -> np.ndarray:
+    return np.diff(np.flatnonzero(starts), append=len(starts)).astype(np.int32)

@@ -6,31 +6,29 @@ import numpy as np
 import pyarrow as pa
 import zstandard
 
-from tillroll.llm.arrays import binary_column, bytes_of, offsets_of, places
+from tillroll.llm.arrays import binary_column, bytes_of, offsets_of
 
 
 def pack_numbers(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
-    """Lists of non-negative integers as varints: seven bits to a byte, low bits first.
+    """Lists of integers, each entropy-coded with the like bytes of all its values side by side.
 
-    Each list is then entropy-coded, which shrinks small numbers far more than a shuffle's codec.
+    That shrinks small numbers to a few bits, far more than the codec of a shuffle does.
     """
-    widths = np.ones(len(values), np.int64)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        widths += values >= 1 << bits
-    starts = offsets_of(widths)
-    data = (np.repeat(values, widths) >> 7 * places(starts)).astype(np.uint8) | 0x80
-    data[starts[1:] - 1] &= 0x7F
+    planes = values.astype("<i8", copy=False).view(np.uint8).reshape(-1, 8).T
     compress = zstandard.ZstdCompressor(level=1).compress
-    return pa.array([compress(data[a:b]) for a, b in pairwise(starts[offsets])], pa.binary())
+    packed = [compress(planes[:, start:stop].tobytes()) for start, stop in pairwise(offsets)]
+    return pa.array(packed, pa.binary())
 
 
 def unpack_numbers(column: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``pack_numbers`` was given."""
-    decompress = zstandard.ZstdDecompressor().decompress
-    data, offsets = bytes_of(pa.array(map(decompress, column.to_pylist()), pa.binary()))
-    starts = np.append(0, np.flatnonzero(data < 0x80) + 1)
-    parts = (data & 0x7F).astype(np.int64) << 7 * places(starts)
-    return np.add.reduceat(parts, starts[:-1]), np.searchsorted(starts, offsets)
+    unpacked = map(zstandard.ZstdDecompressor().decompress, column.to_pylist())
+    lists = [np.frombuffer(planes, np.uint8).reshape(8, -1).T for planes in unpacked]
+    offsets = offsets_of([len(each) for each in lists])
+    values = np.empty((offsets[-1], 8), np.uint8)
+    for start, each in zip(offsets, lists):
+        values[start : start + len(each)] = each
+    return values.view("<i8").ravel(), offsets
 
 
 def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, pa.Array]:
@@ -43,10 +41,11 @@ def pack_ascending(values: np.ndarray, offsets: np.ndarray) -> tuple[pa.Array, p
 
 def unpack_ascending(high: pa.ChunkedArray, low: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     """The values and offsets that ``pack_ascending`` was given."""
-    gaps, offsets = unpack_numbers(high)
-    sums = offsets_of(gaps)
-    halves = sums[1:] - np.repeat(sums[offsets[:-1]], np.diff(offsets))
-    return halves << 32 | bytes_of(low)[0].view("<u4"), offsets
+    values, offsets = unpack_numbers(high)
+    for start, stop in pairwise(offsets):
+        values[start:stop] = values[start:stop].cumsum() << 32
+    values |= bytes_of(low)[0].view("<u4")
+    return values, offsets
 
 
 def pack_rows(batch: pa.RecordBatch) -> bytes:
