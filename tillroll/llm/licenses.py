@@ -154,19 +154,16 @@ def _passages(docs: DataFrame, step: int) -> DataFrame:
 
     ``start`` is a passage's place in its text. Its own piece runs from ``first`` to ``last``.
     """
-    words = F.col("words")
-
-    def passage(cut: Column) -> Column:
-        lead = F.least(cut, F.lit(step))
-        return F.struct(
-            (cut - lead).alias("start"),
-            F.slice(words, cut - lead + 1, lead + 2 * step).alias("words"),
-            lead.alias("first"),
-            (lead + F.least(F.size(words) - SHINGLE_WORDS - cut, F.lit(step - 1))).alias("last"),
-        )
-
+    words, cut = F.col("words"), F.col("cut")
+    lead = F.least(cut, F.lit(step))
     worded = docs.select("doc_id", _words(F.col("text")))
-    return worded.select("doc_id", F.inline(F.transform(_shingle_starts(words, step), passage)))
+    return worded.withColumn("cut", F.explode(_shingle_starts(words, step))).select(
+        "doc_id",
+        (cut - lead).alias("start"),
+        F.slice(words, cut - lead + 1, lead + 2 * step).alias("words"),
+        lead.alias("first"),
+        (lead + F.least(F.size(words) - SHINGLE_WORDS - cut, F.lit(step - 1))).alias("last"),
+    )
 
 
 def _windows(passages: DataFrame, hashes: list[str]) -> DataFrame:
