@@ -97,7 +97,7 @@ def judge_urls(
     One of the ``site_rules(host, path, verdict)`` fits its host and all subdomains if the URL's
     path starts with its own. The longest that fits decides. If none does, the most confident of the
     ``mined_rules`` whose tokens the URL has decides, then the best supported. Between equals,
-    blocking wins. Rules that hold a null are ignored.
+    blocking wins. Rules that hold a null, or no token, are ignored.
 
     The result has ``page_id``, ``host``, ``path``, the site ``rule``, the ``verdict``, and the best
     ``mined_rule`` with its ``confidence``.
@@ -137,8 +137,9 @@ def _best_site_rules(urls: DataFrame, rules: DataFrame) -> Measured:
 
 def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> Measured:
     """Match through an inverted index that lists each rule under its rarest token."""
-    usable = rules.select("tokens", "verdict", "confidence", "support").dropna()
-    index = pin(usable.withColumn("token", F.get("tokens", 0)))
+    complete = rules.select("tokens", "verdict", "confidence", "support").dropna()
+    usable = checkpoint(complete.where(F.size("tokens") > 0))
+    index = pin(_without_dominated(usable).withColumn("token", F.get("tokens", 0)))
     rule = F.array_join(F.array_sort("tokens"), " ").alias("rule")
     merit = F.struct("confidence", "support", "verdict", -F.size("tokens"), rule)
     return pin(
@@ -151,6 +152,21 @@ def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> Measured:
     )
 
 
+def _without_dominated(rules: DataFrame) -> DataFrame:
+    """Drop the rules that can never win, because one with a token less is at least as good."""
+    merit = F.struct("confidence", "support", "verdict")
+    rivals = rules.select(F.array_sort("tokens").alias("fewer"), merit.alias("rival"))
+    return (
+        rules.withColumn("token", F.explode("tokens"))
+        .withColumn("fewer", F.array_sort(F.array_remove("tokens", F.col("token"))))
+        .join(rivals, "fewer", "left")
+        .groupBy(*rules.columns)
+        .agg(F.count_if(F.col("rival") >= merit).alias("better"))
+        .where(F.col("better") == 0)
+        .drop("better")
+    )
+
+
 def _rarest_first() -> Column:
     return F.array_sort(F.collect_list(F.struct("count", "token")))["token"]
 
