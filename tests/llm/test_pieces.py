@@ -7,7 +7,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
-from sentencepiece import SentencePieceProcessor
+from sentencepiece import SentencePieceNormalizer, SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tests.compare import sql_rows, values_of
@@ -71,7 +71,28 @@ def test_models_with_arbitrary_scores_and_normalisers_agree_too(kind, prefix, sq
     assert compile_model(model).encode(pa.array(texts)).to_pylist() == expected
 
 
-def test_a_model_with_a_character_map_is_refused():
+@pytest.mark.parametrize("rules", ["identity", "nfkc", "nmt_nfkc", "nmt_nfkc_cf"])
+@pytest.mark.parametrize("squeeze", [False, True])
+def test_a_character_map_rewrites_texts_like_the_library_does(rules, squeeze):
+    standard = SentencePieceNormalizer(rule_name=rules).serialized_model_proto()
+    model = small_model(
+        TrainerSpec.UNIGRAM,
+        {"a": -2, "▁": -3, "▁a": -4, "fi": -1, "é": -2},
+        precompiled_charsmap=ModelProto.FromString(standard).normalizer_spec.precompiled_charsmap,
+        remove_extra_whitespaces=squeeze,
+    )
+    # Letters that compose with the marks or syllables after them, ligatures, spaces and controls.
+    alphabet = "aAe\u0301\u0323\u0302\u1100\u1161\u11a8ｶﾞﬁ㍿¨ﷺ  ▁\u00a0\u200b\t\n\x00\x01🪁"
+    draw = random.Random(1)
+    texts = ["".join(draw.choices(alphabet, k=draw.randint(0, 12))) for _ in range(5000)]
+    texts += [chr(point) for point in range(0xD800)]
+    pieces, expected = compile_model(model), SentencePieceProcessor(model_proto=model).encode(texts)
+    assert pieces.encode(pa.array(["x", *texts, None])[1:]).to_pylist() == [*expected, None]
+    assert pieces.encode(pa.array(["", None])).to_pylist() == [[], None]
+    assert pieces.encode(pa.array([], pa.string())).to_pylist() == []
+
+
+def test_a_model_with_a_broken_character_map_is_refused():
     with pytest.raises(ValueError, match="character map"):
         compile_model(small_model(TrainerSpec.BPE, {"a": -1}, precompiled_charsmap=b"rules"))
 

@@ -1,9 +1,10 @@
 """A SentencePiece model compiled into a weighted transducer from characters to piece ids.
 
-The normaliser maps characters to input labels. The lexicon is a trie over labels whose final states
-put out a piece and return to the root; a character that is no piece has a fallback arc that puts
-out its bytes. A unigram model weighs each piece by its negated score. The scores of a byte-pair
-model are only an order of merging, so its lexicon is composed with the acceptor of that order.
+The normaliser applies the model's character map and its rules for spaces, and turns the characters
+into input labels. The lexicon is a trie over labels whose final states put out a piece and return
+to the root; a character that is no piece has a fallback arc that puts out its bytes. A unigram
+model weighs each piece by its negated score. The scores of a byte-pair model are only an order of
+merging, so its lexicon is composed with the acceptor of that order.
 
 A text is encoded by composing it with all this on the fly and taking the shortest path in the
 tropical semiring. All paths meet between two bytes that no piece joins. Texts are cut there, and
@@ -19,6 +20,7 @@ import pyarrow.compute as pc
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from tillroll.llm.arrays import binary_column, bytes_of, offsets_of
+from tillroll.llm.character_map import CharacterMap
 from tillroll.llm.piece_merges import MergeAcceptor
 from tillroll.llm.text import starts_character
 
@@ -89,11 +91,13 @@ class PieceTransducer:
         unknown_id: int,
         *,
         merged: bool,
+        character_map: CharacterMap | None,
         leading_space: bool,
         squeeze_spaces: bool,
     ):
         self.size = len(surfaces)
         self._byte_ids, self._unknown_id = np.array(byte_ids, np.int32), unknown_id
+        self._character_map = character_map
         self._leading_space, self._squeeze_spaces = leading_space, squeeze_spaces
 
         symbols = {text: piece_id for text, (piece_id, _) in pieces.items()}
@@ -145,12 +149,15 @@ class PieceTransducer:
         return pa.array(texts, pa.string(), mask=sequences.is_null())
 
     def _normalized(self, texts: pa.Array) -> pa.Array:
-        spaced = pc.replace_substring(texts.cast(pa.string()), SPACE_MARK, " ")
+        texts = texts.cast(pa.string())
+        plain = self._character_map.rewrite(texts) if self._character_map else texts
         if self._squeeze_spaces:
-            spaced = pc.ascii_trim(pc.replace_substring_regex(spaced, "  +", " "), " ")
-        if not self._leading_space:
-            return spaced
-        return pc.if_else(pc.equal(spaced, ""), "", pc.binary_join_element_wise(" ", spaced, ""))
+            plain = pc.ascii_ltrim(pc.replace_substring_regex(plain, "  +", " "), " ")
+        if self._leading_space:
+            plain = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", plain, ""))
+        # A mark that stands in the text itself is only squeezed out at its end.
+        spaced = pc.replace_substring(plain, SPACE_MARK, " ")
+        return pc.ascii_rtrim(spaced, " ") if self._squeeze_spaces else spaced
 
     def _recall_or_search(self, stretches: pa.Array) -> pa.ListArray:
         known, encodings = self._remembered
@@ -215,7 +222,7 @@ class PieceTransducer:
 def compile_model(serialized: bytes) -> PieceTransducer:
     """Compile the content of a unigram or byte-pair model file that has byte fallback.
 
-    Models with a character map, or with user-defined or unused pieces, are refused.
+    Models with user-defined or unused pieces, or with rules for decoding, are refused.
     """
     model = ModelProto.FromString(serialized)
     trainer, normalizer, kinds = model.trainer_spec, model.normalizer_spec, ModelProto.SentencePiece
@@ -223,10 +230,10 @@ def compile_model(serialized: bytes) -> PieceTransducer:
         trainer.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE)
         or not (trainer.byte_fallback and normalizer.escape_whitespaces)
         or trainer.treat_whitespace_as_suffix
-        or normalizer.precompiled_charsmap
+        or model.denormalizer_spec.precompiled_charsmap
         or any(piece.type in (kinds.USER_DEFINED, kinds.UNUSED) for piece in model.pieces)
     ):
-        raise ValueError("the model must have byte fallback, plain pieces and no character map")
+        raise ValueError("the model must have byte fallback, plain pieces and no decoding rules")
 
     pieces, byte_ids = {}, {}
     surfaces = [b""] * len(model.pieces)
@@ -238,12 +245,14 @@ def compile_model(serialized: bytes) -> PieceTransducer:
         elif piece.type == kinds.BYTE:
             byte = int(piece.piece.strip("<>"), 16)
             byte_ids[byte], surfaces[piece_id] = piece_id, bytes([byte])
+    rules = normalizer.precompiled_charsmap
     return PieceTransducer(
         pieces,
         [byte_ids[byte] for byte in range(256)],
         surfaces,
         trainer.unk_id,
         merged=trainer.model_type == TrainerSpec.BPE,
+        character_map=CharacterMap(rules) if rules else None,
         leading_space=normalizer.add_dummy_prefix,
         squeeze_spaces=normalizer.remove_extra_whitespaces,
     )
