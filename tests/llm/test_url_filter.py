@@ -4,6 +4,7 @@ import random
 import re
 from itertools import combinations
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_rows, rows_of, values_of
@@ -97,5 +98,28 @@ def test_very_long_and_repeated_urls_are_mined_and_judged():
     assert_rows(judged.select("page_id", "verdict"), [(None, "block"), (1, "block"), (1, "block")])
 
 
+def test_the_rarest_token_of_a_wide_url_still_makes_a_rule():
+    folders = "/".join(f"f{number}" for number in range(40))
+    rows = [(f"x://{folders}/tea?{n}", "allow") for n in range(30)]
+    rows += [(f"x://{folders}/pills?{n}", "block") for n in range(10)]
+    expected = [("path:tea", "allow", 1.0, 0.75), ("path:pills", "block", 1.0, 0.25)]
+    mined = mine_url_rules(examples(rows))
+    assert_rows(mined.withColumn("tokens", F.array_join("tokens", " ")), expected)
+
+
+@pytest.mark.parametrize("max_combination", [0, 5])
+def test_which_urls_count_as_wide_changes_no_verdict(max_combination, as_if_large):
+    draw = random.Random(2)
+    rows = [
+        ("&".join([url, *draw.sample("abcd", draw.randint(0, 3))]), verdict)
+        for url, verdict in shop_urls(draw, 300)
+    ]
+    noisy = examples((url, "block" if draw.random() < 0.1 else verdict) for url, verdict in rows)
+    urls = pages(url for url, _ in rows)
+    expected = rows_of(judge_urls(urls, sites([]), mine_url_rules(noisy)))
+    rules = mine_url_rules(noisy, max_combination=max_combination)
+    assert_rows(judge_urls(urls, sites([]), rules), expected)
+
+
 def test_too_few_examples_give_no_rules():
     assert rows_of(mine_url_rules(examples([("x://a/b", "block")]))) == []

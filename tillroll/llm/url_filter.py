@@ -6,18 +6,20 @@ without ``://``; such a URL has no tokens either, and gets the default verdict.
 """
 
 import string
+from collections.abc import Iterator
+from functools import reduce
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.columns import constant_frame
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import Measured, checkpoint, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, measure, pin
 
 ALLOW, BLOCK = "allow", "block"
 
-_MINED_COLUMNS = "tokens array<string>, verdict string, confidence double, support double"
+_COUNTED_COLUMNS = "tokens array<string>, verdict string, confidence double, count bigint"
 _URL_PARTS = r"://([^/?#]*)([^?#]*)([^#]*)"
 _VERDICT_ITEM = "verdict="
 
@@ -55,38 +57,31 @@ def mine_url_rules(
     backed by at least ``min_support`` of the examples and by ``min_examples`` of them. Repeated
     examples count once, and those with a null count for nothing.
 
-    A URL with n frequent tokens has 2^n combinations, so one with more than ``max_combination``
-    takes part with the most frequent of them.
+    FP-growth lists all 2^n combinations of a URL's n frequent tokens, so it gets the URLs with at
+    most ``max_combination``. The combinations of wider ones are counted a token at a time, leaving
+    out only rules that can never win. The setting changes no verdict.
     """
     labelled = pin(examples.select("url", "verdict").dropna().distinct())
     needed = max(min_support * labelled.rows, min_examples, 1)
     sightings = labelled.frame.withColumn("token", F.explode(url_tokens(F.col("url"))))
     frequent = pin(sightings.groupBy("token").count().where(F.col("count") >= needed))
-    if not frequent.rows:
-        return constant_frame(examples.sparkSession, [], _MINED_COLUMNS)
-
-    commonest = F.slice(F.reverse(_rarest_first()), 1, max_combination)
-    items = F.array_append(commonest, F.concat(F.lit(_VERDICT_ITEM), "verdict"))
-    counted = join_lookup(sightings, frequent, ["token"])
-    baskets = pin(counted.groupBy("url", "verdict").agg(items.alias("items")).select("items"))
-    # The margin keeps rounding from asking for one example more than is needed.
-    share = (needed - 1e-6) / baskets.rows
-    model = FPGrowth(minSupport=share, minConfidence=min_confidence).fit(baskets.frame)
-
-    outcome = F.col("consequent")[0]
-    rules = model.associationRules.where(outcome.startswith(_VERDICT_ITEM)).select(
-        "antecedent",
-        F.explode("antecedent").alias("token"),
-        F.substr(outcome, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict"),
-        "confidence",
-        (F.col("support") * baskets.rows / labelled.rows).alias("support"),
-    )
-    return (
-        join_lookup(rules, frequent, ["token"])
-        .groupBy("antecedent", "verdict", "confidence", "support")
-        .agg(_rarest_first().alias("tokens"))
-        .select("tokens", "verdict", "confidence", "support")
+    baskets = pin(
+        join_lookup(sightings, frequent, ["token"])
+        .groupBy("url", "verdict")
+        .agg(_rarest_first().alias("present"))
+        .select("verdict", "present", (F.size("present") > max_combination).alias("wide")),
+        wide=F.count_if("wide"),
     )
+    rules = _rules_of_narrow_urls(baskets, frequent, needed, min_confidence)
+    if baskets.metrics["wide"]:
+        # FP-growth has not seen every example of a rule that fits a wide URL.
+        rules = checkpoint(rules)
+        undercounted = _fitting_rules(baskets.frame.where("wide").select("present"), rules)
+        complete = rules.join(undercounted.select("tokens").distinct(), "tokens", "left_anti")
+        rules = reduce(DataFrame.unionByName, _rules_of_wide_urls(baskets.frame, needed), complete)
+    support = F.try_divide("count", F.lit(labelled.rows)).alias("support")
+    confident = rules.where(F.col("confidence") >= min_confidence)
+    return confident.select("tokens", "verdict", "confidence", support)
 
 
 def judge_urls(
@@ -118,6 +113,68 @@ def judge_urls(
     )
 
 
+def _rules_of_narrow_urls(
+    baskets: Measured, frequent: Measured, needed: float, min_confidence: float
+) -> DataFrame:
+    """The rules that FP-growth finds in the baskets that are not wide, each with its ``count``."""
+    narrow = baskets.rows - baskets.metrics["wide"]
+    if narrow < needed:
+        return constant_frame(baskets.frame.sparkSession, [], _COUNTED_COLUMNS)
+    items = F.array_append("present", F.concat(F.lit(_VERDICT_ITEM), "verdict")).alias("items")
+    # The margin keeps rounding from asking for one example more than is needed.
+    growth = FPGrowth(minSupport=(needed - 1e-6) / narrow, minConfidence=min_confidence)
+    model = growth.fit(baskets.frame.where(~F.col("wide")).select(items))
+
+    outcome = F.col("consequent")[0]
+    rules = model.associationRules.where(outcome.startswith(_VERDICT_ITEM)).select(
+        "antecedent",
+        F.explode("antecedent").alias("token"),
+        F.substr(outcome, F.lit(len(_VERDICT_ITEM) + 1)).alias("verdict"),
+        "confidence",
+        F.round(F.col("support") * narrow).cast("bigint").alias("backers"),
+    )
+    return (
+        join_lookup(rules, frequent, ["token"])
+        .groupBy("antecedent", "verdict", "confidence", "backers")
+        .agg(_rarest_first().alias("tokens"))
+        .select("tokens", "verdict", "confidence", F.col("backers").alias("count"))
+    )
+
+
+def _rules_of_wide_urls(baskets: DataFrame, needed: float) -> Iterator[DataFrame]:
+    """For one length after another, the rules that fit a wide URL, counted over all baskets.
+
+    A combination only grows by a commoner token that some of its examples lack. Any other token
+    would make it longer, and all that grow from it, but neither more confident nor more frequent.
+    """
+    holders = baskets.withColumns(
+        {"tokens": F.array().cast("array<string>"), "examples": F.lit(0).cast("bigint")}
+    )
+    any_verdict = Window.partitionBy("tokens")
+    while True:
+        longer = holders.select("*", F.posexplode("present").alias("place", "token")).select(
+            "verdict",
+            "wide",
+            F.col("examples").alias("before"),
+            F.array_append("tokens", F.col("token")).alias("tokens"),
+            F.slice("present", F.col("place") + 2, F.size("present")).alias("present"),
+        )
+        counted = checkpoint(
+            longer.groupBy("tokens", "before", "verdict")
+            .agg(F.count("*").alias("count"), F.bool_or("wide").alias("wide"))
+            .withColumn("examples", F.sum("count").over(any_verdict))
+            .withColumn("wide", F.bool_or("wide").over(any_verdict))
+            .where("wide AND examples != before")
+            .where(F.col("count") >= needed)
+        )
+        growing = measure(counted.select("tokens", "examples").distinct())
+        if not growing.rows:
+            return
+        confidence = (F.col("count") / F.col("examples")).alias("confidence")
+        yield counted.select("tokens", "verdict", confidence, "count")
+        holders = checkpoint(join_lookup(longer, growing, ["tokens"]))
+
+
 def _best_site_rules(urls: DataFrame, rules: DataFrame) -> Measured:
     """Look each host up under its last labels, as many as the deepest rule has."""
     usable = rules.select(_fold_ascii(F.col("host")).alias("domain"), "path", "verdict").dropna()
@@ -136,19 +193,25 @@ def _best_site_rules(urls: DataFrame, rules: DataFrame) -> Measured:
 
 
 def _best_mined_rules(urls: DataFrame, rules: DataFrame) -> Measured:
-    """Match through an inverted index that lists each rule under its rarest token."""
     complete = rules.select("tokens", "verdict", "confidence", "support").dropna()
     usable = checkpoint(complete.where(F.size("tokens") > 0))
-    index = pin(_without_dominated(usable).withColumn("token", F.get("tokens", 0)))
+    tokenized = urls.withColumn("present", url_tokens(F.col("url")))
     rule = F.array_join(F.array_sort("tokens"), " ").alias("rule")
     merit = F.struct("confidence", "support", "verdict", -F.size("tokens"), rule)
-    return pin(
-        urls.withColumn("present", url_tokens(F.col("url")))
-        .withColumn("token", F.explode_outer("present"))
+    fitting = _fitting_rules(tokenized, _without_dominated(usable))
+    return pin(fitting.groupBy("url").agg(F.max(merit).alias("mined")))
+
+
+def _fitting_rules(urls: DataFrame, rules: DataFrame) -> DataFrame:
+    """Pair URLs with the rules whose ``tokens`` are all ``present`` in them.
+
+    They meet in an inverted index that lists each rule under its rarest token.
+    """
+    index = pin(rules.withColumn("token", F.get("tokens", 0)))
+    return (
+        urls.withColumn("token", F.explode_outer("present"))
         .join(index.join_side(), "token")
         .where(F.size(F.array_except("tokens", "present")) == 0)
-        .groupBy("url")
-        .agg(F.max(merit).alias("mined"))
     )
 
 
