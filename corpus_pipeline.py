@@ -22,6 +22,7 @@ from tillroll.sources.tables import read_table
 # Batches of text lie outside the heap, in the JVM and again in each Python worker. The operators
 # take a megabyte at a time anyway, so Spark's default of 64 would only crowd a small executor.
 ARROW_BATCH_BYTES = 2 << 20
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -65,16 +66,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the folder's ``documents``.
 
     Each result is written to the shared folder and read back, so a lost executor never costs an
-    earlier stage. These files last as long as the application.
+    earlier stage. These files last as long as the application. The session gets its own size of
+    Arrow batches back, even if a stage fails.
     """
     folder = scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        path = posixpath.join(folder, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(literal_path(path))
+    batch_bytes = spark.conf.get(ARROW_BATCH_SETTING)
+    try:
+        for name, stage in STAGES:
+            path = posixpath.join(folder, name)
+            stage(spark, docs, sf_dir).write.parquet(path)
+            docs = spark.read.parquet(literal_path(path))
+    finally:
+        spark.conf.set(ARROW_BATCH_SETTING, batch_bytes)
     return docs
 
 
 def _limit_batches(spark: SparkSession) -> None:
-    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", ARROW_BATCH_BYTES)
+    spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)

@@ -6,6 +6,7 @@ from functools import partial
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import AnalysisException
 
 import corpus_pipeline
 from tests.compare import assert_all_match_sql, assert_rows, rows_of, sql_rows, values_of
@@ -100,6 +101,14 @@ def test_the_pipeline_runs_on_empty_tables(spark, changed_tables):
     assert "token_ids" in encoded.columns and rows_of(encoded) == []
 
 
+def test_a_failed_pipeline_leaves_the_sessions_batch_size_alone(spark, configure, tmp_path):
+    pq.write_table(pa.table({"doc_id": [1], "text": ["words"]}), tmp_path / "documents.parquet")
+    configure({corpus_pipeline.ARROW_BATCH_SETTING: "5m"})
+    with pytest.raises(AnalysisException, match="labels"):
+        corpus_pipeline.run(spark, str(tmp_path))
+    assert spark.conf.get(corpus_pipeline.ARROW_BATCH_SETTING) == "5m"
+
+
 def test_the_command_line_writes_a_whole_result(spark, data_dir, output):
     main(["exact_duplicate_groups", "--data-dir", data_dir, "--output", output])
     assert spark.read.parquet(output).count() == read_table(spark, data_dir, "documents").count()
