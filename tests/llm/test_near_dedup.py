@@ -95,5 +95,14 @@ def test_odd_rows_and_long_texts_are_filtered_with_all_their_columns():
     assert_rows(kept.select("doc_id", "text"), stay)
 
 
+def test_rows_that_share_an_id_are_each_judged_by_their_own_text(any_size):
+    draw = random.Random(1)
+    first, second, third = (" ".join(random_words(draw, 60)) for _ in range(3))
+    stay = [(1, first), (2, second), (5, third), (5, None)]
+    docs = frame(DOCUMENT_SCHEMA, [*stay, (5, f"{first} more"), (5, f"{second} more")])
+    kept = drop_near_duplicates(with_extras(docs, "text_hash", "set_id"))
+    assert_rows(kept.select("doc_id", "text"), stay)
+
+
 def test_no_documents_give_no_rows():
     assert rows_of(drop_near_duplicates(documents([]))) == []

@@ -12,7 +12,7 @@
 
 Words are separated by ASCII white space, with A-Z in lower case. A text shorter than a shingle is
 one shingle. A null or blank text has none and is linked with nothing; so is a row without an id.
-Rows that share an id are one document and share its fate.
+Rows that share an id are each judged by their own text. All with their group's smallest id stay.
 """
 
 import hashlib
@@ -34,6 +34,9 @@ from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_lookup
 from tillroll.runtime.checkpoints import checkpoint, measure, pin
 
+# What finds a row again, even among others with its id.
+_ROW_KEY = ["doc_id", "text_hash"]
+
 
 @dataclass(frozen=True)
 class Similarity:
@@ -67,40 +70,41 @@ def near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> D
 
     The component is named by the smallest id reachable over links, and that document is kept.
     """
-    texts = ids_and_texts(docs)
+    return _groups(docs, similarity).drop("text_hash")
+
+
+def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """The rows that ``near_duplicates`` keeps, with all their columns."""
+    groups = _groups(docs, similarity)
+    dropped = pin(groups.where(~F.col("kept")).select(*_ROW_KEY).distinct())
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("bigint"), _text_hash())
+    return join_lookup(rows, dropped, _ROW_KEY, "left_anti", key_source=groups).select("row.*")
+
+
+def _groups(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The result of ``near_duplicates``, with each row's ``text_hash``."""
+    texts = ids_and_texts(docs).select("*", _text_hash())
     sketched = checkpoint(_sketched(texts, similarity))
-    sets = checkpoint(
-        sketched.dropna(subset=["digest"])
-        .groupBy("digest", "n_shingles")
-        .agg(
-            F.min("doc_id").alias("doc_id"),
-            F.first("registers").alias("registers"),
-            F.count("*").alias("copies"),
-        )
-    )
-    roots = connected_components(_links(sets, texts, similarity))
-    smallest = pin(roots.frame.groupBy("root").agg(F.min("node").alias("smallest")))
-    linked = join_lookup(roots.frame, smallest, ["root"]).withColumnRenamed("node", "doc_id")
-    grouped = pin(
-        join_lookup(sets.select("digest", "doc_id", "copies"), measure(linked), ["doc_id"], "left")
-        .where(F.col("smallest").isNotNull() | (F.col("copies") > 1))
-        .select("digest", F.coalesce("smallest", "doc_id").alias("smallest"))
+    sets = _distinct_sets(sketched)
+    roots = connected_components(_links(sets, texts, similarity)).select("root", set_id="node")
+    in_company = checkpoint(
+        join_lookup(sets.select("set_id", "digest", "doc_id", "copies"), roots, ["set_id"], "left")
+        .where(F.col("root").isNotNull() | (F.col("copies") > 1))
+        .select("digest", "doc_id", F.coalesce("root", "set_id").alias("root"))
     )
+    smallest = measure(in_company.groupBy("root").agg(F.min("doc_id").alias("smallest")))
+    grouped = pin(join_lookup(in_company, smallest, ["root"]).select("digest", "smallest"))
     component = F.coalesce("smallest", "doc_id")
     return join_lookup(sketched.drop("registers"), grouped, ["digest"], "left").select(
-        "doc_id",
+        *_ROW_KEY,
         "n_shingles",
         component.alias("component_id"),
         component.eqNullSafe(F.col("doc_id")).alias("kept"),
     )
 
 
-def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """The rows that ``near_duplicates`` keeps, with all their columns."""
-    groups = near_duplicates(docs, similarity)
-    dropped = pin(groups.where(~F.col("kept")).select("doc_id").distinct())
-    rows = docs.select(F.struct("*").alias("row"), "doc_id")
-    return join_lookup(rows, dropped, ["doc_id"], "left_anti").select("row.*")
+def _text_hash() -> Column:
+    return F.xxhash64(F.col("text").cast("string")).alias("text_hash")
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -113,24 +117,41 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
             registers = sketch_sets(shingles, offsets, width)
             digests = [hashlib.sha256(shingles[a:b]).digest()[:16] for a, b in pairwise(offsets)]
             columns = {
-                "doc_id": batch["doc_id"],
+                **{name: batch[name] for name in _ROW_KEY},
                 "n_shingles": np.diff(offsets),
                 "digest": pa.array(digests, pa.binary()),
                 "registers": binary_column(registers.ravel(), np.arange(len(offsets)) * width),
             }
             yield pa.record_batch(columns)
 
-    schema = "doc_id bigint, n_shingles bigint, digest binary, registers binary"
+    schema = "doc_id bigint, text_hash bigint, n_shingles bigint, digest binary, registers binary"
     linkable = F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0)
     return texts.mapInArrow(sketch, schema).withColumn("digest", F.when(linkable, F.col("digest")))
 
 
+def _distinct_sets(sketched: DataFrame) -> DataFrame:
+    """Each set once, with a ``set_id``, its number of ``copies`` and the key of the first."""
+    sets = (
+        sketched.dropna(subset=["digest"])
+        .groupBy("digest", "n_shingles")
+        .agg(
+            F.min(F.struct(*_ROW_KEY)).alias("first"),
+            F.first("registers").alias("registers"),
+            F.count("*").alias("copies"),
+        )
+    )
+    # The checkpoint fixes the numbers, whichever tasks are run again later.
+    set_id = F.monotonically_increasing_id().alias("set_id")
+    return checkpoint(sets.select(set_id, "first.*", "digest", "n_shingles", "registers", "copies"))
+
+
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    """Edges ``(a, b)`` that connect the same documents as all confirmed links do."""
+    """Edges ``(a, b)`` that connect the same sets as all confirmed links do."""
     members = _canopies(sets, similarity)
-    ids = pin(members.select("doc_id").distinct())
-    sketches = join_lookup(sets.select("doc_id", "n_shingles", "registers"), ids, ["doc_id"])
-    candidates = checkpoint(join_lookup(texts, ids, ["doc_id"]).distinct())
+    ids = pin(members.select("set_id").distinct())
+    sketches = join_lookup(sets.select("set_id", "n_shingles", "registers"), ids, ["set_id"])
+    first_rows = pin(join_lookup(sets.select("set_id", *_ROW_KEY), ids, ["set_id"]))
+    candidates = checkpoint(join_lookup(texts, first_rows, _ROW_KEY).drop(*_ROW_KEY).distinct())
 
     def link(tiles: DataFrame) -> DataFrame:
         settings = similarity.shingle_words, similarity.threshold
@@ -146,41 +167,41 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         edges = checkpoint(edges)
         large = sized.where(F.col("blocks") > 1)
         edges = edges.union(link(_tiles_of_strays(large, edges, similarity)))
-    return edges.select(F.col("doc_id").alias("a"), F.col("root").alias("b"))
+    return edges.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
 
 
 def _canopies(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Rows ``(leader, doc_id, n_shingles)``. Documents that share a bucket share a leader."""
+    """Rows ``(leader, set_id, n_shingles)``. Sets that share a bucket share a leader."""
     band_bytes = similarity.band_registers * REGISTER.itemsize
     keys = [
         F.xxhash64(F.lit(band), F.substring("registers", band * band_bytes + 1, band_bytes))
         for band in range(similarity.bands)
     ]
-    banded = sets.select("doc_id", "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
+    banded = sets.select("set_id", "n_shingles", F.explode(F.array(*keys)).alias("bucket"))
     shared = pin(banded.groupBy("bucket").count().where(F.col("count") > 1))
-    neighbours = F.sum("count").over(Window.partitionBy("doc_id"))
+    neighbours = F.sum("count").over(Window.partitionBy("set_id"))
     met = checkpoint(join_lookup(banded, shared, ["bucket"]).withColumn("count", neighbours))
-    leader = F.min(F.struct(-F.col("count"), "doc_id"))["doc_id"]
+    leader = F.min(F.struct(-F.col("count"), "set_id"))["set_id"]
     leaders = pin(met.groupBy("bucket").agg(leader.alias("leader")))
     led = join_lookup(met, leaders, ["bucket"])
-    return checkpoint(led.select("leader", "doc_id", "n_shingles").distinct())
+    return checkpoint(led.select("leader", "set_id", "n_shingles").distinct())
 
 
 def _tiles_with_leader(members: DataFrame) -> DataFrame:
     """One tile for each of a canopy's ``blocks``, with the leader in all of them."""
     every_block = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_block = F.array(_block_among("blocks"))
-    blocks = F.when(F.col("doc_id") == F.col("leader"), every_block).otherwise(own_block)
-    dealt = members.select("leader", "doc_id", F.explode(blocks).alias("block"))
-    return dealt.select(F.xxhash64("leader", "block").alias("tile"), "leader", "doc_id")
+    blocks = F.when(F.col("set_id") == F.col("leader"), every_block).otherwise(own_block)
+    dealt = members.select("leader", "set_id", F.explode(blocks).alias("block"))
+    return dealt.select(F.xxhash64("leader", "block").alias("tile"), "leader", "set_id")
 
 
 def _tiles_of_strays(members: DataFrame, edges: DataFrame, similarity: Similarity) -> DataFrame:
     """Tiles in which the members not yet connected with their leader meet all of their canopy."""
     stray = F.col("root").isNull()
     connected = edges.where(F.col("root") == F.col("leader"))
-    followers = members.where(F.col("doc_id") != F.col("leader"))
-    marked = checkpoint(followers.join(connected, ["leader", "doc_id"], "left"))
+    followers = members.where(F.col("set_id") != F.col("leader"))
+    marked = checkpoint(followers.join(connected, ["leader", "set_id"], "left"))
     sizes = marked.groupBy("leader").agg(
         _blocks(stray, similarity).alias("strays"), _blocks(~stray, similarity).alias("others")
     )
@@ -188,10 +209,10 @@ def _tiles_of_strays(members: DataFrame, edges: DataFrame, similarity: Similarit
     own = F.when(stray, _block_among("strays")).otherwise(F.col("strays") + _block_among("others"))
     partners = F.col("strays") + F.when(stray, F.col("others")).otherwise(0)
     dealt = join_lookup(marked, pin(sizes.where(F.col("strays") > 0)), ["leader"]).select(
-        "leader", "doc_id", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1))
+        "leader", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1))
     )
     tile = F.xxhash64("leader", F.least("own", "col"), F.greatest("own", "col"))
-    return dealt.select(tile.alias("tile"), "leader", "doc_id")
+    return dealt.select(tile.alias("tile"), "leader", "set_id")
 
 
 def _blocks(chosen: Column, similarity: Similarity) -> Column:
@@ -202,4 +223,4 @@ def _blocks(chosen: Column, similarity: Similarity) -> Column:
 
 
 def _block_among(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(blocks))
+    return F.pmod(F.xxhash64("set_id"), F.col(blocks))

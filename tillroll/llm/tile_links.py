@@ -25,19 +25,19 @@ _SHINGLES_PER_PRODUCT = 2048
 def link_tiles(
     tiles: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int, threshold: float
 ) -> DataFrame:
-    """Edges ``(leader, doc_id, root)`` that span the links within ``tiles(tile, leader, doc_id)``.
+    """Edges ``(leader, set_id, root)`` that span the links within ``tiles(tile, leader, set_id)``.
 
     Members that a tile connects with its leader have the leader as their root.
     """
     plausible = _for_each_tile(
-        tiles.join(sketches, "doc_id"),
+        tiles.join(sketches, "set_id"),
         lambda tile: _plausible_members(tile, threshold),
-        "tile bigint, leader bigint, doc_id bigint",
+        "tile bigint, leader bigint, set_id bigint",
     )
     return _for_each_tile(
-        plausible.join(texts, "doc_id"),
+        plausible.join(texts, "set_id"),
         lambda tile: _spanning_edges(tile, shingle_words, threshold),
-        "leader bigint, doc_id bigint, root bigint",
+        "leader bigint, set_id bigint, root bigint",
     )
 
 
@@ -49,8 +49,8 @@ def _for_each_tile(
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return map(function, whole_groups(batches, "tile"))
 
-    follows = F.col("doc_id") != F.col("leader")
-    ordered = members.repartition("tile").sortWithinPartitions("tile", follows, "doc_id")
+    follows = F.col("set_id") != F.col("leader")
+    ordered = members.repartition("tile").sortWithinPartitions("tile", follows, "set_id")
     return ordered.mapInArrow(apply, schema)
 
 
@@ -65,7 +65,7 @@ def _plausible_members(tile: pa.RecordBatch, threshold: float) -> pa.RecordBatch
             partners[member] = False
             partners[member] = partners.any()
             partnered |= partners
-    return tile.select(["tile", "leader", "doc_id"]).filter(partnered)
+    return tile.select(["tile", "leader", "set_id"]).filter(partnered)
 
 
 def _spanning_edges(tile: pa.RecordBatch, shingle_words: int, threshold: float) -> pa.RecordBatch:
@@ -75,7 +75,7 @@ def _spanning_edges(tile: pa.RecordBatch, shingle_words: int, threshold: float)
     exact = Fraction(threshold).limit_denominator()
     linked = common * exact.denominator >= (sizes[:, None] + sizes - common) * exact.numerator
     roots = _first_reachable(linked & (common > 0))
-    edges = tile.select(["leader", "doc_id"]).append_column("root", tile["doc_id"].take(roots))
+    edges = tile.select(["leader", "set_id"]).append_column("root", tile["set_id"].take(roots))
     return edges.filter(roots != np.arange(len(roots)))
 
 
