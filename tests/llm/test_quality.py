@@ -93,6 +93,15 @@ def test_the_sample_is_bounded_and_ignores_layout_repeats_and_unusable_labels(ex
     assert plain.weights.tolist() == odd.weights.tolist() == by_lines.weights.tolist()
 
 
+def test_documents_too_long_for_the_sample_do_not_crowd_the_others_out(examples, model):
+    docs, labels = examples
+    ids = range(100, 120)
+    docs = docs.union(frame(DOCUMENT_SCHEMA, [(doc_id, "a line\n" * 900) for doc_id in ids]))
+    labels = labels.union(frame(LABEL_SCHEMA, [(doc_id, 1) for doc_id in ids]))
+    fitted = train_quality_model(docs, labels, max_lines=1000)
+    assert fitted.crf.weights.tolist() == model.crf.weights.tolist()
+
+
 def test_odd_texts_get_a_score_and_rows_pass_with_all_their_columns(model):
     texts = [None, "", "\n" * 200_000, "x" * 2_000_000]
     scores = values_of(documents(texts), model.score(F.col("text")))

@@ -96,8 +96,9 @@ def train_quality_model(
 
     Every line inherits its document's label. Documents are chained in pairs, so that the field
     also sees the label change. It is fitted on a repeatable sample of whole documents, at most
-    ``max_documents`` with ``max_lines`` in all. Other labels and null ids are ignored, repeated
-    rows count once, and without any example every text scores one half.
+    ``max_documents`` with ``max_lines`` in all. A document with over a tenth of ``max_lines`` would
+    crowd the others out, and is no example. Other labels and null ids are ignored, repeated rows
+    count once, and without any example every text scores one half.
     """
 
     @F.arrow_udf("binary")
@@ -112,7 +113,8 @@ def train_quality_model(
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
     present = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
     sample = pin(present.orderBy(*shuffled).limit(max_documents))
-    bytes_so_far = F.sum(F.length("lines")).over(Window.orderBy(*shuffled, "lines"))
+    modest = F.length("lines") <= max_lines // 10 * line_bytes
+    bytes_so_far = F.sum(F.when(modest, F.length("lines"))).over(Window.orderBy(*shuffled, "lines"))
     examples = (
         join_lookup(docs.select("doc_id", "text"), sample, ["doc_id"])
         .select("doc_id", "quality", described(F.col("text").cast("string")).alias("lines"))
@@ -120,7 +122,7 @@ def train_quality_model(
         .orderBy(*shuffled, "lines")
         .limit(max_documents)
         .withColumn("bytes_so_far", bytes_so_far)
-        .where(F.col("bytes_so_far") <= max_lines * line_bytes)
+        .where(modest & (F.col("bytes_so_far") <= max_lines * line_bytes))
         .toArrow()
     )
     data, byte_offsets = bytes_of(examples["lines"])
