@@ -12,6 +12,7 @@ from tests.llm.corpus import DOCUMENT_SCHEMA, documents, random_words, with_extr
 from tillroll.llm.arrays import mix, offsets_of
 from tillroll.llm.near_dedup import Similarity, drop_near_duplicates, near_duplicates
 from tillroll.llm.set_sketch import JointEstimate, merge_sketches, sketch_sets
+from tillroll.llm.tile_links import link_tiles
 
 
 def sketches_of(*sets, registers=256):
@@ -84,6 +85,25 @@ def test_groups_equal_those_from_trying_every_pair(as_if_large, block_documents)
     assert_rows(found, by_trying_every_pair(texts, 3, 85))
 
 
+def test_pages_of_one_template_need_not_all_meet_and_lose_no_link(monkeypatch):
+    meetings = []
+
+    def counting(tiles, *others):
+        meetings.append(tiles.count())
+        return link_tiles(tiles, *others)
+
+    monkeypatch.setattr("tillroll.llm.near_dedup.link_tiles", counting)
+    draw = random.Random(1)
+    template = random_words(draw, 104)
+    # With 9 words of their own, two pages share 102 of 120 shingles: exactly the threshold.
+    pages = [template + random_words(draw, own) for own in [9, 9, *[12, 25] * 150]]
+    pages += [page + ["more"] for page in pages[2:4]]
+    texts = [" ".join(page) for page in pages]
+    found = near_duplicates(documents(texts), Similarity(3, 0.85, block_documents=8))
+    assert_rows(found, by_trying_every_pair(texts, 3, 85))
+    assert sum(meetings) < 6 * len(texts)
+
+
 def test_odd_rows_and_long_texts_are_filtered_with_all_their_columns():
     words = random_words(random.Random(1), 150_000)
     long, like_it, other_end = (" ".join(each) for each in (words, words[9:], words[:100_000]))

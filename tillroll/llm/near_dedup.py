@@ -6,8 +6,9 @@
    than once per band.
 3. A canopy is cut into tiles of bounded size, each with the leader. Within a tile, likelihood rules
    out distant members, and links among the rest are confirmed on their full sets.
-4. Members of a large canopy that are now connected with its leader need not meet one another.
-   The others meet everyone in a second set of tiles, so no candidate is ever left out.
+4. Members of a large canopy that are now connected with its leader need not meet one another. Nor
+   need those with too many shingles of their own, such as the pages of one template. All other
+   pairs meet in a second set of tiles, so no link is ever left out.
 5. The groups are the connected components of the links.
 
 Words are separated by ASCII white space, with A-Z in lower case. A text shorter than a shingle is
@@ -19,6 +20,7 @@ import hashlib
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from fractions import Fraction
 from itertools import pairwise
 
 import numpy as np
@@ -26,13 +28,13 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.arrays import binary_column, small_batches
+from tillroll.llm.arrays import binary_column, owners, small_batches
 from tillroll.llm.set_sketch import REGISTER, sketch_sets
 from tillroll.llm.text import ids_and_texts, shingle_sets
 from tillroll.llm.tile_links import link_tiles
 from tillroll.operators.components import connected_components
 from tillroll.operators.joins import join_lookup
-from tillroll.runtime.checkpoints import checkpoint, measure, pin
+from tillroll.runtime.checkpoints import Measured, checkpoint, measure, pin
 
 # What finds a row again, even among others with its id.
 _ROW_KEY = ["doc_id", "text_hash"]
@@ -157,16 +159,15 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
         settings = similarity.shingle_words, similarity.threshold
         return link_tiles(tiles, sketches, candidates, *settings)
 
-    sizes = pin(
-        members.groupBy("leader").agg(_blocks(F.lit(True), similarity).alias("blocks")),
-        most=F.max("blocks"),
-    )
+    sizes = pin(members.groupBy("leader").agg(_blocks(similarity)), most=F.max("blocks"))
     sized = join_lookup(members, sizes, ["leader"])
     edges = link(_tiles_with_leader(sized))
     if (sizes.metrics["most"] or 0) > 1:
         edges = checkpoint(edges)
-        large = sized.where(F.col("blocks") > 1)
-        edges = edges.union(link(_tiles_of_strays(large, edges, similarity)))
+        unsettled = _unsettled(sized.where(F.col("blocks") > 1).drop("blocks"), edges)
+        if unsettled.rows:
+            kinds = _sorted_into_kinds(unsettled.frame, candidates, similarity)
+            edges = edges.union(link(_tiles_across_kinds(kinds, similarity)))
     return edges.select(F.col("set_id").alias("a"), F.col("root").alias("b"))
 
 
@@ -196,30 +197,88 @@ def _tiles_with_leader(members: DataFrame) -> DataFrame:
     return dealt.select(F.xxhash64("leader", "block").alias("tile"), "leader", "set_id")
 
 
-def _tiles_of_strays(members: DataFrame, edges: DataFrame, similarity: Similarity) -> DataFrame:
-    """Tiles in which the members not yet connected with their leader meet all of their canopy."""
-    stray = F.col("root").isNull()
-    connected = edges.where(F.col("root") == F.col("leader"))
-    followers = members.where(F.col("set_id") != F.col("leader"))
-    marked = checkpoint(followers.join(connected, ["leader", "set_id"], "left"))
-    sizes = marked.groupBy("leader").agg(
-        _blocks(stray, similarity).alias("strays"), _blocks(~stray, similarity).alias("others")
+def _unsettled(members: DataFrame, edges: DataFrame) -> Measured:
+    """The followers in canopies where some are not ``connected`` with the leader yet."""
+    reached = edges.where(F.col("root") == F.col("leader"))
+    followers = checkpoint(
+        members.where(F.col("set_id") != F.col("leader"))
+        .join(reached, ["leader", "set_id"], "left")
+        .select(*members.columns, F.col("root").isNotNull().alias("connected"))
+    )
+    leaders = pin(followers.where(~F.col("connected")).select("leader").distinct())
+    return measure(join_lookup(followers, leaders, ["leader"]))
+
+
+def _sorted_into_kinds(followers: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """The followers that may still be linked, each of the ``kind`` connected, distant or open.
+
+    A set's own shingles, which no other has, are in each of its unions and in no intersection. With
+    too many it is linked with nothing. It is distant if they make up over half of the difference
+    that the threshold allows it, so two distant sets always differ too much.
+    """
+    ids = pin(followers.select("set_id").distinct())
+    counts = pin(_own_shingles(join_lookup(texts, ids, ["set_id"]), similarity.shingle_words))
+    size, own = F.col("n_shingles"), F.coalesce("own", F.lit(0))
+    exact = Fraction(similarity.threshold).limit_denominator()
+
+    def may_reach(union: Column) -> Column:
+        return (size - own) * exact.denominator >= union * exact.numerator
+
+    kind = F.when(F.col("connected"), "connected").when(may_reach(size + own), "open")
+    return checkpoint(
+        join_lookup(followers, counts, ["set_id"], "left")
+        .where(may_reach(size))
+        .select("leader", "set_id", "n_shingles", kind.otherwise("distant").alias("kind"))
     )
-    # The blocks of strays are numbered first.
-    own = F.when(stray, _block_among("strays")).otherwise(F.col("strays") + _block_among("others"))
-    partners = F.col("strays") + F.when(stray, F.col("others")).otherwise(0)
-    dealt = join_lookup(marked, pin(sizes.where(F.col("strays") > 0)), ["leader"]).select(
-        "leader", "set_id", own.alias("own"), F.explode(F.sequence(F.lit(0), partners - 1))
+
+
+def _own_shingles(texts: DataFrame, shingle_words: int) -> DataFrame:
+    """For each ``set_id`` that has any, how many shingles are its ``own`` among all ``texts``."""
+
+    def explode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in small_batches(batches):
+            shingles, offsets = shingle_sets(batch["text"], shingle_words)
+            distinct, first, holders = np.unique(shingles, return_index=True, return_counts=True)
+            holder = batch["set_id"].take(owners(offsets)[first])
+            columns = {"shingle": distinct.view(np.int64), "set_id": holder, "holders": holders}
+            yield pa.record_batch(columns)
+
+    return (
+        texts.mapInArrow(explode, "shingle bigint, set_id bigint, holders bigint")
+        .groupBy("shingle")
+        .agg(F.sum("holders").alias("holders"), F.min("set_id").alias("set_id"))
+        .where(F.col("holders") == 1)
+        .groupBy("set_id")
+        .agg(F.count("*").alias("own"))
+    )
+
+
+def _tiles_across_kinds(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Tiles in which each block of a canopy meets those of other kinds, and open ones meet all."""
+    # A canopy's blocks stand in a circle, kind by kind. A block's partners follow its own kind.
+    canopy = Window.partitionBy("leader")
+    skipped = F.when(F.col("kind") == "open", 0).otherwise(F.col("blocks"))
+    circle = pin(
+        members.groupBy("leader", "kind")
+        .agg(_blocks(similarity))
+        .withColumn("stop", F.sum("blocks").over(canopy.orderBy("kind")))
+        .withColumn("total", F.sum("blocks").over(canopy))
+        .withColumn("partners", F.col("total") - skipped)
+        .where(F.col("partners") > 0)
     )
-    tile = F.xxhash64("leader", F.least("own", "col"), F.greatest("own", "col"))
+    each_partner = F.explode(F.sequence(F.lit(0), F.col("partners") - 1))
+    dealt = join_lookup(members, circle, ["leader", "kind"]).withColumn("partner", each_partner)
+    own = F.col("stop") - 1 - _block_among("blocks")
+    other = (F.col("stop") + F.col("partner")) % F.col("total")
+    tile = F.xxhash64("leader", F.least(own, other), F.greatest(own, other))
     return dealt.select(tile.alias("tile"), "leader", "set_id")
 
 
-def _blocks(chosen: Column, similarity: Similarity) -> Column:
-    """How many blocks the chosen members of a canopy fill."""
+def _blocks(similarity: Similarity) -> Column:
+    """How many ``blocks`` a group of members fills."""
     least = similarity.block_shingles // similarity.block_documents + 1
-    load = F.when(chosen, F.greatest("n_shingles", F.lit(least))).otherwise(0)
-    return F.ceil(F.sum(load) / similarity.block_shingles)
+    load = F.sum(F.greatest("n_shingles", F.lit(least)))
+    return F.ceil(load / similarity.block_shingles).alias("blocks")
 
 
 def _block_among(blocks: str) -> Column:
