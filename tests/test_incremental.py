@@ -6,8 +6,8 @@ from itertools import permutations
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, values_of
-from tests.frames import INF, NAN, at, sale, sales
+from tests.compare import assert_rows, rows_of, values_of
+from tests.frames import INF, NAN, SALES_SCHEMA, at, sale, sales
 from tillroll.plans.csv_load import FileLoader
 from tillroll.plans.incremental import DailySummary, RunningSummary
 from tillroll.plans.sale_versions import SaleVersions
@@ -81,6 +81,59 @@ def test_a_correction_writes_one_row_and_survives_the_merging_of_parts(
     assert_rows(table.read().select("sale_id", "quantity"), expected)
 
 
+def test_a_batch_of_versions_is_read_twice_and_a_replay_not_at_all(spark, any_size, tmp_path):
+    rows_read = spark.sparkContext.accumulator(0)
+
+    def count_rows(chunks):
+        for chunk in chunks:
+            rows_read.add(chunk.num_rows)
+            yield chunk
+
+    rows = [sale(), sale(sale_id=2), sale(sale_id=None)]
+    batch = sales(*rows).mapInArrow(count_rows, SALES_SCHEMA)
+    table, passes = SaleVersions(spark, str(tmp_path)), []
+    for name in ("first", "second", "second"):
+        rows_read.value = 0
+        table.apply(batch, name)
+        passes.append(rows_read.value / len(rows))
+    assert passes == [2, 2, 0]
+
+
+def test_later_batches_set_rows_without_an_id_aside_whole_and_as_often_as_they_come(
+    spark, any_size, tmp_path
+):
+    def noted(*rows):
+        return sales(*rows).withColumn("till.notes", F.array("product_name"))
+
+    blank = dict.fromkeys(sale()) | {"loaded_at": MAY}
+    copy, emptied = sale(sale_id=None, total_amount=NAN, region=""), blank | {"sale_id": 1}
+    batches = [[sale(), sale(sale_id=2)], [copy, emptied, copy, emptied], [], [blank]]
+    table = SaleVersions(spark, str(tmp_path))
+    assert all(table.apply(noted(*rows), str(number)) for number, rows in enumerate(batches))
+    assert_rows(table.read(), rows_of(noted(emptied, sale(sale_id=2))))
+    assert_rows(table.read_without_id(), rows_of(noted(copy, copy, blank)))
+    assert table.read_without_id().dtypes == noted().dtypes
+
+
+@pytest.mark.parametrize("stopped", ["current", "without_sale_id"])
+def test_a_stopped_batch_of_versions_leaves_no_cache_and_is_completed_by_its_replay(
+    spark, tmp_path, monkeypatch, stopped
+):
+    def put_or_stop(snapshot, *arguments, put=Snapshot.put_part):
+        return 1 / 0 if snapshot.path.endswith(stopped) else put(snapshot, *arguments)
+
+    spark.catalog.clearCache()
+    table, batch = SaleVersions(spark, str(tmp_path)), sales(sale(quantity=2), sale(sale_id=None))
+    table.apply(sales(sale()), "first")
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Snapshot, "put_part", put_or_stop)
+        table.apply(batch, "second")
+    assert spark._jsparkSession.sharedState().cacheManager().isEmpty()
+    assert table.apply(batch, "second")
+    assert values_of(table.read(), "quantity") == [2]
+    assert values_of(table.read_without_id(), "quantity") == [1]
+
+
 def test_files_are_loaded_once_although_a_run_stops_before_its_ledger(
     spark, land, merging_early, tmp_path, monkeypatch
 ):

@@ -1,7 +1,9 @@
 """A table of the current version of each sale, fed by repeated and corrected deliveries."""
 
 import posixpath
+from functools import partial
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,18 +36,26 @@ class SaleVersions:
         table = Snapshot.latest(self.spark, self._current_path)
         side_table = Snapshot.latest(self.spark, self._without_id_path)
         has_id = F.col("sale_id").isNotNull()
+        outline = batch.select("sale_id", F.when(~has_id, F.struct("*")).alias("without_id"))
 
-        def append_winners() -> None:
-            winners = _winners(table, batch.where(has_id))
+        def append_winners(winners: DataFrame) -> None:
             table.put_part(str(table.version), winners, batch_id).compacted("sale_id", _uncorrected)
 
         def set_aside() -> None:
-            without_id = batch.where(~has_id).hint("rebalance")
+            without_id = outline.where(~has_id).select("without_id.*").hint("rebalance")
             side_table.put_part(str(side_table.version), without_id, batch_id).compacted()
 
-        writes = [(table, append_winners), (side_table, set_aside)]
-        due = [write for target, write in writes if not target.has_applied(batch_id)]
-        return bool(side_by_side(self.spark, *due))
+        due = [] if side_table.has_applied(batch_id) else [set_aside]
+        try:
+            if not table.has_applied(batch_id):
+                if table.parts:
+                    # Finding the stored versions takes several passes over the ids. The first
+                    # keeps the outline for the others and for the rows that are set aside.
+                    outline.persist(StorageLevel.DISK_ONLY)
+                due.append(partial(append_winners, _winners(table, batch.where(has_id), outline)))
+            return bool(side_by_side(self.spark, *due))
+        finally:
+            outline.unpersist()
 
     def read(self) -> DataFrame:
         """The current version of every sale."""
@@ -57,12 +67,15 @@ class SaleVersions:
         return Snapshot.latest(self.spark, self._without_id_path).read()
 
 
-def _winners(table: Snapshot, delivered: DataFrame) -> DataFrame:
-    """Each sale's greatest delivered version, unless a stored one is at least as great."""
+def _winners(table: Snapshot, delivered: DataFrame, ids: DataFrame) -> DataFrame:
+    """Each sale's greatest delivered version, unless a stored one is at least as great.
+
+    ``ids`` has every delivered ``sale_id``, and is cheap to read again.
+    """
     written = table.version + 1
     versions = delivered.withColumn("_written", F.lit(written))
     if table.parts:
-        stored = narrow_history(table.read().drop("_corrects"), delivered, "sale_id")
+        stored = narrow_history(table.read().drop("_corrects"), ids, "sale_id")
         versions = versions.unionByName(stored)
     age = (written - F.col("_written")).alias("_age")
     greatest = F.max(F.struct(*map(named, version_columns(delivered)), age))
