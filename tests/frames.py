@@ -81,3 +81,15 @@ def rows_scanned(result: DataFrame) -> int:
     scans = [leaves.apply(index) for index in range(leaves.size())]
     of_files = [scan for scan in scans if "parquet" in scan.nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in of_files)
+
+
+def rows_shuffled(result: DataFrame) -> int:
+    """Compute a frame planned without adaptive execution, and count the rows that it shuffles."""
+
+    def written(step) -> int:
+        own, children = step.metrics().get("shuffleRecordsWritten"), step.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (own.get().value() if own.isDefined() else 0)
+
+    result.collect()
+    return written(result._jdf.queryExecution().executedPlan())

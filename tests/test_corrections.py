@@ -3,15 +3,17 @@
 from datetime import date
 
 import pytest
+from pyspark.sql import functions as F
 
-from tests.compare import assert_rows, values_of
-from tests.frames import NAN, at, sale, sales
+from tests.compare import assert_all_match_sql, assert_rows, values_of
+from tests.frames import NAN, at, plan_of, rows_shuffled, sale, sales, steps_of
 from tests.small_run import stored
 from tillroll.cli import main
 from tillroll.errors import UnbalancedRecordsError
 from tillroll.operators.items import SUMMARY_KEYS
-from tillroll.plans import vetted_landing
+from tillroll.plans import month_close, vetted_landing
 from tillroll.plans.month_close import close_months
+from tillroll.plans.queries import month_close_job
 from tillroll.plans.rollback import ReversibleSales
 from tillroll.quality.files import judge_records
 from tillroll.sinks.keyed_store import TableStore
@@ -106,3 +108,48 @@ def test_a_month_is_revised_until_it_closes_and_never_afterwards(spark, tmp_path
         assert main(["close-months", *places]) == 0
         closed += values_of(spark.read.parquet(f"{tmp_path}/{run}"), "closed_sales")
     assert closed == [10.0, 20.0, 20.0, 20.0]
+
+
+def test_a_close_shuffles_the_deliveries_once_and_without_their_products(spark, output):
+    sales(sale(), sale(loaded_at=MAY), sale(sale_id=None)).write.parquet(output)
+    figures = month_close._figures(spark.read.parquet(output), month_close.CLOSING_DELAY)
+    # The second shuffle is that of the totals.
+    assert steps_of(figures).count("Exchange") == 2
+    assert "product_name" not in plan_of(figures) and "product_id" not in plan_of(figures)
+
+
+def test_a_close_counts_copies_of_a_sale_once_and_every_row_without_an_id(spark, any_size, output):
+    blank = dict.fromkeys(sale()) | {"loaded_at": MAY}
+    deliveries = sales(
+        *[sale(), sale(product_id=None, product_name=""), sale(sale_id=None)] * 2,
+        sale(sale_id=None, loaded_at=MAY, total_amount=1.0),
+        sale(sale_id=2, profit_margin=None, region="South"),
+        sale(sale_id=2, profit_margin=NAN, region=None),
+        sale(sale_id=3, region=""),
+        blank | {"sale_id": 3},
+        blank,
+    )
+    assert_rows(
+        close_months(spark, deliveries, output).drop("sale_month", "category"),
+        [
+            ("North", 3, 4, 30.0, 1.0, 0.0, 31.0),
+            (None, 1, 1, 10.0, 0.0, 0.0, 10.0),
+            ("", 1, 0, 10.0, 0.0, -10.0, 0.0),
+        ],
+    )
+
+
+@pytest.mark.parametrize("hot_id", [0, None])
+def test_a_close_keeps_the_rows_of_a_hot_id_out_of_its_shuffle(spark, configure, tmp_path, hot_id):
+    configure({"spark.sql.adaptive.enabled": "false"})
+    number = F.col("id")
+    varied = {
+        "sale_id": F.when(number % 2 == 0, F.lit(hot_id)).otherwise(number),
+        "loaded_at": F.timestamp_add("DAY", number % 90, "loaded_at"),
+        "total_amount": number / 4,
+    }
+    deliveries = spark.range(20_000).crossJoin(sales(sale())).withColumns(varied).drop("id")
+    deliveries.write.parquet(table := str(tmp_path / "retail_sales.parquet"))
+    assert_all_match_sql(spark, [month_close_job], str(tmp_path))
+    figures = month_close._figures(spark.read.parquet(table), month_close.CLOSING_DELAY)
+    assert rows_shuffled(figures) < 11_000

Shuffle the deliveries once in month_close_job

Symptom: Closing the months of 0.05 GB of sales wrote and read 280 MB of shuffle.
Evidence: Every delivery was shuffled by sale and close (184 MB, with product columns that no figure depends on) and then again by sale (81 MB).
Fix: One shuffle by sale, of only the columns that matter, serves both windows; a hot sale is cut down before it, and rows without an id stay out of it when they are many.
Effect: at 1 GB of input CPU 347 -> 269 s, shuffle 2.77 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.44 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 403 -> 235 MB; at 6 GB of input CPU 1177 -> 862 s, shuffle 16.77 -> 6.89 GB, spill 0.00 -> 0.00 GB, read 4.76 -> 2.61 GB, longest task 19 -> 7 s, peak JVM execution memory of a task 772 -> 202 MB; with hot keys, at 1 GB of input CPU 391 -> 414 s, shuffle 2.71 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.79 -> 0.44 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 403 -> 235 MB.

@@ -22,15 +22,20 @@ VERSION_ORDER = (
 )
 
 
-def version_columns(deliveries: DataFrame) -> list[str]:
+def version_columns(deliveries: DataFrame, leading: Sequence[str] = VERSION_ORDER) -> list[str]:
     """All columns but ``sale_id``, in the order in which they decide between versions."""
-    others = [name for name in deliveries.columns if name not in ("sale_id", *VERSION_ORDER)]
-    return [*VERSION_ORDER, *others]
+    others = [name for name in deliveries.columns if name not in ("sale_id", *leading)]
+    return [*leading, *others]
 
 
-def current_versions(deliveries: DataFrame, by: Sequence[str] = ("sale_id",)) -> DataFrame:
-    """The greatest row of each group. The choice does not depend on order or on repeated rows."""
-    order = [named(name).desc_nulls_last() for name in version_columns(deliveries)]
+def current_versions(
+    deliveries: DataFrame, by: Sequence[str] = ("sale_id",), leading: Sequence[str] = VERSION_ORDER
+) -> DataFrame:
+    """The greatest row of each group. The choice does not depend on order or on repeated rows.
+
+    Rows are compared by the ``leading`` columns, and then by any others.
+    """
+    order = [named(name).desc_nulls_last() for name in version_columns(deliveries, leading)]
     return first_per_group(deliveries, by, order)
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.dates import month_key, month_of
 from tillroll.functions.numbers import finite, to_cents
+from tillroll.operators.joins import find_hot_keys
 from tillroll.operators.summaries import CELL_KEYS
 from tillroll.operators.versions import VERSION_ORDER, current_versions
 from tillroll.runtime.checkpoints import pin
@@ -24,6 +25,9 @@ CLOSING_DELAY = timedelta(hours=72)
 
 _KEYS = ("sale_month", *CELL_KEYS)
 
+# The product is compared last, so it only decides between versions that give the same figures.
+_ORDER = [name for name in VERSION_ORDER if name not in ("product_id", "product_name")]
+
 
 def close_months(
     spark: SparkSession, deliveries: DataFrame, path: str, delay: timedelta = CLOSING_DELAY
@@ -65,16 +69,6 @@ def close_months(
 def _figures(deliveries: DataFrame, delay: timedelta) -> DataFrame:
     """Per month and cell the rows and money at the close and in the end, and the late money."""
     close, month = F.col("first_close"), F.col("sale_month")
-    versions = deliveries.select("sale_id", *VERSION_ORDER).withColumn(
-        "first_close", F.trunc((F.col("loaded_at") - F.lit(delay)).cast("date"), "month")
-    )
-    has_id = F.col("sale_id").isNotNull()
-    in_turn = Window.partitionBy("sale_id").orderBy(close)
-    identified = current_versions(versions.where(has_id), ["sale_id", "first_close"]).withColumns(
-        {"known_from": F.first(close).over(in_turn), "replaced_at": F.lead(close).over(in_turn)}
-    )
-    nameless = versions.where(~has_id).withColumn("known_from", close)
-
     is_final = F.col("replaced_at").isNull()
     is_closed = (close <= month) & (is_final | (F.col("replaced_at") > month))
     is_late = is_final & (F.col("known_from") > month)
@@ -84,7 +78,7 @@ def _figures(deliveries: DataFrame, delay: timedelta) -> DataFrame:
         for kind, counts in kinds.items()
     ]
     return (
-        identified.unionByName(nameless, allowMissingColumns=True)
+        _versions_in_turn(deliveries.select("sale_id", *_ORDER), delay)
         .withColumn("sale_month", month_of("sold_at"))
         .groupBy(*_KEYS)
         .agg(
@@ -94,3 +88,32 @@ def _figures(deliveries: DataFrame, delay: timedelta) -> DataFrame:
             F.max(close).alias("last_close"),
         )
     )
+
+
+def _versions_in_turn(versions: DataFrame, delay: timedelta) -> DataFrame:
+    """Each sale's greatest version per ``first_close``, with ``known_from`` and ``replaced_at``.
+
+    One shuffle by ``sale_id`` serves all windows. A sale that would overfill a partition is cut
+    down beforehand, and rows without an id are not shuffled at all if there are that many.
+    """
+    first_close = F.trunc((F.col("loaded_at") - F.lit(delay)).cast("date"), "month")
+
+    def greatest_per_close(rows: DataFrame, *sale: str) -> DataFrame:
+        dated = rows.withColumn("first_close", first_close)
+        return current_versions(dated, [*sale, "first_close"], _ORDER)
+
+    has_id = F.col("sale_id").isNotNull()
+    hot_keys = find_hot_keys(versions, ["sale_id"])
+    is_hot, null_is_hot = (F.xxhash64(key).isin(hot_keys) for key in ("sale_id", F.lit(None)))
+    cut_down = greatest_per_close(versions.where(is_hot & has_id), "sale_id").drop("first_close")
+    by_sale = versions.where(~is_hot).unionByName(cut_down).repartition("sale_id")
+    # A row without an id is its own sale. Numbering it after the shuffle keeps retries safe.
+    numbered = by_sale.withColumn("own_sale", F.when(~has_id, F.monotonically_increasing_id()))
+
+    close = F.col("first_close")
+    in_turn = Window.partitionBy("sale_id", "own_sale").orderBy(close)
+    ordered = greatest_per_close(numbered, "sale_id", "own_sale").withColumns(
+        {"known_from": F.first(close).over(in_turn), "replaced_at": F.lead(close).over(in_turn)}
+    )
+    nameless = versions.where(null_is_hot & ~has_id).withColumn("first_close", first_close)
+    return ordered.unionByName(nameless.withColumn("known_from", close), allowMissingColumns=True)
