@@ -4,8 +4,11 @@ import random
 from collections import Counter
 from functools import cache
 
+import pytest
+
 from tests.compare import assert_rows
-from tests.frames import at, frame, sale, sales
+from tests.frames import at, frame, rows_shuffled, sale, sales
+from tillroll.products import matching
 from tillroll.products.matching import match_item_names
 from tillroll.products.names import identity_groups, name_conflicts
 from tillroll.products.rankings import best_matched_products, best_product_groups
@@ -76,6 +79,47 @@ def test_names_are_folded_and_compared_to_their_last_letter():
     )
 
 
+@pytest.mark.parametrize("most_compared", [0, 8])
+def test_matches_do_not_depend_on_which_halves_are_crowded(any_size, monkeypatch, most_compared):
+    monkeypatch.setattr(matching, "_MAX_COMPARED", most_compared)
+    test_matches_agree_with_comparing_every_pair(any_size)
+
+
+def test_blank_names_and_ids_match_nothing_and_repeated_rows_count(any_size):
+    blank = [(None, "kyte"), ("", "kyte"), ("P3", None), ("P4", " ")]
+    known = sold_as(("P1", "kite"), ("P2", "byte"), ("P2", "byte"), ("P5", "ab"), *blank)
+    assert_rows(
+        match_item_names(typed_as("kyte", "kyte", "a", "x", "", None, None), known),
+        [("kyte", 2, "P2", 1), ("a", 1, "P5", 1), ("x", 1, None, None)],
+    )
+
+
+def near_matches(typed, known):
+    """The plan that matches folded names, each known one being a product of its own."""
+    products = frame("name string, product string", [(name, name) for name in known])
+    return matching._one_edit_matches(typed_as(*typed).toDF("name"), products)
+
+
+def test_names_that_share_a_half_with_few_are_not_shuffled_letter_by_letter(configure):
+    configure({"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    known = [f"{n} large red kite with a very long tail {n}" for n in range(100)]
+    found = near_matches([name.replace("kite", "kyte") for name in known], known)
+    assert rows_shuffled(found) < 10 * len(known)
+    assert_rows(found, [(name.replace("kite", "kyte"), name, 1) for name in known])
+
+
+@pytest.mark.parametrize(("typed", "known"), [(1000, 1), (1, 1000)])
+def test_names_of_one_template_are_not_compared_pair_by_pair(monkeypatch, typed, known):
+    def compare(*sides, compare=matching._matches_by_comparing):
+        assert all(side.groupBy("half").count().where("count > 1").isEmpty() for side in sides)
+        return compare(*sides)
+
+    monkeypatch.setattr(matching, "_matches_by_comparing", compare)
+    names = [f"spare part {n:03d}" for n in range(1000)]
+    found = near_matches([f"{name}x" for name in names[:typed]], names[:known])
+    assert_rows(found, [("spare part 000x", "spare part 000", 1)])
+
+
 def test_a_recoded_product_is_ranked_with_all_its_units():
     rows = sold_as(*[("P1", "Ball")] * 3, *[("P2", "Kite"), ("P3", "Kite")] * 2)
     assert_rows(best_product_groups(rows), [("North", 1, "P2", 4), ("North", 2, "P1", 3)])

Shuffle names, not their variants, in partner_product_match

Symptom: Matching typed names over 0.06 GB of sales wrote and read 117 MB of shuffle.
Evidence: 85 MB of that were the 1.46 million one-letter deletions of 55,000 names, the known ones shuffled twice, and typed names were joined to known ones twice.
Fix: One join tells exact names from the rest, which are compared directly with the names that share a half; only halves shared by over 256 names are still expanded into deletions, shuffled once.
Effect: at 1 GB of input CPU 649 -> 504 s, shuffle 2.46 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.15 -> 0.15 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 244 -> 134 MB; at 6 GB of input CPU 1672 -> 1226 s, shuffle 16.42 -> 2.29 GB, spill 0.00 -> 0.00 GB, read 0.92 -> 0.92 GB, longest task 8 -> 21 s, peak JVM execution memory of a task 304 -> 204 MB; with hot keys, at 1 GB of input CPU 529 -> 498 s, shuffle 1.34 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.14 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 1074 -> 109 MB.

@@ -1,12 +1,18 @@
 """Matching hand-typed item names to products, allowing for one slip.
 
-Two names are within one edit exactly if they are equal, if one is the other with a letter
-deleted, or if they become equal when the same position is deleted from both. So every name is
-expanded into its *variants*: itself and each of its deletions. Only the best product is kept per
-variant and position, and a typed name looks up its own variants among those. No match is
-missed, and names are never compared pair by pair.
+One edit leaves the first or the last *half* of a name as it is. So a typed name is only compared
+with the known names that share a half with it, which are usually few.
+
+Names made from one template can crowd a half, and those are never compared pair by pair. Two
+names are within one edit exactly if they are equal, if one is the other with a letter deleted, or
+if they become equal when the same position is deleted from both. So such names are expanded into
+their *variants*: the name itself and each of its deletions. Only the best product is kept per
+variant and position, and a typed name looks up its own variants among those. Either way, no match
+is missed.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,6 +22,10 @@ from tillroll.runtime.checkpoints import checkpoint, pin
 from tillroll.runtime.parallel import side_by_side
 from tillroll.runtime.session import shuffle_partitions
 
+# A half is crowded if more names than this share it, typed and known ones together. That bounds
+# both the comparisons per name and the rows that one half sends to a task.
+_MAX_COMPARED = 256
+
 _VARIANT_KEYS = ["hash_a", "hash_b"]
 
 # The position of a variant from which nothing was deleted.
@@ -37,9 +47,10 @@ def match_item_names(items: DataFrame, sales: DataFrame) -> DataFrame:
     typed, known = side_by_side(
         sales.sparkSession, lambda: _typed_names(items), lambda: _best_product_per_name(sales)
     )
-    wanted = typed.select("name").distinct()
-    exact = known.join(wanted, "name", "left_semi").withColumn("distance", F.lit(0))
-    near = _one_edit_matches(checkpoint(wanted.join(known, "name", "left_anti")), known)
+    wanted = checkpoint(typed.select("name").distinct().join(known, "name", "left"))
+    is_known = F.col("product").isNotNull()
+    exact = wanted.where(is_known).withColumn("distance", F.lit(0))
+    near = _one_edit_matches(wanted.where(~is_known).select("name"), known)
     matches = exact.unionByName(near).select("name", "product.product_id", "distance")
     return join_lookup(typed, pin(matches), ["name"], "left").drop("name")
 
@@ -64,35 +75,58 @@ def _best_product_per_name(sales: DataFrame) -> DataFrame:
 
 
 def _one_edit_matches(unmatched: DataFrame, known: DataFrame) -> DataFrame:
-    """The best product one edit away from each name.
+    """The best product one edit away from each name."""
+    asking = _halves(unmatched, length_changes=(-1, 0, 1))
+    offered = checkpoint(_sharing_a_half(known, asking))
+    sizes = asking.select("half").union(offered.select("half")).groupBy("half").count()
+    crowded = pin(sizes.where(F.col("count") > _MAX_COMPARED).select("half"))
+
+    def both_sides(how: str) -> list[DataFrame]:
+        return [join_lookup(names, crowded, ["half"], how) for names in (asking, offered)]
+
+    compared = _matches_by_comparing(*both_sides("left_anti"))
+    looked_up = _matches_by_variants(*both_sides("left_semi"))
+    best = F.min("product").alias("product")
+    return compared.unionByName(looked_up).groupBy("name").agg(best, F.lit(1).alias("distance"))
+
+
+def _matches_by_comparing(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each typed ``name`` with every ``product`` one edit away, among those of the same half."""
+    pairs = asking.join(offered.withColumnRenamed("name", "known_name"), "half")
+    one_edit = F.levenshtein("name", "known_name", threshold=1) == 1
+    return pairs.where(one_edit).select("name", "product")
+
+
+def _matches_by_variants(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each typed ``name`` with the best ``product`` for each of its edits.
 
     Only names that differ in one letter share a variant, so the alphabet bounds every group.
     """
-    probes = _variants(unmatched).withColumnRenamed("position", "typed_position")
-    best = F.min("product").alias("product")
-    filed = _variants(_sharing_a_half(known, unmatched))
-    entries = filed.groupBy(*_VARIANT_KEYS, "position").agg(best)
+    probes = _variants(asking.drop("half")).withColumnRenamed("position", "typed_position")
+    # One shuffle serves the grouping and the join.
+    filed = _variants(offered.drop("half")).repartition(*_VARIANT_KEYS)
+    entries = filed.groupBy(*_VARIANT_KEYS, "position").agg(F.min("product").alias("product"))
     position, typed_position = F.col("position"), F.col("typed_position")
     one_edit = (position == typed_position) | (position == _WHOLE) | (typed_position == _WHOLE)
-    found = entries.join(probes, _VARIANT_KEYS).where(one_edit)
-    return found.groupBy("name").agg(best, F.lit(1).alias("distance"))
+    return entries.join(probes, _VARIANT_KEYS).where(one_edit).select("name", "product")
 
 
-def _sharing_a_half(known: DataFrame, unmatched: DataFrame) -> DataFrame:
-    """The known names that begin or end like an unmatched name of about their length.
+def _sharing_a_half(known: DataFrame, asking: DataFrame) -> DataFrame:
+    """The known names, once for each ``half`` of theirs that a typed name asks for."""
+    asked = pin(asking.select("half").distinct())
+    return join_lookup(_halves(known), asked, ["half"], "left_semi")
 
-    One edit leaves the first or the last half of a name as it is, so no other name can match.
-    """
+
+def _halves(names: DataFrame, length_changes: Sequence[int] = (0,)) -> DataFrame:
+    """Each name with a hash of its first and its last ``half``, were it so much longer."""
     name = F.col("name")
 
     def halves(length: Column) -> list[Column]:
         half = F.shiftright(length, 1)
         return [F.xxhash64(length, F.left(name, half)), F.xxhash64(-length, F.right(name, half))]
 
-    nearby = [half for change in (-1, 0, 1) for half in halves(F.length(name) + change)]
-    asked = pin(unmatched.select(F.explode(F.array(*nearby)).alias("half")).distinct())
-    offered = known.withColumn("half", F.explode(F.array(*halves(F.length(name)))))
-    return join_lookup(offered, asked, ["half"], "left_semi").drop("half").distinct()
+    hashes = [half for change in length_changes for half in halves(F.length(name) + change)]
+    return names.withColumn("half", F.explode(F.array(*hashes)))
 
 
 def _variants(names: DataFrame) -> DataFrame:
@@ -102,5 +136,5 @@ def _variants(names: DataFrame) -> DataFrame:
     positions = F.explode(F.sequence(F.lit(_WHOLE), F.length(name)))
     hashes = {key: F.xxhash64(F.lit(key), text) for key in _VARIANT_KEYS}
     # Spark sizes tasks by the names, not knowing that each turns into dozens of variants.
-    spread = names.repartition(shuffle_partitions(names.sparkSession), "name")
+    spread = names.repartition(shuffle_partitions(names.sparkSession), "name").distinct()
     return spread.withColumn("position", positions).withColumns(hashes)
